@@ -1,141 +1,157 @@
-"""Strict, spelling-preserving JSON decoding on top of ``from_json``.
+"""Strict JSON decoding that keeps every value's spelling. Each function maps SQL text to SQL text.
 
-On its own, ``from_json`` ignores whatever follows the first value, and it rewrites what it reads
-into a STRING field: ``-71.50`` becomes ``-71.5``. Exports are compared with the store as exact
-text, so these helpers close both gaps, without leaving the JVM.
+``from_json`` alone won't do for exports that are compared with the store as exact text: it ignores
+whatever follows the first value, and it rewrites numbers, so that ``-71.50`` becomes ``-71.5``.
+Here an object is first cut into the JSON texts of its members, which are then converted one by one.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
-
-from fleetgauge.functions.numbers import matches, to_integer
-from fleetgauge.schema import STRING, struct_of
-
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+from fleetgauge.functions.numbers import INTEGER_PATTERN
+
+# The grammar of JSON's white space, strings and numbers (RFC 8259).
+_SPACE = r"[ \t\n\r]*"
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+_CONTENT = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
+_STRING = f'"{_CONTENT}"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_COLON = f"{_SPACE}:{_SPACE}"
+
+# Control characters, which valid JSON cannot hold, mark where a text is to be cut.
+_NEXT, _IS = r"'\u0001'", r"'\u0002'"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+)
 _BIGINT_DIGITS = 19
 
 
-def parse_object(text: Column, fields: StructType | MapType) -> Column:
-    """The text decoded as ``fields`` (all STRING), or null unless it is exactly one JSON object.
-
-    The text is parsed as the middle one of three array items. Its neighbours carry its hash, so
-    text that ends early or holds several values cannot leave them both in place.
-    """
-    item = fields if isinstance(fields, MapType) else struct_of(fields, _seal=STRING)
-    seal = F.xxhash64(text).cast("string")
-    neighbour = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), F.concat_ws(",", neighbour, text, neighbour), F.lit("]}")),
-        struct_of(items=ArrayType(item), error=STRING),
-        {**STRICT, "columnNameOfCorruptRecord": "error"},
-    )
-
-    def unsealed(result: Column) -> Column:
-        first, middle, last = (F.get(result["items"], index) for index in range(3))
-        intact = (F.size(result["items"]) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
-        return F.when(result["error"].isNull() & intact, middle)
-
-    return F.transform(F.array(parsed), unsealed)[0]
-
+def members(text: str) -> str:
+    """An object's members in order, as ``name`` and JSON ``text``; null unless it is exactly one object.
 
-def quote_numbers(text: Column, names: Sequence[str]) -> Column:
-    """JSON text in which the numbers of the named fields have become strings of the same spelling.
-
-    A name that holds a ``\\u`` escape could be any of the named ones, so it counts as named.
+    Spark's parser vouches for the syntax, and a fold over the tokens finds the outermost commas
+    and colons. It takes any object, but is slow.
     """
-    name = rf'"(?:{"|".join(names)}|\w*+\\u[\w\\]*\w)"'
-    return F.regexp_replace(text, rf"({name}\s*+:\s*+)({NUMBER_PATTERN})(?=\s*+[,}}])", '$1"$2"')
-
-
-def mark_embedded_objects(text: Column, names: Sequence[str]) -> Column:
-    """JSON text in which strings of the named fields can no longer be mistaken for objects.
-
-    Decoded as STRING, an object and a string that holds one look the same. Such strings get a
-    leading ``!``. They need escaped quotes, so text without a backslash is passed through.
+    tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|[^"\[\]{{}}:,]+|.', 0)"""
+    marked = f"""aggregate({tokens}, named_struct('depth', 0, 'text', ''), (done, token) -> named_struct(
+        'depth', done.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+        'text', done.text || CASE
+            WHEN done.depth = 0 AND token = '{{' AND done.text = '' THEN {_NEXT}
+            WHEN done.depth = 0 THEN IF({_trimmed("token")} = '', '', NULL)
+            WHEN done.depth = 1 AND token IN (',', '}}') THEN {_NEXT}
+            WHEN done.depth = 1 AND token = ':' THEN {_IS}
+            ELSE token END)).text"""
+    name, value = (_trimmed(f"substring_index(piece, {_IS}, {side})") for side in (1, -1))
+    return f"""IF(from_json({text}, 'unread STRING, error STRING', {_STRICT}).error IS NULL, transform(
+        filter(split({marked}, {_NEXT}), piece -> contains(piece, {_IS})),
+        piece -> named_struct('name', {as_text(name)}, 'text', {value})), NULL)"""
+
+
+def named_members(text: str, names: Sequence[str], nested: Sequence[str] = ()) -> str:
+    """An array of the JSON text of each named member: empty if it is absent, the last if repeated.
+
+    It is null unless the text is exactly one object. One pass of a pattern both checks and cuts
+    up the usual line, which has no arrays and whose named members are flat unless listed in
+    ``nested``. Only other lines go through ``members``.
     """
-    opening = rf'("(?:{"|".join(names)})"\s*+:\s*+")(?=(?: |\\[nrt])*+(?:\{{|\\u007[bB]))'
-    return F.when(text.contains("\\"), F.regexp_replace(text, opening, "$1!")).otherwise(text)
-
-
-def quote_containers(text: str) -> Column:
-    """A valid JSON object whose nested objects and arrays have become strings of their own text."""
-    return F.expr(
-        rf"""aggregate(
-            regexp_extract_all({text}, r'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++', 0),
-            named_struct('depth', 0, 'text', ''),
-            (done, token) -> named_struct(
-                'depth', done.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-                'text', done.text || CASE
-                    WHEN done.depth = 1 AND token IN ('{{', '[') THEN '"' || token
-                    WHEN done.depth = 2 AND token IN ('}}', ']') THEN token || '"'
-                    WHEN done.depth > 1 THEN regexp_replace(to_json(array(token)), r'\A\["|"\]\z', '')
-                    ELSE token END),
-            done -> done.text)"""
+    wanted = [f'"{re.escape(name)}"{_COLON}({_value(2 if name in nested else 0)})' for name in names]
+    other = f'"(?!(?:{"|".join(map(re.escape, names))})"){_UNESCAPED}"{_COLON}{_value(2)}'
+    usual = rf"(?s)\A(?:{_SPACE}{_object('|'.join([*wanted, other]))}{_SPACE}\z|.*)"
+    groups = f" || {_NEXT} || ".join(f"'${number}'" for number in range(1, len(names) + 1))
+    last_texts = ", ".join(
+        f"coalesce(try_element_at(filter(found, it -> it.name = '{name}'), -1).text, '')" for name in names
     )
-
-
-def json_integer(text: Column) -> Column:
-    """A BIGINT from a JSON number, cut toward zero, or from ``{"$numberLong": "123"}``; else null."""
-    usual = F.regexp_extract(text, r'\A\{"\$numberLong":"([+-]?[0-9]++)"\}\z', 1).try_cast("bigint")
-    member = F.from_json(text, struct_of(**{"$numberLong": STRING}), STRICT)["$numberLong"]
-    is_string = text.contains(F.concat(F.lit('"$numberLong":"'), member, F.lit('"')))
-    return (
-        F.when(text.startswith("{"), F.coalesce(usual, F.when(is_string, to_integer(member))))
-        .when(matches(text, NUMBER_PATTERN), F.coalesce(to_integer(text), _whole_part(text)))
+    careful = _let("found", members(text), f"IF(found IS NULL, NULL, array({last_texts}))")
+    return _let(
+        "cut",
+        f"regexp_replace({text}, r'{usual}', {groups})",
+        f"IF(octet_length(cut) >= {len(names)}, split(cut, {_NEXT}), {careful})",
     )
 
 
-def _whole_part(number: Column) -> Column:
-    """Move the decimal point within the digits; a DOUBLE would lose keys above 2^53."""
-    mantissa = F.regexp_extract(number, r"[0-9.]++", 0)
-    digits = F.regexp_replace(mantissa, r"\A[0.]++|\.", "")
-    decimals = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
-    exponent = F.coalesce(F.regexp_substr(number, F.lit(r"(?<=[eE]).+")).cast("double"), F.lit(0.0))
-    width = F.least(F.greatest(F.length(digits) - decimals + exponent, F.lit(0)), F.lit(_BIGINT_DIGITS + 1))
-    sign = F.when(number.startswith("-"), "-0").otherwise("0")
-    return F.concat(sign, F.rpad(digits, width.cast("int"), "0")).try_cast("bigint")
+def as_text(member: str) -> str:
+    """A string's content, null for ``null`` or an absent member, and anything else as written."""
+    return rf"""CASE
+        WHEN {member} IN ('', 'null') THEN NULL
+        WHEN NOT startswith({member}, '"') THEN {member}
+        WHEN contains({member}, '\\') THEN from_json('[' || {member} || ']', 'ARRAY<STRING>')[0]
+        ELSE substr({member}, 2, length({member}) - 2) END"""
+
+
+def as_integer(member: str) -> str:
+    """A BIGINT from a number, cut toward zero, a string of one, or ``{"$numberLong": "123"}``; else null."""
+    usual = rf'\A\{{{_SPACE}"\$numberLong"{_COLON}("[^"\\]*"){_SPACE}\}}\z'
+    wrapped = f"coalesce(nullif(found, ''), {named_members(member, ['$numberLong'])}[0])"
+    digits = _let("found", f"regexp_extract({member}, r'{usual}', 1)", wrapped)
+    from_wrapper = _let(
+        "digits",
+        _let("held", digits, f"""IF(startswith(held, '"'), {as_text("held")}, NULL)"""),
+        rf"IF(digits RLIKE r'\A{INTEGER_PATTERN}\z', try_cast(digits AS BIGINT), NULL)",
+    )
+    from_number = _let(
+        "number",
+        as_text(member),
+        rf"IF(number RLIKE r'\A{_NUMBER}\z', try_cast({_whole_part('number')} AS BIGINT), NULL)",
+    )
+    return f"IF(startswith({member}, '{{'), {from_wrapper}, {from_number})"
 
 
-def shape(text: Column) -> Column:
-    """JSON text with every string value emptied and every number 0. Invalid text stays invalid."""
-    blanked = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_VALID_CONTENT}(")', "$1$2$3")
-    up_to_number = rf'\G(?<before>(?:{_STRING}|[^"0-9-]++)*+){NUMBER_PATTERN}(?=[\s,\]}}])'
-    return F.regexp_replace(blanked, up_to_number, "${before}0")
+def shape(text: str) -> str:
+    """The text with 0 in place of each number and of each string value's content. It stays valid or invalid."""
+    ends = r"(?=[\s,\]}])"
+    kept = rf'(?:{_STRING}{_COLON}|0\.0{ends}|[^"0-9-]+)*+'
+    pattern = rf'\G({kept})(?:("){_CONTENT}"|{_NUMBER}{ends})'
+    return rf"regexp_replace({text}, r'{pattern}', r'$1$2\0$2')"
 
 
-def shape_fields(object_shape: str) -> Column:
-    """The distinct (path, json_type) of the ``shape`` of a valid object, through nested objects.
+def fields(text: str) -> str:
+    """The distinct ``path`` and ``json_type`` of an object's fields, through objects at any depth.
 
     Each step of the fold opens one more level; of a repeated name only the last value is followed.
     """
-    members = "map_entries(from_json(parent.text, 'MAP<STRING, STRING>'))"
-    children = f"""flatten(transform(filter(walk.level, field -> startswith(field.text, '{{')), parent ->
-        transform(array({members}), members -> transform(
-            filter(members, (member, i) ->
-                NOT array_contains(slice(members.key, i + 2, size(members)), member.key)),
-            member -> named_struct('path', concat_ws('.', parent.path, member.key), 'text', member.value)
-        ))[0]))"""
-    json_type = """CASE
-        WHEN field.text IS NULL THEN 'null'
-        WHEN field.text = '' THEN 'string'
-        WHEN field.text = '0' THEN 'number'
-        WHEN startswith(field.text, '{') THEN 'object'
-        WHEN startswith(field.text, '[') THEN 'array'
-        ELSE 'boolean' END"""
-    fields = "ARRAY<STRUCT<path: STRING, text: STRING>>"
-    return F.expr(
-        f"""aggregate(
-            split({object_shape}, '[{{]'),
-            CAST((array((NULL, {object_shape})), array()) AS STRUCT<level: {fields}, seen: {fields}>),
-            (walk, brace) -> named_struct('level', {children}, 'seen', concat(walk.seen, walk.level)),
-            walk -> array_distinct(transform(
-                filter(walk.seen, field -> field.path IS NOT NULL),
-                field -> named_struct('path', field.path, 'json_type', {json_type}))))"""
-    )
+    children = """transform(
+        filter(found, (it, i) -> NOT array_contains(slice(found.name, i + 2, size(found)), it.name)),
+        it -> named_struct('path', concat_ws('.', parent.path, it.name), 'text', it.text))"""
+    next_level = f"""flatten(transform(
+        filter(walk.level, field -> startswith(field.text, '{{')),
+        parent -> {_let("found", members("parent.text"), children)}))"""
+    json_type = """CASE left(field.text, 1)
+        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    listed = "ARRAY<STRUCT<path: STRING, text: STRING>>"
+    return f"""aggregate(
+        split({text}, '[{{]'),
+        CAST((array((NULL, {_trimmed(text)})), array()) AS STRUCT<level: {listed}, seen: {listed}>),
+        (walk, brace) -> named_struct('level', {next_level}, 'seen', concat(walk.seen, walk.level)),
+        walk -> array_distinct(transform(
+            filter(walk.seen, field -> field.path IS NOT NULL),
+            field -> named_struct('path', field.path, 'json_type', {json_type}))))"""
+
+
+def _object(member: str) -> str:
+    return rf"\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?=\x22)|(?=\}})))*+\}}"
+
+
+def _value(depth: int) -> str:
+    """A pattern for a value without arrays, with objects up to ``depth`` deep."""
+    nested = f"|{_object(_STRING + _COLON + _value(depth - 1))}" if depth else ""
+    return f"(?:{_STRING}|{_NUMBER}|null|true|false{nested})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _trimmed(text: str) -> str:
+    return rf"btrim({text}, ' \t\n\r')"
+
+
+def _whole_part(number: str) -> str:
+    """The digits before the point once the exponent has moved it. A DOUBLE would lose keys above 2^53."""
+    digits = rf"regexp_replace({number}, r'\A[-0.]+|\.|[eE].*', '')"
+    decimals = rf"length(regexp_extract({number}, r'\.([0-9]+)', 1))"
+    exponent = f"coalesce(double(regexp_substr({number}, '(?<=[eE]).+')), 0)"
+    width = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), {_BIGINT_DIGITS + 1}))"
+    moved = f"IF(startswith({number}, '-'), '-0', '0') || rpad({digits}, {width}, '0')"
+    return f"IF({number} RLIKE '[.eE]', {moved}, {number})"

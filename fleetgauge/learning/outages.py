@@ -8,6 +8,7 @@ from fleetgauge.functions.clock import step_number
 from fleetgauge.learning.features import daily_cycle, plausible
 from fleetgauge.learning.models import Logistic
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, WEAK_DBM, placed, readings, reports
+from fleetgauge.operators.joins import join_back
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.schema import PRESENCE
@@ -51,7 +52,7 @@ def outage_examples(datapoints: DataFrame, period: Period) -> DataFrame:
         down_hours=f"count(first_down) {earlier}",
         next_down=f"lead(first_down) OVER ({along})",
     )
-    return measured.join(context, [*BY_DEVICE, "hour"]).selectExpr(
+    return join_back(measured, context, [*BY_DEVICE, "hour"]).selectExpr(
         "point_id",
         *BY_DEVICE,
         "date_epoch",

@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     stars = _contracted(edges.toDF("node", "parent"))
     while not _are_stars(stars):
         stars = _contracted(_small_star(checkpointed(_large_star(stars))))
-    sizes = summarize(stars, ["parent"], size="count(*) + 1")
+    sizes = checkpointed(summarize(stars, ["parent"], size="count(*) + 1"))
     roots = sizes.selectExpr("parent AS node", "parent", "size")
     linked = look_up(stars, sizes, ["parent"], spread_by="node").unionByName(roots)
     return (
@@ -50,7 +50,7 @@ def _with_least(edges: DataFrame, least: DataFrame, end: str) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return summarize(edges, ["node"], parent="min(parent)")
+    return checkpointed(summarize(edges, ["node"], parent="min(parent)"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Joins in which null keys match each other, and which stay balanced when one key is hot."""
+"""Joins in which null keys match each other, and which stay balanced when one key is hot.
+
+Nothing is broadcast on trust. A side is measured first, and beyond the limit takes another way.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from fleetgauge.operators.rows import derive, summarize
+from fleetgauge.session import BROADCAST_BYTES, ROWS_PER_GROUP, limit_of
 
-# A key with more rows than this is dealt out over several tasks.
-ROWS_PER_SALT = 100_000
 MAX_SALTS = 10_000
 # Bounds the broadcast list of hot keys. Any key left off it holds under 1/1000 of the rows, and is
 # joined in the ordinary way.
@@ -24,29 +27,59 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def look_up(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """An inner or left join of skewed ``facts`` with a ``table`` of any size that has one row per key.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows, added up in a pass over it, stay within the broadcast limit."""
+    lengths = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    ]
+    width = " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
+    size = table.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+    return size <= limit_of(table.sparkSession, BROADCAST_BYTES)
+
+
+def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of skewed ``facts`` with a ``table`` that has a few rows per key at most.
 
-    Only hot keys are salted: their facts are dealt out by the hash of the column ``spread_by``,
-    and their row of the table is repeated once per salt.
+    A small table is broadcast. With a larger one, the facts of each hot key are dealt out by the
+    hash of ``spread_by``, and the key's rows of the table are repeated once per share. The table
+    is read twice, so it should be stored or checkpointed.
     """
-    sizes = summarize(facts, keys, _rows="count(*)").where(f"_rows > {rows_per_salt}")
+    if fits_broadcast(table):
+        return join_on(facts, F.broadcast(table), keys, how)
+    share = limit_of(facts.sparkSession, ROWS_PER_GROUP)
+    sizes = summarize(facts, keys, _rows="count(*)").where(f"_rows > {share}")
     largest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(derive(largest, _salts=f"least(ceil(_rows / {rows_per_salt}), {MAX_SALTS})"))
+    hot = F.broadcast(derive(largest, _salts=f"least(ceil(_rows / {share}), {MAX_SALTS})"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return derive(join_on(rows, hot, keys, "left"), _salt=salt).drop("_rows", "_salts")
 
     dealt = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return join_on(dealt, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_back(facts: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of facts with ``results`` worked out per key, where there are about as many of those.
+
+    The keys, which aren't null, hold a time, so only a flood of copies makes one hot. Both sides
+    get a shuffle of their own, which is the shape in which adaptive execution splits such a key.
+    """
+    return facts.join(results.hint("merge"), list(keys))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose keys are in ``wanted``, to lighten a shuffle that follows.
+
+    If the hashes of the wanted keys can be broadcast, nearly all other rows are dropped right at
+    the scan. Otherwise all rows stay. ``wanted`` is read twice.
+    """
+    hashes = wanted.select(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
@@ -57,6 +90,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, column: str, max_values: int =
     distinct = wanted.select(column).distinct()
     values = [row[0] for row in distinct.take(max_values + 1)]
     if len(values) > max_values:
-        return join_on(rows, distinct, [column], "left_semi")
+        return look_up(rows, distinct, [column], spread_by="*")
     listed = F.col(column).isin([value for value in values if value is not None])
     return rows.where(listed | F.col(column).isNull() if None in values else listed)

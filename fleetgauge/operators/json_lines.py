@@ -2,16 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from fleetgauge.functions import json_text
 from fleetgauge.operators.rows import derive, derive_once, spread, summarize
-from fleetgauge.schema import DOCUMENT, DOCUMENT_FIELDS, SERIES, STRING, struct_of
+from fleetgauge.schema import DOCUMENT, DOCUMENT_FIELDS, SERIES
 from fleetgauge.session import checkpointed
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_TEXT_FIELDS = {column: DOCUMENT_FIELDS[column] for column in (*SERIES, "value")}
+_TEXT_COLUMNS = (*SERIES, "value")
 
 
 def to_documents(datapoints: DataFrame, *others: Column) -> DataFrame:
@@ -47,33 +46,16 @@ def decode_lines(lines: DataFrame, with_keys: bool = True) -> DataFrame:
     text column holds a string's content, or any other value's JSON text as written. ``point_id``
     and ``date_epoch`` are null where unreadable; ``with_keys=False`` saves decoding them.
     """
-    texts = list(_TEXT_FIELDS.values())
-    line = F.col("line")
+    keys = ["_id", "date"] if with_keys else []
+    names = [*keys, *(DOCUMENT_FIELDS[column] for column in _TEXT_COLUMNS)]
+    member = {name: f"_members[{index}]" for index, name in enumerate(names)}
+    decoded = derive_once(spread(lines), _members=json_text.named_members("line", names, nested=keys))
     if with_keys:
-        line = json_text.mark_embedded_objects(line, ["_id", "date", "epoch"])
-    fields = struct_of(**dict.fromkeys([*texts, "_id", "date"] if with_keys else texts, STRING))
-    prepared = derive_once(spread(lines), _text=json_text.quote_numbers(line, [*texts, "_id", "epoch"]))
-    parsed = derive_once(prepared, _object=json_text.parse_object(F.col("_text"), fields))
-    decoded = derive(_with_texts(parsed), corrupt="_object IS NULL")
-    if with_keys:
-        epoch = F.from_json("_object.date", struct_of(epoch=STRING), json_text.STRICT)["epoch"]
-        integers = F.transform(F.array(F.col("_object._id"), epoch), json_text.json_integer)
+        epoch = f"{json_text.named_members(member['date'], ['epoch'], nested=['epoch'])}[0]"
+        integers = f"transform(array({member['_id']}, {epoch}), member -> {json_text.as_integer('member')})"
         decoded = derive(derive_once(decoded, _keys=integers), point_id="_keys[0]", date_epoch="_keys[1]")
-    return decoded.drop("_text", "_object", "_keys")
-
-
-def _with_texts(parsed: DataFrame) -> DataFrame:
-    """Add the text columns. A line is parsed again only if one may be an object or an array."""
-    texts = list(_TEXT_FIELDS.values())
-    has_container = " OR ".join(f"left(_object.{field}, 1) IN ('{{', '[')" for field in texts)
-    verbatim = F.from_json(
-        json_text.quote_numbers(json_text.quote_containers("line"), texts),
-        struct_of(**dict.fromkeys(texts, STRING)),
-        json_text.STRICT,
-    )
-    columns = {column: f"coalesce(_verbatim.{it}, _object.{it})" for column, it in _TEXT_FIELDS.items()}
-    reparsed = derive(parsed, _verbatim=F.when(F.expr(has_container), verbatim))
-    return derive(reparsed, **columns).drop("_verbatim")
+    texts = {column: json_text.as_text(member[DOCUMENT_FIELDS[column]]) for column in _TEXT_COLUMNS}
+    return derive(decoded, **texts, corrupt="_members IS NULL").drop("_members", "_keys")
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -81,10 +63,9 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     Lines are first reduced to their shapes, of which an export has few, so only those are walked.
     """
-    shapes = summarize(spread(lines), [json_text.shape(F.col("line")).alias("shape")], lines="count(*)")
-    parsed = derive_once(shapes, members=json_text.parse_object(F.col("shape"), MapType(STRING, STRING)))
-    valid = checkpointed(parsed.where("members IS NOT NULL").drop("members"))
+    shapes = summarize(derive(spread(lines), shape=json_text.shape("line")), ["shape"], lines="count(*)")
+    walked = derive_once(shapes, fields=f"IF({json_text.members('shape')} IS NULL, NULL, {json_text.fields('shape')})")
+    valid = checkpointed(walked.where("fields IS NOT NULL").drop("shape"))
     total = valid.agg(F.sum("lines")).first()[0]
-    fields = valid.select(F.inline(json_text.shape_fields("shape")), "lines")
-    counted = summarize(fields, ["path", "json_type"], lines="sum(lines)")
+    counted = summarize(valid.select(F.inline("fields"), "lines"), ["path", "json_type"], lines="sum(lines)")
     return derive(counted, share=F.col("lines") / (total or 1))

@@ -1,78 +1,84 @@
 """Exact order statistics for groups that are too large to sort in one task.
 
-Numbers are counted, then sorted into narrow bands. A running count over a group's bands tells
-which of them hold the wanted ranks, and only those are looked into, each by a task of its own.
+Numbers are counted in narrow bands, ahead of the shuffle. A running count over a group's bands
+tells which of them hold the wanted ranks. Such a band is settled if all of its numbers are equal,
+as is usual for instrument readings. Any other is cut up further in another pass.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import join_back, look_up
 from fleetgauge.operators.rows import derive, summarize
+from fleetgauge.session import ROWS_PER_GROUP, checkpointed, limit_of
 
 # Bands are 1/1024 wide on a logarithmic scale, so all finite numbers fit in 1.5 million of them.
-BANDS_PER_LOG_UNIT = 1024
+_BAND = "floor(signum(number) * log1p(abs(double(number))) * 1024)"
+_PARTS_PER_PASS = 1024
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Per key and distinct ``number``, which is finite and not null, its rows as ``weight``."""
-    return summarize(rows, [*keys, F.expr(number).alias("number")], weight="count(*)")
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], number: str, ranks: Mapping[str, str], weight: str = "1L"
+) -> DataFrame:
+    """Per key, its size ``n`` and the ``number`` at each named rank. Numbers aren't null or NaN.
 
-
-def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Per key of a ``histogram``: its size ``n`` and the number at each named rank.
-
-    A rank is SQL in terms of ``n``, and counts from 0 in ascending order.
+    A rank is SQL in terms of ``n``, and counts from 0 in ascending order. A row counts ``weight``
+    times.
     """
-    banded = derive(counts, _band=_band("number"))
-    by_band = Window.partitionBy(*keys).orderBy("_band")
-    bands = derive(
-        summarize(banded, [*keys, "_band"], weight="sum(weight)"),
-        _before=F.sum("weight").over(by_band) - F.col("weight"),
-        n=F.sum("weight").over(by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    )
-    holds = {name: f"({rank}) - _before BETWEEN 0 AND weight - 1" for name, rank in ranks.items()}
-    holds_any = " OR ".join(holds.values())
+    numbers = rows.selectExpr(*keys, f"{number} AS number", f"{weight} AS copies", "xxhash64(*) AS scatter")
+    banded = derive(numbers, band=_BAND)
+    extent = {"size": "sum(copies)", "low": "min(number)", "high": "max(number)"}
+    holds = {name: f"({rank}) - before BETWEEN 0 AND size - 1" for name, rank in ranks.items()}
+    is_wanted = " OR ".join(holds.values())
 
-    # A wanted band's header has no number, so it sorts before the band's content.
-    headers = bands.where(holds_any).drop("weight")
-    in_band = Window.partitionBy(*keys, "_band").orderBy("number")
-    ranked = derive(
-        banded.unionByName(headers, allowMissingColumns=True),
-        _before=F.first("_before").over(in_band) + F.sum("weight").over(in_band) - F.col("weight"),
-        n=F.first("n").over(in_band),
+    along = Window.partitionBy(*keys).orderBy("band")
+    bands = derive(
+        summarize(banded, [*keys, "band"], **extent),
+        before=F.sum("size").over(along) - F.col("size"),
+        n=F.sum("size").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     )
-    picked = {name: f"max(IF({condition}, number, NULL))" for name, condition in holds.items()}
-    return summarize(ranked.where(holds_any), [*keys, "n"], **picked)
-
-
-def percentiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per key of a ``histogram``: its size ``n`` and each named percentile, interpolated linearly."""
-    if not all(0 <= share <= 1 for share in shares.values()):
+    wanted = checkpointed(bands.where(is_wanted))
+
+    # A range with few rows falls apart into its single numbers at once.
+    part = F.expr(f"floor((number - low) / (high - low) * {_PARTS_PER_PASS})")
+    single = F.expr(f"IF(size <= {limit_of(rows.sparkSession, ROWS_PER_GROUP)}, number, NULL)")
+    within = Window.partitionBy(*keys, "before").orderBy("low")
+    while not (mixed := wanted.where("low < high")).isEmpty():
+        inside = look_up(banded, mixed, [*keys, "band"], "scatter").where("number BETWEEN low AND high")
+        parts = derive(
+            summarize(inside, [*keys, "band", "n", "before", part, single], **extent),
+            before=F.col("before") + F.sum("size").over(within) - F.col("size"),
+        )
+        wanted = checkpointed(wanted.where("low = high").union(parts.where(is_wanted).select(wanted.columns)))
+    return summarize(wanted, [*keys, "n"], **{name: f"max(IF({it}, low, NULL))" for name, it in holds.items()})
+
+
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], number: str, shares: Mapping[str, float], weight: str = "1L"
+) -> DataFrame:
+    """Per key, its size ``n`` and each named percentile of ``number``, interpolated linearly."""
+    if not shares or not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"percentiles must lie between 0 and 1, got {dict(shares)}")
     ranks, blends = {}, []
     for name, share in shares.items():
-        position = f"{share!r}D * (n - 1)"
+        position = f"{float(share)!r}D * (n - 1)"
         low, high = f"{name}_low", f"{name}_high"
         ranks |= {low: f"floor({position})", high: f"ceil({position})"}
         part = f"({position} - floor({position}))"
         blends.append(f"IF({low} = {high}, {low}, {low} * (1 - {part}) + {high} * {part}) AS {name}")
-    return values_at_ranks(counts, keys, ranks).selectExpr(*keys, "n", *blends)
+    return values_at_ranks(rows, keys, number, ranks, weight).selectExpr(*keys, "n", *blends)
 
 
 def rank_descending(rows: DataFrame, number: str, name: str) -> DataFrame:
-    """``rows`` with their rank by a finite number: 1 for the greatest, and ties share a rank."""
-    counts = derive(histogram(rows, [], number), _band=_band("number"))
-    bands = summarize(counts, ["_band"], weight="sum(weight)")
-    # The only step that isn't spread over tasks; it sees one row per band.
-    above = F.sum("weight").over(Window.orderBy(F.desc("_band"))) - F.col("weight")
-    within = F.sum("weight").over(Window.partitionBy("_band").orderBy(F.desc("number"))) - F.col("weight")
-    ranked = counts.join(bands.select("_band", above.alias("_above")), "_band").select(
-        F.col("number").alias(number), (F.col("_above") + within + 1).alias(name)
+    """``rows`` with their rank by a number: 1 for the greatest, and ties share a rank. They are read thrice."""
+    counts = derive(summarize(rows, [F.col(number).alias("number")], size="count(*)"), band=_BAND)
+    bands = summarize(counts, ["band"], size="sum(size)")
+    # The only step that isn't spread over tasks. It sees, and broadcasts, one row per band.
+    above = F.sum("size").over(Window.orderBy(F.desc("band"))) - F.col("size")
+    within = F.sum("size").over(Window.partitionBy("band").orderBy(F.desc("number"))) - F.col("size")
+    ranked = counts.join(F.broadcast(bands.select("band", above.alias("above"))), "band").select(
+        F.col("number").alias(number), (F.col("above") + within + 1).alias(name)
     )
-    return rows.join(ranked, number)
-
-
-def _band(number: str) -> Column:
-    return F.expr(f"floor(signum({number}) * log1p(abs(double({number}))) * {BANDS_PER_LOG_UNIT})")
+    return join_back(rows, ranked, [number])

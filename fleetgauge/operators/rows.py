@@ -83,5 +83,6 @@ def _keep(
     measures: dict[str, str],
 ) -> DataFrame:
     others = [name for name in columns or rows.columns if name not in keys]
-    kept = summarize(rows, keys, _kept=pick(F.struct(*others), F.struct(*order)), **measures)
+    # Spark sorts to aggregate whole rows. A leading hash decides most comparisons by itself.
+    kept = summarize(rows, [F.xxhash64(*keys), *keys], _kept=pick(F.struct(*others), F.struct(*order)), **measures)
     return kept.select(*keys, "_kept.*", *measures)

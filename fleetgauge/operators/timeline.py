@@ -73,13 +73,12 @@ def running(
 
 def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``rows`` with ``previous_<column>`` from the key's row before; the columns aren't null."""
-    return running(rows, keys, {f"previous_{name}": latest(name) for name in columns}, inclusive=False)
+    return _with_neighbour(rows, keys, {f"previous_{name}": f"lag({name})" for name in columns})
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` from the key's row after; the columns aren't null."""
-    folds = {f"next_{name}": latest(name) for name in columns}
-    return running(rows, keys, folds, inclusive=False, backwards=True)
+    return _with_neighbour(rows, keys, {f"next_{name}": f"lead({name})" for name in columns})
 
 
 def as_of(facts: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -114,26 +113,24 @@ def runs(rows: DataFrame, keys: Sequence[str], state: str, least: Sequence[str]
     by_piece = _over([*keys, "_slice"], "_piece")
     pieces = derive(pieces, next_epoch=f"lead(first_epoch) {by_piece}", next_state=f"lead({state}) {by_piece}")
 
-    # Only a slice's first and last piece can be part of a longer run.
-    is_enclosed = "_piece > 1 AND next_epoch IS NOT NULL"
-    along = _over(keys, "first_epoch")
-    edges = derive(
-        pieces.where(f"NOT ({is_enclosed})"),
+    # Only a slice's first and last piece can be part of a longer run, so only those leave it.
+    along = _over([*keys, "_slice"], "first_epoch")
+    joined = derive(
+        derive(pieces, _slice="IF(_piece > 1 AND next_epoch IS NOT NULL, _slice, NULL)"),
         _opens=f"_piece > 1 OR NOT lag({state}) {along} <=> {state}",
         _next_epoch=f"coalesce(next_epoch, lead(first_epoch) {along})",
         _next_state=f"coalesce(next_state, lead({state}) {along})",
     )
-    stitched = summarize(
-        derive(edges, _run=f"count_if(_opens) {along}"),
-        [*keys, "_run", state],
+    return summarize(
+        derive(joined, _run=f"count_if(_opens) {along}"),
+        [*keys, "_slice", "_run", state],
         next_epoch="max_by(_next_epoch, first_epoch)",
         next_state="max_by(_next_state, first_epoch)",
         first_epoch="min(first_epoch)",
         last_epoch="max(last_epoch)",
         length="sum(length)",
         **minima,
-    )
-    return pieces.where(is_enclosed).drop("_slice", "_piece").unionByName(stitched.drop("_run"))
+    ).drop("_slice", "_run")
 
 
 def trailing(instants: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -179,6 +176,21 @@ def _sliced(rows: DataFrame, position: str) -> DataFrame:
     return derive(rows, _at=position, _slice=step_number(position, SLICE_MS))
 
 
+def _with_neighbour(rows: DataFrame, keys: Sequence[str], lookups: Mapping[str, str]) -> DataFrame:
+    """Look within each slice, and then among the first and last rows of all of a key's slices."""
+    along = _over([*keys, "_slice"], "_at")
+    inside = derive(
+        _sliced(rows, "date_epoch"),
+        _is_edge=f"lag(_at) {along} IS NULL OR lead(_at) {along} IS NULL",
+        **{name: f"{lookup} {along}" for name, lookup in lookups.items()},
+    )
+    across = derive(
+        derive(inside, _slice="IF(_is_edge, NULL, _slice)"),
+        **{name: f"coalesce({name}, {lookup} {along})" for name, lookup in lookups.items()},
+    )
+    return across.drop("_at", "_slice", "_is_edge")
+
+
 def _seeds(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Per key and slice, a row that stands for all earlier slices."""
     summaries = summarize(sliced, [*keys, "_slice"], **{fold.column: fold.of_slice for fold in folds.values()})

@@ -1 +1,5 @@
-"""Reports on the fleet: lazy functions from DataFrames to a DataFrame."""
+"""Reports on the fleet: functions from DataFrames to a DataFrame.
+
+Most only build a plan. Those that need a result more than once, or must know its size, checkpoint it
+when they are called.
+"""

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import is_decimal
 from fleetgauge.operators import ranks, timeline
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.joins import look_up, narrow_to
 from fleetgauge.operators.json_lines import decode_lines
-from fleetgauge.operators.rows import summarize
+from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.schema import CHANNEL, CONTINUOUS_STREAMS, DEVICE, IDENTITY, SERIES
+from fleetgauge.session import checkpointed, side_by_side
 
 
 def quality_report(datapoints: DataFrame, period: Period) -> DataFrame:
@@ -34,10 +35,16 @@ def quality_report(datapoints: DataFrame, period: Period) -> DataFrame:
 def conflicts(datapoints: DataFrame) -> DataFrame:
     """The instants at which one series holds different values, and which of them was stored last."""
     taken = flat(datapoints.where("date.epoch IS NOT NULL AND value IS NOT NULL"))
-    values = summarize(taken, IDENTITY, copies="count(*)", arrival="max(struct(stored_ms, point_id))")
+    instant = [*SERIES, "date_epoch"]
+    # Few instants have several rows. Counting hashes finds them much faster than lists of values would.
+    hashed = derive(taken, instant=F.xxhash64(*instant))
+    crowded = checkpointed(summarize(hashed, ["instant"], points="count(*)").where("points > 1"))
+    values = summarize(
+        narrow_to(hashed, crowded, ["instant"]), IDENTITY, copies="count(*)", arrival="max(struct(stored_ms, point_id))"
+    )
     return summarize(
         values,
-        [*SERIES, "date_epoch"],
+        instant,
         points="sum(copies)",
         seen_values="sort_array(collect_list(value))",
         last_value="max_by(value, arrival)",
@@ -45,32 +52,41 @@ def conflicts(datapoints: DataFrame) -> DataFrame:
 
 
 def arrival_lag(datapoints: DataFrame, period: Period, late_after: int = HOUR) -> DataFrame:
-    """Per channel, how long datapoints took to reach the store, and how many were overtaken on the way."""
-    taken = flat(period.select(datapoints))
-    lags = ranks.histogram(taken, CHANNEL, "stored_ms - date_epoch")
-    wanted = {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100"}
-    parts = (
-        lags.unionByName(ranks.values_at_ranks(lags, CHANNEL, wanted), allowMissingColumns=True)
-        .unionByName(_overtaken(taken).selectExpr(*CHANNEL, "true AS overtaken"), allowMissingColumns=True)
+    """Per channel, how long datapoints took to reach the store, and how many were overtaken on the way.
+
+    A lag that doesn't fit 64 bits counts as the nearest one that does.
+    """
+    taken = derive(
+        flat(period.select(datapoints)).select("point_id", *SERIES, "date_epoch", "stored_ms"),
+        lag=f"coalesce(try_subtract(stored_ms, date_epoch), IF(stored_ms < date_epoch, {-(2**63)}L, {2**63 - 1}L))",
     )
+    wanted = {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100", "max_ms": "n - 1"}
+    lags, overtaken = side_by_side(
+        datapoints.sparkSession,
+        lambda: ranks.values_at_ranks(taken.select("point_id", *CHANNEL, "lag"), CHANNEL, "lag", wanted),
+        lambda: _overtaken(taken),
+    )
+    late = taken.where(F.col("lag") > late_after).select(*CHANNEL, "lag")
     return summarize(
-        parts,
+        lags.unionByName(overtaken, allowMissingColumns=True).unionByName(late, allowMissingColumns=True),
         CHANNEL,
-        points="sum(weight)",
-        median_ms="max(median_ms)",
-        p99_ms="max(p99_ms)",
-        max_ms="max(number)",
-        late=f"sum(IF(number > {late_after}, weight, 0))",
-        out_of_order="count(overtaken)",
+        points="max(n)",
+        **{name: f"max({name})" for name in wanted},
+        late="count(lag)",
+        out_of_order="coalesce(sum(overtaken), 0)",
     )
 
 
 def _overtaken(rows: DataFrame) -> DataFrame:
-    """The rows that were stored after a row of the same series with a later epoch."""
-    arrivals = summarize(rows, [*SERIES, "stored_ms"], oldest="min(date_epoch)", newest="max(date_epoch)")
-    swept = timeline.running(arrivals, SERIES, {"reached": timeline.greatest("newest")}, "stored_ms", False)
-    behind = swept.where("oldest < reached")
-    return join_on(rows, behind, [*SERIES, "stored_ms"]).where("date_epoch < reached")
+    """Counts of the rows that were stored after a row of the same series with a later epoch."""
+    arrival = [*SERIES, "stored_ms"]
+    arrivals = summarize(rows, arrival, points="count(*)", oldest="min(date_epoch)", newest="max(date_epoch)")
+    swept = timeline.running(arrivals, SERIES, {"reached": timeline.greatest("newest")}, "stored_ms", inclusive=False)
+    behind = checkpointed(swept.where("oldest < reached"))
+    # Rows that were stored together need a second look only if some were overtaken and some not.
+    partly = look_up(rows, behind.where("newest >= reached"), arrival, "point_id").where("date_epoch < reached")
+    wholly = behind.where("newest < reached")
+    return wholly.selectExpr(*CHANNEL, "points AS overtaken").union(partly.selectExpr(*CHANNEL, "1L"))
 
 
 def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: Period) -> DataFrame:
@@ -81,15 +97,12 @@ def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: P
     """
     content = F.struct(*IDENTITY)
     # All of a key's lines equal the stored row if their least and their greatest do.
-    exported = summarize(
-        decode_lines(export_lines).where("point_id IS NOT NULL"),
-        ["point_id"],
-        copies="count(*)",
-        least=F.min(content),
-        greatest=F.max(content),
-    )
-    stored = flat(datapoints).select("point_id", content.alias("stored"))
-    is_due = F.col("stored.date_epoch").between(exported_period.first, exported_period.last)
+    keyed = decode_lines(export_lines).where("point_id IS NOT NULL")
+    extremes = {"least": F.min(content), "greatest": F.max(content)}
+    exported = checkpointed(summarize(keyed, ["point_id"], copies="count(*)", **extremes))
+    is_due = F.col("date_epoch").between(exported_period.first, exported_period.last)
+    store = flat(datapoints).select("point_id", "date_epoch", content.alias("stored"))
+    stored = store.where(is_due).union(narrow_to(store.where(~is_due.eqNullSafe(True)), exported, ["point_id"]))
     status = """CASE
         WHEN copies IS NULL THEN 'only_store'
         WHEN stored IS NULL THEN 'only_export'

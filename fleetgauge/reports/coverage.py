@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import floor_to
 from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators import ranks
-from fleetgauge.operators.datapoints import of_streams, placed, readings
+from fleetgauge.operators.datapoints import BY_DEVICE, of_streams, placed, readings
 from fleetgauge.operators.joins import look_up
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, Period
 from fleetgauge.schema import CHANNEL, COVERAGE, DEVICE
+from fleetgauge.session import checkpointed
 
 USUAL_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -72,27 +73,20 @@ def text_extremes(datapoints: DataFrame) -> DataFrame:
 
 def percentiles(datapoints: DataFrame, shares: Mapping[str, float] = USUAL_PERCENTILES) -> DataFrame:
     """Exact percentiles per device, which wild readings distort less than the mean."""
-    counts = ranks.histogram(readings(datapoints.where("device_id IS NOT NULL")), ["device_id"], "reading")
-    return ranks.percentiles(counts, ["device_id"], shares).withColumnRenamed("n", "readings")
+    taken = readings(datapoints.where("device_id IS NOT NULL")).select("point_id", *BY_DEVICE, "reading")
+    return ranks.percentiles(taken, BY_DEVICE, "reading", shares).withColumnRenamed("n", "readings")
 
 
 def outliers(datapoints: DataFrame, deviations: float = 5.0) -> DataFrame:
     """The readings more than ``deviations`` median absolute deviations from their device's median."""
-    device = ["device_id"]
-    taken = readings(datapoints.where("device_id IS NOT NULL"))
-    counts = ranks.histogram(taken, device, "reading")
-    medians = ranks.percentiles(counts, device, {"median": 0.5}).drop("n")
-    distances = summarize(
-        look_up(counts, medians, device, spread_by="number"),
-        [*device, "median", F.expr("abs(number - median) AS number")],
-        weight="sum(weight)",
-    )
-    usual = ranks.percentiles(distances, [*device, "median"], {"mad": 0.5}).where("mad > 0")
-    return (
-        look_up(taken, usual, device, spread_by="point_id")
-        .where(F.expr("abs(reading - median)") > F.col("mad") * deviations)
-        .selectExpr("point_id", *device, "date_epoch", "reading", "median", "mad", "(reading - median) / mad AS score")
-    )
+    taken = readings(datapoints.where("device_id IS NOT NULL")).select("point_id", *BY_DEVICE, "date_epoch", "reading")
+    counts = checkpointed(summarize(taken, [*BY_DEVICE, "reading"], copies="count(*)"))
+    medians = checkpointed(ranks.percentiles(counts, BY_DEVICE, "reading", {"median": 0.5}, "copies").drop("n"))
+    centred = look_up(counts, medians, BY_DEVICE, spread_by="reading")
+    spreads = ranks.percentiles(centred, [*BY_DEVICE, "median"], "abs(reading - median)", {"mad": 0.5}, "copies")
+    judged = look_up(taken, checkpointed(spreads.where("mad > 0").drop("n")), BY_DEVICE, spread_by="point_id")
+    far = judged.where(F.expr("abs(reading - median)") > F.col("mad") * deviations)
+    return derive(far, score="(reading - median) / mad")
 
 
 def worst_devices(datapoints: DataFrame, places: int = 10, min_readings: int = 5) -> DataFrame:

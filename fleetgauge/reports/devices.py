@@ -24,9 +24,10 @@ def register(datapoints: DataFrame, as_of: int, streams: Sequence[str] = REGISTE
     """One wide row per device: where it last reported, and the latest value of each stream up to ``as_of``."""
     taken = flat(placed(datapoints).where(f"date.epoch <= {checked_epoch(as_of, 'as_of')}L"))
     # The first step leaves a few rows per device, so that the wide second one has little to do.
+    is_listed = F.isnotnull("value") & F.col("datastream_id").isin(*streams)
     latest = summarize(
-        taken,
-        [*BY_DEVICE, F.when(F.isnotnull("value") & F.col("datastream_id").isin(*streams), F.col("datastream_id")).alias("stream")],
+        derive(taken, stream=F.when(is_listed, F.col("datastream_id"))),
+        [*BY_DEVICE, "stream"],
         row=F.max(F.struct("date_epoch", "point_id", *CHANNEL, "value")),
     )
     values = {name: F.max(F.when(F.col("stream") == name, F.col("row.value"))) for name in streams}
@@ -117,7 +118,8 @@ def shared_identifiers(datapoints: DataFrame, period: Period) -> DataFrame:
         until="max(last).date_epoch",
         last="max(last)",
     )
-    swept = timeline.running(starts, _IDENTIFIER, {"in_use_until": timeline.greatest("until")}, "since", False)
+    in_use = {"in_use_until": timeline.greatest("until")}
+    swept = timeline.running(starts, _IDENTIFIER, in_use, "since", inclusive=False)
     return summarize(
         swept,
         _IDENTIFIER,
@@ -134,8 +136,8 @@ def identity_clusters(datapoints: DataFrame) -> DataFrame:
     holders = checkpointed(real.select(*_IDENTIFIER, *BY_DEVICE).distinct())
     # Linking every holder to the first one connects them all with one edge each.
     shared = summarize(holders, _IDENTIFIER, first="min(device_id)", holders="count(*)").where("holders > 1")
-    links = look_up(holders, shared, _IDENTIFIER, spread_by="device_id").select(*BY_DEVICE, "first").distinct()
-    clusters = connected_components(holders.select(*BY_DEVICE).distinct(), links)
+    links = look_up(holders, checkpointed(shared), _IDENTIFIER, spread_by="device_id").select(*BY_DEVICE, "first")
+    clusters = connected_components(holders.select(*BY_DEVICE).distinct(), links.distinct())
     return clusters.toDF(*BY_DEVICE, "cluster_id", "cluster_size")
 
 

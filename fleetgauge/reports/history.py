@@ -12,6 +12,7 @@ from fleetgauge.operators.datapoints import discrete, of_streams, readings
 from fleetgauge.operators.joins import look_up
 from fleetgauge.operators.rows import derive, keep_greatest, summarize
 from fleetgauge.schema import COVERAGE, DEVICE, SERIES
+from fleetgauge.session import checkpointed
 
 
 def newest_per_period(analytics: DataFrame, column: str) -> DataFrame:
@@ -92,10 +93,10 @@ def coverage_drift(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
 
 def histogram_drift(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Per discrete series, the total variation distance from its last stored histogram: 0 to 1."""
-    counts = _past_and_new_counts(newest_per_series(discrete(analytics), "accumulators"), datapoints)
+    counts = checkpointed(_past_and_new_counts(newest_per_series(discrete(analytics), "accumulators"), datapoints))
     totals = summarize(counts, SERIES, points="sum(new_count)", past_points="sum(past_count)")
     return summarize(
-        look_up(counts, totals.where("points > 0 AND past_points > 0"), SERIES, spread_by="name"),
+        look_up(counts, checkpointed(totals.where("points > 0 AND past_points > 0")), SERIES, spread_by="name"),
         [*SERIES, "points", "past_points"],
         distance="""IF(count_if(new_count > 0 AND past_count > 0) = 0, 1D,
             sum(abs(new_count / points - past_count / past_points)) / 2)""",

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import floor_to
+from fleetgauge.functions.clock import floor_to, step_number
 from fleetgauge.operators import timeline
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, UP, placed, reading_totals, readings, reports
-from fleetgauge.operators.joins import look_up
+from fleetgauge.operators.joins import look_up, narrow_to
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, MINUTE, Period
 from fleetgauge.schema import CHANNEL, DEVICE, PRESENCE
+from fleetgauge.session import checkpointed, side_by_side
 
 
 def outages(datapoints: DataFrame, period: Period) -> DataFrame:
@@ -85,15 +86,18 @@ def peak_concurrent_outages(datapoints: DataFrame, period: Period) -> DataFrame:
 def coverage_before_outages(datapoints: DataFrame, period: Period, width: int = HOUR) -> DataFrame:
     """Every outage with the device's coverage in the ``width`` ms before it, and its usual coverage."""
     taken = readings(placed(period.select(datapoints)))
-    starts = timeline.with_previous(_states(datapoints, period, ["down"]), BY_DEVICE, ["down"])
-    probes = starts.where("down AND previous_down IS NOT TRUE").selectExpr(
-        *BY_DEVICE, "date_epoch AS start_epoch", "date_epoch - 1 AS date_epoch"
+    starts, usual = side_by_side(
+        datapoints.sparkSession,
+        lambda: checkpointed(outages(datapoints, period).select(*BY_DEVICE, "start_epoch")),
+        lambda: checkpointed(summarize(taken, BY_DEVICE, usual_avg="avg(reading)")),
     )
-    windows = timeline.trailing(reading_totals(taken).unionByName(probes, True), BY_DEVICE, width)
+    probes, block = derive(starts, date_epoch="start_epoch - 1"), step_number("date_epoch", width)
+    reach = derive(probes, block=F.explode(F.array(block - 1, block)))
+    near = narrow_to(derive(taken, block=block), reach, [*BY_DEVICE, "block"])
+    windows = timeline.trailing(reading_totals(near).unionByName(probes, allowMissingColumns=True), BY_DEVICE, width)
     before = windows.where("start_epoch IS NOT NULL").selectExpr(
         *BY_DEVICE, "start_epoch", "count AS readings", "try_divide(total, count) AS avg", "least AS min"
     )
-    usual = summarize(taken, BY_DEVICE, usual_avg="avg(reading)")
     return look_up(before, usual, BY_DEVICE, spread_by="start_epoch", how="left")
 
 

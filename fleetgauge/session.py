@@ -20,8 +20,21 @@ RECOMMENDED_SETTINGS = {
     # Splitting a hot key is worth an extra shuffle of the join's result.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the fleet, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own settings: the largest measured table that is broadcast, and the number of rows
+# above which a key or a range of numbers is split up.
+BROADCAST_BYTES = "spark.fleetgauge.broadcastBytes"
+ROWS_PER_GROUP = "spark.fleetgauge.rowsPerGroup"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_GROUP: 100_000}
+
 
 def build_session(app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``.
@@ -32,6 +45,11 @@ def build_session(app_name: str = "fleetgauge", settings: Mapping[str, str] | No
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def limit_of(spark: SparkSession, setting: str) -> int:
+    """The session's value for one of the library's own settings. None of them changes a result."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

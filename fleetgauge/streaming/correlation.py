@@ -12,7 +12,7 @@ from fleetgauge.functions.clock import step_number
 from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, WEAK_DBM, flat, of_streams, placed
-from fleetgauge.operators.joins import restrict
+from fleetgauge.operators.joins import join_back, restrict
 from fleetgauge.operators.rows import derive
 from fleetgauge.periods import MINUTE
 from fleetgauge.schema import BIGINT, COVERAGE, PRESENCE, STRING, struct_of
@@ -59,4 +59,4 @@ def _matches(evidence: DataFrame, within: int) -> DataFrame:
     weak = derive(evidence.where("point_id IS NULL").select(*instant).distinct(), weak_epoch="date_epoch")
     latest = timeline.as_of(downs.select(*instant).distinct(), weak, BY_DEVICE, ["weak_epoch"])
     recent = latest.where(f"try_subtract(date_epoch, weak_epoch) <= {within}")
-    return downs.join(recent, instant).withColumnRenamed("date_epoch", "down_epoch")
+    return join_back(downs, recent, instant).withColumnRenamed("date_epoch", "down_epoch")
