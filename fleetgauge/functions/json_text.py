@@ -1,157 +1,123 @@
-"""Strict JSON decoding that keeps every value's spelling. Each function maps SQL text to SQL text.
+"""Strict decoding of a JSON line that keeps every value's spelling.
 
-``from_json`` alone won't do for exports that are compared with the store as exact text: it ignores
+``from_json`` won't do for exports that are compared with the store as exact text: it ignores
 whatever follows the first value, and it rewrites numbers, so that ``-71.50`` becomes ``-71.5``.
-Here an object is first cut into the JSON texts of its members, which are then converted one by one.
+Tasks therefore hand Arrow batches of lines to Python's parser. The module travels to the
+executors with the job, so they don't need the library installed.
 """
 
+import json
 import re
-from collections.abc import Sequence
-
-from fleetgauge.functions.numbers import INTEGER_PATTERN
-
-# The grammar of JSON's white space, strings and numbers (RFC 8259).
-_SPACE = r"[ \t\n\r]*"
-_UNESCAPED = r'[^"\\\x00-\x1f]*'
-_CONTENT = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
-_STRING = f'"{_CONTENT}"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_COLON = f"{_SPACE}:{_SPACE}"
-
-# Control characters, which valid JSON cannot hold, mark where a text is to be cut.
-_NEXT, _IS = r"'\u0001'", r"'\u0002'"
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-)
-_BIGINT_DIGITS = 19
-
-
-def members(text: str) -> str:
-    """An object's members in order, as ``name`` and JSON ``text``; null unless it is exactly one object.
-
-    Spark's parser vouches for the syntax, and a fold over the tokens finds the outermost commas
-    and colons. It takes any object, but is slow.
-    """
-    tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|[^"\[\]{{}}:,]+|.', 0)"""
-    marked = f"""aggregate({tokens}, named_struct('depth', 0, 'text', ''), (done, token) -> named_struct(
-        'depth', done.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-        'text', done.text || CASE
-            WHEN done.depth = 0 AND token = '{{' AND done.text = '' THEN {_NEXT}
-            WHEN done.depth = 0 THEN IF({_trimmed("token")} = '', '', NULL)
-            WHEN done.depth = 1 AND token IN (',', '}}') THEN {_NEXT}
-            WHEN done.depth = 1 AND token = ':' THEN {_IS}
-            ELSE token END)).text"""
-    name, value = (_trimmed(f"substring_index(piece, {_IS}, {side})") for side in (1, -1))
-    return f"""IF(from_json({text}, 'unread STRING, error STRING', {_STRICT}).error IS NULL, transform(
-        filter(split({marked}, {_NEXT}), piece -> contains(piece, {_IS})),
-        piece -> named_struct('name', {as_text(name)}, 'text', {value})), NULL)"""
-
-
-def named_members(text: str, names: Sequence[str], nested: Sequence[str] = ()) -> str:
-    """An array of the JSON text of each named member: empty if it is absent, the last if repeated.
-
-    It is null unless the text is exactly one object. One pass of a pattern both checks and cuts
-    up the usual line, which has no arrays and whose named members are flat unless listed in
-    ``nested``. Only other lines go through ``members``.
-    """
-    wanted = [f'"{re.escape(name)}"{_COLON}({_value(2 if name in nested else 0)})' for name in names]
-    other = f'"(?!(?:{"|".join(map(re.escape, names))})"){_UNESCAPED}"{_COLON}{_value(2)}'
-    usual = rf"(?s)\A(?:{_SPACE}{_object('|'.join([*wanted, other]))}{_SPACE}\z|.*)"
-    groups = f" || {_NEXT} || ".join(f"'${number}'" for number in range(1, len(names) + 1))
-    last_texts = ", ".join(
-        f"coalesce(try_element_at(filter(found, it -> it.name = '{name}'), -1).text, '')" for name in names
-    )
-    careful = _let("found", members(text), f"IF(found IS NULL, NULL, array({last_texts}))")
-    return _let(
-        "cut",
-        f"regexp_replace({text}, r'{usual}', {groups})",
-        f"IF(octet_length(cut) >= {len(names)}, split(cut, {_NEXT}), {careful})",
-    )
-
-
-def as_text(member: str) -> str:
-    """A string's content, null for ``null`` or an absent member, and anything else as written."""
-    return rf"""CASE
-        WHEN {member} IN ('', 'null') THEN NULL
-        WHEN NOT startswith({member}, '"') THEN {member}
-        WHEN contains({member}, '\\') THEN from_json('[' || {member} || ']', 'ARRAY<STRING>')[0]
-        ELSE substr({member}, 2, length({member}) - 2) END"""
-
-
-def as_integer(member: str) -> str:
-    """A BIGINT from a number, cut toward zero, a string of one, or ``{"$numberLong": "123"}``; else null."""
-    usual = rf'\A\{{{_SPACE}"\$numberLong"{_COLON}("[^"\\]*"){_SPACE}\}}\z'
-    wrapped = f"coalesce(nullif(found, ''), {named_members(member, ['$numberLong'])}[0])"
-    digits = _let("found", f"regexp_extract({member}, r'{usual}', 1)", wrapped)
-    from_wrapper = _let(
-        "digits",
-        _let("held", digits, f"""IF(startswith(held, '"'), {as_text("held")}, NULL)"""),
-        rf"IF(digits RLIKE r'\A{INTEGER_PATTERN}\z', try_cast(digits AS BIGINT), NULL)",
-    )
-    from_number = _let(
-        "number",
-        as_text(member),
-        rf"IF(number RLIKE r'\A{_NUMBER}\z', try_cast({_whole_part('number')} AS BIGINT), NULL)",
-    )
-    return f"IF(startswith({member}, '{{'), {from_wrapper}, {from_number})"
-
-
-def shape(text: str) -> str:
-    """The text with 0 in place of each number and of each string value's content. It stays valid or invalid."""
-    ends = r"(?=[\s,\]}])"
-    kept = rf'(?:{_STRING}{_COLON}|0\.0{ends}|[^"0-9-]+)*+'
-    pattern = rf'\G({kept})(?:("){_CONTENT}"|{_NUMBER}{ends})'
-    return rf"regexp_replace({text}, r'{pattern}', r'$1$2\0$2')"
-
-
-def fields(text: str) -> str:
-    """The distinct ``path`` and ``json_type`` of an object's fields, through objects at any depth.
-
-    Each step of the fold opens one more level; of a repeated name only the last value is followed.
-    """
-    children = """transform(
-        filter(found, (it, i) -> NOT array_contains(slice(found.name, i + 2, size(found)), it.name)),
-        it -> named_struct('path', concat_ws('.', parent.path, it.name), 'text', it.text))"""
-    next_level = f"""flatten(transform(
-        filter(walk.level, field -> startswith(field.text, '{{')),
-        parent -> {_let("found", members("parent.text"), children)}))"""
-    json_type = """CASE left(field.text, 1)
-        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    listed = "ARRAY<STRUCT<path: STRING, text: STRING>>"
-    return f"""aggregate(
-        split({text}, '[{{]'),
-        CAST((array((NULL, {_trimmed(text)})), array()) AS STRUCT<level: {listed}, seen: {listed}>),
-        (walk, brace) -> named_struct('level', {next_level}, 'seen', concat(walk.seen, walk.level)),
-        walk -> array_distinct(transform(
-            filter(walk.seen, field -> field.path IS NOT NULL),
-            field -> named_struct('path', field.path, 'json_type', {json_type}))))"""
-
-
-def _object(member: str) -> str:
-    return rf"\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?=\x22)|(?=\}})))*+\}}"
-
-
-def _value(depth: int) -> str:
-    """A pattern for a value without arrays, with objects up to ``depth`` deep."""
-    nested = f"|{_object(_STRING + _COLON + _value(depth - 1))}" if depth else ""
-    return f"(?:{_STRING}|{_NUMBER}|null|true|false{nested})"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for a value that is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _trimmed(text: str) -> str:
-    return rf"btrim({text}, ' \t\n\r')"
-
-
-def _whole_part(number: str) -> str:
-    """The digits before the point once the exponent has moved it. A DOUBLE would lose keys above 2^53."""
-    digits = rf"regexp_replace({number}, r'\A[-0.]+|\.|[eE].*', '')"
-    decimals = rf"length(regexp_extract({number}, r'\.([0-9]+)', 1))"
-    exponent = f"coalesce(double(regexp_substr({number}, '(?<=[eE]).+')), 0)"
-    width = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), {_BIGINT_DIGITS + 1}))"
-    moved = f"IF(startswith({number}, '-'), '-0', '0') || rpad({digits}, {width}, '0')"
-    return f"IF({number} RLIKE '[.eE]', {moved}, {number})"
+import sys
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Numbers are parsed to the bytes that spell them, which tells them from strings.
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
+_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+_SEPARATOR = re.compile(r"\s*[{:,]\s*")
+# Half of a surrogate pair can be written as an escape, but not stored as UTF-8.
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
+
+
+def decode_datapoints(lines: pa.Array, text_fields: Sequence[str], result: pa.StructType) -> pa.Array:
+    """For each line, given as bytes: whether it is corrupt, its ``_id`` and ``date.epoch``, and ``text_fields``."""
+    parser, rows = _parser(), []
+    corrupt = (True, *[None] * (result.num_fields - 1))
+    for line in lines.to_pylist():
+        document = _object_in(line, parser)
+        if document is None:
+            rows.append(corrupt)
+            continue
+        date = document.get("date")
+        epoch = _integer(date.get("epoch")) if isinstance(date, dict) else None
+        texts = [_text(document.get(name), name, line, parser) for name in text_fields]
+        rows.append((False, _integer(document.get("_id")), epoch, *texts))
+    return pa.array(rows, result)
+
+
+def count_fields(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of lines, how many have each ``path`` and ``json_type``. The object itself has a null path."""
+    parser = _parser()
+    counted = pa.struct({"path": pa.string(), "json_type": pa.string(), "lines": pa.int64()})
+    for batch in batches:
+        counts = Counter()
+        for line in batch.column(0).to_pylist():
+            if (document := _object_in(line, parser)) is not None:
+                counts.update(_fields(document))
+        rows = [(path and _storable(path), _JSON_TYPES[kind], lines) for (path, kind), lines in counts.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, counted))
+
+
+def _parser() -> json.JSONDecoder:
+    # Handing NaN and Infinity to int() makes them the errors that the JSON grammar says they are.
+    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+
+
+def _object_in(line: bytes | None, parser: json.JSONDecoder) -> dict | None:
+    """The line's content if that is exactly one valid object. Of a repeated name the last value counts."""
+    try:
+        parsed = parser.decode(line.decode()) if line else None
+    except (ValueError, RecursionError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _text(value: object, name: str, line: bytes, parser: json.JSONDecoder) -> str | None:
+    """A string's content, None for null, and any other value of the named member as it was written."""
+    if isinstance(value, str):
+        return value if value.isascii() else _storable(value)
+    if isinstance(value, bytes):
+        return value.decode()
+    return None if value is None else _spellings(line.decode(), parser)[name]
+
+
+def _spellings(text: str, parser: json.JSONDecoder) -> dict[str, str]:
+    """The text of each member of a valid object that has any."""
+    found, end = {}, 0
+    while separator := _SEPARATOR.match(text, end):
+        name, end = parser.raw_decode(text, separator.end())
+        start = _SEPARATOR.match(text, end).end()
+        _, end = parser.raw_decode(text, start)
+        found[name] = text[start:end]
+    return found
+
+
+def _integer(value: object) -> int | None:
+    """A number cut toward zero, a string of one or ``{"$numberLong": "123"}``, if it fits 64 bits."""
+    pattern = _NUMBER
+    if isinstance(value, bytes):
+        value = value.decode()
+    elif isinstance(value, dict):
+        value, pattern = value.get("$numberLong"), _INTEGER
+    if not isinstance(value, str) or not pattern.fullmatch(value):
+        return None
+    # The float only sorts out vast exponents. It would lose the last digits of keys above 2^53.
+    size = abs(float(value))
+    if size > 1e19:
+        return None
+    whole = int(Decimal(value)) if size else 0
+    return whole if -(2**63) <= whole < 2**63 else None
+
+
+def _fields(document: dict) -> set[tuple[str | None, type]]:
+    """The path and type of the object and of all that is in it, through objects but not arrays."""
+    found, pending = {(None, dict)}, [("", document)]
+    while pending:
+        prefix, members = pending.pop()
+        for name, value in members.items():
+            found.add((prefix + name, type(value)))
+            if isinstance(value, dict):
+                pending.append((f"{prefix}{name}.", value))
+    return found
+
+
+def _storable(text: str) -> str:
+    return _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)

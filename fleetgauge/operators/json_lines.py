@@ -1,16 +1,20 @@
 """Datapoints to JSON lines and back."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from fleetgauge.functions import json_text
-from fleetgauge.operators.rows import derive, derive_once, spread, summarize
-from fleetgauge.schema import DOCUMENT, DOCUMENT_FIELDS, SERIES
+from fleetgauge.functions.json_text import count_fields, decode_datapoints
+from fleetgauge.operators.rows import derive, spread, summarize, unpack_once
+from fleetgauge.schema import BIGINT, BOOLEAN, DOCUMENT, DOCUMENT_FIELDS, SERIES, STRING, struct_of
 from fleetgauge.session import checkpointed
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _TEXT_COLUMNS = (*SERIES, "value")
+DECODED_LINE = struct_of(corrupt=BOOLEAN, point_id=BIGINT, date_epoch=BIGINT, **dict.fromkeys(_TEXT_COLUMNS, STRING))
+FIELD_COUNT = struct_of(path=STRING, json_type=STRING, lines=BIGINT)
 
 
 def to_documents(datapoints: DataFrame, *others: Column) -> DataFrame:
@@ -39,33 +43,25 @@ def from_pairs(pairs: DataFrame) -> DataFrame:
     return derive(from_documents(decoded), point_id=key)
 
 
-def decode_lines(lines: DataFrame, with_keys: bool = True) -> DataFrame:
+def decode_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with the flat datapoint that each ``line`` holds, however it was spelled.
 
     ``corrupt`` marks a line that isn't exactly one JSON object; its decoded columns are null. A
     text column holds a string's content, or any other value's JSON text as written. ``point_id``
-    and ``date_epoch`` are null where unreadable; ``with_keys=False`` saves decoding them.
+    and ``date_epoch`` are null where unreadable.
     """
-    keys = ["_id", "date"] if with_keys else []
-    names = [*keys, *(DOCUMENT_FIELDS[column] for column in _TEXT_COLUMNS)]
-    member = {name: f"_members[{index}]" for index, name in enumerate(names)}
-    decoded = derive_once(spread(lines), _members=json_text.named_members("line", names, nested=keys))
-    if with_keys:
-        epoch = f"{json_text.named_members(member['date'], ['epoch'], nested=['epoch'])}[0]"
-        integers = f"transform(array({member['_id']}, {epoch}), member -> {json_text.as_integer('member')})"
-        decoded = derive(derive_once(decoded, _keys=integers), point_id="_keys[0]", date_epoch="_keys[1]")
-    texts = {column: json_text.as_text(member[DOCUMENT_FIELDS[column]]) for column in _TEXT_COLUMNS}
-    return derive(decoded, **texts, corrupt="_members IS NULL").drop("_members", "_keys")
+    fields, result = [DOCUMENT_FIELDS[column] for column in _TEXT_COLUMNS], to_arrow_type(DECODED_LINE)
 
+    @F.arrow_udf(DECODED_LINE)
+    def decoded(batch: pa.Array) -> pa.Array:
+        return decode_datapoints(batch, fields, result)
 
-def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per field path and JSON type: how many valid lines have it, and their share of all valid lines.
+    return unpack_once(spread(lines), decoded(F.col("line").cast("binary")))
 
-    Lines are first reduced to their shapes, of which an export has few, so only those are walked.
-    """
-    shapes = summarize(derive(spread(lines), shape=json_text.shape("line")), ["shape"], lines="count(*)")
-    walked = derive_once(shapes, fields=f"IF({json_text.members('shape')} IS NULL, NULL, {json_text.fields('shape')})")
-    valid = checkpointed(walked.where("fields IS NOT NULL").drop("shape"))
-    total = valid.agg(F.sum("lines")).first()[0]
-    counted = summarize(valid.select(F.inline("fields"), "lines"), ["path", "json_type"], lines="sum(lines)")
-    return derive(counted, share=F.col("lines") / (total or 1))
+
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """Per field path and JSON type: how many valid lines have it, and their share of all valid lines."""
+    per_batch = spread(lines.select(F.col("line").cast("binary"))).mapInArrow(count_fields, FIELD_COUNT)
+    counts = checkpointed(summarize(per_batch, ["path", "json_type"], lines="sum(lines)"))
+    objects = counts.where("path IS NULL").first()
+    return derive(counts.where("path IS NOT NULL"), share=F.col("lines") / (objects.lines if objects else 1))

@@ -23,12 +23,17 @@ def derive(rows: DataFrame, **columns: str | Column) -> DataFrame:
 
 
 def derive_once(rows: DataFrame, **columns: str | Column) -> DataFrame:
-    """``rows`` with costly columns added, each computed once per row however it is used later.
+    """``rows`` with costly columns added, each computed once per row however it is used later."""
+    return unpack_once(rows, F.struct(*_named(columns)))
+
+
+def unpack_once(rows: DataFrame, fields: Column) -> DataFrame:
+    """``rows`` with the fields of a costly struct, which is computed once per row.
 
     Catalyst pushes a filter below a projection by copying the column's definition into it, once
     per mention. It cannot do that with the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*_named(columns)))))
+    return rows.select("*", F.inline(F.array(fields)))
 
 
 def keep_greatest(

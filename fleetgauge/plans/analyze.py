@@ -82,7 +82,7 @@ def analyze_json_lines(
     name = batch_name(run_name or label_of(source_name(source), as_of, bound, tuple(continuous), text_extremes))
     table, rejects = Table(spark, target, ANALYTIC), quarantine_table(spark, quarantine)
 
-    lines = decode_lines(read_lines(spark, source), with_keys=bound is not None)
+    lines = decode_lines(read_lines(spark, source))
     if bound is not None:
         lines = lines.where(f"corrupt OR date_epoch > {bound}L")
     # Parsing is the costly part, so both outputs share it. Only corrupt lines are kept whole.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import trailing_bound
-from fleetgauge.plans.analyze import analyze_json_lines
+from fleetgauge.plans.analyze import analyze_datapoints
 from fleetgauge.plans.export import export_store
 from fleetgauge.plans.ingest import load_logs
 from fleetgauge.sinks.folders import require_apart
@@ -23,17 +23,14 @@ def run_chain(
 ) -> DataFrame:
     """Load logs, export the store's trailing hours and analyze that export. Returns the documents.
 
-    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``exports/<run name>``, ``analytics``
-    and ``corrupt_lines``. The run is named after its window unless ``run_name`` is given; called
-    again, it skips the stages that have finished.
+    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``exports/<run name>`` and
+    ``analytics``. The run is named after its window unless ``run_name`` is given; called again, it
+    skips the stages that have finished.
     """
     bound = trailing_bound(as_of, hours)
     name = batch_name(run_name or f"window_{bound}_{as_of}")
     require_apart(spark, source=source, workspace=workspace)
     store, export = f"{workspace}/datapoints", f"{workspace}/exports/{name}"
     load_logs(spark, source, store, f"{workspace}/rejected_lines", organization, name)
-    export_store(spark, store, export, as_of, hours)
-    analysis = analyze_json_lines(
-        spark, export, f"{workspace}/analytics", f"{workspace}/corrupt_lines", as_of, run_name=name
-    )
-    return analysis.documents
+    exported = export_store(spark, store, export, as_of, hours)
+    return analyze_datapoints(spark, exported, f"{workspace}/analytics", as_of, run_name=name)
