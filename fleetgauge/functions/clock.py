@@ -8,6 +8,8 @@ from fleetgauge.schema import CALENDAR_FIELDS
 
 # The first instant of the year 1900 and the last of 9999.
 CALENDAR_RANGE = (-2_208_988_800_000, 253_402_300_799_999)
+# A sound clock dates a datapoint at most this much after, and before, the time at which it is stored.
+MAX_LEAD, MAX_DELAY = HOUR, 30 * DAY
 
 
 def floor_to(epoch: str, step: int) -> Column:
@@ -29,6 +31,22 @@ def now_ms() -> Column:
     return F.unix_millis(F.current_timestamp())
 
 
+def clock_fault(epoch: str, stored: str) -> Column:
+    """What is wrong with an epoch, judged by when it was stored; null if it is plausible.
+
+    It is ``missing``, counted in ``seconds``, ``ahead``, within a year of 1970 as after a
+    ``reset``, or otherwise ``behind``.
+    """
+    is_plausible = f"BETWEEN -{MAX_LEAD} AND {MAX_DELAY}"
+    return F.expr(f"""CASE
+        WHEN {epoch} IS NULL THEN 'missing'
+        WHEN double({stored}) - {epoch} {is_plausible} THEN NULL
+        WHEN {stored} - 1000D * {epoch} {is_plausible} THEN 'seconds'
+        WHEN {epoch} > {stored} THEN 'ahead'
+        WHEN {epoch} BETWEEN -{365 * DAY} AND {365 * DAY} THEN 'reset'
+        ELSE 'behind' END""")
+
+
 def blank_date(epoch: str) -> Column:
     """A nested date as the loader writes it: the epoch, and 0 in every calendar field."""
     return _date(epoch, dict.fromkeys(CALENDAR_FIELDS, "0"))

@@ -57,7 +57,7 @@ class NormalBehaviour:
         squares = " + ".join(
             f"pow({weighted_sum(names[: index + 1], row[: index + 1])}, 2)" for index, row in enumerate(self.whitening)
         )
-        candidates = ", ".join(f"struct(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)" for name in names)
+        candidates = ", ".join(f"struct(abs({it}) AS size, '{it}' AS reason, {it} AS deviation)" for it in names)
         scored = derive(deviations, score=f"sqrt({squares})", strongest=f"greatest({candidates})")
         return scored.select("device_id", "score", "strongest.reason", "strongest.deviation")
 

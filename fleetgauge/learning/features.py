@@ -63,6 +63,6 @@ def device_features(datapoints: DataFrame, period: Period, features: dict[str, s
         lat=F.when(F.col("is_position"), geo.latitude("value")),
         lon=F.when(F.col("is_position"), geo.longitude("value")),
         days=f"IF(date.epoch BETWEEN {period.first}L AND {period.last}L, (date.epoch - {period.last}L) / {DAY}, NULL)",
-        **{stream: f"IF(datastream_id = '{stream}' AND value != '', xxhash64(value), NULL)" for stream in IDENTIFIER_STREAMS},
+        **{it: f"IF(datastream_id = '{it}' AND value != '', xxhash64(value), NULL)" for it in IDENTIFIER_STREAMS},
     )
     return summarize(typed, BY_DEVICE, **features)

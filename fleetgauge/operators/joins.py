@@ -5,7 +5,7 @@ Nothing is broadcast on trust. A side is measured first, and beyond the limit ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -70,16 +70,23 @@ def join_back(facts: DataFrame, results: DataFrame, keys: Sequence[str]) -> Data
     return facts.join(results.hint("merge"), list(keys))
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], or_else: Sequence[str | Column] = ()
+) -> DataFrame:
     """At least those ``rows`` whose keys are in ``wanted``, to lighten a shuffle that follows.
 
     If the hashes of the wanted keys can be broadcast, nearly all other rows are dropped right at
-    the scan. Otherwise all rows stay. ``wanted`` is read twice.
+    the scan. If not, the same is tried with ``or_else``, a coarser function of the keys such as
+    their hour. Failing that too, all rows stay. ``wanted`` is read several times, and its keys
+    have the types that they have in ``rows``.
     """
-    hashes = wanted.select(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash"))
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    attempts = [(keys, wanted.select(F.xxhash64(*keys)))]
+    if or_else:
+        attempts.append((or_else, wanted.select(F.xxhash64(*or_else)).distinct()))
+    for columns, hashes in attempts:
+        if fits_broadcast(hashes):
+            return rows.join(F.broadcast(hashes.toDF("_hash")), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    return rows
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = MAX_FILTER_VALUES) -> DataFrame:

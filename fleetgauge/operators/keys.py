@@ -10,8 +10,8 @@ _ROOM = 2**53
 _LIMIT = 2**63
 
 
-def first_free_key(rows: DataFrame, column: str) -> int:
-    """The start of a range of keys, wide enough for one write, that ``rows`` doesn't use.
+def free_keys(rows: DataFrame, column: str) -> range:
+    """A range of keys, wide enough for one write, that ``rows`` doesn't use.
 
     The range follows the greatest key, so newer rows get greater keys. Where foreign keys reach
     the end of the 64-bit range, the highest gap between them is used.
@@ -21,15 +21,27 @@ def first_free_key(rows: DataFrame, column: str) -> int:
     ceiling = _LIMIT
     for region in sorted(regions.where("low IS NOT NULL").collect(), reverse=True):
         if ceiling - region.high > _ROOM:
-            return region.high + 1
+            return range(region.high + 1, ceiling)
         ceiling = region.low
     if ceiling == _LIMIT:
-        return 1
+        return range(1, ceiling)
     if ceiling + _LIMIT > _ROOM:
-        return -_LIMIT
+        return range(-_LIMIT, ceiling)
     raise OverflowError(f"{column} has no free range left for new keys")
 
 
-def new_key(first: int) -> Column:
-    """A different key for each row of one write, from ``first`` on. Keys aren't consecutive."""
-    return F.monotonically_increasing_id() + first
+def keys_left(keys: range, written: DataFrame, column: str) -> range | None:
+    """What a write that drew from ``keys`` has left of them, or None if that is too little for another."""
+    greatest = written.agg(F.max(column)).first()[0]
+    start = keys.start if greatest is None else greatest + 1
+    return range(start, keys.stop) if keys.stop - start >= _ROOM else None
+
+
+def new_key(keys: range) -> Column:
+    """A different one of the ``keys`` for each row of one write. They aren't consecutive."""
+    return F.monotonically_increasing_id() + keys.start
+
+
+def key_block(column: str) -> Column:
+    """The block of 65,536 keys that a key lies in. Rows that were written together share few blocks."""
+    return F.shiftright(column, 16)

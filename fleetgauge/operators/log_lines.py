@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import blank_date, now_ms
 from fleetgauge.functions.log_names import UNDEFINED, is_device_log, stream_of
 from fleetgauge.functions.numbers import is_decimal, to_integer
-from fleetgauge.operators.keys import new_key
 from fleetgauge.operators.rows import derive, derive_once, summarize
 from fleetgauge.schema import COVERAGE, DATE, PRESENCE, REJECTED_LINE
 
@@ -57,11 +56,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*REJECTED_LINE.names)
 
 
-def as_datapoints(parts: DataFrame, organization: str, first_key: int) -> DataFrame:
-    """Accepted lines with the remaining columns of the store, keyed from ``first_key`` on."""
+def as_datapoints(parts: DataFrame, organization: str) -> DataFrame:
+    """Accepted lines with the remaining columns of the store, but for the key that the store gives."""
     return derive(
         parts,
-        point_id=new_key(first_key),
         feed_id="CAST(NULL AS STRING)",
         organization_id=F.lit(organization),
         date=blank_date("date_epoch"),

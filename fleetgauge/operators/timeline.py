@@ -54,20 +54,12 @@ def one_per_instant(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    folds: Mapping[str, Fold],
-    time: str = "date_epoch",
-    inclusive: bool = True,
-    backwards: bool = False,
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], time: str = "date_epoch", inclusive: bool = True
 ) -> DataFrame:
-    """``rows`` with a column per fold, taken over the key's rows up to each one.
-
-    ``inclusive=False`` leaves the row itself out, and ``backwards`` starts from the latest row.
-    """
+    """``rows`` with a column per fold, taken over the key's earlier rows and, if ``inclusive``, the row itself."""
     if len({fold.column for fold in folds.values()}) < len(folds):
         raise ValueError("each fold needs a column of its own")
-    sliced = _sliced(rows, f"~{time}" if backwards else time)
+    sliced = _sliced(rows, time)
     return _sweep(sliced, _seeds(sliced, keys, folds), keys, folds, "_at", inclusive)
 
 

@@ -1,8 +1,9 @@
 """The main job: statistics for every continuous series and a histogram for every discrete one.
 
 Runs append to one target, so it becomes the history that ``reports.history`` works on. A run is
-named after its source and window: repeating the call finishes or skips that run and doubles
-nothing. To analyze the same window afresh, give a new ``run_name``.
+named after its source's path and its window: repeating the call finishes or skips that run and
+doubles nothing. Give a ``run_name`` to analyze the same window afresh, or to make a run over a
+DataFrame, which has no path, safe to repeat.
 """
 
 import logging
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.json_lines import decode_lines
-from fleetgauge.operators.keys import first_free_key, new_key
 from fleetgauge.operators.rows import derive
 from fleetgauge.periods import after, checked_epoch, trailing_bound
 from fleetgauge.plans.ingest import quarantine_table
@@ -99,7 +99,6 @@ def analyze_json_lines(
 
 
 def _append(table: Table, tallies: DataFrame, period_end: int, name: str) -> DataFrame:
-    first = first_free_key(table.read(), "analytic_id")
-    dated = derive(documents(tallies), analytic_id=new_key(first), period_end_ms=F.lit(period_end).cast("long"))
-    table.append(dated, name)
+    dated = derive(documents(tallies), period_end_ms=F.lit(period_end).cast("long"))
+    table.append_with_keys(dated, "analytic_id", name)
     return table.read_batch(name)

@@ -1,4 +1,4 @@
-"""Retention: move old datapoints from the live store to an archive with one folder per day."""
+"""Retention and housekeeping: move old datapoints to an archive with one folder per day, and compact."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,19 @@ def apply_retention(spark: SparkSession, store: str, archive: str, as_of: int, h
     return live.read()
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Rewrite a store that many small loads have built as well-sized files. Returns it."""
+    if not (table := store_table(spark, store)).exists():
+        raise FileNotFoundError(table.folder.path)
+    table.compact()
+    return table.read()
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the folders of a table that a rewrite has replaced. They can go once no reader uses them."""
+    return store_table(spark, table).superseded()
+
+
 def _add_to_archive(old: DataFrame, archive: Folder) -> None:
     if archive.exists():
         same_days = restrict(read_archive(archive.spark, archive.path), old, "day_start")

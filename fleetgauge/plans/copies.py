@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import calendar_date
+from fleetgauge.functions.clock import blank_date, calendar_date, clock_fault
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.rows import derive, keep_greatest, keep_least
 from fleetgauge.periods import last_hours
@@ -22,7 +22,11 @@ def clone_store(
     """
     require_apart(spark, source=source, target=target)
     window, table = last_hours(read_store(spark, source), as_of, hours), store_table(spark, target)
-    table.append(window.join(table.read(), "point_id", "left_anti"))
+    if table.exists():
+        # Keys grow with time, so their range lets Parquet skip most of a large target.
+        low, high = window.agg(F.min("point_id"), F.max("point_id")).first()
+        window = window.join(table.read().where(F.col("point_id").between(low, high)), "point_id", "left_anti")
+    table.append(window)
     return table.read()
 
 
@@ -41,9 +45,19 @@ def write_with_calendar(spark: SparkSession, source: Source, target: str, overwr
     return _write_new(filled, "calendar", source, target, overwrite)
 
 
-def write_current_analytics(
-    spark: SparkSession, source: Source, target: str, overwrite: bool = False
-) -> DataFrame:
+def write_with_repaired_clocks(spark: SparkSession, source: Source, target: str, overwrite: bool = False) -> DataFrame:
+    """Write the store with a usable date on every datapoint, so that time windows miss none. Returns the new table.
+
+    An epoch in seconds is scaled, and any other wrong one gives way to the time of storage.
+    ``clock_fault`` says what was wrong, and ``device_epoch`` keeps what the device had sent.
+    """
+    judged = derive(read_store(spark, source), clock_fault=clock_fault("date.epoch", "stored_ms"))
+    repaired = blank_date("IF(clock_fault = 'seconds', coalesce(try_multiply(date.epoch, 1000), stored_ms), stored_ms)")
+    date = F.when(F.isnull("clock_fault"), F.col("date")).otherwise(repaired)
+    return _write_new(derive(judged, date=date, device_epoch="date.epoch"), "repaired", source, target, overwrite)
+
+
+def write_current_analytics(spark: SparkSession, source: Source, target: str, overwrite: bool = False) -> DataFrame:
     """Write the newest analytic document of each series and period. Returns the new table.
 
     Documents stay as they are; ``versions`` counts those that the series had for the period.

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import step_number
 from fleetgauge.functions.log_names import is_device_log
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import restrict
-from fleetgauge.operators.keys import first_free_key
+from fleetgauge.operators.joins import narrow_to, restrict
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION, accepted, as_datapoints, parse_lines, rejected
-from fleetgauge.periods import checked_epoch
+from fleetgauge.periods import HOUR, checked_epoch
 from fleetgauge.schema import BIGINT, IDENTITY, INT, LOADED_DATAPOINT, REJECTED_LINE, STRING, struct_of
-from fleetgauge.session import side_by_side
+from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, store_table
@@ -57,26 +57,19 @@ def load_logs(
     what that run left undone.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    store = loaded_table(spark, target)
-    return write_lines(
-        read_lines(spark, source), store, quarantine_table(spark, quarantine), organization, batch_name(run_name)
-    )
+    store, rejects, name = loaded_table(spark, target), quarantine_table(spark, quarantine), batch_name(run_name)
+    write_lines(read_lines(spark, source), store, rejects, organization, name)
+    return Loaded(store.read_batch(name), rejects.read_batch(name))
 
 
-def write_lines(
-    lines: DataFrame, store: Table, quarantine: Table, organization: str, name: str, first_key: int | None = None
-) -> Loaded:
+def write_lines(lines: DataFrame, store: Table, quarantine: Table, organization: str, name: str) -> None:
     """Parse log lines into one batch of the store and one of the quarantine."""
     parsed = parse_lines(lines)
-    if first_key is None:
-        first_key = first_free_key(store.read(), "point_id")
-    datapoints = as_datapoints(accepted(parsed), organization, first_key)
     side_by_side(
         lines.sparkSession,
-        lambda: store.append(datapoints, name),
+        lambda: store.append_with_keys(as_datapoints(accepted(parsed), organization), "point_id", name),
         lambda: quarantine.append(rejected(parsed), name),
     )
-    return Loaded(store.read_batch(name), quarantine.read_batch(name))
 
 
 def check_logs(spark: SparkSession, source: Source, quarantine: str, run_name: str | None = None) -> DataFrame:
@@ -140,17 +133,24 @@ def merge_logs(
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
     store, rejects, name = store_table(spark, target), quarantine_table(spark, quarantine), batch_name()
-    parsed, stored = parse_lines(read_lines(spark, source)), store.read()
+    parsed = parse_lines(read_lines(spark, source))
+
+    def insert_missing() -> None:
+        stored = flat(store.read().where(F.col("organization_id") == organization))
+        store.append_with_keys(as_datapoints(_missing(accepted(parsed), stored), organization), "point_id", name)
+
+    side_by_side(spark, insert_missing, lambda: set_aside_once(rejected(parsed), rejects, name))
+    return Loaded(store.read_batch(name), rejects.read_batch(name))
+
+
+def _missing(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct offered datapoints that aren't stored. Only stored rows that may match are shuffled."""
     content = [column for column in IDENTITY if column != "organization_id"]
     # Making both sides distinct collapses a flood of copies before the shuffle.
-    held = flat(stored.where(F.col("organization_id") == organization)).select(*content).distinct()
-    missing = accepted(parsed).select(*content).distinct().join(held, content, "left_anti")
-    side_by_side(
-        spark,
-        lambda: store.append(as_datapoints(missing, organization, first_free_key(stored, "point_id")), name),
-        lambda: set_aside_once(rejected(parsed), rejects, name),
-    )
-    return Loaded(store.read_batch(name), rejects.read_batch(name))
+    candidates = checkpointed(offered.select(*content).distinct())
+    hour = step_number("date_epoch", HOUR)
+    held = narrow_to(stored, candidates, content, or_else=["datastream_id", hour]).select(*content).distinct()
+    return candidates.join(held, content, "left_anti")
 
 
 def set_aside_once(lines: DataFrame, quarantine: Table, name: str) -> None:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import blank_date, now_ms
 from fleetgauge.operators.datapoints import flat
+from fleetgauge.operators.joins import narrow_to
 from fleetgauge.operators.json_lines import decode_lines
+from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, keep_greatest
 from fleetgauge.plans.ingest import quarantine_table, set_aside_once
 from fleetgauge.schema import DATAPOINT, IDENTITY, STRING, struct_of
-from fleetgauge.session import cached, side_by_side
+from fleetgauge.session import cached, checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, store_table
@@ -30,13 +32,13 @@ def restore_store(spark: SparkSession, source: Source, target: str, quarantine:
     with cached(decode_lines(read_lines(spark, source))) as decoded:
         unusable = derive(decoded.where("point_id IS NULL"), reason="IF(corrupt, 'corrupt', 'missing_key')")
         keyed = decoded.where("point_id IS NOT NULL").select("point_id", *IDENTITY, "file_name", "line")
-        winners = keep_greatest(keyed, ["point_id"], ["file_name", "line"], columns=IDENTITY)
-        changes = _changes(winners, store_table(spark, target).read())
-        side_by_side(
+        winners, _ = side_by_side(
             spark,
-            lambda: table.upsert(changes, name),
+            lambda: checkpointed(keep_greatest(keyed, ["point_id"], ["file_name", "line"], columns=IDENTITY)),
             lambda: set_aside_once(unusable.hint("rebalance"), quarantine_table(spark, quarantine), name),
         )
+    stored = narrow_to(store_table(spark, target).read(), winners, ["point_id"], or_else=[key_block("point_id")])
+    table.upsert(_changes(winners, stored), name)
     return table.read_batch(name)
 
 

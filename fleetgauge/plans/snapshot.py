@@ -1,22 +1,27 @@
 """Publish the store's trailing hours as a flat catalog table for SQL users. No server is involved."""
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.periods import last_hours
+from fleetgauge.sinks.folders import Folder
 from fleetgauge.sources.store import Source, read_store
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TABLE = "ed_datapoints"
 SNAPSHOT_COLUMNS = ("organization_id", "channel_id", "datastream_id", "device_id", "date_epoch", "value")
+_DESCRIPTION = "Flat snapshot of the datapoint store"
 
 
-class Liveness(Enum):
+class Liveness(StrEnum):
     """The state of a published table."""
 
     LIVE = "live"
@@ -35,16 +40,26 @@ def publish_table(
 ) -> DataFrame:
     """Save the ``hours`` before ``as_of`` under a table name. Returns the table.
 
-    An existing table is an error unless ``replace`` is set. The catalog manages the table's files,
-    unless ``location`` names a folder; each snapshot then gets a new subfolder of it.
+    An existing table is an error unless ``replace`` is set. Each snapshot is written to a new
+    subfolder of ``location``, by default of the warehouse, and only then does the name point to
+    it. So queries keep working during a replacement, and a failed one leaves the old table.
     """
     _check_name(table)
     snapshot = flat(last_hours(read_store(spark, source), as_of, hours)).select(*SNAPSHOT_COLUMNS)
-    writer = snapshot.write.format("parquet").mode("overwrite" if replace else "errorifexists")
-    if location is not None:
-        writer = writer.option("path", f"{location}/{table}-{uuid.uuid4().hex}")
-    writer.saveAsTable(table)
-    return spark.table(table)
+    exists = spark.catalog.tableExists(table)
+    if exists and not replace:
+        raise FileExistsError(f"the table {table} exists; ask to replace it")
+    folder = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir")).child(f"{table}-{uuid.uuid4().hex}")
+    snapshot.write.parquet(folder.path)
+
+    if exists and spark.catalog.getTable(table).description == _DESCRIPTION:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=folder.path)
+        return spark.table(table)
+    if exists:
+        aside = f"{table}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+        log.info("%s was no snapshot; it is kept as %s", table, aside)
+    return spark.catalog.createTable(table, folder.path, "parquet", snapshot.schema, _DESCRIPTION)
 
 
 def check_liveness(spark: SparkSession, table: str = DEFAULT_TABLE) -> Liveness:
@@ -59,13 +74,12 @@ def check_liveness(spark: SparkSession, table: str = DEFAULT_TABLE) -> Liveness:
         raise
 
 
-def analyst_session(spark: SparkSession) -> SparkSession:
-    """A session that sees the published tables, but has temporary views and settings of its own."""
-    return spark.newSession()
-
+def run_sql(spark: SparkSession, sql: str, parameters: Mapping[str, str] | None = None) -> DataFrame:
+    """Answer SQL text that names published tables. Values for ``:name`` markers are bound, not pasted.
 
-def run_sql(spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Answer SQL text that names published tables. Values for ``:name`` markers are bound, not pasted."""
+    Any session on the same catalog will do. ``spark.newSession()`` gives an analyst one with
+    temporary views and settings of their own.
+    """
     if not sql.strip():
         raise ValueError("the SQL text is empty")
     return spark.sql(sql, args=dict(parameters or {}))

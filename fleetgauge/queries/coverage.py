@@ -161,3 +161,18 @@ FROM (
     SELECT *, sum((reading >= -100)::INT) {_ALONG} AS episode, lead(date_epoch) {_ALONG} IS NULL AS is_last
     FROM {sql.last_per_instant(sql.READINGS, "true")})
 WHERE reading < -100 GROUP BY device_id, episode HAVING count(*) >= 3"""
+
+
+def stuck_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of at least eight equal readings in a row."""
+    return signal.stuck_readings(datapoints(spark, data_dir))
+
+
+STUCK_COVERAGE_SQL = f"""
+SELECT device_id, min(date_epoch) AS start_epoch, max(date_epoch) AS end_epoch, count(*) AS readings,
+    reading, bool_or(is_last) AS ongoing
+FROM (
+    SELECT *, lead(date_epoch) {_ALONG} IS NULL AS is_last,
+        row_number() {_ALONG} - row_number() OVER (PARTITION BY device_id, reading ORDER BY date_epoch) AS stretch
+    FROM {sql.last_per_instant(sql.READINGS, "true")})
+GROUP BY device_id, reading, stretch HAVING count(*) >= 8"""

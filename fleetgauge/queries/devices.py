@@ -131,3 +131,17 @@ WITH RECURSIVE holders AS (
     FROM reachable r JOIN holders a ON r.other = a.device_id JOIN holders b USING (datastream_id, value)
 )
 SELECT device_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY device_id"""
+
+
+def channel_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of devices from one channel to another during the period."""
+    return devices.channel_moves(datapoints(spark, data_dir), PERIOD)
+
+
+CHANNEL_MOVES_SQL = f"""
+SELECT device_id, lag(date_epoch) OVER along AS left_epoch, date_epoch AS arrived_epoch,
+    lag(organization_id) OVER along AS from_organization_id, lag(channel_id) OVER along AS from_channel_id,
+    organization_id AS to_organization_id, channel_id AS to_channel_id
+FROM {sql.last_per_instant(sql.POINTS, f"{sql.IN_PERIOD} AND organization_id IS NOT NULL AND channel_id IS NOT NULL")}
+WINDOW along AS (PARTITION BY device_id ORDER BY date_epoch)
+QUALIFY from_organization_id <> to_organization_id OR from_channel_id <> to_channel_id"""

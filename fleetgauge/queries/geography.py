@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.periods import DAY
+from fleetgauge.periods import DAY, HOUR
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import PERIOD, datapoints
 from fleetgauge.reports import geography
@@ -26,6 +26,16 @@ SELECT device_id, {sql.floored("date_epoch", DAY)} AS day_start, count(*) AS pos
 FROM {_LEGS} GROUP BY ALL"""
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period's moves of more than a kilometre at more than 300 km/h."""
+    return geography.position_jumps(PERIOD.select(datapoints(spark, data_dir)))
+
+
+POSITION_JUMPS_SQL = f"""
+SELECT device_id, from_epoch, date_epoch AS to_epoch, leg AS km, leg / ((date_epoch - from_epoch) / {HOUR}) AS kmh
+FROM {_LEGS} WHERE km > 1 AND kmh > 300"""
+
+
 def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage on a grid of 64 cells per degree."""
     return geography.coverage_map(datapoints(spark, data_dir))

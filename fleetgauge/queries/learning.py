@@ -1,24 +1,24 @@
-"""Queries that train a model and return its scores."""
+"""Queries that train a model and return its scores. The SQL gives every column that isn't learned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.learning.anomalies import rank_unusual
-from fleetgauge.learning.faults import score_fleet
 from fleetgauge.learning.forecast import backtest
-from fleetgauge.learning.models import save_model
-from fleetgauge.learning.outages import OutageModel, outage_examples
-from fleetgauge.learning.segments import SegmentModel, segment_features
 from fleetgauge.periods import DAY, HOUR
+from fleetgauge.plans import training
+from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, PERIOD, datapoints, device_checks
-from fleetgauge.session import checkpointed, scratch_folder
+from fleetgauge.session import scratch_folder
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save four segments, and return each device's features and segment."""
-    features = checkpointed(segment_features(datapoints(spark, data_dir)))
-    model = SegmentModel.fit(features)
-    save_model(spark, model, scratch_folder(spark, "segment-model"))
-    return model.assign(features)
+    return training.train_segments(datapoints(spark, data_dir), scratch_folder(spark, "segment-model"))
+
+
+SEGMENT_FEATURES_SQL = f"""
+SELECT device_id, avg(reading) AS avg, stddev_samp(reading) AS stddev,
+    coalesce(avg((value = 'DOWN')::INT) FILTER (datastream_id = 'presence'), 0) AS down_share
+FROM {sql.POINTS} WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(reading) >= 2"""
 
 
 def coverage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,27 +26,42 @@ def coverage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(datapoints(spark, data_dir), PERIOD)
 
 
+FORECAST_BASELINES_SQL = f"""
+SELECT point_id, device_id, date_epoch, reading,
+    avg(reading) FILTER (NOT {sql.IN_LAST_DAY}) OVER (PARTITION BY device_id) AS baseline
+FROM {sql.READINGS} WHERE device_id IS NOT NULL AND {sql.IN_PERIOD}
+QUALIFY {sql.IN_LAST_DAY} AND baseline IS NOT NULL"""
+
+
 def faulty_device_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model of the inspections' verdicts, and return each device's chance of a fault."""
-    scores, model = score_fleet(datapoints(spark, data_dir), device_checks(spark, data_dir), PERIOD)
-    save_model(spark, model, scratch_folder(spark, "fault-model"))
-    return scores
+    model = scratch_folder(spark, "fault-model")
+    return training.train_faults(datapoints(spark, data_dir), device_checks(spark, data_dir), PERIOD, model)
+
+
+DEVICE_VERDICTS_SQL = """
+SELECT DISTINCT device_id, faulty
+FROM datapoints LEFT JOIN device_checks USING (device_id) WHERE device_id IS NOT NULL"""
 
 
 def outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save an outage warning without the last two days, and score those days' readings.
+    """Learn and save an outage warning without the last two days, and score those days' readings."""
+    model = scratch_folder(spark, "outage-model")
+    return training.train_outages(datapoints(spark, data_dir), PERIOD, AS_OF - 2 * DAY, model)
+
 
-    The last hour is left out, since its outcomes aren't known yet.
-    """
-    trained_until = AS_OF - 2 * DAY
-    examples = checkpointed(outage_examples(datapoints(spark, data_dir), PERIOD))
-    model = OutageModel.fit(examples, trained_until)
-    save_model(spark, model, scratch_folder(spark, "outage-model"))
-    return model.score(examples.where(f"date_epoch > {trained_until} AND date_epoch <= {AS_OF - HOUR}"))
+OUTAGE_OUTCOMES_SQL = f"""
+SELECT point_id, device_id, date_epoch, EXISTS (
+    SELECT * FROM {sql.POINTS} d
+    WHERE d.device_id = r.device_id AND d.datastream_id = 'presence' AND d.value = 'DOWN'
+        AND d.date_epoch BETWEEN r.date_epoch + 1 AND r.date_epoch + {HOUR}
+) AS went_down
+FROM {sql.READINGS} r WHERE device_id IS NOT NULL AND date_epoch > {AS_OF - 2 * DAY} AND date_epoch <= {AS_OF - HOUR}"""
 
 
 def unusual_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the fleet's normal behaviour, and rank all devices by their distance from it."""
-    ranking, model = rank_unusual(datapoints(spark, data_dir), PERIOD)
-    save_model(spark, model, scratch_folder(spark, "behaviour-model"))
-    return ranking
+    return training.train_behaviour(datapoints(spark, data_dir), PERIOD, scratch_folder(spark, "behaviour-model"))
+
+
+DEVICES_SQL = "SELECT DISTINCT device_id FROM datapoints WHERE device_id IS NOT NULL"

@@ -10,6 +10,8 @@ from fleetgauge.reports import presence
 _IS_REPORT = f"datastream_id = 'presence' AND value IS NOT NULL AND {sql.IN_PERIOD}"
 _REPORTS = sql.last_per_instant(sql.POINTS, _IS_REPORT)
 _ALONG = "OVER (PARTITION BY device_id ORDER BY date_epoch)"
+_CHANNEL_REPORTS = sql.last_per_instant(sql.POINTS, _IS_REPORT, sql.DEVICE_KEYS)
+_IN_CHANNEL = f"OVER (PARTITION BY {sql.DEVICE_KEYS} ORDER BY date_epoch)"
 
 
 def presence_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +69,48 @@ SELECT {sql.CHANNEL_KEYS}, count(DISTINCT device_id) AS devices, max(down)::BIGI
 FROM (
     SELECT *, sum(step) OVER (PARTITION BY {sql.CHANNEL_KEYS} ORDER BY date_epoch) AS down
     FROM (
-        SELECT *, (value = 'DOWN')::INT
-            - lag((value = 'DOWN')::INT, 1, 0) OVER (PARTITION BY {sql.DEVICE_KEYS} ORDER BY date_epoch) AS step
-        FROM {sql.last_per_instant(sql.POINTS, _IS_REPORT, sql.DEVICE_KEYS)}))
+        SELECT *, (value = 'DOWN')::INT - lag((value = 'DOWN')::INT, 1, 0) {_IN_CHANNEL} AS step
+        FROM {_CHANNEL_REPORTS}))
+GROUP BY {sql.CHANNEL_KEYS}"""
+
+
+def network_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which at least three devices, and a fifth of their channel, were down together."""
+    return presence.incidents(datapoints(spark, data_dir), PERIOD)
+
+
+NETWORK_INCIDENTS_SQL = f"""
+WITH steps AS (
+    SELECT *, (value = 'DOWN')::INT - lag((value = 'DOWN')::INT, 1, 0) {_IN_CHANNEL} AS step,
+        (row_number() {_IN_CHANNEL} = 1)::INT AS joins
+    FROM {_CHANNEL_REPORTS}
+), levels AS (
+    SELECT DISTINCT {sql.CHANNEL_KEYS}, date_epoch, sum(step) OVER so_far AS down,
+        sum(step) OVER so_far >= greatest(3, sum(joins) OVER so_far / 5) AS large
+    FROM steps WINDOW so_far AS (PARTITION BY {sql.CHANNEL_KEYS} ORDER BY date_epoch)
+)
+SELECT {sql.CHANNEL_KEYS}, min(date_epoch) AS start_epoch, last(next_epoch ORDER BY date_epoch) AS end_epoch,
+    max(down)::BIGINT AS peak_down
+FROM (
+    SELECT *, sum((NOT large)::INT) OVER so_far AS incident, lead(date_epoch) OVER so_far AS next_epoch
+    FROM levels WINDOW so_far AS (PARTITION BY {sql.CHANNEL_KEYS} ORDER BY date_epoch))
+WHERE large GROUP BY {sql.CHANNEL_KEYS}, incident"""
+
+
+def channel_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's mean time between failures and mean time to recovery."""
+    return presence.reliability(datapoints(spark, data_dir), PERIOD)
+
+
+CHANNEL_RELIABILITY_SQL = f"""
+SELECT {sql.CHANNEL_KEYS}, count(DISTINCT device_id) AS devices,
+    count(*) FILTER (value <> 'DOWN' AND next_value = 'DOWN') AS failures,
+    count(*) FILTER (value = 'DOWN' AND next_value <> 'DOWN') AS recoveries,
+    sum(if(value = 'DOWN', 0, held))::BIGINT AS working_ms, sum(if(value = 'DOWN', held, 0))::BIGINT AS down_ms,
+    working_ms / nullif(failures, 0) AS mtbf_ms, down_ms / nullif(recoveries, 0) AS mttr_ms
+FROM (
+    SELECT *, lead(value) {_IN_CHANNEL} AS next_value, lead(date_epoch, 1, {AS_OF}) {_IN_CHANNEL} - date_epoch AS held
+    FROM {_CHANNEL_REPORTS})
 GROUP BY {sql.CHANNEL_KEYS}"""
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.clock import floor_to
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import DAY, trailing_bound
+from fleetgauge.periods import DAY, HOUR, trailing_bound
 from fleetgauge.plans import copies
 from fleetgauge.plans.archive import apply_retention, read_archive
 from fleetgauge.queries import sql_parts as sql
@@ -126,3 +126,35 @@ FROM (
     ) AS reached
     FROM {sql.POINTS} WHERE {sql.IN_PERIOD})
 GROUP BY {sql.CHANNEL_KEYS}"""
+
+
+def repair_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the store with its wrong clocks repaired, and return each datapoint's old and new epoch."""
+    repaired = copies.write_with_repaired_clocks(spark, table_path(data_dir), scratch_folder(spark, "repaired"))
+    return flat(repaired).select("point_id", "device_id", "stored_ms", "clock_fault", "device_epoch", "date_epoch")
+
+
+REPAIR_CLOCKS_SQL = f"""
+SELECT point_id, device_id, stored_ms, clock_fault, date.epoch AS device_epoch,
+    CASE WHEN clock_fault IS NULL THEN sent WHEN clock_fault = 'seconds' THEN sent * 1000 ELSE stored_ms END::BIGINT
+        AS date_epoch
+FROM (
+    SELECT *, date.epoch::HUGEINT AS sent, CASE
+        WHEN sent IS NULL THEN 'missing'
+        WHEN stored_ms BETWEEN sent - {HOUR} AND sent + {30 * DAY} THEN NULL
+        WHEN stored_ms BETWEEN sent * 1000 - {HOUR} AND sent * 1000 + {30 * DAY} THEN 'seconds'
+        WHEN sent > stored_ms THEN 'ahead'
+        WHEN abs(sent) <= {365 * DAY} THEN 'reset'
+        ELSE 'behind' END AS clock_fault
+    FROM datapoints)"""
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks went wrong, in which way and for how many datapoints."""
+    return audit.clock_faults(datapoints(spark, data_dir))
+
+
+CLOCK_FAULTS_SQL = f"""
+SELECT device_id, clock_fault AS fault, count(*) AS points,
+    min(stored_ms) AS first_stored_ms, max(stored_ms) AS last_stored_ms
+FROM ({REPAIR_CLOCKS_SQL}) WHERE clock_fault IS NOT NULL GROUP BY ALL"""

@@ -1,17 +1,19 @@
 """Checks on the data itself: defects, conflicts, delays and differences from an export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import clock_fault
 from fleetgauge.functions.numbers import is_decimal
 from fleetgauge.operators import ranks, timeline
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.joins import look_up, narrow_to
 from fleetgauge.operators.json_lines import decode_lines
+from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.schema import CHANNEL, CONTINUOUS_STREAMS, DEVICE, IDENTITY, SERIES
-from fleetgauge.session import checkpointed, side_by_side
+from fleetgauge.session import ROWS_PER_GROUP, checkpointed, limit_of, side_by_side
 
 
 def quality_report(datapoints: DataFrame, period: Period) -> DataFrame:
@@ -32,6 +34,18 @@ def quality_report(datapoints: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def clock_faults(datapoints: DataFrame) -> DataFrame:
+    """Per device and kind of wrong clock: the datapoints affected, and when the first and last were stored."""
+    judged = derive(datapoints, fault=clock_fault("date.epoch", "stored_ms"))
+    return summarize(
+        judged.where("fault IS NOT NULL"),
+        ["device_id", "fault"],
+        points="count(*)",
+        first_stored_ms="min(stored_ms)",
+        last_stored_ms="max(stored_ms)",
+    )
+
+
 def conflicts(datapoints: DataFrame) -> DataFrame:
     """The instants at which one series holds different values, and which of them was stored last."""
     taken = flat(datapoints.where("date.epoch IS NOT NULL AND value IS NOT NULL"))
@@ -60,33 +74,55 @@ def arrival_lag(datapoints: DataFrame, period: Period, late_after: int = HOUR) -
         flat(period.select(datapoints)).select("point_id", *SERIES, "date_epoch", "stored_ms"),
         lag=f"coalesce(try_subtract(stored_ms, date_epoch), IF(stored_ms < date_epoch, {-(2**63)}L, {2**63 - 1}L))",
     )
-    wanted = {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100", "max_ms": "n - 1"}
-    lags, overtaken = side_by_side(
-        datapoints.sparkSession,
-        lambda: ranks.values_at_ranks(taken.select("point_id", *CHANNEL, "lag"), CHANNEL, "lag", wanted),
-        lambda: _overtaken(taken),
+    spark, wanted = datapoints.sparkSession, {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100"}
+
+    def counts() -> DataFrame:
+        late = F.count_if(F.col("lag") > late_after)
+        series = checkpointed(summarize(taken, SERIES, points="count(*)", max_ms="max(lag)", late=late))
+        busy = series.where(F.col("points") > limit_of(spark, ROWS_PER_GROUP)).select(*SERIES)
+        return series.unionByName(_overtaken(taken, busy), allowMissingColumns=True)
+
+    lags, counted = side_by_side(
+        spark, lambda: ranks.values_at_ranks(taken.select("point_id", *CHANNEL, "lag"), CHANNEL, "lag", wanted), counts
     )
-    late = taken.where(F.col("lag") > late_after).select(*CHANNEL, "lag")
     return summarize(
-        lags.unionByName(overtaken, allowMissingColumns=True).unionByName(late, allowMissingColumns=True),
+        lags.unionByName(counted, allowMissingColumns=True),
         CHANNEL,
-        points="max(n)",
-        **{name: f"max({name})" for name in wanted},
-        late="count(lag)",
+        points="sum(points)",
+        **{name: f"max({name})" for name in (*wanted, "max_ms")},
+        late="sum(late)",
         out_of_order="coalesce(sum(overtaken), 0)",
     )
 
 
-def _overtaken(rows: DataFrame) -> DataFrame:
-    """Counts of the rows that were stored after a row of the same series with a later epoch."""
-    arrival = [*SERIES, "stored_ms"]
+def _overtaken(rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """Counts, by channel, of the rows that were stored after a row of the same series with a later epoch.
+
+    A quiet series is simply sorted in one task. The ``busy`` ones are split up.
+    """
+    busy = checkpointed(derive(busy, series=F.monotonically_increasing_id()))
+    along = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("stored_ms", "date_epoch")
+    quiet = derive(
+        look_up(rows, busy, SERIES, "point_id", "left_anti"),
+        reached=F.max("date_epoch").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    counts = quiet.where("date_epoch < reached").selectExpr(*CHANNEL, "1L AS overtaken")
+    if busy.isEmpty():
+        return counts
+    in_busy = _overtaken_in_slices(look_up(rows, busy, SERIES, "point_id").drop(*SERIES))
+    return counts.union(in_busy.join(busy, "series").select(*CHANNEL, "overtaken"))
+
+
+def _overtaken_in_slices(rows: DataFrame) -> DataFrame:
+    arrival = ["series", "stored_ms"]
     arrivals = summarize(rows, arrival, points="count(*)", oldest="min(date_epoch)", newest="max(date_epoch)")
-    swept = timeline.running(arrivals, SERIES, {"reached": timeline.greatest("newest")}, "stored_ms", inclusive=False)
+    reached = {"reached": timeline.greatest("newest")}
+    swept = timeline.running(arrivals, ["series"], reached, "stored_ms", inclusive=False)
     behind = checkpointed(swept.where("oldest < reached"))
     # Rows that were stored together need a second look only if some were overtaken and some not.
     partly = look_up(rows, behind.where("newest >= reached"), arrival, "point_id").where("date_epoch < reached")
-    wholly = behind.where("newest < reached")
-    return wholly.selectExpr(*CHANNEL, "points AS overtaken").union(partly.selectExpr(*CHANNEL, "1L"))
+    wholly = behind.where("newest < reached").select("series", "points")
+    return summarize(wholly.union(partly.selectExpr("series", "1L")), ["series"], overtaken="sum(points)")
 
 
 def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: Period) -> DataFrame:
@@ -102,7 +138,8 @@ def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: P
     exported = checkpointed(summarize(keyed, ["point_id"], copies="count(*)", **extremes))
     is_due = F.col("date_epoch").between(exported_period.first, exported_period.last)
     store = flat(datapoints).select("point_id", "date_epoch", content.alias("stored"))
-    stored = store.where(is_due).union(narrow_to(store.where(~is_due.eqNullSafe(True)), exported, ["point_id"]))
+    others = narrow_to(store.where(~is_due.eqNullSafe(True)), exported, ["point_id"], or_else=[key_block("point_id")])
+    stored = store.where(is_due).union(others)
     status = """CASE
         WHEN copies IS NULL THEN 'only_store'
         WHEN stored IS NULL THEN 'only_export'

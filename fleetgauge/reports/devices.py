@@ -10,7 +10,7 @@ from fleetgauge.functions.numbers import matches
 from fleetgauge.operators import timeline
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.datapoints import BY_DEVICE, WEAK_DBM, flat, placed, reading_totals, readings, reports
-from fleetgauge.operators.joins import look_up
+from fleetgauge.operators.joins import look_up, narrow_to
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, Period, checked_epoch
 from fleetgauge.schema import CHANNEL, COVERAGE, IDENTIFIER_STREAMS, INVENTORY_STREAMS, LOCATION, PRESENCE
@@ -47,6 +47,23 @@ def inventory_history(datapoints: DataFrame, streams: Sequence[str] = INVENTORY_
     )
 
 
+def channel_moves(datapoints: DataFrame, period: Period) -> DataFrame:
+    """Each time that a device turned up in another channel or organization, and when it last used the old one."""
+    taken = flat(placed(period.select(datapoints)).dropna(subset=list(CHANNEL)))
+    # Few devices ever move, and only their timelines need to be put in order.
+    homes = summarize(taken.select(*BY_DEVICE, *CHANNEL).distinct(), BY_DEVICE, homes="count(*)")
+    moving = narrow_to(taken, checkpointed(homes.where("homes > 1")), BY_DEVICE)
+    track = timeline.one_per_instant(derive(moving, home=F.struct(*CHANNEL)), BY_DEVICE, ["home"])
+    stays = timeline.runs(track, BY_DEVICE, "home")
+    return stays.where("next_epoch IS NOT NULL").selectExpr(
+        *BY_DEVICE,
+        "last_epoch AS left_epoch",
+        "next_epoch AS arrived_epoch",
+        *(f"home.{key} AS from_{key}" for key in CHANNEL),
+        *(f"next_state.{key} AS to_{key}" for key in CHANNEL),
+    )
+
+
 def reporting_gaps(datapoints: DataFrame, period: Period, longer_than: int = 6 * HOUR) -> DataFrame:
     """Each device's silences of more than ``longer_than`` ms; ``ongoing`` if it hasn't reported since."""
     # No such gap fits within a block of that length, so only each block's two ends matter.

@@ -9,7 +9,7 @@ from fleetgauge.operators import timeline
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.datapoints import BY_DEVICE, placed, positions, reading_totals, readings
 from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import DAY
+from fleetgauge.periods import DAY, HOUR
 from fleetgauge.session import checkpointed
 
 CELLS_PER_DEGREE = 64
@@ -21,13 +21,23 @@ _ROW = 2**32
 
 def daily_distance(datapoints: DataFrame) -> DataFrame:
     """Per device and UTC day, the kilometres between consecutive positions. A leg counts where it ends."""
-    track = timeline.one_per_instant(positions(placed(datapoints)), BY_DEVICE, ["lat", "lon"])
-    legs = derive(
-        timeline.with_previous(track, BY_DEVICE, ["lat", "lon"]),
-        leg=F.coalesce(distance_km("previous_lat", "previous_lon", "lat", "lon"), F.lit(0.0)),
-        day_start=floor_to("date_epoch", DAY),
+    legs = derive(_legs(datapoints), km="coalesce(km, 0D)", day_start=floor_to("date_epoch", DAY))
+    return summarize(legs, [*BY_DEVICE, "day_start"], positions="count(*)", km="sum(km)", longest_km="max(km)")
+
+
+def position_jumps(datapoints: DataFrame, above_kmh: float = 300.0, above_km: float = 1.0) -> DataFrame:
+    """The moves that no vehicle can have made, which point to a bad fix or to two devices with one id.
+
+    Legs up to ``above_km`` are the jitter of a receiver, however quickly they follow each other.
+    """
+    legs = _legs(datapoints).selectExpr(
+        *BY_DEVICE,
+        "previous_date_epoch AS from_epoch",
+        "date_epoch AS to_epoch",
+        "km",
+        f"km * {HOUR} / try_subtract(date_epoch, previous_date_epoch) AS kmh",
     )
-    return summarize(legs, [*BY_DEVICE, "day_start"], positions="count(*)", km="sum(leg)", longest_km="max(leg)")
+    return legs.where((F.col("km") > above_km) & (F.col("kmh") > above_kmh))
 
 
 def coverage_map(datapoints: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -67,6 +77,13 @@ def weak_zones(cells: DataFrame, poor_below: float = -90.0) -> DataFrame:
     )
 
 
+def _legs(datapoints: DataFrame) -> DataFrame:
+    """Each position with the ``km`` from the device's previous one, null for its first."""
+    track = timeline.one_per_instant(positions(placed(datapoints)), BY_DEVICE, ["lat", "lon"])
+    paired = timeline.with_previous(track, BY_DEVICE, ["date_epoch", "lat", "lon"])
+    return derive(paired, km=distance_km("previous_lat", "previous_lon", "lat", "lon"))
+
+
 def _coordinates(number: str, prefix: str) -> list[str]:
     return [
         f"int(shiftright({number}, 32)) AS {prefix}_lat",

@@ -64,25 +64,49 @@ def transitions(datapoints: DataFrame, period: Period, quick_below: int = 15 * M
     )
 
 
+def reliability(datapoints: DataFrame, period: Period) -> DataFrame:
+    """Per channel, the mean time between its devices' failures and the mean time to their recovery.
+
+    Both divide all time spent in a state by the times that it was seen to end, so stretches that
+    are still open count too. Either is null if no such end was seen.
+    """
+    stretches = timeline.runs(_states(datapoints, period, ["down"], DEVICE), DEVICE, "down")
+    totals = summarize(
+        derive(stretches, held=f"coalesce(next_epoch, {period.last}L) - first_epoch"),
+        CHANNEL,
+        devices="count_if(next_epoch IS NULL)",
+        failures="count_if(next_state)",
+        recoveries="count_if(NOT next_state)",
+        working_ms="sum(IF(down, 0, held))",
+        down_ms="sum(IF(down, held, 0))",
+    )
+    return derive(totals, mtbf_ms="try_divide(working_ms, failures)", mttr_ms="try_divide(down_ms, recoveries)")
+
+
 def peak_concurrent_outages(datapoints: DataFrame, period: Period) -> DataFrame:
     """Per channel, the most devices that were down together and when that first happened."""
-    states = timeline.with_previous(_states(datapoints, period, ["down"], DEVICE), DEVICE, ["down"])
-    steps = summarize(
-        states.where("NOT down <=> previous_down"),
-        [*CHANNEL, "date_epoch"],
-        step="sum(int(down) - coalesce(int(previous_down), 0))",
-        first_reports="count_if(previous_down IS NULL)",
-    )
-    levels = timeline.running(steps, CHANNEL, {"level": timeline.total("step")})
     return summarize(
-        levels,
+        _levels(datapoints, period),
         CHANNEL,
-        devices="sum(first_reports)",
+        devices="max(devices)",
         peak_down="max(level)",
         peak_epoch="IF(max(level) > 0, min_by(date_epoch, struct(-level, date_epoch)), NULL)",
     )
 
 
+def incidents(datapoints: DataFrame, period: Period, min_percent: int = 20, min_devices: int = 3) -> DataFrame:
+    """The stretches in which so much of a channel was down together that the network is the likely cause.
+
+    The percentage is of the devices that had reported by then. An open incident has no end.
+    """
+    is_large = (F.col("level") >= min_devices) & (F.col("level") * 100 >= F.col("devices") * min_percent)
+    marked = derive(_levels(datapoints, period), large=is_large, depth="-level")
+    stretches = timeline.runs(marked, CHANNEL, "large", least=["depth"])
+    return stretches.where("large").selectExpr(
+        *CHANNEL, "first_epoch AS start_epoch", "next_epoch AS end_epoch", "-depth AS peak_down"
+    )
+
+
 def coverage_before_outages(datapoints: DataFrame, period: Period, width: int = HOUR) -> DataFrame:
     """Every outage with the device's coverage in the ``width`` ms before it, and its usual coverage."""
     taken = readings(placed(period.select(datapoints)))
@@ -101,6 +125,19 @@ def coverage_before_outages(datapoints: DataFrame, period: Period, width: int =
     return look_up(before, usual, BY_DEVICE, spread_by="start_epoch", how="left")
 
 
+def _levels(datapoints: DataFrame, period: Period) -> DataFrame:
+    """At each change in a channel: the ``devices`` that have reported so far, and how many are down (``level``)."""
+    states = timeline.with_previous(_states(datapoints, period, ["down"], DEVICE), DEVICE, ["down"])
+    steps = summarize(
+        states.where("NOT down <=> previous_down"),
+        [*CHANNEL, "date_epoch"],
+        step="sum(int(down) - coalesce(int(previous_down), 0))",
+        first_reports="count_if(previous_down IS NULL)",
+    )
+    totals = {"level": timeline.total("step"), "devices": timeline.total("first_reports")}
+    return timeline.running(steps, CHANNEL, totals)
+
+
 def _states(
     datapoints: DataFrame, period: Period, columns: Sequence[str], keys: Sequence[str] = BY_DEVICE
 ) -> DataFrame:

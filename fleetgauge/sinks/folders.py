@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -84,7 +85,7 @@ def require_apart(spark: SparkSession, **paths: object) -> None:
     """Refuse a job whose sources and targets overlap. Arguments that are no path are skipped."""
     folders: dict[str, Folder] = {}
     for role, path in paths.items():
-        if isinstance(path, str):
+        if isinstance(path, str | PathLike):
             folder = Folder(spark, path)
             for other_role, other in folders.items():
                 if folder.overlaps(other):

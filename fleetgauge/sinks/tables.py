@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.keys import free_keys, keys_left, new_key
 from fleetgauge.operators.rows import keep_greatest, no_rows
 from fleetgauge.schema import BOOLEAN, INT, struct_of
 from fleetgauge.sinks.folders import Folder
@@ -32,6 +33,9 @@ APPEND, REPLACE, UPSERT = "append", "replace", "upsert"
 MAX_PENDING_UPSERTS = 32
 
 _PREFIX = "batch="
+_KEYS_NOTE = "_keys."
+# Found in the path of each file that restates rows instead of bringing new ones.
+REWRITE_PATTERN = rf"/{_PREFIX}[0-9]+\.({REPLACE}|{UPSERT})\."
 
 
 @dataclass(frozen=True, order=True)
@@ -81,9 +85,11 @@ class Table:
         return bool(self.folder.names(f"{_PREFIX}*.*.{batch_name(name)}"))
 
     def superseded(self) -> list[str]:
-        """Folders that a later rewrite made unnecessary, for housekeeping to drop in due course."""
+        """Paths that a later rewrite made unnecessary, for housekeeping to drop in due course."""
         batches = self.batches()
-        return [batch.path for batch in batches[: len(batches) - len(_current(batches))]]
+        if not any(batch.kind == REPLACE for batch in batches):
+            return []
+        return self._plain_paths() + [batch.path for batch in batches[: -len(_current(batches))]]
 
     def read(self) -> DataFrame:
         """The rows that the table holds now. Later writes don't affect the DataFrame."""
@@ -110,6 +116,17 @@ class Table:
         """Add rows, keeping what the table holds."""
         self._publish(rows.select(*self.schema.names), APPEND, name)
 
+    def append_with_keys(self, rows: DataFrame, column: str, name: str | None = None) -> None:
+        """Add rows, giving each a key in ``column`` that the table doesn't hold yet.
+
+        The batch notes the range that it drew from. The next one goes on from there, so the whole
+        table is searched for free keys only after another kind of write.
+        """
+        if not self.has(name := batch_name(name)):
+            keys = self._keys_left(column) or free_keys(self.read(), column)
+            keyed = rows.withColumn(column, new_key(keys)).select(*self.schema.names)
+            self._publish(keyed, APPEND, name, note=f"{_KEYS_NOTE}{keys.start}.{keys.stop}")
+
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
         self._publish(rows.select(*self.schema.names), REPLACE, name)
@@ -134,6 +151,14 @@ class Table:
         """Rewrite the table as one batch of well-sized files."""
         self.replace(self.read().hint("rebalance"))
 
+    def _keys_left(self, column: str) -> range | None:
+        batches = self.batches()
+        notes = Folder(self.spark, batches[-1].path).names(f"{_KEYS_NOTE}*") if batches else []
+        if not notes:
+            return None
+        start, stop = notes[0].removeprefix(_KEYS_NOTE).split(".")
+        return keys_left(range(int(start), int(stop)), self._scan([batches[-1].path]), column)
+
     def _plain_paths(self) -> list[str]:
         entries = self.folder.names("[!_.]*")
         return [f"{self.folder.path}/{entry}" for entry in entries if not entry.startswith(_PREFIX)]
@@ -144,7 +169,7 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
-    def _publish(self, rows: DataFrame, kind: str, name: str | None) -> None:
+    def _publish(self, rows: DataFrame, kind: str, name: str | None, note: str | None = None) -> None:
         name = batch_name(name)
         batches = self.batches()
         if any(batch.name == name for batch in batches):
@@ -156,6 +181,8 @@ class Table:
         target = self.folder.child(f"{_PREFIX}{number:06d}.{kind}.{name}")
         with target.staging() as staged:
             rows.write.parquet(staged.path)
+            if note:
+                staged.mark(note)
             staged.move_to(target)
 
 

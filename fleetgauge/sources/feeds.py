@@ -1,12 +1,13 @@
 """The store and the drop folder as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fleetgauge.schema import DATAPOINT
 from fleetgauge.sinks.folders import Folder
-from fleetgauge.sinks.tables import APPEND, Table
+from fleetgauge.sinks.tables import REWRITE_PATTERN, Table
 from fleetgauge.sources.text import load_lines
 
 # A backlog is worked off in steps of this size, so a stop loses little work.
@@ -16,18 +17,21 @@ BYTES_PER_BATCH = 256 * 2**30
 def follow_table(
     spark: SparkSession, path: str, schema: StructType = DATAPOINT, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a Parquet file, or of a table that only grows, as a stream."""
+    """The rows of a Parquet file or folder, or those appended to a table, as a stream.
+
+    Rewrites and upserts of a table, as by compaction, retention or a restore, aren't passed on.
+    """
     table = Table(spark, path, schema)
     folder = table.folder
+    if not table.exists():
+        raise FileNotFoundError(folder.path)
     reader = _reader(spark, files_per_batch).schema(schema)
     if folder.is_file():
         # The file source takes a folder or a glob, so the file is named by a glob.
         return reader.parquet(folder.sibling(f"{{{folder.name}}}").path)
-    batches = table.batches()
-    if any(batch.kind != APPEND for batch in batches):
-        raise ValueError(f"{folder.path} has been updated or rewritten; a stream can only follow appends")
-    has_partition_columns = not batches and bool(folder.names("*=*"))
-    return reader.parquet(folder.path, recursiveFileLookup=not has_partition_columns).select(*schema.names)
+    has_partition_columns = not table.batches() and bool(folder.names("*=*"))
+    rows = reader.parquet(folder.path, recursiveFileLookup=not has_partition_columns)
+    return rows.where(~F.col("_metadata.file_path").rlike(REWRITE_PATTERN)).select(*schema.names)
 
 
 def follow_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The datapoint store and the analytics target, always read with their declared schemas."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,5 +43,5 @@ def read_device_checks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def source_name(source: Source) -> str:
-    """What identifies a source from one run to the next: its path, or the files behind it."""
-    return "\n".join(sorted(source.inputFiles())) if isinstance(source, DataFrame) else source
+    """What identifies a source from one run to the next: its path. A DataFrame counts as new each time."""
+    return uuid.uuid4().hex if isinstance(source, DataFrame) else str(source).rstrip("/")

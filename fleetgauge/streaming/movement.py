@@ -8,7 +8,6 @@ from fleetgauge.functions.clock import floor_to
 from fleetgauge.operators.arrow_steps import first_of_copies
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents
-from fleetgauge.operators.keys import first_free_key
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import DAY
 from fleetgauge.plans.ingest import loaded_table, quarantine_table, write_lines
@@ -19,26 +18,17 @@ from fleetgauge.streaming.runner import LiveJob, Progress, append_rows, for_each
 
 
 def load_logs_live(
-    lines: DataFrame, target: str, quarantine: str, progress: Progress, organization: str = DEFAULT_ORGANIZATION
+    log_feed: DataFrame, target: str, quarantine: str, progress: Progress, organization: str = DEFAULT_ORGANIZATION
 ) -> LiveJob:
     """Load a stream of log lines into the store, and its bad lines into the quarantine."""
-    spark = lines.sparkSession
+    spark = log_feed.sparkSession
     require_apart(spark, target=target, quarantine=quarantine)
     store, rejects = loaded_table(spark, target), quarantine_table(spark, quarantine)
-    last_written = None
 
     def write(batch: DataFrame, name: str) -> None:
-        nonlocal last_written
-        # Keys go on from this job's last batch, unless something else has written since.
-        is_alone = last_written is not None and store.batches()[-1].name == last_written
-        newest = store.read_batch(last_written) if is_alone else store.read()
-        if is_alone and newest.isEmpty():
-            newest = store.read()
-        is_new = not store.has(name)
-        write_lines(batch, store, rejects, organization, name, first_free_key(newest, "point_id"))
-        last_written = name if is_new else None
-
-    return LiveJob([for_each_batch(lines, write, progress)], store.read)
+        write_lines(batch, store, rejects, organization, name)
+
+    return LiveJob([for_each_batch(log_feed, write, progress)], store.read)
 
 
 def export_live(feed: DataFrame, target: str, progress: Progress, compression: str = "none") -> LiveJob:

@@ -41,13 +41,18 @@ class LiveJob:
         for query in self.queries:
             query.stop()
 
-    def result(self) -> DataFrame:
-        """Wait for the job to end, and read what it wrote. If one query fails, all are stopped."""
+    def wait(self) -> None:
+        """Wait for the job to end. If one of its queries fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while running := [query for query in self.queries if query.isActive or query.exception()]:
+                for query in running:
+                    query.awaitTermination(1)
         finally:
             self.stop()
+
+    def result(self) -> DataFrame:
+        """Wait for the job to end, and read what it wrote."""
+        self.wait()
         return self.read()
 
 
