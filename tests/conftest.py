@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from fleetgauge.session import build_session
+from fleetgauge.session import BROADCAST_BYTES, ROWS_PER_GROUP, build_session
+from tests.making import hostile_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(work / "shared"),
@@ -33,3 +35,33 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the fleet's tables at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_folder(tmp_path_factory):
+    """Small tables in which nulls, ties, repeats and boundary values are the rule."""
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Make small tables take the ways of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
+    configure({BROADCAST_BYTES: "-1", ROWS_PER_GROUP: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})

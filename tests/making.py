@@ -133,7 +133,8 @@ def _hostile_logs(chance, datapoints):
         stream, epoch = row["datastream_id"], (row["date"] or {}).get("epoch")
         stamp = chance.choice([epoch] * 12 + [f"+{epoch}", f" {epoch}", "1.0", "", "١٢", 2**63 - 1, 2**63])
         payload = "|".join([row["value"] or "", *["x"] * (stream == "manufacturer"), str(stamp)])
-        line = ";".join([row["channel_id"] or "", row["device_id"] or "", *["x"] * (2 + (stream == "presence")), payload])
+        unread = ["x"] * (3 if stream == "presence" else 2)
+        line = ";".join([row["channel_id"] or "", row["device_id"] or "", *unread, payload])
         line = chance.choice([line] * 8 + [line[: chance.randrange(len(line))], f"{line};more", f'"{line}"', ""])
         name = f"{names.get(stream, stream)}{chance.choice(endings)}"
         lines.append({"file_name": name, "landed_ms": FIRST_RUN_AT - len(name) % 2 - len(line) % 3, "line": line})

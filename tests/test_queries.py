@@ -1,27 +1,45 @@
 """Every ready-made query against the SQL beside it, on recorded and on hostile tables."""
 
-import importlib
 import inspect
-import pkgutil
+import re
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetgauge import queries
-from fleetgauge.queries import exports, live, loading, snapshots
+from fleetgauge.queries import (
+    catalog,
+    coverage,
+    devices,
+    exports,
+    geography,
+    history,
+    learning,
+    live,
+    loading,
+    presence,
+    snapshots,
+    upkeep,
+)
 from fleetgauge.queries.dataset import PERIOD
 from tests.comparing import assert_same
 from tests.making import hostile_tables, point, sql_engine, write_tables
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{it.name}") for it in pkgutil.iter_modules(queries.__path__)]
-QUERIES = [
-    function
-    for module in MODULES
-    if module is not queries.dataset
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+QUERIES = list(catalog.QUERIES.values())
+# These take another way once a table is too large to broadcast or a key is hot.
+SIZE_DEPENDENT = [
+    coverage.coverage_outliers,
+    coverage.coverage_percentiles,
+    devices.channel_moves,
+    devices.identity_clusters,
+    exports.reconcile_export,
+    exports.restore_from_export,
+    geography.weak_coverage_zones,
+    history.histogram_drift,
+    live.stream_coverage_alerts,
+    loading.merge_logs_into_store,
+    presence.coverage_before_outage,
+    upkeep.arrival_lag,
+    upkeep.conflicting_values,
 ]
 
 # Query -> its SQL, where that isn't named after it, and the columns whose values are free.
@@ -29,6 +47,11 @@ OTHER_SQL = {
     loading.merge_logs_into_store: (loading.NEW_DATAPOINTS_SQL, "point_id"),
     exports.export_all_pairs: (exports.PAIR_CONTENTS_SQL, "line"),
     live.stream_dedupe: (live.DISTINCT_DATAPOINTS_SQL, "point_id"),
+    learning.device_segments: (learning.SEGMENT_FEATURES_SQL, "segment"),
+    learning.coverage_forecast: (learning.FORECAST_BASELINES_SQL, "predicted"),
+    learning.faulty_device_scores: (learning.DEVICE_VERDICTS_SQL, "score"),
+    learning.outage_risk: (learning.OUTAGE_OUTCOMES_SQL, "risk"),
+    learning.unusual_devices: (learning.DEVICES_SQL, "place", "score", "reason", "deviation"),
     snapshots.snapshot_sql_report: (snapshots.SNAPSHOT_TRAFFIC_SQL,),
     snapshots.snapshot_adhoc_sql: (snapshots.SNAPSHOT_DOWN_REPORTS_SQL,),
 }
@@ -38,15 +61,20 @@ def statement_of(query):
     return OTHER_SQL.get(query) or (getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None),)
 
 
+def assert_equals_sql(spark, folder, query):
+    statement, *free = statement_of(query)
+    result, expected = query(spark, folder).drop(*free), sql_engine(folder).sql(statement).to_arrow_table()
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_same(result, expected.to_pylist())
+
+
 def each(functions):
     return pytest.mark.parametrize("query", functions, ids=lambda function: function.__name__)
 
 
 @pytest.fixture(scope="module", params=["recorded", "hostile"])
-def folder(request, data_root, tmp_path_factory):
-    if request.param == "recorded":
-        return str(data_root / "sf0.001")
-    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+def folder(request, data_root, hostile_folder):
+    return str(data_root / "sf0.001") if request.param == "recorded" else hostile_folder
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +102,12 @@ def extreme_folder(tmp_path_factory):
 
 @each([query for query in QUERIES if statement_of(query)[0]])
 def test_query_equals_its_sql(spark, folder, query):
-    statement, *free = statement_of(query)
-    result, expected = query(spark, folder).drop(*free), sql_engine(folder).sql(statement).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same(result, expected.to_pylist())
+    assert_equals_sql(spark, folder, query)
+
+
+@each(SIZE_DEPENDENT)
+def test_result_is_the_same_without_broadcasts(spark, hostile_folder, as_if_huge, query):
+    assert_equals_sql(spark, hostile_folder, query)
 
 
 @each(QUERIES)
@@ -86,5 +116,8 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
 
 
 @each(QUERIES)
-def test_numbers_at_the_ends_of_their_range_fail_no_query(spark, extreme_folder, query):
-    assert query(spark, extreme_folder).toArrow().num_rows > 0
+def test_extreme_numbers_fail_no_query_and_no_plan_pairs_all_rows(spark, extreme_folder, capsys, query):
+    result = query(spark, extreme_folder)
+    assert result.toArrow().num_rows > 0
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
