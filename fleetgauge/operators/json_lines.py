@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.json_text import count_fields, decode_datapoints
 from fleetgauge.operators.rows import derive, spread, summarize, unpack_once
@@ -34,10 +35,10 @@ def to_pairs(datapoints: DataFrame) -> DataFrame:
     return to_documents(datapoints).select(pair.alias("line"))
 
 
-def from_pairs(pairs: DataFrame) -> DataFrame:
+def from_pairs(pairs: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Each ``line`` that ``to_pairs`` made with its datapoint; ``point_id`` is the pair's key."""
     # from_json stops at the end of the object, so the closing bracket can stay.
-    document = F.from_json(F.expr("substr(line, instr(line, ',') + 1)"), DOCUMENT)
+    document = F.from_json(F.expr("substr(line, instr(line, ',') + 1)"), schema)
     key = "try_cast(substr(substring_index(line, ',', 1), 2) AS BIGINT)"
     decoded = pairs.select(document.alias("document"), "line").select("document.*", "line")
     return derive(from_documents(decoded), point_id=key)

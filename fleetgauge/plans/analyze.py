@@ -18,10 +18,10 @@ from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.rows import derive
 from fleetgauge.periods import after, checked_epoch, trailing_bound
-from fleetgauge.plans.ingest import quarantine_table
 from fleetgauge.schema import ANALYTIC, CONTINUOUS_STREAMS, SERIES
 from fleetgauge.session import cached, side_by_side
 from fleetgauge.sinks.folders import label_of, require_apart
+from fleetgauge.sinks.quarantine import export_quarantine
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, read_store, source_name
 from fleetgauge.sources.text import read_lines
@@ -80,20 +80,19 @@ def analyze_json_lines(
     period_end = time.time_ns() // 1_000_000 if as_of is None else checked_epoch(as_of, "as_of")
     require_apart(spark, source=source, target=target, quarantine=quarantine)
     name = batch_name(run_name or label_of(source_name(source), as_of, bound, tuple(continuous), text_extremes))
-    table, rejects = Table(spark, target, ANALYTIC), quarantine_table(spark, quarantine)
+    table, rejects = Table(spark, target, ANALYTIC), export_quarantine(spark, quarantine)
 
     lines = decode_lines(read_lines(spark, source))
     if bound is not None:
         lines = lines.where(f"corrupt OR date_epoch > {bound}L")
-    # Parsing is the costly part, so both outputs share it. Only corrupt lines are kept whole.
-    with cached(lines.selectExpr(*SERIES, "value", "file_name", "IF(corrupt, line, NULL) AS line")) as decoded:
-        corrupt = derive(decoded.where("line IS NOT NULL"), reason="'corrupt'")
+    # Corrupt lines are counted along with the values, so one pass over the export serves both outputs.
+    marked = derive(lines, file_name="IF(corrupt, file_name, NULL)", line="IF(corrupt, line, NULL)")
+    with cached(tally(marked, [*SERIES, "file_name", "line"], continuous, text_extremes)) as tallies:
+        corrupt = derive(tallies.where("line IS NOT NULL"), reason="'corrupt'", copies="points")
         written, _ = side_by_side(
-            spark,
-            lambda: _append(table, tally(decoded, SERIES, continuous, text_extremes), period_end, name),
-            lambda: rejects.append(corrupt.hint("rebalance"), name),
+            spark, lambda: _append(table, tallies, period_end, name), lambda: rejects.append(corrupt, name)
         )
-    corrupt_lines = rejects.read_batch(name).count()
+    corrupt_lines = rejects.read_batch(name).selectExpr("coalesce(sum(copies), 0)").first()[0]
     log.info("%d corrupt lines were set aside in %s", corrupt_lines, quarantine)
     return ExportAnalysis(written, corrupt_lines)
 

@@ -15,9 +15,10 @@ from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.joins import narrow_to, restrict
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION, accepted, as_datapoints, parse_lines, rejected
 from fleetgauge.periods import HOUR, checked_epoch
-from fleetgauge.schema import BIGINT, IDENTITY, INT, LOADED_DATAPOINT, REJECTED_LINE, STRING, struct_of
+from fleetgauge.schema import BIGINT, IDENTITY, INT, LOADED_DATAPOINT, STRING, struct_of
 from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
+from fleetgauge.sinks.quarantine import log_quarantine, set_aside_once
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, store_table
 from fleetgauge.sources.text import list_files, read_lines
@@ -38,11 +39,6 @@ def loaded_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, LOADED_DATAPOINT, key=["point_id"])
 
 
-def quarantine_table(spark: SparkSession, path: str) -> Table:
-    """The table of lines that were set aside."""
-    return Table(spark, path, REJECTED_LINE)
-
-
 def load_logs(
     spark: SparkSession,
     source: Source,
@@ -57,7 +53,7 @@ def load_logs(
     what that run left undone.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    store, rejects, name = loaded_table(spark, target), quarantine_table(spark, quarantine), batch_name(run_name)
+    store, rejects, name = loaded_table(spark, target), log_quarantine(spark, quarantine), batch_name(run_name)
     write_lines(read_lines(spark, source), store, rejects, organization, name)
     return Loaded(store.read_batch(name), rejects.read_batch(name))
 
@@ -75,7 +71,7 @@ def write_lines(lines: DataFrame, store: Table, quarantine: Table, organization:
 def check_logs(spark: SparkSession, source: Source, quarantine: str, run_name: str | None = None) -> DataFrame:
     """Quarantine the lines that a load would reject, and load nothing. Returns those lines."""
     require_apart(spark, source=source, quarantine=quarantine)
-    table, name = quarantine_table(spark, quarantine), batch_name(run_name)
+    table, name = log_quarantine(spark, quarantine), batch_name(run_name)
     table.append(rejected(parse_lines(read_lines(spark, source))), name)
     return table.read_batch(name)
 
@@ -88,18 +84,21 @@ def load_new_logs(
     ledger: str,
     landed_before: int | None = None,
     organization: str = DEFAULT_ORGANIZATION,
+    run: int | None = None,
 ) -> DataFrame:
     """Load the log files that the ledger doesn't list yet. Returns the ledger.
 
     A run first records the files that it claims, then writes their lines, and lists them in the
     ledger last. If it stops on the way, the next run finishes exactly that claim before making
     its own, so files that land in between can neither be lost nor loaded twice.
+
+    ``run`` is the number noted beside the files. By default the runs that found any are counted.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine, ledger=ledger)
     files = list_files(spark, source).where(is_device_log("file_name"))
     if landed_before is not None:
         files = files.where(F.col("landed_ms") < checked_epoch(landed_before, "landed_before"))
-    store, rejects = loaded_table(spark, target), quarantine_table(spark, quarantine)
+    store, rejects = loaded_table(spark, target), log_quarantine(spark, quarantine)
     done, claims = Table(spark, f"{ledger}/loaded", LEDGER), Table(spark, f"{ledger}/claimed", LEDGER)
 
     def finish(name: str) -> None:
@@ -114,7 +113,7 @@ def load_new_logs(
     new_files = files.join(done.read(), "file_name", "left_anti")
     if not new_files.isEmpty():
         name = batch_name()
-        claims.append(new_files.withColumn("run", F.lit(len(earlier) + 1)), name)
+        claims.append(new_files.withColumn("run", F.lit(len(earlier) + 1 if run is None else run).cast(INT)), name)
         finish(name)
     return done.read()
 
@@ -132,7 +131,7 @@ def merge_logs(
     that it lacks. So merging the same logs again changes neither table.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    store, rejects, name = store_table(spark, target), quarantine_table(spark, quarantine), batch_name()
+    store, rejects, name = store_table(spark, target), log_quarantine(spark, quarantine), batch_name()
     parsed = parse_lines(read_lines(spark, source))
 
     def insert_missing() -> None:
@@ -151,9 +150,3 @@ def _missing(offered: DataFrame, stored: DataFrame) -> DataFrame:
     hour = step_number("date_epoch", HOUR)
     held = narrow_to(stored, candidates, content, or_else=["datastream_id", hour]).select(*content).distinct()
     return candidates.join(held, content, "left_anti")
-
-
-def set_aside_once(lines: DataFrame, quarantine: Table, name: str) -> None:
-    """Append the rejected lines that no earlier run has quarantined from the same file."""
-    known = quarantine.read().select("file_name", "line").distinct()
-    quarantine.append(lines.join(known, ["file_name", "line"], "left_anti"), name)

@@ -9,10 +9,10 @@ from fleetgauge.operators.joins import narrow_to
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, keep_greatest
-from fleetgauge.plans.ingest import quarantine_table, set_aside_once
 from fleetgauge.schema import DATAPOINT, IDENTITY, STRING, struct_of
-from fleetgauge.session import cached, checkpointed, side_by_side
+from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
+from fleetgauge.sinks.quarantine import export_quarantine, set_aside_once
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, store_table
 from fleetgauge.sources.text import read_lines
@@ -29,16 +29,20 @@ def restore_store(spark: SparkSession, source: Source, target: str, quarantine:
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
     table, name = Table(spark, target, RESTORED_DATAPOINT, key=["point_id"]), batch_name()
-    with cached(decode_lines(read_lines(spark, source))) as decoded:
-        unusable = derive(decoded.where("point_id IS NULL"), reason="IF(corrupt, 'corrupt', 'missing_key')")
-        keyed = decoded.where("point_id IS NOT NULL").select("point_id", *IDENTITY, "file_name", "line")
-        winners, _ = side_by_side(
-            spark,
-            lambda: checkpointed(keep_greatest(keyed, ["point_id"], ["file_name", "line"], columns=IDENTITY)),
-            lambda: set_aside_once(unusable.hint("rebalance"), quarantine_table(spark, quarantine), name),
-        )
+    # A line without a key is a group of its own, so one pass over the export serves both outputs.
+    decoded = derive(decode_lines(read_lines(spark, source)), bad="IF(point_id IS NULL, struct(file_name, line), NULL)")
+    kept = checkpointed(
+        keep_greatest(decoded, ["point_id", "bad"], ["file_name", "line"], [*IDENTITY, "corrupt"], copies="count(*)")
+    )
+    winners = kept.where("point_id IS NOT NULL")
+    reason = "IF(corrupt, 'corrupt', 'missing_key') AS reason"
+    unusable = kept.where("point_id IS NULL").selectExpr("bad.*", reason, "copies")
     stored = narrow_to(store_table(spark, target).read(), winners, ["point_id"], or_else=[key_block("point_id")])
-    table.upsert(_changes(winners, stored), name)
+    side_by_side(
+        spark,
+        lambda: table.upsert(_changes(winners, stored), name),
+        lambda: set_aside_once(unusable, export_quarantine(spark, quarantine), name),
+    )
     return table.read_batch(name)
 
 

@@ -20,7 +20,7 @@ from fleetgauge.queries.dataset import (
     window,
 )
 from fleetgauge.reports import streams
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 
 def analyze_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fleetgauge.plans.sketches import add_device_sketches
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import PRESETS, datapoints
 from fleetgauge.reports import estimates
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

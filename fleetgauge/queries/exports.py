@@ -11,9 +11,10 @@ from fleetgauge.plans.restore import restore_store
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, WINDOW_HOURS, datapoints, export_lines, table_path
 from fleetgauge.reports.audit import reconcile
-from fleetgauge.schema import IDENTITY, SERIES
-from fleetgauge.session import scratch_folder
+from fleetgauge.schema import BRIEF_DOCUMENT, IDENTITY, SERIES
+from fleetgauge.sinks.folders import scratch_folder
 from fleetgauge.sources.store import read_store
+from fleetgauge.sources.text import read_json_export, read_pair_export
 
 # The day that the earlier export covers: 27 January 2011, UTC.
 EXPORTED_DAY = Period(1296086400000, 1296086400000 + DAY - 1)
@@ -21,8 +22,9 @@ EXPORTED_DAY = Period(1296086400000, 1296086400000 + DAY - 1)
 
 def export_window_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trailing window as JSON lines, and return it as read back."""
-    exported = export_store(spark, table_path(data_dir), scratch_folder(spark, "export"), AS_OF, WINDOW_HOURS)
-    return exported.selectExpr(
+    target = scratch_folder(spark, "export")
+    export_store(spark, table_path(data_dir), target, AS_OF, WINDOW_HOURS)
+    return read_json_export(spark, target, BRIEF_DOCUMENT).selectExpr(
         "point_id", "feed_id", *SERIES, "date.epoch AS date_epoch", "from_date.epoch AS from_epoch", "value"
     )
 
@@ -34,8 +36,9 @@ FROM {sql.POINTS} WHERE {sql.IN_WINDOW}"""
 
 def export_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the whole store as ``(key,document)`` lines, and return them as read back."""
-    exported = export_store(spark, table_path(data_dir), scratch_folder(spark, "pairs"), mode=PAIRS)
-    return flat(exported).select("point_id", *IDENTITY, "line")
+    target = scratch_folder(spark, "pairs")
+    export_store(spark, table_path(data_dir), target, mode=PAIRS)
+    return flat(read_pair_export(spark, target, BRIEF_DOCUMENT)).select("point_id", *IDENTITY, "line")
 
 
 # Without the line, whose spacing and escapes are free.

@@ -7,7 +7,7 @@ from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import datapoints, past_analytics, table_path, window
 from fleetgauge.reports import history
 from fleetgauge.schema import SERIES
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 
 def compact_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

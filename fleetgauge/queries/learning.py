@@ -7,7 +7,7 @@ from fleetgauge.periods import DAY, HOUR
 from fleetgauge.plans import training
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, PERIOD, datapoints, device_checks
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from fleetgauge.operators.analytics import flat_documents
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, MINUTE, after
-from fleetgauge.plans.ingest import quarantine_table
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, PERIOD, PRESETS, feed, past_analytics, table_path
-from fleetgauge.schema import IDENTITY, LOG_LINE
-from fleetgauge.session import scratch_folder
+from fleetgauge.schema import BIGINT, BRIEF_DOCUMENT, IDENTITY, LOG_LINE, struct_of
+from fleetgauge.sinks.folders import scratch_folder
+from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.feeds import follow_table
+from fleetgauge.sources.text import read_json_export
 from fleetgauge.streaming import correlation, coverage, movement, series, sessions
 from fleetgauge.streaming.runner import Progress
 
@@ -36,7 +37,7 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         first_epoch="min(date.epoch)",
         last_epoch="max(date.epoch)",
     )
-    rejects = derive(quarantine_table(spark, quarantine).read(), outcome="reason")
+    rejects = derive(log_quarantine(spark, quarantine).read(), outcome="reason")
     rejected = summarize(rejects, ["file_name", "outcome"], lines="count(*)")
     return rejected.unionByName(accepted, allowMissingColumns=True)
 
@@ -52,7 +53,9 @@ FROM {sql.PARSED_LINES} WHERE reason IS NOT NULL GROUP BY file_name, reason"""
 
 def stream_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as a stream into daily folders of JSON lines, and return them as read back."""
-    exported = movement.export_live(feed(spark, data_dir), *_new_job(spark, "live-export")).result()
+    target, progress = _new_job(spark, "live-export")
+    movement.export_live(feed(spark, data_dir), target, progress).wait()
+    exported = read_json_export(spark, target, struct_of(BRIEF_DOCUMENT, day_start=BIGINT))
     return flat(exported).select("point_id", "day_start", *IDENTITY)
 
 

@@ -14,7 +14,8 @@ from fleetgauge.plans.copies import clone_store
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, FIRST_RUN_AT, WINDOW_HOURS, log_lines, table_path
 from fleetgauge.schema import COVERAGE, IDENTITY
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
+from fleetgauge.sinks.quarantine import log_quarantine
 
 
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,10 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load incrementally three times, and return per file its run and its lines in both targets."""
     work, lines = scratch_folder(spark, "incremental-ingest"), log_lines(spark, data_dir)
     store, quarantine = f"{work}/store", f"{work}/quarantine"
-    for landed_before in (FIRST_RUN_AT, None, None):
-        ledger = ingest.load_new_logs(spark, lines, store, quarantine, f"{work}/ledger", landed_before)
+    for run, landed_before in enumerate((FIRST_RUN_AT, None, None), start=1):
+        ledger = ingest.load_new_logs(spark, lines, store, quarantine, f"{work}/ledger", landed_before, run=run)
     accepted = summarize(ingest.loaded_table(spark, store).read(), ["file_name"], accepted="count(*)")
-    rejected = summarize(ingest.quarantine_table(spark, quarantine).read(), ["file_name"], rejected="count(*)")
+    rejected = summarize(log_quarantine(spark, quarantine).read(), ["file_name"], rejected="count(*)")
     files = ledger.select("file_name", "run")
     return files.join(accepted, "file_name", "left").join(rejected, "file_name", "left").fillna(0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.plans.snapshot import DEFAULT_TABLE, publish_table, run_sql
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, WINDOW_HOURS, table_path
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 TRAFFIC_QUESTION = """
 SELECT organization_id, channel_id, datastream_id,

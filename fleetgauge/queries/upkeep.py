@@ -12,7 +12,7 @@ from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, PERIOD, WINDOW_AFTER, WINDOW_HOURS, datapoints, table_path
 from fleetgauge.reports import audit
 from fleetgauge.schema import IDENTITY
-from fleetgauge.session import scratch_folder
+from fleetgauge.sinks.folders import scratch_folder
 
 RETENTION_HOURS = 168
 

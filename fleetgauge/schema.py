@@ -79,10 +79,13 @@ DATAPOINT = struct_of(
 )
 LOADED_DATAPOINT = struct_of(DATAPOINT, file_name=STRING)
 DOCUMENT = struct_of(**{field: DATAPOINT[column].dataType for column, field in DOCUMENT_FIELDS.items()})
+# Spark parses every nested JSON field that a schema names, so readers that need no calendar use this one.
+BRIEF_DOCUMENT = struct_of(**{it.name: DATE[:1] if it.dataType == DATE else it.dataType for it in DOCUMENT})
 
 LOG_LINE = struct_of(file_name=STRING, landed_ms=BIGINT, line=STRING)
 EXPORT_LINE = struct_of(file_name=STRING, line=STRING)
 REJECTED_LINE = struct_of(file_name=STRING, line=STRING, reason=STRING)
+UNUSABLE_LINE = struct_of(REJECTED_LINE, copies=BIGINT)
 DEVICE_CHECK = struct_of(device_id=STRING, faulty=BOOLEAN)
 
 SERIES_KEY = struct_of(**dict.fromkeys(SERIES, STRING))

@@ -13,6 +13,8 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
+from fleetgauge.session import shared_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -80,6 +82,18 @@ class Folder:
         finally:
             self._files.delete(staged._path, True)
 
+    def temporary_child(self) -> "Folder":
+        """Make a new folder in this one, which is removed when the application ends."""
+        made = self.child(f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(made._path)
+        self._files.deleteOnExit(made._path)
+        return made
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    return f"{Folder(spark, shared_folder(spark)).temporary_child().path}/{purpose}"
+
 
 def require_apart(spark: SparkSession, **paths: object) -> None:
     """Refuse a job whose sources and targets overlap. Arguments that are no path are skipped."""

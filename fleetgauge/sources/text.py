@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from fleetgauge.operators.json_lines import from_documents, from_pairs
 from fleetgauge.operators.rows import summarize
-from fleetgauge.schema import DOCUMENT, struct_of
+from fleetgauge.schema import DOCUMENT
 from fleetgauge.sinks.folders import Folder
 from fleetgauge.sources.store import Source
 
@@ -38,17 +38,17 @@ def list_files(spark: SparkSession, source: Source) -> DataFrame:
     return files.select(*_file_columns(folder))
 
 
-def read_json_export(spark: SparkSession, path: str, **partitions: DataType) -> DataFrame:
-    """The datapoints of a JSON export that this library wrote, with its partition columns.
+def read_json_export(spark: SparkSession, path: str, schema: StructType = DOCUMENT) -> DataFrame:
+    """The datapoints of a JSON export that this library wrote. ``schema`` may add partition columns.
 
     For exports of unknown origin or condition, use ``read_lines`` and ``decode_lines``.
     """
-    return from_documents(spark.read.schema(struct_of(DOCUMENT, **partitions)).json(path, mode="FAILFAST"))
+    return from_documents(spark.read.schema(schema).json(path, mode="FAILFAST"))
 
 
-def read_pair_export(spark: SparkSession, path: str) -> DataFrame:
+def read_pair_export(spark: SparkSession, path: str, schema: StructType = DOCUMENT) -> DataFrame:
     """The datapoints of a ``(key,document)`` export, each with its ``line``."""
-    return from_pairs(spark.read.text(path).toDF("line"))
+    return from_pairs(spark.read.text(path).toDF("line"), schema)
 
 
 def _file_columns(folder: Folder) -> list[Column]:

@@ -10,9 +10,10 @@ from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import DAY
-from fleetgauge.plans.ingest import loaded_table, quarantine_table, write_lines
-from fleetgauge.schema import BIGINT, IDENTITY
+from fleetgauge.plans.ingest import loaded_table, write_lines
+from fleetgauge.schema import BIGINT, DOCUMENT, IDENTITY, struct_of
 from fleetgauge.sinks.folders import require_apart
+from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.text import read_json_export
 from fleetgauge.streaming.runner import LiveJob, Progress, append_rows, for_each_batch
 
@@ -23,7 +24,7 @@ def load_logs_live(
     """Load a stream of log lines into the store, and its bad lines into the quarantine."""
     spark = log_feed.sparkSession
     require_apart(spark, target=target, quarantine=quarantine)
-    store, rejects = loaded_table(spark, target), quarantine_table(spark, quarantine)
+    store, rejects = loaded_table(spark, target), log_quarantine(spark, quarantine)
 
     def write(batch: DataFrame, name: str) -> None:
         write_lines(batch, store, rejects, organization, name)
@@ -36,7 +37,8 @@ def export_live(feed: DataFrame, target: str, progress: Progress, compression: s
     documents = to_documents(feed, floor_to("stored_ms", DAY).alias("day_start"))
     writer = progress.writer(documents).format("json").partitionBy("day_start")
     query = writer.start(target, compression=compression, **KEEP_NULLS)
-    return LiveJob([query], lambda: read_json_export(feed.sparkSession, target, day_start=BIGINT))
+    written = struct_of(DOCUMENT, day_start=BIGINT)
+    return LiveJob([query], lambda: read_json_export(feed.sparkSession, target, written))
 
 
 def deduplicate_live(feed: DataFrame, target: str, progress: Progress) -> LiveJob:

@@ -6,9 +6,9 @@ import pytest
 
 from fleetgauge.periods import HOUR
 from fleetgauge.plans.export import JSON, PAIRS, export_store
-from fleetgauge.plans.ingest import quarantine_table
 from fleetgauge.plans.restore import restore_store
 from fleetgauge.schema import DOCUMENT_FIELDS
+from fleetgauge.sinks.quarantine import export_quarantine
 from fleetgauge.sources.store import read_store
 from tests.comparing import assert_same
 from tests.making import point, write_files, write_rows
@@ -85,7 +85,10 @@ def test_an_export_restores_a_lost_store(spark, store, tmp_path):
 
 
 def test_a_restore_resets_by_key_and_keeps_the_other_columns(spark, tmp_path):
-    lines = {"a": ['{"_id":1,"value":"z"}', '{"_id":3,"value":7.0}', "{cut"], "b": ['{"_id":1,"value":"new"}', "{}"]}
+    lines = {
+        "a": ['{"_id":1,"value":"z"}', '{"_id":3,"value":7.0}', "{cut", "{cut"],
+        "b": ['{"_id":1,"value":"new"}', "{}"],
+    }
     export = write_files(tmp_path / "export", lines)
 
     def prepare(work):
@@ -101,5 +104,5 @@ def test_a_restore_resets_by_key_and_keeps_the_other_columns(spark, tmp_path):
             read_store(spark, f"{work}/store").select("point_id", "feed_id", "date.epoch", "value"),
             [(1, "feed", None, "new"), (2, None, 5, "kept"), (3, None, None, "7.0")],
         )
-        set_aside = quarantine_table(spark, f"{work}/bad").read()
-        assert_same(set_aside, [("a", "{cut", "corrupt"), ("b", "{}", "missing_key")])
+        set_aside = export_quarantine(spark, f"{work}/bad").read()
+        assert_same(set_aside, [("a", "{cut", "corrupt", 2), ("b", "{}", "missing_key", 1)])

@@ -5,10 +5,13 @@ import pytest
 from fleetgauge.operators.log_lines import file_census
 from fleetgauge.plans import ingest
 from fleetgauge.plans.chain import run_chain
+from fleetgauge.queries import loading
+from fleetgauge.queries.dataset import FIRST_RUN_AT
+from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.store import read_analytics, read_store
 from fleetgauge.sources.text import read_lines
 from tests.comparing import assert_same
-from tests.making import point, write_files, write_rows
+from tests.making import point, write_files, write_rows, write_tables
 from tests.stopping import stopped_runs
 
 LOGS = {
@@ -47,7 +50,7 @@ def assert_loaded(spark, work, accepted):
     store = read_store(spark, f"{work}/store")
     assert_same(contents(store), accepted)
     assert store.select("point_id").dropna().distinct().count() == len(accepted)
-    assert_same(ingest.quarantine_table(spark, f"{work}/bad").read(), REJECTED)
+    assert_same(log_quarantine(spark, f"{work}/bad").read(), REJECTED)
 
 
 def test_every_line_of_a_log_is_either_stored_or_quarantined(spark, drop, tmp_path):
@@ -84,6 +87,11 @@ def test_a_file_that_lands_between_a_stop_and_the_restart_is_loaded_once(spark,
         assert_loaded(spark, work, [*ACCEPTED, ("ch", "b", "location", 20, "1,2")])
 
 
+def test_a_run_that_finds_no_file_keeps_its_number(spark, tmp_path):
+    folder = write_tables(tmp_path, log_lines=[{"file_name": "status.csv", "landed_ms": FIRST_RUN_AT, "line": ""}])
+    assert_same(loading.ingest_new_files(spark, folder), [("status.csv", 2, 0, 1)])
+
+
 def test_a_merge_inserts_only_what_is_missing_however_often_it_runs(spark, drop, tmp_path):
     def prepare(work):
         stored = [point(1, 12, "UP", "presence"), point(2, 12, "UP", "presence"), point(3, 10, "-71.5")]

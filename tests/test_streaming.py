@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.periods import HOUR, MINUTE
 from fleetgauge.plans.archive import compact_store
 from fleetgauge.plans.copies import clone_store
-from fleetgauge.plans.ingest import quarantine_table
 from fleetgauge.queries import live
 from fleetgauge.schema import DATAPOINT
+from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.feeds import follow_lines, follow_table
 from fleetgauge.streaming import coverage, movement, series, sessions
 from fleetgauge.streaming.runner import Progress
@@ -99,7 +99,7 @@ def test_a_running_loader_picks_up_files_as_they_land(spark, tmp_path):
         job.stop()
     assert_same(job.read().select("file_name", "value"), [("status 1.csv", "-80"), ("location.csv", "1,2")])
     assert job.read().select("point_id").distinct().count() == 2
-    assert_same(quarantine_table(spark, f"{tmp_path}/bad").read(), [("status 1.csv", "ch;a", "missing_payload")])
+    assert_same(log_quarantine(spark, f"{tmp_path}/bad").read(), [("status 1.csv", "ch;a", "missing_payload")])
 
 
 def test_a_stream_does_not_take_a_rewrite_of_the_store_for_new_rows(spark, tmp_path):

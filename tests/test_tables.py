@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from fleetgauge.schema import BIGINT, STRING, struct_of
-from fleetgauge.session import checkpointed, scratch_folder, shared_folder
+from fleetgauge.session import checkpointed, shared_folder
 from fleetgauge.sinks import tables
-from fleetgauge.sinks.folders import Folder, require_apart
+from fleetgauge.sinks.folders import Folder, require_apart, scratch_folder
 from fleetgauge.sinks.tables import Table
 from tests.comparing import assert_same
 from tests.making import write_rows
@@ -102,7 +102,7 @@ def test_a_target_cannot_lie_within_a_source(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_folder(spark, "trial").startswith(f"{named}/trial-")
+    assert scratch_folder(spark, "trial").startswith(f"file:{named}/")
     kept = checkpointed(spark.range(3))
     assert Folder(spark, named).names("*/rdd-*")
     assert kept.count() == 3
