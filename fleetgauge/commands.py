@@ -27,6 +27,7 @@ JOBS = {
     "check-logs": ingest.check_logs,
     "merge-logs": ingest.merge_logs,
     "export": export.export_store,
+    "export-analytics": export.export_analytics,
     "analyze": analyze.analyze_datapoints,
     "analyze-export": analyze.analyze_json_lines,
     "keyed-insert": keyed.insert_keyed,

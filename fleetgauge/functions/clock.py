@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.periods import DAY, HOUR, MINUTE
+from fleetgauge.periods import DAY, HOUR, MINUTE, checked_duration
 from fleetgauge.schema import CALENDAR_FIELDS
 
 # The first instant of the year 1900 and the last of 9999.
@@ -14,12 +14,12 @@ MAX_LEAD, MAX_DELAY = HOUR, 30 * DAY
 
 def floor_to(epoch: str, step: int) -> Column:
     """The greatest multiple of ``step`` at or before the epoch; null if that is below 64 bits."""
-    return F.expr(f"try_subtract({epoch}, pmod({epoch}, {step}L))")
+    return F.expr(f"try_subtract({epoch}, pmod({epoch}, {checked_duration(step)}L))")
 
 
 def step_number(epoch: str, step: int) -> Column:
     """``floor(epoch / step)``, exact for every 64-bit epoch."""
-    return F.expr(_step_number(epoch, step))
+    return F.expr(_step_number(epoch, checked_duration(step)))
 
 
 def _step_number(epoch: str, step: int) -> str:

@@ -4,7 +4,7 @@ The module travels to the executors with the job, so they don't need the library
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -34,9 +34,9 @@ def contract_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": nodes.take(moved), "parent": nodes.take(root[moved])})
 
 
-def first_of_copies(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each batch without the rows that repeat the ``keys`` of an earlier row in it."""
-    for batch in batches:
-        numbered = pa.table(batch.select(list(keys)).append_column("row", pa.array(np.arange(len(batch)))))
-        firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+def is_first_copy(*keys: pa.Array) -> pa.Array:
+    """For each row, whether no earlier row of its batch has the same ``keys``, nulls being equal."""
+    columns = {f"key{index}": key for index, key in enumerate(keys)}
+    rows = np.arange(len(keys[0]))
+    groups = pa.table({**columns, "row": rows}).group_by(list(columns), use_threads=False)
+    return pa.array(np.isin(rows, groups.aggregate([("row", "min")])["row_min"].to_numpy()))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.functions.json_text import count_fields, decode_datapoints
 from fleetgauge.operators.rows import derive, spread, summarize, unpack_once
-from fleetgauge.schema import BIGINT, BOOLEAN, DOCUMENT, DOCUMENT_FIELDS, SERIES, STRING, struct_of
+from fleetgauge.schema import ANALYTIC_FIELDS, BIGINT, BOOLEAN, DOCUMENT, DOCUMENT_FIELDS, SERIES, STRING, struct_of
 from fleetgauge.session import checkpointed
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -23,6 +23,13 @@ def to_documents(datapoints: DataFrame, *others: Column) -> DataFrame:
     return datapoints.select(*DOCUMENT_FIELDS, *others).withColumnsRenamed(DOCUMENT_FIELDS)
 
 
+def with_field_names(analytics: DataFrame) -> DataFrame:
+    """Analytic documents with the keys of their series, at the top or within ``_id``, under document field names."""
+    if "_id" not in analytics.columns:
+        return analytics.withColumnsRenamed(ANALYTIC_FIELDS)
+    return derive(analytics, _id=F.struct(*(F.col("_id")[key].alias(DOCUMENT_FIELDS[key]) for key in SERIES)))
+
+
 def from_documents(documents: DataFrame) -> DataFrame:
     """Documents, as a document database's connector reads them, under the store's column names."""
     return documents.withColumnsRenamed({field: column for column, field in DOCUMENT_FIELDS.items()})

@@ -22,6 +22,13 @@ def checked_epoch(value: int, name: str) -> int:
     return int(value)
 
 
+def checked_duration(value: int, name: str = "a length of time") -> int:
+    """``value`` as a positive number of milliseconds, or a ValueError that names the argument."""
+    if checked_epoch(value, name) <= 0:
+        raise ValueError(f"{name} must be positive, got {value}")
+    return int(value)
+
+
 def trailing_bound(as_of: int, hours: float) -> int:
     """The last instant that is too old for the ``hours`` before ``as_of``.
 

@@ -30,19 +30,23 @@ def apply_retention(spark: SparkSession, store: str, archive: str, as_of: int, h
     """
     is_old = f"date.epoch <= {trailing_bound(as_of, hours)}L"
     require_apart(spark, store=store, archive=archive)
-    live, datapoints = store_table(spark, store), read_store(spark, store)
+    live = store_table(spark, store)
+    version, datapoints = live.version(), read_store(spark, store)
     old = derive(datapoints.where(is_old), day_start=floor_to("date.epoch", DAY))
     if not old.isEmpty():
         _add_to_archive(old, Folder(spark, archive))
-        live.replace(datapoints.where(f"date.epoch IS NULL OR NOT {is_old}"))
+        live.replace(datapoints.where(f"date.epoch IS NULL OR NOT {is_old}"), based_on=version)
     return live.read()
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite a store that many small loads have built as well-sized files. Returns it."""
+    """Rewrite a store that many small loads have built as well-sized files. Returns it.
+
+    Rows are ordered by stream and time, so that a report reads only the files that concern it.
+    """
     if not (table := store_table(spark, store)).exists():
         raise FileNotFoundError(table.folder.path)
-    table.compact()
+    table.compact(order=["datastream_id", "date.epoch", "point_id"])
     return table.read()
 
 

@@ -1,12 +1,13 @@
-"""Export the store to a folder of text files."""
+"""Export the store, or the analytic documents, to a folder of text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents, to_pairs
+from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents, to_pairs, with_field_names
 from fleetgauge.operators.rows import spread
 from fleetgauge.periods import after, trailing_bound
+from fleetgauge.schema import KEYED_ANALYTIC
 from fleetgauge.sinks.folders import Folder, label_of, publish_once, require_apart
-from fleetgauge.sources.store import Source, read_store, source_name
+from fleetgauge.sources.store import Source, read_analytics, read_store, read_table, source_name
 from fleetgauge.sources.text import read_json_export, read_pair_export
 
 JSON, PAIRS = "json", "pairs"
@@ -44,3 +45,19 @@ def export_store(
 
     publish_once(Folder(spark, target), write, label_of(source_name(source), mode, bound), overwrite)
     return read_json_export(spark, target) if mode == JSON else read_pair_export(spark, target)
+
+
+def export_analytics(
+    spark: SparkSession, source: Source, target: str, keyed: bool = False, overwrite: bool = False
+) -> DataFrame:
+    """Write analytic documents as JSON lines that a document database can import. Returns them as read back.
+
+    ``keyed`` says that the source is a target of the keyed analytics. A finished export is kept or
+    replaced as in ``export_store``.
+    """
+    require_apart(spark, source=source, target=target)
+    stored = read_table(spark, source, KEYED_ANALYTIC, key=("_id",)) if keyed else read_analytics(spark, source)
+    documents = with_field_names(stored)
+    writer = documents.write.options(**KEEP_NULLS)
+    publish_once(Folder(spark, target), writer.json, label_of(source_name(source), "analytics", keyed), overwrite)
+    return spark.read.schema(documents.schema).json(target, mode="FAILFAST")

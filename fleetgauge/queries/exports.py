@@ -6,12 +6,12 @@ from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.json_lines import decode_lines, profile_fields
 from fleetgauge.periods import DAY, Period
 from fleetgauge.plans.copies import clone_store
-from fleetgauge.plans.export import PAIRS, export_store
+from fleetgauge.plans.export import PAIRS, export_analytics, export_store
 from fleetgauge.plans.restore import restore_store
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, WINDOW_HOURS, datapoints, export_lines, table_path
 from fleetgauge.reports.audit import reconcile
-from fleetgauge.schema import BRIEF_DOCUMENT, IDENTITY, SERIES
+from fleetgauge.schema import ANALYTIC, BRIEF_DOCUMENT, IDENTITY, SERIES
 from fleetgauge.sinks.folders import scratch_folder
 from fleetgauge.sources.store import read_store
 from fleetgauge.sources.text import read_json_export, read_pair_export
@@ -45,6 +45,16 @@ def export_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_CONTENTS_SQL = f"SELECT point_id, {sql.CONTENT} FROM {sql.POINTS}"
 
 
+def export_analytics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored analytic documents as JSON lines, and return them as read back."""
+    source, target = table_path(data_dir, "past_analytics"), scratch_folder(spark, "documents")
+    return export_analytics(spark, source, target).toDF(*ANALYTIC.names)
+
+
+EXPORT_ANALYTICS_JSON_SQL = f"""
+SELECT analytic_id, period_end_ms, {sql.SERIES_KEYS}, stats, accumulators FROM past_analytics"""
+
+
 def decode_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported line as a flat datapoint, or as ``corrupt_line``."""
     return decode_lines(export_lines(spark, data_dir)).selectExpr(

@@ -54,6 +54,7 @@ DOCUMENT_FIELDS = {
     "from_date": "from",
     "value": "value",
 }
+ANALYTIC_FIELDS = {"analytic_id": "_id", "period_end_ms": "periodEnd", **{key: DOCUMENT_FIELDS[key] for key in SERIES}}
 
 STRING, BIGINT, INT, DOUBLE, BOOLEAN = StringType(), LongType(), IntegerType(), DoubleType(), BooleanType()
 

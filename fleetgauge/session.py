@@ -11,6 +11,12 @@ from contextlib import contextmanager
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Streaming state grows with the fleet, so it is best kept off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,10 +25,7 @@ RECOMMENDED_SETTINGS = {
     # Splitting a hot key is worth an extra shuffle of the join's result.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the fleet, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,6 +52,19 @@ def limit_of(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of the ``settings`` that the session leaves open."""
+    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from os import PathLike
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 from fleetgauge.session import shared_folder
@@ -30,7 +31,7 @@ class Folder:
         if not path or not str(path).strip():
             raise ValueError("a path must not be empty")
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.path: str = self._path.toString()
@@ -58,8 +59,14 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        found = self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()
-        return sorted(status.getPath().getName() for status in found)
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        if not found:
+            return []
+        # Fetched from the JVM one by one, many batches would take seconds. They come as "{path,path}".
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = self.path.partition("/")[0]
+        return sorted(path.rpartition("/")[2] for path in listed.split(f",{scheme}/"))
 
     def mark(self, name: str) -> None:
         """Put an empty file into the folder."""
@@ -89,6 +96,9 @@ class Folder:
         self._files.deleteOnExit(made._path)
         return made
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the application."""

@@ -7,7 +7,8 @@ rename, and writing a name again does nothing::
     analytics/batch=000001.append.monday/part-....parquet
     analytics/batch=000002.append.tuesday/part-....parquet
 
-A table has one writer at a time. No published file is ever changed or removed.
+A table takes one writer at a time: a write that another has overtaken is refused. No published
+file is ever changed or removed.
 """
 
 import logging
@@ -38,6 +39,10 @@ _KEYS_NOTE = "_keys."
 REWRITE_PATTERN = rf"/{_PREFIX}[0-9]+\.({REPLACE}|{UPSERT})\."
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table first. Nothing was published, so the job can simply run again."""
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
     """One finished write."""
@@ -80,6 +85,10 @@ class Table:
             found.append(Batch(int(number), kind, name, f"{self.folder.path}/{entry}"))
         return sorted(found)
 
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((batch.number for batch in self.batches()), default=0)
+
     def has(self, name: str) -> bool:
         """Whether the write of that name has finished."""
         return bool(self.folder.names(f"{_PREFIX}*.*.{batch_name(name)}"))
@@ -123,13 +132,14 @@ class Table:
         table is searched for free keys only after another kind of write.
         """
         if not self.has(name := batch_name(name)):
+            version = self.version()
             keys = self._keys_left(column) or free_keys(self.read(), column)
             keyed = rows.withColumn(column, new_key(keys)).select(*self.schema.names)
-            self._publish(keyed, APPEND, name, note=f"{_KEYS_NOTE}{keys.start}.{keys.stop}")
+            self._publish(keyed, APPEND, name, version, note=f"{_KEYS_NOTE}{keys.start}.{keys.stop}")
 
-    def replace(self, rows: DataFrame, name: str | None = None) -> None:
-        """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self._publish(rows.select(*self.schema.names), REPLACE, name)
+    def replace(self, rows: DataFrame, based_on: int) -> None:
+        """Make ``rows``, which were derived from the version ``based_on``, the table's whole content."""
+        self._publish(rows.select(*self.schema.names), REPLACE, None, based_on)
 
     def upsert(self, rows: DataFrame, name: str | None = None, delete_where: str = "false") -> None:
         """Insert or replace by key, null keys matching; ``rows`` holds each key once.
@@ -147,9 +157,11 @@ class Table:
             self.compact()
         self._publish(rows.select(*self.schema.names, F.expr(delete_where).alias("_deleted")), UPSERT, name)
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Rewrite the table as one batch of well-sized files. Filters on ``order`` can then skip most of them."""
+        version, rows = self.version(), self.read()
+        arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+        self.replace(arranged, based_on=version)
 
     def _keys_left(self, column: str) -> range | None:
         batches = self.batches()
@@ -169,21 +181,24 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
-    def _publish(self, rows: DataFrame, kind: str, name: str | None, note: str | None = None) -> None:
-        name = batch_name(name)
-        batches = self.batches()
-        if any(batch.name == name for batch in batches):
+    def _publish(
+        self, rows: DataFrame, kind: str, name: str | None, based_on: int | None = None, note: str | None = None
+    ) -> None:
+        if self.has(name := batch_name(name)):
             log.info("%s already holds %s", self.folder.path, name)
             return
-        number = batches[-1].number + 1 if batches else 1
+        version = self.version() if based_on is None else based_on
         if kind == UPSERT:
-            rows = rows.withColumn("_batch", F.lit(number))
-        target = self.folder.child(f"{_PREFIX}{number:06d}.{kind}.{name}")
+            rows = rows.withColumn("_batch", F.lit(version + 1))
+        target = self.folder.child(f"{_PREFIX}{version + 1:06d}.{kind}.{name}")
         with target.staging() as staged:
             rows.write.parquet(staged.path)
             if note:
                 staged.mark(note)
+            if self.version() != version:
+                raise ConcurrentWriteError(f"{self.folder.path} has changed since version {version}")
             staged.move_to(target)
+        log.info("wrote %s", target.path)
 
 
 def _current(batches: list[Batch]) -> list[Batch]:

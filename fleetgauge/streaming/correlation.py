@@ -14,7 +14,7 @@ from fleetgauge.operators import timeline
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, WEAK_DBM, flat, of_streams, placed
 from fleetgauge.operators.joins import join_back, restrict
 from fleetgauge.operators.rows import derive
-from fleetgauge.periods import MINUTE
+from fleetgauge.periods import MINUTE, checked_duration
 from fleetgauge.schema import BIGINT, COVERAGE, PRESENCE, STRING, struct_of
 from fleetgauge.sinks.tables import Table
 from fleetgauge.streaming.runner import LiveJob, Progress, for_each_batch
@@ -28,8 +28,7 @@ def match_down_after_weak(
     feed: DataFrame, target: str, progress: Progress, within: int = 30 * MINUTE, weak_below: float = WEAK_DBM
 ) -> LiveJob:
     """Keep a table of the ``DOWN`` reports with a weak reading up to ``within`` ms before, and the last such."""
-    if within <= 0:
-        raise ValueError(f"within must be positive, got {within}")
+    checked_duration(within, "within")
     spark = feed.sparkSession
     matches = Table(spark, target, MATCH, key=["point_id"])
     evidence = Table(spark, f"{target}/_evidence", EVIDENCE)

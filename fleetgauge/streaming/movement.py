@@ -1,17 +1,17 @@
 """Live jobs that move datapoints: load, export and deduplicate."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import floor_to
-from fleetgauge.operators.arrow_steps import first_of_copies
+from fleetgauge.operators.arrow_steps import is_first_copy
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import DAY
 from fleetgauge.plans.ingest import loaded_table, write_lines
-from fleetgauge.schema import BIGINT, DOCUMENT, IDENTITY, struct_of
+from fleetgauge.schema import BIGINT, BOOLEAN, DOCUMENT, IDENTITY, struct_of
+from fleetgauge.session import STATE_ON_DISK, unless_set
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.text import read_json_export
@@ -44,10 +44,10 @@ def export_live(feed: DataFrame, target: str, progress: Progress, compression: s
 def deduplicate_live(feed: DataFrame, target: str, progress: Progress) -> LiveJob:
     """Pass on one datapoint of each set of copies, however far apart they arrive.
 
-    That takes a state entry per distinct datapoint, for ever. Spark doesn't deduplicate a stream
-    before its shuffle, so each task thins out its own copies first; a flood of them would
-    otherwise meet in one task.
+    That takes a state entry per distinct datapoint, for ever, which no heap could hold. Spark
+    doesn't deduplicate a stream before its shuffle, so each task thins out its own copies first;
+    a flood of them would otherwise meet in one task.
     """
-    rows = flat(feed)
-    thinned = rows.mapInArrow(partial(first_of_copies, keys=IDENTITY), rows.schema)
-    return append_rows(thinned.dropDuplicates(list(IDENTITY)).drop("date_epoch"), target, progress)
+    thinned = flat(feed).where(F.arrow_udf(is_first_copy, BOOLEAN).asNondeterministic()(*IDENTITY))
+    with unless_set(feed.sparkSession, STATE_ON_DISK):
+        return append_rows(thinned.dropDuplicates(list(IDENTITY)).drop("date_epoch"), target, progress)

@@ -1,20 +1,24 @@
 """Live tables with a row per series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.joins import join_on
-from fleetgauge.operators.rows import derive, summarize
+from fleetgauge.operators.rows import derive, keep_greatest
 from fleetgauge.periods import checked_epoch
-from fleetgauge.schema import SERIES, SERIES_ANALYTIC
+from fleetgauge.schema import CONTINUOUS_STREAMS, SERIES, SERIES_ANALYTIC
 from fleetgauge.session import cached
 from fleetgauge.sinks.tables import Table
 from fleetgauge.streaming.runner import LiveJob, Progress, keep_current, upsert_changes
 
 
-def analyze_live(feed: DataFrame, target: str, progress: Progress) -> LiveJob:
+def analyze_live(
+    feed: DataFrame, target: str, progress: Progress, continuous: Sequence[str] = CONTINUOUS_STREAMS
+) -> LiveJob:
     """Keep every series' statistics or histogram current.
 
     Spark's state holds one small entry per tally, never a whole histogram. The tallies that a
@@ -33,7 +37,7 @@ def analyze_live(feed: DataFrame, target: str, progress: Progress) -> LiveJob:
             complete = changed.unionByName(derive(unchanged, continuous="false"), allowMissingColumns=True)
             table.upsert(documents(complete), name)
 
-    return upsert_changes(tally(feed.where("datastream_id IS NOT NULL")), table, progress, write)
+    return upsert_changes(tally(feed.where("datastream_id IS NOT NULL"), SERIES, continuous), table, progress, write)
 
 
 def track_last_values(feed: DataFrame, target: str, progress: Progress, as_of: int | None = None) -> LiveJob:
@@ -44,6 +48,6 @@ def track_last_values(feed: DataFrame, target: str, progress: Progress, as_of: i
     """
     limit = "stored_ms" if as_of is None else f"{checked_epoch(as_of, 'as_of')}L"
     taken = flat(feed).where(f"datastream_id IS NOT NULL AND value IS NOT NULL AND date_epoch <= {limit}")
-    latest = summarize(taken, SERIES, last="max(struct(date_epoch, point_id, value))", points="count(*)")
-    columns = (*SERIES, "last.point_id", "last.date_epoch", "last.value", "points")
-    return keep_current(latest.select(*columns), SERIES, target, progress)
+    columns = ["point_id", "date_epoch", "value"]
+    latest = keep_greatest(taken, SERIES, ["date_epoch", "point_id"], columns, points="count(*)")
+    return keep_current(latest, SERIES, target, progress)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import step_number
 from fleetgauge.operators.datapoints import BY_DEVICE, placed
 from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import MINUTE
+from fleetgauge.periods import MINUTE, checked_duration
 from fleetgauge.schema import BIGINT, STRING, struct_of
 from fleetgauge.sinks.tables import Table
 from fleetgauge.streaming.runner import LiveJob, Progress, for_each_batch
@@ -20,8 +20,7 @@ SESSION = struct_of(device_id=STRING, start_epoch=BIGINT, end_epoch=BIGINT, poin
 
 def track_sessions(feed: DataFrame, target: str, progress: Progress, max_gap: int = 30 * MINUTE) -> LiveJob:
     """Keep each device's sessions: stretches of datapoints at most ``max_gap`` ms apart."""
-    if max_gap <= 0:
-        raise ValueError(f"max_gap must be positive, got {max_gap}")
+    checked_duration(max_gap, "max_gap")
     table = Table(feed.sparkSession, target, SESSION, key=[*BY_DEVICE, "start_epoch"])
 
     def write(batch: DataFrame, name: str) -> None:

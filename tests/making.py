@@ -122,7 +122,8 @@ def _hostile_datapoints(chance):
             row |= {"from_date": row["date"], "date": None, "feed_id": "feed"}
         late = (epoch or 0) + chance.choice([-5, 0, 5, HOUR, HOUR + 1, 3 * HOUR, 2 * DAY])
         rows.append({**row, "stored_ms": chance.choice([late, late, late, FIRST_RUN_AT, PRESETS["day"]])})
-    return rows
+    frozen = ["-93", "-93.0", " -9.3e1", "n/a"] * 3 + ["-80"] * 7 + ["-93"] * 8
+    return rows + [point(6000 + hour, PERIOD.first + hour * HOUR, it, device="ice") for hour, it in enumerate(frozen)]
 
 
 def _hostile_logs(chance, datapoints):

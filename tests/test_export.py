@@ -5,7 +5,9 @@ import json
 import pytest
 
 from fleetgauge.periods import HOUR
-from fleetgauge.plans.export import JSON, PAIRS, export_store
+from fleetgauge.plans.analyze import analyze_datapoints
+from fleetgauge.plans.export import JSON, PAIRS, export_analytics, export_store
+from fleetgauge.plans.keyed import insert_keyed
 from fleetgauge.plans.restore import restore_store
 from fleetgauge.schema import DOCUMENT_FIELDS
 from fleetgauge.sinks.quarantine import export_quarantine
@@ -77,6 +79,18 @@ def test_a_restart_gives_one_complete_export(spark, store, tmp_path):
         assert len(lines_in(work)) == len(POINTS)
 
 
+def test_analytic_documents_are_exported_under_their_field_names(spark, tmp_path):
+    store = write_rows(tmp_path / "source.parquet", [point(1, 1, None, "presence")])
+    analyze_datapoints(spark, store, f"{tmp_path}/main", as_of=5)
+    insert_keyed(spark, store, f"{tmp_path}/keyed")
+    for kind in ("main", "keyed"):
+        export_analytics(spark, f"{tmp_path}/{kind}", f"{tmp_path}/{kind}.json", keyed=kind == "keyed")
+    main, keyed = (json.loads(*lines_in(tmp_path / name)) for name in ("main.json", "keyed.json"))
+    assert keyed["_id"] == {"organizationId": "org", "channelId": "ch", "deviceId": "a", "datastreamId": "presence"}
+    assert keyed["_id"].items() <= main.items() and main["periodEnd"] == 5
+    assert main["accumulators"] == keyed["accumulators"] == [{"name": None, "count": 1}]
+
+
 def test_an_export_restores_a_lost_store(spark, store, tmp_path):
     export_store(spark, store, f"{tmp_path}/out")
     restore_store(spark, f"{tmp_path}/out", f"{tmp_path}/restored", f"{tmp_path}/bad")

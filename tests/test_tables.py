@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from fleetgauge.schema import BIGINT, STRING, struct_of
-from fleetgauge.session import checkpointed, shared_folder
+from fleetgauge.session import checkpointed, shared_folder, unless_set
 from fleetgauge.sinks import tables
 from fleetgauge.sinks.folders import Folder, require_apart, scratch_folder
 from fleetgauge.sinks.tables import Table
 from tests.comparing import assert_same
-from tests.making import write_rows
+from tests.making import write_files, write_rows
 from tests.stopping import Stopped, stopped_after
 
 FIELDS = struct_of(key=BIGINT, text=STRING)
@@ -43,7 +43,7 @@ def test_a_failed_write_leaves_nothing_behind(table, rows):
     table.append(rows((1, "kept")))
     before = table.folder.names()
     with pytest.raises(Stopped), stopped_after(0):
-        table.replace(rows((2, "lost")))
+        table.replace(rows((2, "lost")), based_on=1)
     assert table.folder.names() == before
     assert_same(table.read(), [(1, "kept")])
 
@@ -94,6 +94,12 @@ def test_a_run_name_cannot_reach_outside_its_folder(table, rows, name):
         table.append(rows(), name)
 
 
+def test_a_listing_keeps_awkward_names_apart(spark, tmp_path):
+    names = ["a,b", "c d%20", "e}", "f,file", "é"]
+    folder = Folder(spark, write_files(tmp_path / "x,y", dict.fromkeys(names, [])))
+    assert (folder.names(), folder.names("a*"), folder.child("missing").names()) == (names, ["a,b"], [])
+
+
 def test_a_target_cannot_lie_within_a_source(spark, tmp_path):
     require_apart(spark, source=f"{tmp_path}/store", target=f"{tmp_path}/store2")
     with pytest.raises(ValueError, match="separate"):
@@ -108,6 +114,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert kept.count() == 3
 
 
+def test_a_jobs_own_settings_give_way_to_the_sessions_and_do_not_outlast_it(spark, configure):
+    configure({"trial.chosen": "theirs"})
+    with unless_set(spark, {"trial.chosen": "ours", "trial.open": "ours"}):
+        assert (spark.conf.get("trial.chosen"), spark.conf.get("trial.open")) == ("theirs", "ours")
+    assert (spark.conf.get("trial.chosen"), spark.conf.get("trial.open", None)) == ("theirs", None)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,7 +1,10 @@
 """Cloning, cleaning, retention and compaction of the store."""
 
+import pytest
+
 from fleetgauge.periods import DAY, HOUR
 from fleetgauge.plans import archive, copies
+from fleetgauge.sinks.tables import ConcurrentWriteError
 from fleetgauge.sources.store import read_store
 from tests.comparing import assert_same
 from tests.making import frame, point, write_rows
@@ -34,6 +37,15 @@ def test_retention_loses_and_doubles_no_row_wherever_it_stops(spark, tmp_path):
         assert_same(archive.read_archive(spark, f"{work}/archive").drop("day_start"), POINTS[1:5])
 
 
+def test_retention_does_not_wipe_out_a_load_that_overtakes_it(spark, tmp_path, monkeypatch):
+    store, new = f"{tmp_path}/store", point(50, 3 * DAY, "new")
+    copies.clone_store(spark, frame(spark, POINTS), store)
+    monkeypatch.setattr(archive, "_add_to_archive", lambda *_: copies.clone_store(spark, frame(spark, [new]), store))
+    with pytest.raises(ConcurrentWriteError):
+        archive.apply_retention(spark, store, f"{tmp_path}/archive", DAY + HOUR, 1)
+    assert_same(read_store(spark, store), [*POINTS, new])
+
+
 def test_an_archived_day_takes_late_rows_and_can_be_read_alone(spark, tmp_path):
     store, old = f"{tmp_path}/store", f"{tmp_path}/archive"
     late = point(50, 7, "late")
