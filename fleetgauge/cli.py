@@ -17,7 +17,7 @@ from fleetgauge.session import build_session
 from fleetgauge.sinks.folders import Folder, publish_once
 from fleetgauge.sinks.tables import batch_name
 from fleetgauge.sources.feeds import follow_lines, follow_table
-from fleetgauge.sources.store import read_analytics, read_device_checks, read_store
+from fleetgauge.sources.store import read_analytics, read_device_checks, read_long_histograms, read_store
 from fleetgauge.sources.text import read_lines
 from fleetgauge.streaming.runner import LiveJob, Progress
 
@@ -25,6 +25,7 @@ from fleetgauge.streaming.runner import LiveJob, Progress
 READERS = {
     "datapoints": read_store,
     "analytics": read_analytics,
+    "long_histograms": read_long_histograms,
     "checks": read_device_checks,
     "lines": read_lines,
     "export_lines": read_lines,
@@ -104,11 +105,13 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is Progress:
         return Progress(options.checkpoint, options.every)
     given = getattr(options, parameter.name)
+    if given is parameter.default:
+        return given
     if kind is DataFrame:
         return READERS[parameter.name](spark, given)
     if kind is Period:
         return Period(*given)
-    if get_origin(kind) is Mapping and given is not parameter.default:
+    if get_origin(kind) is Mapping:
         convert = get_args(kind)[1]
         return {name: convert(value) for name, _, value in (pair.partition("=") for pair in given)}
     return given

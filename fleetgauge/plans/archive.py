@@ -44,8 +44,8 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
 
     Rows are ordered by stream and time, so that a report reads only the files that concern it.
     """
-    if not (table := store_table(spark, store)).exists():
-        raise FileNotFoundError(table.folder.path)
+    table = store_table(spark, store)
+    table.folder.required()
     table.compact(order=["datastream_id", "date.epoch", "point_id"])
     return table.read()
 

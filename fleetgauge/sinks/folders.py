@@ -49,6 +49,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def required(self) -> "Folder":
+        """This folder as an input. If it is missing that is an error, so that a typo doesn't pass for no data."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

@@ -22,9 +22,7 @@ def follow_table(
     Rewrites and upserts of a table, as by compaction, retention or a restore, aren't passed on.
     """
     table = Table(spark, path, schema)
-    folder = table.folder
-    if not table.exists():
-        raise FileNotFoundError(folder.path)
+    folder = table.folder.required()
     reader = _reader(spark, files_per_batch).schema(schema)
     if folder.is_file():
         # The file source takes a folder or a glob, so the file is named by a glob.

@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK
+from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK, HISTOGRAM_ENTRY
+from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.tables import Table
 
 # A job reads a Parquet file or folder, or a DataFrame from any other Spark connector.
@@ -17,13 +18,17 @@ def store_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DATAPOINT, key=["point_id"])
 
 
+def long_histograms_table(spark: SparkSession, analytics: str) -> Table:
+    """The table, within an analytics target, of the histograms that were too long for their documents."""
+    return Table(spark, f"{analytics}/_long_histograms", HISTOGRAM_ENTRY)
+
+
 def read_table(spark: SparkSession, source: Source, schema: StructType, key: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of an input. A missing path is an error, so that a typo doesn't pass for no data."""
+    """The rows of an input, which must exist."""
     if isinstance(source, DataFrame):
         return source
     table = Table(spark, source, schema, key)
-    if not table.exists():
-        raise FileNotFoundError(table.folder.path)
+    table.folder.required()
     return table.read()
 
 
@@ -37,6 +42,11 @@ def read_analytics(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, ANALYTIC)
 
 
+def read_long_histograms(spark: SparkSession, analytics: str) -> DataFrame:
+    """The entries of an analytics target's long histograms, each with the ``analytic_id`` of its document."""
+    return long_histograms_table(spark, Folder(spark, analytics).required().path).read()
+
+
 def read_device_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The verdicts of field inspections."""
     return read_table(spark, source, DEVICE_CHECK)

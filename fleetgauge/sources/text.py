@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of a folder, through a batch or a streaming reader."""
-    text = reader.option("recursiveFileLookup", "true").text(folder.path)
+    text = reader.option("recursiveFileLookup", "true").text(folder.required().path)
     return text.select(*_file_columns(folder), F.col("value").alias("line"))
 
 
@@ -33,7 +33,7 @@ def list_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each ``file_name`` with the time at which its last line landed. A folder's files aren't opened."""
     if isinstance(source, DataFrame):
         return summarize(source, ["file_name"], landed_ms="max(landed_ms)")
-    folder = Folder(spark, source)
+    folder = Folder(spark, source).required()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
     return files.select(*_file_columns(folder))
 

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "fleetgauge-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts per task.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.sql.shuffle.partitions": "3",

@@ -4,6 +4,8 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+
 from fleetgauge.sinks.folders import Folder
 
 
@@ -11,6 +13,17 @@ class Stopped(Exception):
     """A failure that the test made up."""
 
 
+def failing_at_first(rows):
+    """The same rows, from tasks whose first attempt dies after it has delivered them."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up loss of a task")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 @contextmanager
 def stopped_after(moves, finish_next=False):
     """Let so many folders be published, then fail. With ``finish_next`` the failing move still takes effect."""

@@ -7,7 +7,9 @@ from fleetgauge.plans.analyze import analyze_datapoints, analyze_json_lines
 from fleetgauge.plans.daily import refresh_daily
 from fleetgauge.plans.export import export_store
 from fleetgauge.plans.keyed import insert_keyed, keyed_table, upsert_keyed
-from fleetgauge.sources.store import read_analytics, read_store
+from fleetgauge.queries.dataset import table_path
+from fleetgauge.reports import history
+from fleetgauge.sources.store import read_analytics, read_long_histograms, read_store
 from tests.comparing import assert_same
 from tests.making import frame, point, write_files, write_rows
 from tests.stopping import stopped_runs
@@ -55,6 +57,29 @@ def test_other_streams_can_be_continuous_and_extremes_can_compare_as_text(spark,
     assert_same(contents(documents), [*expected, DOCUMENTS[1]])
 
 
+def test_a_histogram_too_long_for_its_document_is_stored_whole_beside_it(spark, store, tmp_path):
+    def analyze(work):
+        return analyze_datapoints(spark, store, str(work), HOUR, 1, max_values=1)
+
+    for work in stopped_runs(tmp_path, analyze):
+        documents = analyze(work)
+        assert_same(contents(documents), [DOCUMENTS[0], ("presence", None, None), DOCUMENTS[2]])
+        key = documents.where("datastream_id = 'presence'").first().analytic_id
+        entries = read_long_histograms(spark, str(work)).select("analytic_id", "name", "count")
+        assert_same(entries, [(key, *entry) for entry in DOCUMENTS[1][2]])
+
+
+def test_history_is_the_same_wherever_long_histograms_are_stored(spark, hostile_folder, tmp_path):
+    source, inline, apart = table_path(hostile_folder), f"{tmp_path}/inline", f"{tmp_path}/apart"
+    for hours in (None, 1):
+        analyze_datapoints(spark, source, inline, DAY, hours)
+        analyze_datapoints(spark, source, apart, DAY, hours, max_values=3)
+    current, long = read_store(spark, source).where("point_id > 0"), read_long_histograms(spark, apart)
+    assert not long.isEmpty()
+    for report in (history.lifetime_value_counts, history.histogram_drift):
+        assert_same(report(read_analytics(spark, apart), current, long), report(read_analytics(spark, inline), current))
+
+
 def test_an_export_gives_the_documents_of_its_store_despite_corrupt_lines(spark, store, tmp_path):
     export_store(spark, store, f"{tmp_path}/export")
     # Made-up damage: a cut line and an empty one.

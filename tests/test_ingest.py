@@ -12,7 +12,7 @@ from fleetgauge.sources.store import read_analytics, read_store
 from fleetgauge.sources.text import read_lines
 from tests.comparing import assert_same
 from tests.making import point, write_files, write_rows, write_tables
-from tests.stopping import stopped_runs
+from tests.stopping import failing_at_first, stopped_runs
 
 LOGS = {
     "status 1+1 año%20.csv": ["ch;a;x;x; -71.5|10", "ch;a;x;x; -71.5|10", "ch;a;x;x;n/a|11", "ch;a;x;x;n/a| 1", ""],
@@ -60,6 +60,16 @@ def test_every_line_of_a_log_is_either_stored_or_quarantined(spark, drop, tmp_pa
     assert (row.organization_id, row.feed_id, row.from_date, row.date) == ("it's ours", None, None, (12, *[0.0] * 11))
 
 
+def test_tasks_that_are_lost_and_run_again_double_no_line(spark, drop, tmp_path):
+    ingest.load_logs(spark, failing_at_first(read_lines(spark, drop)), f"{tmp_path}/store", f"{tmp_path}/bad")
+    assert_loaded(spark, tmp_path, ACCEPTED)
+
+
+def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest.load_logs(spark, f"{tmp_path}/typo", f"{tmp_path}/store", f"{tmp_path}/bad")
+
+
 def test_the_census_names_files_by_their_path_within_the_folder(spark, drop):
     census = file_census(read_lines(spark, drop))
     assert_same(census.select("file_name", "lines"), [(name, len(lines)) for name, lines in LOGS.items()])
