@@ -89,14 +89,14 @@ def narrow_to(
     return rows
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` holds a value that it also holds in ``wanted``.
 
     A few values become a filter, which lets the scan skip files; more are joined.
     """
     distinct = wanted.select(column).distinct()
-    values = [row[0] for row in distinct.take(max_values + 1)]
-    if len(values) > max_values:
+    values = [row[0] for row in distinct.take(MAX_FILTER_VALUES + 1)]
+    if len(values) > MAX_FILTER_VALUES:
         return look_up(rows, distinct, [column], spread_by="*")
     listed = F.col(column).isin([value for value in values if value is not None])
     return rows.where(listed | F.col(column).isNull() if None in values else listed)

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import step_number
 from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import HOUR
-
-SLICE_MS = 6 * HOUR
+from fleetgauge.session import SLICE_MS, limit_of
 
 
 @dataclass(frozen=True)
@@ -165,7 +163,7 @@ def _rows_so_far(inclusive: bool) -> str:
 
 
 def _sliced(rows: DataFrame, position: str) -> DataFrame:
-    return derive(rows, _at=position, _slice=step_number(position, SLICE_MS))
+    return derive(rows, _at=position, _slice=step_number(position, limit_of(rows.sparkSession, SLICE_MS)))
 
 
 def _with_neighbour(rows: DataFrame, keys: Sequence[str], lookups: Mapping[str, str]) -> DataFrame:

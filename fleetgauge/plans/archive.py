@@ -46,7 +46,7 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """
     table = store_table(spark, store)
     table.folder.required()
-    table.compact(order=["datastream_id", "date.epoch", "point_id"])
+    table.compact()
     return table.read()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import step_number
 from fleetgauge.functions.log_names import is_device_log
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import narrow_to, restrict
+from fleetgauge.operators.joins import narrow_to
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION, accepted, as_datapoints, parse_lines, rejected
 from fleetgauge.periods import HOUR, checked_epoch
 from fleetgauge.schema import BIGINT, IDENTITY, INT, LOADED_DATAPOINT, STRING, struct_of
@@ -21,7 +21,7 @@ from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.quarantine import log_quarantine, set_aside_once
 from fleetgauge.sinks.tables import Table, batch_name
 from fleetgauge.sources.store import Source, store_table
-from fleetgauge.sources.text import list_files, read_lines
+from fleetgauge.sources.text import list_files, read_files, read_lines
 
 LEDGER = struct_of(file_name=STRING, landed_ms=BIGINT, run=INT)
 
@@ -103,8 +103,7 @@ def load_new_logs(
 
     def finish(name: str) -> None:
         claimed = claims.read_batch(name)
-        lines = restrict(read_lines(spark, source), claimed, "file_name")
-        write_lines(lines, store, rejects, organization, name)
+        write_lines(read_files(spark, source, claimed), store, rejects, organization, name)
         done.append(claimed, name)
 
     earlier = claims.batches()

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.periods import HOUR
+
 # Streaming state grows with the fleet, so it is best kept off the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,11 +33,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The library's own settings: the largest measured table that is broadcast, and the number of rows
-# above which a key or a range of numbers is split up.
+# The library's own settings: the largest measured table that is broadcast, the number of rows above
+# which a key or a range of numbers is split up, and the length of the slices of a timeline.
 BROADCAST_BYTES = "spark.fleetgauge.broadcastBytes"
 ROWS_PER_GROUP = "spark.fleetgauge.rowsPerGroup"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_GROUP: 100_000}
+SLICE_MS = "spark.fleetgauge.sliceMs"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_GROUP: 100_000, SLICE_MS: 6 * HOUR}
 
 
 def build_session(app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None) -> SparkSession:

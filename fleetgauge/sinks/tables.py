@@ -65,14 +65,18 @@ def batch_name(name: str | None = None) -> str:
 class Table:
     """The table in a folder. ``key`` names the columns by which upserts replace rows.
 
+    Compaction arranges the files by ``order``, so that filters on those columns skip most of them.
     Plain Parquet data that was in the folder before the first batch is part of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.key = tuple(key)
+        self.order = tuple(order)
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -157,9 +161,9 @@ class Table:
             self.compact()
         self._publish(rows.select(*self.schema.names, F.expr(delete_where).alias("_deleted")), UPSERT, name)
 
-    def compact(self, order: Sequence[str] = ()) -> None:
-        """Rewrite the table as one batch of well-sized files. Filters on ``order`` can then skip most of them."""
-        version, rows = self.version(), self.read()
+    def compact(self) -> None:
+        """Rewrite the table as one batch of well-sized files."""
+        version, rows, order = self.version(), self.read(), self.order
         arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
         self.replace(arranged, based_on=version)
 

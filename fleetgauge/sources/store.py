@@ -15,7 +15,7 @@ Source = str | DataFrame
 
 def store_table(spark: SparkSession, path: str) -> Table:
     """The datapoint store in a folder, which need not exist yet."""
-    return Table(spark, path, DATAPOINT, key=["point_id"])
+    return Table(spark, path, DATAPOINT, key=["point_id"], order=["datastream_id", "date.epoch", "point_id"])
 
 
 def long_histograms_table(spark: SparkSession, analytics: str) -> Table:

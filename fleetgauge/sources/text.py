@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fleetgauge.operators.joins import restrict
 from fleetgauge.operators.json_lines import from_documents, from_pairs
 from fleetgauge.operators.rows import summarize
 from fleetgauge.schema import DOCUMENT
@@ -38,6 +39,14 @@ def list_files(spark: SparkSession, source: Source) -> DataFrame:
     return files.select(*_file_columns(folder))
 
 
+def read_files(spark: SparkSession, source: Source, files: DataFrame) -> DataFrame:
+    """The lines of some of the files that ``list_files`` gave. Files that landed before all of them aren't opened."""
+    lines = read_lines(spark, source)
+    if not isinstance(source, DataFrame):
+        lines = lines.where(F.col("landed_ms") >= files.agg(F.min("landed_ms")).first()[0])
+    return restrict(lines, files, "file_name")
+
+
 def read_json_export(spark: SparkSession, path: str, schema: StructType = DOCUMENT) -> DataFrame:
     """The datapoints of a JSON export that this library wrote. ``schema`` may add partition columns.
 

@@ -12,6 +12,7 @@ from fleetgauge.operators.datapoints import BY_DEVICE, placed
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import MINUTE, checked_duration
 from fleetgauge.schema import BIGINT, STRING, struct_of
+from fleetgauge.session import cached
 from fleetgauge.sinks.tables import Table
 from fleetgauge.streaming.runner import LiveJob, Progress, for_each_batch
 
@@ -21,19 +22,22 @@ SESSION = struct_of(device_id=STRING, start_epoch=BIGINT, end_epoch=BIGINT, poin
 def track_sessions(feed: DataFrame, target: str, progress: Progress, max_gap: int = 30 * MINUTE) -> LiveJob:
     """Keep each device's sessions: stretches of datapoints at most ``max_gap`` ms apart."""
     checked_duration(max_gap, "max_gap")
-    table = Table(feed.sparkSession, target, SESSION, key=[*BY_DEVICE, "start_epoch"])
+    table = Table(feed.sparkSession, target, SESSION, key=[*BY_DEVICE, "start_epoch"], order=["end_epoch", *BY_DEVICE])
 
     def write(batch: DataFrame, name: str) -> None:
-        table.upsert(_changes(batch, table.read(), max_gap), name, delete_where="absorbed")
+        if not table.version():
+            table.upsert(_merged(_fragments(batch, max_gap), max_gap), name, delete_where="absorbed")
+            return
+        with cached(_fragments(batch, max_gap)) as fragments:
+            parts = fragments.unionByName(_within_reach(table.read(), fragments, max_gap))
+            table.upsert(_merged(parts, max_gap), name, delete_where="absorbed")
 
     return LiveJob([for_each_batch(placed(feed).select(*BY_DEVICE, "date.epoch"), write, progress)], table.read)
 
 
-def _changes(batch: DataFrame, sessions: DataFrame, max_gap: int) -> DataFrame:
-    """The sessions that the batch starts or changes, and as ``absorbed`` those that it merges away."""
-    # Rows within one block of the gap's length share a session, so a device shrinks to a fragment
-    # per block before the shuffle, however busy it is.
-    fragments = summarize(
+def _fragments(batch: DataFrame, max_gap: int) -> DataFrame:
+    """Rows within one block of the gap's length share a session, so they shrink to one before the shuffle."""
+    return summarize(
         batch,
         [*BY_DEVICE, step_number("epoch", max_gap).alias("block")],
         start_epoch="min(epoch)",
@@ -41,12 +45,20 @@ def _changes(batch: DataFrame, sessions: DataFrame, max_gap: int) -> DataFrame:
         points="count(*)",
         is_new="true",
     ).drop("block")
-    reach = summarize(
-        batch, BY_DEVICE, since=f"try_subtract(min(epoch), {max_gap})", until=f"try_add(max(epoch), {max_gap})"
-    )
+
+
+def _within_reach(sessions: DataFrame, fragments: DataFrame, max_gap: int) -> DataFrame:
+    """The stored sessions that the fragments may touch. Files that end before the oldest one aren't read."""
+    since, until = f"try_subtract(min(start_epoch), {max_gap})", f"try_add(max(end_epoch), {max_gap})"
+    if (oldest := fragments.selectExpr(since).first()[0]) is not None:
+        sessions = sessions.where(F.col("end_epoch") >= oldest)
+    reach = summarize(fragments, BY_DEVICE, since=since, until=until)
     near = sessions.join(reach, list(BY_DEVICE)).where("(end_epoch < since OR start_epoch > until) IS NOT TRUE")
-    parts = fragments.unionByName(derive(near.select(*SESSION.names), is_new="false"))
+    return derive(near.select(*SESSION.names), is_new="false")
+
 
+def _merged(parts: DataFrame, max_gap: int) -> DataFrame:
+    """The sessions that new parts start or change, and as ``absorbed`` the stored ones that they merge away."""
     along = Window.partitionBy(*BY_DEVICE).orderBy("start_epoch", "is_new")
     reached = F.max("end_epoch").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opened = derive(parts, opens=F.coalesce(F.try_subtract("start_epoch", reached) > max_gap, F.lit(True)))

@@ -1,7 +1,11 @@
 """Loading real folders of logs. The devices and the damaged lines are made up."""
 
+import gzip
+import os
+
 import pytest
 
+from fleetgauge.operators import joins
 from fleetgauge.operators.log_lines import file_census
 from fleetgauge.plans import ingest
 from fleetgauge.plans.chain import run_chain
@@ -97,6 +101,24 @@ def test_a_file_that_lands_between_a_stop_and_the_restart_is_loaded_once(spark,
         assert_loaded(spark, work, [*ACCEPTED, ("ch", "b", "location", 20, "1,2")])
 
 
+def test_files_that_are_no_logs_or_were_loaded_before_are_not_even_opened(spark, tmp_path, monkeypatch):
+    def load():
+        folders = (f"{tmp_path}/{name}" for name in ("drop", "store", "bad", "ledger"))
+        return ingest.load_new_logs(spark, *folders).count()
+
+    # Reading one of the made-up archives that hold plain text would fail the job.
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", 0)
+    write_files(tmp_path / "drop", {"backup.gz": ["no archive"]})
+    old = tmp_path / "drop" / "status.csv.gz"
+    old.write_bytes(gzip.compress(b"ch;a;x;x;-80|1"))
+    assert load() == 1
+    old.write_text("no archive")
+    os.utime(old, (1000, 1000))
+    write_files(tmp_path / "drop", {"status.csv": ["ch;a;x;x;-90|2"]})
+    assert load() == 2
+    assert_same(read_store(spark, f"{tmp_path}/store").select("value"), [("-80",), ("-90",)])
+
+
 def test_a_run_that_finds_no_file_keeps_its_number(spark, tmp_path):
     folder = write_tables(tmp_path, log_lines=[{"file_name": "status.csv", "landed_ms": FIRST_RUN_AT, "line": ""}])
     assert_same(loading.ingest_new_files(spark, folder), [("status.csv", 2, 0, 1)])

@@ -53,5 +53,6 @@ def test_narrowing_gets_coarser_as_room_runs_out(spark, configure, limit, kept):
 
 
 @pytest.mark.parametrize("max_values", [100, 1])
-def test_restrict_is_exact_as_a_filter_and_as_a_join(facts, table, max_values):
-    assert_same(joins.restrict(facts, table, "key", max_values), FACTS[:-1])
+def test_restrict_is_exact_as_a_filter_and_as_a_join(facts, table, monkeypatch, max_values):
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", max_values)
+    assert_same(joins.restrict(facts, table, "key"), FACTS[:-1])

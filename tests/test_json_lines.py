@@ -1,8 +1,15 @@
 """Decoding of exported lines. The damaged and oddly spelled lines here are made up."""
 
+import json
+
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_type
 
-from fleetgauge.operators.json_lines import decode_lines, profile_fields
+from fleetgauge.functions.json_text import decode_datapoints
+from fleetgauge.operators.json_lines import DECODED_LINE, decode_lines, profile_fields
 from fleetgauge.sources.text import read_lines
 from tests.comparing import assert_same
 
@@ -11,6 +18,11 @@ CORRUPT = [
     *['{"_id":1,"deviceId":"a"', '{"_id":1,"date":{"epoch":5}', '{"value":1} x', '{"value":1,}', '{"value":NaN}'],
     *['{"value":-Infinity}', '{"value":01}', '{"value":1.}', '{"value":"\t"}', r'{"value":"\x"}', '{"other":[1,]}'],
 ]
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
+    max_leaves=8,
+)
 
 
 def decoded(spark, lines, column):
@@ -44,6 +56,16 @@ def test_values_keep_their_spelling(spark):
     assert decoded(spark, expected, "value") == expected
 
 
+@settings(database=None, derandomize=True, deadline=None)
+@given(st.lists(JSON_VALUES, min_size=5, max_size=5), st.sampled_from([None, 0, "\t"]), st.booleans())
+def test_any_member_comes_back_as_it_was_written(values, indent, escaped):
+    spelled = dict(zip("abcde", (json.dumps(it, indent=indent, ensure_ascii=escaped) for it in values), strict=True))
+    line = "{" + " ,".join(f'"{name}" : {text}' for name, text in spelled.items()) + "}"
+    (row,) = decode_datapoints(pa.array([line.encode()]), "abcde", to_arrow_type(DECODED_LINE)).to_pylist()
+    expected = [it if isinstance(it, str | None) else text for it, text in zip(values, spelled.values(), strict=True)]
+    assert list(row.values()) == [False, None, None, *expected]
+
+
 @pytest.mark.parametrize(("column", "line"), [("point_id", '{"_id":%s}'), ("date_epoch", '{"date":{"epoch":%s}}')])
 def test_integers_are_read_in_every_spelling(spark, column, line):
     numbers = {

@@ -6,16 +6,23 @@ from itertools import groupby
 import pytest
 
 from fleetgauge.operators import timeline
+from fleetgauge.session import SLICE_MS
 from tests.comparing import assert_same
 
 KEYS = ["key"]
+SLICE = 5000
+
+
+@pytest.fixture(autouse=True)
+def short_slices(configure):
+    configure({SLICE_MS: str(SLICE)})
 
 
 @pytest.fixture(scope="module")
 def tracks():
     """Key -> its (epoch, x) in order: dense, sparse, constant and lone, and on both sides of slice borders."""
     chance = random.Random(3)
-    borders = [step * timeline.SLICE_MS + off for step in range(-4, 5) for off in (-2, -1, 0, 1, 1000)]
+    borders = [step * SLICE + off for step in range(-4, 5) for off in (-2, -1, 0, 1, 1000)]
     sizes = {"dense": (45, 3), "sparse": (6, 2), "constant": (30, 1), None: (20, 2), "lone": (1, 1)}
     return {
         key: [(epoch, chance.randrange(values)) for epoch in sorted(chance.sample(borders, length))]
@@ -78,7 +85,7 @@ def test_as_of_takes_the_last_change_at_or_before_each_fact(spark, rows, tracks)
     assert_same(timeline.as_of(asking, rows, KEYS, ["x"]), expected)
 
 
-@pytest.mark.parametrize("width", [1, 1001, timeline.SLICE_MS])
+@pytest.mark.parametrize("width", [1, 1001, SLICE])
 def test_trailing_windows_leave_out_their_far_end(rows, tracks, width):
     expected = []
     for (key, epoch, x), before, _ in each_row(tracks):
