@@ -31,12 +31,13 @@ def apply_retention(spark: SparkSession, store: str, archive: str, as_of: int, h
     is_old = f"date.epoch <= {trailing_bound(as_of, hours)}L"
     require_apart(spark, store=store, archive=archive)
     live = store_table(spark, store)
-    version, datapoints = live.version(), read_store(spark, store)
+    live.folder.required()
+    version, datapoints = live.version(), live.read()
     old = derive(datapoints.where(is_old), day_start=floor_to("date.epoch", DAY))
     if not old.isEmpty():
         _add_to_archive(old, Folder(spark, archive))
         live.replace(datapoints.where(f"date.epoch IS NULL OR NOT {is_old}"), based_on=version)
-    return live.read()
+    return read_store(spark, store)
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
@@ -47,7 +48,7 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     table = store_table(spark, store)
     table.folder.required()
     table.compact()
-    return table.read()
+    return read_store(spark, store)
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:

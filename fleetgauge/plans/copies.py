@@ -21,7 +21,7 @@ def clone_store(
     the copy needs no shuffle.
     """
     require_apart(spark, source=source, target=target)
-    window, table = last_hours(read_store(spark, source), as_of, hours), store_table(spark, target)
+    window, table = last_hours(read_store(spark, source), as_of, hours), store_table(spark, target, DATAPOINT)
     if table.exists():
         # Keys grow with time, so their range lets Parquet skip most of a large target.
         low, high = window.agg(F.min("point_id"), F.max("point_id")).first()

@@ -14,8 +14,9 @@ from fleetgauge.functions.log_names import is_device_log
 from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.joins import narrow_to
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION, accepted, as_datapoints, parse_lines, rejected
+from fleetgauge.operators.rows import derive
 from fleetgauge.periods import HOUR, checked_epoch
-from fleetgauge.schema import BIGINT, IDENTITY, INT, LOADED_DATAPOINT, STRING, struct_of
+from fleetgauge.schema import BIGINT, IDENTITY, INT, STRING, struct_of
 from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.quarantine import log_quarantine, set_aside_once
@@ -34,11 +35,6 @@ class Loaded:
     rejects: DataFrame
 
 
-def loaded_table(spark: SparkSession, path: str) -> Table:
-    """The store, seen with the file that each loaded datapoint came from."""
-    return Table(spark, path, LOADED_DATAPOINT, key=["point_id"])
-
-
 def load_logs(
     spark: SparkSession,
     source: Source,
@@ -53,7 +49,7 @@ def load_logs(
     what that run left undone.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    store, rejects, name = loaded_table(spark, target), log_quarantine(spark, quarantine), batch_name(run_name)
+    store, rejects, name = store_table(spark, target), log_quarantine(spark, quarantine), batch_name(run_name)
     write_lines(read_lines(spark, source), store, rejects, organization, name)
     return Loaded(store.read_batch(name), rejects.read_batch(name))
 
@@ -98,7 +94,7 @@ def load_new_logs(
     files = list_files(spark, source).where(is_device_log("file_name"))
     if landed_before is not None:
         files = files.where(F.col("landed_ms") < checked_epoch(landed_before, "landed_before"))
-    store, rejects = loaded_table(spark, target), log_quarantine(spark, quarantine)
+    store, rejects = store_table(spark, target), log_quarantine(spark, quarantine)
     done, claims = Table(spark, f"{ledger}/loaded", LEDGER), Table(spark, f"{ledger}/claimed", LEDGER)
 
     def finish(name: str) -> None:
@@ -135,7 +131,9 @@ def merge_logs(
 
     def insert_missing() -> None:
         stored = flat(store.read().where(F.col("organization_id") == organization))
-        store.append_with_keys(as_datapoints(_missing(accepted(parsed), stored), organization), "point_id", name)
+        # A merged datapoint stands for all lines that hold it, whichever files those are in.
+        missing = derive(_missing(accepted(parsed), stored), file_name="CAST(NULL AS STRING)")
+        store.append_with_keys(as_datapoints(missing, organization), "point_id", name)
 
     side_by_side(spark, insert_missing, lambda: set_aside_once(rejected(parsed), rejects, name))
     return Loaded(store.read_batch(name), rejects.read_batch(name))

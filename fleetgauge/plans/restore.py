@@ -9,15 +9,15 @@ from fleetgauge.operators.joins import narrow_to
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, keep_greatest
-from fleetgauge.schema import DATAPOINT, IDENTITY, STRING, struct_of
+from fleetgauge.schema import IDENTITY, LOADED_DATAPOINT, STRING, struct_of
 from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.quarantine import export_quarantine, set_aside_once
-from fleetgauge.sinks.tables import Table, batch_name
+from fleetgauge.sinks.tables import batch_name
 from fleetgauge.sources.store import Source, store_table
 from fleetgauge.sources.text import read_lines
 
-RESTORED_DATAPOINT = struct_of(DATAPOINT, action=STRING)
+RESTORED_DATAPOINT = struct_of(LOADED_DATAPOINT, action=STRING)
 
 
 def restore_store(spark: SparkSession, source: Source, target: str, quarantine: str) -> DataFrame:
@@ -28,7 +28,7 @@ def restore_store(spark: SparkSession, source: Source, target: str, quarantine:
     none. Returns them, with their ``action``: ``inserted`` or ``updated``.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    table, name = Table(spark, target, RESTORED_DATAPOINT, key=["point_id"]), batch_name()
+    table, name = store_table(spark, target, RESTORED_DATAPOINT), batch_name()
     # A line without a key is a group of its own, so one pass over the export serves both outputs.
     decoded = derive(decode_lines(read_lines(spark, source)), bad="IF(point_id IS NULL, struct(file_name, line), NULL)")
     kept = checkpointed(
@@ -49,7 +49,7 @@ def restore_store(spark: SparkSession, source: Source, target: str, quarantine:
 def _changes(exported: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Whole new rows for what is missing or different. Columns that a restore doesn't set are kept."""
     stored = flat(datapoints).select(
-        "point_id", F.struct(*IDENTITY).alias("stored"), "feed_id", "date", "from_date", "stored_ms"
+        "point_id", F.struct(*IDENTITY).alias("stored"), "feed_id", "date", "from_date", "stored_ms", "file_name"
     )
     differing = exported.join(stored, "point_id", "left").where(~F.col("stored").eqNullSafe(F.struct(*IDENTITY)))
     new_date = F.when(F.isnotnull("date_epoch"), blank_date("date_epoch"))

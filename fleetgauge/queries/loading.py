@@ -16,6 +16,7 @@ from fleetgauge.queries.dataset import AS_OF, FIRST_RUN_AT, WINDOW_HOURS, log_li
 from fleetgauge.schema import COVERAGE, IDENTITY
 from fleetgauge.sinks.folders import scratch_folder
 from fleetgauge.sinks.quarantine import log_quarantine
+from fleetgauge.sources.store import store_table
 
 
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store, quarantine = f"{work}/store", f"{work}/quarantine"
     for run, landed_before in enumerate((FIRST_RUN_AT, None, None), start=1):
         ledger = ingest.load_new_logs(spark, lines, store, quarantine, f"{work}/ledger", landed_before, run=run)
-    accepted = summarize(ingest.loaded_table(spark, store).read(), ["file_name"], accepted="count(*)")
+    accepted = summarize(store_table(spark, store).read(), ["file_name"], accepted="count(*)")
     rejected = summarize(log_quarantine(spark, quarantine).read(), ["file_name"], rejected="count(*)")
     files = ledger.select("file_name", "run")
     return files.join(accepted, "file_name", "left").join(rejected, "file_name", "left").fillna(0)

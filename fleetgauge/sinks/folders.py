@@ -133,7 +133,7 @@ def publish_once(target: Folder, write: Callable[[str], None], label: str, overw
     receipt = f"_published-{label}"
     if not overwrite:
         if target.child(receipt).exists():
-            log.info("%s is complete already", target.path)
+            log.warning("%s is complete already and stays as it is", target.path)
             return
         if target.is_file() or target.names():
             raise FileExistsError(f"{target.path} holds other data; ask to overwrite it")

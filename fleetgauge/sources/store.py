@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK, HISTOGRAM_ENTRY
+from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK, HISTOGRAM_ENTRY, LOADED_DATAPOINT
 from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.tables import Table
 
@@ -13,9 +13,9 @@ from fleetgauge.sinks.tables import Table
 Source = str | DataFrame
 
 
-def store_table(spark: SparkSession, path: str) -> Table:
-    """The datapoint store in a folder, which need not exist yet."""
-    return Table(spark, path, DATAPOINT, key=["point_id"], order=["datastream_id", "date.epoch", "point_id"])
+def store_table(spark: SparkSession, path: str, schema: StructType = LOADED_DATAPOINT) -> Table:
+    """The datapoint store in a folder, which need not exist yet. ``file_name`` is null unless a row came from a log."""
+    return Table(spark, path, schema, key=["point_id"], order=["datastream_id", "date.epoch", "point_id"])
 
 
 def long_histograms_table(spark: SparkSession, analytics: str) -> Table:

@@ -9,11 +9,12 @@ from fleetgauge.operators.datapoints import flat
 from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import DAY
-from fleetgauge.plans.ingest import loaded_table, write_lines
+from fleetgauge.plans.ingest import write_lines
 from fleetgauge.schema import BIGINT, BOOLEAN, DOCUMENT, IDENTITY, struct_of
 from fleetgauge.session import STATE_ON_DISK, unless_set
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.quarantine import log_quarantine
+from fleetgauge.sources.store import store_table
 from fleetgauge.sources.text import read_json_export
 from fleetgauge.streaming.runner import LiveJob, Progress, append_rows, for_each_batch
 
@@ -24,7 +25,7 @@ def load_logs_live(
     """Load a stream of log lines into the store, and its bad lines into the quarantine."""
     spark = log_feed.sparkSession
     require_apart(spark, target=target, quarantine=quarantine)
-    store, rejects = loaded_table(spark, target), log_quarantine(spark, quarantine)
+    store, rejects = store_table(spark, target), log_quarantine(spark, quarantine)
 
     def write(batch: DataFrame, name: str) -> None:
         write_lines(batch, store, rejects, organization, name)

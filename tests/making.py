@@ -73,7 +73,7 @@ def sql_engine(folder):
     return connection
 
 
-_TEXTS = [None, "", " ", "7", "7.0", 'a"b\\', "two\nlines", "(x,{y})", "é", "é", "￿", "📶"]
+_TEXTS = [None, "", " ", "7", "7.0", 'a"b\\', "two\nlines", "(x,{y})", "é", "e\u0301", "\uffff", "📶"]
 _VALUES = {
     "coverage": ["-100", "-100.5", "-111", "-120.25", " -93 ", "-93.0", "-9.3e1", "-71.", "+.5", "9.0", "10.0"] * 3
     + ["NaN", "1e999", "-88,5", "0x1p3", "1d", "\t-80", "-80\n", "", None],

@@ -20,7 +20,7 @@ def test_a_long_chain_scattered_over_tasks_is_one_component(spark):
 
 
 def test_hubs_rings_loops_and_repeated_edges(spark, as_if_huge):
-    hub, ring = [f"h{number}" for number in range(60)], ["é", "z", "📶", "￿", ""]
+    hub, ring = [f"h{number}" for number in range(60)], ["é", "z", "📶", "\uffff", ""]
     edges = [(hub[-1], node) for node in hub] + list(pairwise([*ring, ring[0]])) * 2 + [("loop", "loop")]
     check(spark, [hub, ring, ["loop"], ["alone"]], edges, "string")
 

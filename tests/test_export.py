@@ -16,7 +16,7 @@ from tests.comparing import assert_same
 from tests.making import point, write_files, write_rows
 from tests.stopping import stopped_runs
 
-TEXTS = [None, "", " -93.0 ", "null", 'a"b\\', "two\r\nlines ", "(1,{x}),", "\x00\x1f", "é📶", "long " * 4000]
+TEXTS = [None, "", " -93.0 ", "null", 'a"b\\', "two\r\nlines\u2028", "(1,{x}),", "\x00\x1f", "é📶", "long " * 4000]
 POINTS = [point(key, key, text, device=text) for key, text in enumerate(TEXTS, start=1)]
 POINTS.append(point(-(2**63), None, "undated", date=None, from_date=POINTS[0]["date"], feed_id="feed"))
 

@@ -14,7 +14,7 @@ from fleetgauge.sources.text import read_lines
 from tests.comparing import assert_same
 
 CORRUPT = [
-    *["", " ", "null", "7", '"text"', "[{}]", "(1,{})", "{} {}", "{},", "﻿{}", "{'value':1}", "{value:1}"],
+    *["", " ", "null", "7", '"text"', "[{}]", "(1,{})", "{} {}", "{},", "\ufeff{}", "{'value':1}", "{value:1}"],
     *['{"_id":1,"deviceId":"a"', '{"_id":1,"date":{"epoch":5}', '{"value":1} x', '{"value":1,}', '{"value":NaN}'],
     *['{"value":-Infinity}', '{"value":01}', '{"value":1.}', '{"value":"\t"}', r'{"value":"\x"}', '{"other":[1,]}'],
 ]
@@ -45,8 +45,10 @@ def test_values_keep_their_spelling(spark):
     expected = {f'{{ "x":"value" , "value" : {text} , "y":[]}}': text for text in spelled}
     expected |= {
         r'{"value":"a\"\\\né📶"}': 'a"\\\né📶',
+        r'{"value":"\u00e9\ud83d\udcf6"}': "é📶",
+        r'{"v\u0061lue":{ }}': "{ }",
         r'{"value":"half \ud83d"}': "half \N{REPLACEMENT CHARACTER}",
-        r'{"value":[ ]}': "[ ]",
+        '{"value":[ ]}': "[ ]",
         '{"value":[1],"value":[2 ]}': "[2 ]",
         '{"value":""}': "",
         '{"value":"null"}': "null",

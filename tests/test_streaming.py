@@ -63,6 +63,19 @@ def test_batches_order_and_stops_do_not_change_the_result(spark, hostile_folder,
     assert_same(query(spark, str(tmp_path)).select(expected.column_names), expected.to_pylist())
 
 
+@pytest.mark.parametrize("query", [live.stream_analytics, live.stream_activity_sessions], ids=lambda it: it.__name__)
+def test_a_job_that_reads_its_own_target_survives_compactions(spark, hostile_folder, tmp_path, monkeypatch, query):
+    rows = hostile_tables(seed=1)["datapoints"]
+    for part in range(4):
+        write_rows(tmp_path / "store" / f"{part}.parquet", rows[part::4])
+    monkeypatch.setattr("fleetgauge.sinks.tables.MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(live, "scratch_folder", lambda spark, purpose: f"{tmp_path}/work")
+    monkeypatch.setattr(live, "feed", lambda spark, folder: follow_table(spark, folder, files_per_batch=1))
+    expected = sql_engine(hostile_folder).sql(JOBS[query][0]).to_arrow_table()
+    assert_same(query(spark, f"{tmp_path}/store"), expected.to_pylist())
+    assert len(list(tmp_path.glob("work/target/*.replace.*"))) == 2
+
+
 def test_a_late_report_merges_the_sessions_that_it_bridges(spark, tmp_path):
     def arrive(*minutes):
         rows = [point(minute, minute * MINUTE, "x") for minute in minutes]

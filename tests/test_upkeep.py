@@ -4,10 +4,12 @@ import pytest
 
 from fleetgauge.periods import DAY, HOUR
 from fleetgauge.plans import archive, copies
+from fleetgauge.plans.ingest import load_logs
+from fleetgauge.plans.restore import restore_store
 from fleetgauge.sinks.tables import ConcurrentWriteError
-from fleetgauge.sources.store import read_store
+from fleetgauge.sources.store import read_store, store_table
 from tests.comparing import assert_same
-from tests.making import frame, point, write_rows
+from tests.making import frame, point, write_files, write_rows
 from tests.stopping import stopped_runs
 
 POINTS = [point(key, epoch, "-80") for key, epoch in enumerate([None, -1, 0, 0, DAY, DAY + 1, 2 * DAY])]
@@ -52,7 +54,8 @@ def test_an_archived_day_takes_late_rows_and_can_be_read_alone(spark, tmp_path):
     for rows in (POINTS, [late]):
         copies.clone_store(spark, frame(spark, rows), store)
         archive.apply_retention(spark, store, old, DAY + HOUR, 1)
-    assert_same(spark.read.parquet(f"{old}/day_start=0").drop("run"), [*POINTS[2:4], late])
+    expected = [{**row, "file_name": None} for row in (*POINTS[2:4], late)]
+    assert_same(spark.read.parquet(f"{old}/day_start=0").drop("run"), expected)
 
 
 def test_a_compacted_store_no_longer_needs_its_superseded_folders(spark, tmp_path):
@@ -64,3 +67,14 @@ def test_a_compacted_store_no_longer_needs_its_superseded_folders(spark, tmp_pat
     assert_same(compacted, POINTS)
     assert len(superseded) == 2
     assert not any(folder.rpartition("/")[2] in file for folder in superseded for file in compacted.inputFiles())
+
+
+def test_rewrites_keep_the_name_of_the_log_that_a_row_came_from(spark, tmp_path):
+    store, old = f"{tmp_path}/store", f"{tmp_path}/archive"
+    drop = write_files(tmp_path / "drop", {"status.csv": ["ch;a;x;x;-80|0", "ch;a;x;x;-90|1"]})
+    key = load_logs(spark, drop, store, f"{tmp_path}/bad").datapoints.where("date.epoch = 1").first().point_id
+    restore_store(spark, write_files(tmp_path / "export", {"part": [f'{{"_id":{key}}}']}), store, f"{tmp_path}/worse")
+    archive.compact_store(spark, store)
+    archive.apply_retention(spark, store, old, HOUR, 1)
+    assert_same(store_table(spark, store).read().select("value", "file_name"), [(None, "status.csv")])
+    assert_same(spark.read.parquet(old).select("value", "file_name"), [("-80", "status.csv")])
