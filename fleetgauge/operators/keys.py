@@ -31,8 +31,8 @@ def free_keys(rows: DataFrame, column: str) -> range:
 
 
 def keys_left(keys: range, written: DataFrame, column: str) -> range | None:
-    """What a write that drew from ``keys`` has left of them, or None if that is too little for another."""
-    greatest = written.agg(F.max(column)).first()[0]
+    """Those of the ``keys`` that follow all that were ``written``, or None if they are too few for a write."""
+    greatest = written.where(F.col(column).between(keys.start, keys.stop - 1)).agg(F.max(column)).first()[0]
     start = keys.start if greatest is None else greatest + 1
     return range(start, keys.stop) if keys.stop - start >= _ROOM else None
 

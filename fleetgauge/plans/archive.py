@@ -36,6 +36,7 @@ def apply_retention(spark: SparkSession, store: str, archive: str, as_of: int, h
     old = derive(datapoints.where(is_old), day_start=floor_to("date.epoch", DAY))
     if not old.isEmpty():
         _add_to_archive(old, Folder(spark, archive))
+        live.note_unused_keys("point_id")
         live.replace(datapoints.where(f"date.epoch IS NULL OR NOT {is_old}"), based_on=version)
     return read_store(spark, store)
 

@@ -34,7 +34,6 @@ APPEND, REPLACE, UPSERT = "append", "replace", "upsert"
 MAX_PENDING_UPSERTS = 32
 
 _PREFIX = "batch="
-_KEYS_NOTE = "_keys."
 # Found in the path of each file that restates rows instead of bringing new ones.
 REWRITE_PATTERN = rf"/{_PREFIX}[0-9]+\.({REPLACE}|{UPSERT})\."
 
@@ -130,16 +129,25 @@ class Table:
         self._publish(rows.select(*self.schema.names), APPEND, name)
 
     def append_with_keys(self, rows: DataFrame, column: str, name: str | None = None) -> None:
-        """Add rows, giving each a key in ``column`` that the table doesn't hold yet.
+        """Add rows, giving each an unused key in ``column``."""
+        if not self.has(name := batch_name(name)):
+            version, keys = self.version(), self.note_unused_keys(column)
+            self._publish(rows.withColumn(column, new_key(keys)).select(*self.schema.names), APPEND, name, version)
+
+    def note_unused_keys(self, column: str) -> range:
+        """Find a range of keys that no row has, and note it with the table's version.
 
-        The batch notes the range that it drew from. The next one goes on from there, so the whole
-        table is searched for free keys only after another kind of write.
+        The next search goes on from the note. So it reads only later writes, and the keys of rows
+        that have left the table since aren't given out again.
         """
-        if not self.has(name := batch_name(name)):
-            version = self.version()
-            keys = self._keys_left(column) or free_keys(self.read(), column)
-            keyed = rows.withColumn(column, new_key(keys)).select(*self.schema.names)
-            self._publish(keyed, APPEND, name, version, note=f"{_KEYS_NOTE}{keys.start}.{keys.stop}")
+        notes, batches, keys = self.folder.child("_unused_keys"), self.batches(), None
+        if batches and (earlier := notes.names("[0-9]*")):
+            since, start, stop = max(tuple(map(int, note.split("."))) for note in earlier)
+            later = self._scan([batch.path for batch in batches if batch.number > since])
+            keys = keys_left(range(start, stop), later, column)
+        keys = keys or free_keys(self.read(), column)
+        notes.mark(f"{batches[-1].number if batches else 0}.{keys.start}.{keys.stop}")
+        return keys
 
     def replace(self, rows: DataFrame, based_on: int) -> None:
         """Make ``rows``, which were derived from the version ``based_on``, the table's whole content."""
@@ -167,14 +175,6 @@ class Table:
         arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
         self.replace(arranged, based_on=version)
 
-    def _keys_left(self, column: str) -> range | None:
-        batches = self.batches()
-        notes = Folder(self.spark, batches[-1].path).names(f"{_KEYS_NOTE}*") if batches else []
-        if not notes:
-            return None
-        start, stop = notes[0].removeprefix(_KEYS_NOTE).split(".")
-        return keys_left(range(int(start), int(stop)), self._scan([batches[-1].path]), column)
-
     def _plain_paths(self) -> list[str]:
         entries = self.folder.names("[!_.]*")
         return [f"{self.folder.path}/{entry}" for entry in entries if not entry.startswith(_PREFIX)]
@@ -185,9 +185,7 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
-    def _publish(
-        self, rows: DataFrame, kind: str, name: str | None, based_on: int | None = None, note: str | None = None
-    ) -> None:
+    def _publish(self, rows: DataFrame, kind: str, name: str | None, based_on: int | None = None) -> None:
         if self.has(name := batch_name(name)):
             log.info("%s already holds %s", self.folder.path, name)
             return
@@ -197,8 +195,6 @@ class Table:
         target = self.folder.child(f"{_PREFIX}{version + 1:06d}.{kind}.{name}")
         with target.staging() as staged:
             rows.write.parquet(staged.path)
-            if note:
-                staged.mark(note)
             if self.version() != version:
                 raise ConcurrentWriteError(f"{self.folder.path} has changed since version {version}")
             staged.move_to(target)

@@ -58,6 +58,17 @@ def test_an_archived_day_takes_late_rows_and_can_be_read_alone(spark, tmp_path):
     assert_same(spark.read.parquet(f"{old}/day_start=0").drop("run"), expected)
 
 
+def test_the_keys_of_archived_rows_are_not_given_out_again(spark, tmp_path):
+    store, old = f"{tmp_path}/store", f"{tmp_path}/archive"
+    for value in ("-80", "-90"):
+        drop = write_files(tmp_path / f"drop{value}", {"status.csv": [f"ch;a;x;x;{value}|0"]})
+        load_logs(spark, drop, store, f"{tmp_path}/bad")
+        assert archive.apply_retention(spark, store, old, HOUR, 1).isEmpty()
+        archive.compact_store(spark, store)
+    archived = dict(archive.read_archive(spark, old).select("point_id", "value").collect())
+    assert [archived[key] for key in sorted(archived)] == ["-80", "-90"]
+
+
 def test_a_compacted_store_no_longer_needs_its_superseded_folders(spark, tmp_path):
     store = f"{tmp_path}/store"
     for rows in (POINTS[:3], POINTS[3:]):
