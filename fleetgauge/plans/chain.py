@@ -6,10 +6,10 @@ from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
 from fleetgauge.periods import trailing_bound
 from fleetgauge.plans.analyze import analyze_datapoints
 from fleetgauge.plans.export import export_store
-from fleetgauge.plans.ingest import load_logs
+from fleetgauge.plans.ingest import load_new_logs
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.tables import batch_name
-from fleetgauge.sources.store import Source
+from fleetgauge.sources.store import Source, store_table
 
 
 def run_chain(
@@ -21,16 +21,19 @@ def run_chain(
     organization: str = DEFAULT_ORGANIZATION,
     run_name: str | None = None,
 ) -> DataFrame:
-    """Load logs, export the store's trailing hours and analyze that export. Returns the documents.
+    """Load new logs, export the store's trailing hours and analyze that export. Returns the documents.
 
-    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``exports/<run name>`` and
-    ``analytics``. The run is named after its window unless ``run_name`` is given; called again, it
-    skips the stages that have finished.
+    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``ledger``, ``exports/<run name>``
+    and ``analytics``. The run is named after its window unless ``run_name`` is given; called again,
+    it skips the stages that have finished. No run loads a file that an earlier one has loaded.
     """
     bound = trailing_bound(as_of, hours)
     name = batch_name(run_name or f"window_{bound}_{as_of}")
     require_apart(spark, source=source, workspace=workspace)
     store, export = f"{workspace}/datapoints", f"{workspace}/exports/{name}"
-    load_logs(spark, source, store, f"{workspace}/rejected_lines", organization, name)
+    load_new_logs(spark, source, store, f"{workspace}/rejected_lines", f"{workspace}/ledger", organization=organization)
+    if not (table := store_table(spark, store)).exists():
+        # No log has landed yet, so the later stages work on an empty store.
+        table.append(table.read())
     exported = export_store(spark, store, export, as_of, hours)
     return analyze_datapoints(spark, exported, f"{workspace}/analytics", as_of, run_name=name)

@@ -1,5 +1,7 @@
 """The store and the drop folder as streams."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.schema import DATAPOINT
 from fleetgauge.sinks.folders import Folder
-from fleetgauge.sinks.tables import REWRITE_PATTERN, Table
+from fleetgauge.sinks.tables import REPLACE, REWRITE_PATTERN, Table
 from fleetgauge.sources.text import load_lines
 
+log = logging.getLogger(__name__)
+
 # A backlog is worked off in steps of this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -20,6 +24,7 @@ def follow_table(
     """The rows of a Parquet file or folder, or those appended to a table, as a stream.
 
     Rewrites and upserts of a table, as by compaction, retention or a restore, aren't passed on.
+    So once housekeeping has dropped superseded batches, a new stream starts after the last rewrite.
     """
     table = Table(spark, path, schema)
     folder = table.folder.required()
@@ -27,7 +32,10 @@ def follow_table(
     if folder.is_file():
         # The file source takes a folder or a glob, so the file is named by a glob.
         return reader.parquet(folder.sibling(f"{{{folder.name}}}").path)
-    has_partition_columns = not table.batches() and bool(folder.names("*=*"))
+    batches = table.batches()
+    if batches and batches[0].kind == REPLACE and not table.superseded():
+        log.warning("%s starts with a rewrite; the stream holds only what was appended since", folder.path)
+    has_partition_columns = not batches and bool(folder.names("*=*"))
     rows = reader.parquet(folder.path, recursiveFileLookup=not has_partition_columns)
     return rows.where(~F.col("_metadata.file_path").rlike(REWRITE_PATTERN)).select(*schema.names)
 

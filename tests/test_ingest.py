@@ -150,3 +150,10 @@ def test_the_chain_gives_the_same_documents_wherever_it_stopped(spark, drop, tmp
             read_analytics(spark, f"{work}/analytics").select("datastream_id", "stats", "accumulators"),
             [("coverage", (2, -71.5, 0.0, -71.5, -71.5), None), ("presence", None, [("UP", 1)])],
         )
+
+
+def test_the_chain_for_a_later_window_does_not_load_old_files_again(spark, tmp_path):
+    for number in (1, 2):
+        drop = write_files(tmp_path / "drop", {f"status_{number}.csv": ["ch;a;x;x;-80|10"]})
+        documents = run_chain(spark, drop, f"{tmp_path}/work", as_of=number, hours=1)
+        assert_same(documents.select("stats.count"), [(number,)])
