@@ -66,5 +66,5 @@ def rank_unusual(datapoints: DataFrame, period: Period) -> tuple[DataFrame, Norm
     """Every device with its score and ``place``, 1 being the most unusual, and the learned model."""
     features = checkpointed(device_features(datapoints, period, BEHAVIOUR_FEATURES))
     model = NormalBehaviour.fit(features)
-    ranked = rank_descending(checkpointed(model.score(features)), "score", "place")
+    ranked = rank_descending(checkpointed(model.score(features)), "score", "place", spread_by="device_id")
     return ranked.select("device_id", "place", "score", "reason", "deviation"), model

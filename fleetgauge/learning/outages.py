@@ -8,7 +8,7 @@ from fleetgauge.functions.clock import step_number
 from fleetgauge.learning.features import daily_cycle, plausible
 from fleetgauge.learning.models import Logistic
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, WEAK_DBM, placed, readings, reports
-from fleetgauge.operators.joins import join_back
+from fleetgauge.operators.joins import join_back, shares_of
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.schema import PRESENCE
@@ -29,8 +29,7 @@ FEATURES = {
 def outage_examples(datapoints: DataFrame, period: Period) -> DataFrame:
     """The period's readings with their features, and whether the device ``went_down`` within the hour.
 
-    A device's past is summarized per hour, so its window has one row per hour of the period, and
-    the join with the readings is spread over those hours.
+    A device's past is summarized per hour, so its window has one row per hour of the period.
     """
     taken = derive(placed(period.select(datapoints)), hour=step_number("date.epoch", HOUR))
     measured = readings(taken).select("point_id", *BY_DEVICE, "hour", "date_epoch", "reading")
@@ -41,6 +40,7 @@ def outage_examples(datapoints: DataFrame, period: Period) -> DataFrame:
         level=f"avg({_SIGNAL})",
         first_down="min(down)",
         last_down="max(down)",
+        shares=shares_of("point_id"),
     )
     along = "PARTITION BY device_id ORDER BY hour"
     earlier = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -52,7 +52,7 @@ def outage_examples(datapoints: DataFrame, period: Period) -> DataFrame:
         down_hours=f"count(first_down) {earlier}",
         next_down=f"lead(first_down) OVER ({along})",
     )
-    return join_back(measured, context, [*BY_DEVICE, "hour"]).selectExpr(
+    return join_back(measured, context, [*BY_DEVICE, "hour"], "point_id").selectExpr(
         "point_id",
         *BY_DEVICE,
         "date_epoch",

@@ -61,13 +61,22 @@ def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by:
     return join_on(dealt, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_back(facts: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shares_of(spread_by: str) -> str:
+    """SQL for the aggregate that ``join_back`` needs: a bit for each of 64 shares that holds any of a key's facts."""
+    return f"bit_or({_share(spread_by)})"
+
+
+def join_back(facts: DataFrame, results: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join of facts with ``results`` worked out per key, where there are about as many of those.
 
-    The keys, which aren't null, hold a time, so only a flood of copies makes one hot. Both sides
-    get a shuffle of their own, which is the shape in which adaptive execution splits such a key.
+    Keys aren't null. Facts are dealt out by the hash of ``spread_by``, and a result is repeated
+    for each bit of its ``shares`` (see ``shares_of``). So a hot key is split up and a lone fact
+    costs nothing extra, without a pass to tell which is which.
     """
-    return facts.join(results.hint("merge"), list(keys))
+    every_share = ", ".join(f"shiftleft(1L, {bit})" for bit in range(64))
+    offered = derive(results, _share=f"explode(IF(bit_count(shares) = 1, array(shares), array({every_share})))")
+    repeated = offered.where("shares & _share != 0").drop("shares")
+    return derive(facts, _share=_share(spread_by)).join(repeated.hint("merge"), [*keys, "_share"]).drop("_share")
 
 
 def narrow_to(
@@ -100,3 +109,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
         return look_up(rows, distinct, [column], spread_by="*")
     listed = F.col(column).isin([value for value in values if value is not None])
     return rows.where(listed | F.col(column).isNull() if None in values else listed)
+
+
+def _share(spread_by: str) -> str:
+    return f"shiftleft(1L, int(pmod(xxhash64({spread_by}), 64)))"

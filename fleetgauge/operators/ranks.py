@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.joins import join_back, look_up
+from fleetgauge.operators.joins import join_back, look_up, shares_of
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.session import ROWS_PER_GROUP, checkpointed, limit_of
 
@@ -71,14 +71,15 @@ def percentiles(
     return values_at_ranks(rows, keys, number, ranks, weight).selectExpr(*keys, "n", *blends)
 
 
-def rank_descending(rows: DataFrame, number: str, name: str) -> DataFrame:
+def rank_descending(rows: DataFrame, number: str, name: str, spread_by: str) -> DataFrame:
     """``rows`` with their rank by a number: 1 for the greatest, and ties share a rank. They are read thrice."""
-    counts = derive(summarize(rows, [F.col(number).alias("number")], size="count(*)"), band=_BAND)
+    ties = summarize(rows, [F.col(number).alias("number")], size="count(*)", shares=shares_of(spread_by))
+    counts = derive(ties, band=_BAND)
     bands = summarize(counts, ["band"], size="sum(size)")
     # The only step that isn't spread over tasks. It sees, and broadcasts, one row per band.
     above = F.sum("size").over(Window.orderBy(F.desc("band"))) - F.col("size")
     within = F.sum("size").over(Window.partitionBy("band").orderBy(F.desc("number"))) - F.col("size")
     ranked = counts.join(F.broadcast(bands.select("band", above.alias("above"))), "band").select(
-        F.col("number").alias(number), (F.col("above") + within + 1).alias(name)
+        F.col("number").alias(number), (F.col("above") + within + 1).alias(name), "shares"
     )
-    return join_back(rows, ranked, [number])
+    return join_back(rows, ranked, [number], spread_by)

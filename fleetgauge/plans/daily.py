@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import floor_to
 from fleetgauge.operators.analytics import figures, tally
-from fleetgauge.operators.joins import join_on, restrict
+from fleetgauge.operators.joins import narrow_to, restrict
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, checked_epoch
 from fleetgauge.schema import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, SERIES_KEY, STRING, struct_of
@@ -63,10 +63,10 @@ def _update_days(tallies: Table, days: Table, name: str) -> None:
     if days.has(name):
         return
     relevant = new = tallies.read_batch(name)
-    if len(tallies.batches()) > 1:
-        same_days = restrict(tallies.read(), new, "day_start")
+    run = len(tallies.batches())
+    if run > 1:
         relevant = summarize(
-            join_on(same_days, new.select(*SERIES_DAY).distinct(), SERIES_DAY, "left_semi"),
+            narrow_to(restrict(tallies.read(), new, "day_start"), new, SERIES_DAY),
             [*SERIES_DAY, "continuous", "name"],
             points="sum(points)",
             avg="try_divide(sum(avg * numbers), sum(numbers))",
@@ -74,4 +74,4 @@ def _update_days(tallies: Table, days: Table, name: str) -> None:
             min="min(min)",
             run="max(run)",
         )
-    days.upsert(figures(relevant, SERIES_DAY, last_run="max(run)"), name)
+    days.upsert(figures(relevant, SERIES_DAY, last_run="max(run)").where(F.col("last_run") == run), name)

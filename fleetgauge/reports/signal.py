@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import step_number
 from fleetgauge.operators import timeline
 from fleetgauge.operators.datapoints import BY_DEVICE, WEAK_DBM, placed, reading_totals, readings
-from fleetgauge.operators.joins import join_back
+from fleetgauge.operators.joins import join_back, shares_of
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 
@@ -14,8 +14,8 @@ from fleetgauge.periods import HOUR, Period
 def trailing_stats(datapoints: DataFrame, width: int = HOUR) -> DataFrame:
     """Every reading with its device's count, mean and minimum over the ``width`` ms that end at it."""
     taken = readings(placed(datapoints))
-    windows = timeline.trailing(reading_totals(taken), BY_DEVICE, width)
-    return join_back(taken, windows, [*BY_DEVICE, "date_epoch"]).selectExpr(
+    windows = timeline.trailing(reading_totals(taken, shares=shares_of("point_id")), BY_DEVICE, width)
+    return join_back(taken, windows, [*BY_DEVICE, "date_epoch"], "point_id").selectExpr(
         "point_id", *BY_DEVICE, "date_epoch", "reading", "count AS readings", "total / count AS avg", "least AS min"
     )
 

@@ -12,8 +12,8 @@ from fleetgauge.functions.clock import step_number
 from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, WEAK_DBM, flat, of_streams, placed
-from fleetgauge.operators.joins import join_back, restrict
-from fleetgauge.operators.rows import derive
+from fleetgauge.operators.joins import join_back, narrow_to, restrict, shares_of
+from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import MINUTE, checked_duration
 from fleetgauge.schema import BIGINT, COVERAGE, PRESENCE, STRING, struct_of
 from fleetgauge.sinks.tables import Table
@@ -38,7 +38,7 @@ def match_down_after_weak(
         relevant = new = evidence.read_batch(name)
         if len(evidence.batches()) > 1:
             near = new.selectExpr(*BY_DEVICE, "explode(sequence(block - 1, block + 1)) AS block").distinct()
-            relevant = restrict(evidence.read(), near, "block").join(near, [*BY_DEVICE, "block"], "left_semi")
+            relevant = narrow_to(restrict(evidence.read(), near, "block"), near, [*BY_DEVICE, "block"])
         matches.upsert(_matches(relevant, within), name)
 
     is_down = F.expr(f"datastream_id = '{PRESENCE}' AND value = '{DOWN}'")
@@ -56,6 +56,6 @@ def _matches(evidence: DataFrame, within: int) -> DataFrame:
     instant = [*BY_DEVICE, "date_epoch"]
     downs = evidence.where("point_id IS NOT NULL")
     weak = derive(evidence.where("point_id IS NULL").select(*instant).distinct(), weak_epoch="date_epoch")
-    latest = timeline.as_of(downs.select(*instant).distinct(), weak, BY_DEVICE, ["weak_epoch"])
+    latest = timeline.as_of(summarize(downs, instant, shares=shares_of("point_id")), weak, BY_DEVICE, ["weak_epoch"])
     recent = latest.where(f"try_subtract(date_epoch, weak_epoch) <= {within}")
-    return join_back(downs, recent, instant).withColumnRenamed("date_epoch", "down_epoch")
+    return join_back(downs, recent, instant, "point_id").withColumnRenamed("date_epoch", "down_epoch")

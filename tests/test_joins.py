@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import joins
+from fleetgauge.operators.rows import summarize
 from fleetgauge.session import BROADCAST_BYTES
 from tests.comparing import assert_same
 
@@ -21,6 +22,11 @@ def table(spark):
     return spark.createDataFrame(TABLE, "key string, x long")
 
 
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_look_up_gives_the_rows_of_a_plain_join(facts, table, huge, request):
     if huge:
@@ -34,8 +40,15 @@ def test_look_up_gives_the_rows_of_a_plain_join(facts, table, huge, request):
 def test_a_hot_key_is_dealt_out_to_many_tasks(facts, table, as_if_huge, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
     joined = joins.look_up(facts, table, ["key"], "id").where("key = 'hot'")
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 4
+    assert largest_task_share(joined) < 1 / 4
+
+
+def test_results_are_joined_back_to_every_fact_once_and_a_hot_key_in_many_tasks(facts, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    results = summarize(facts, ["key"], size="count(*)", shares=joins.shares_of("id"))
+    joined = joins.join_back(facts, results, ["key"], "id")
+    assert_same(joined, [(key, number, 300 if key == "hot" else 1) for number, key in FACTS if key])
+    assert largest_task_share(joined) < 1 / 4
 
 
 def test_the_size_check_counts_long_texts(spark, configure):

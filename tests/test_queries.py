@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.queries import (
+    analytics,
     catalog,
     coverage,
     devices,
@@ -27,6 +28,7 @@ from tests.making import hostile_tables, point, sql_engine, write_tables
 QUERIES = list(catalog.QUERIES.values())
 # These take another way once a table is too large to broadcast or a key is hot.
 SIZE_DEPENDENT = [
+    analytics.daily_analytics_refresh,
     coverage.coverage_outliers,
     coverage.coverage_percentiles,
     devices.channel_moves,

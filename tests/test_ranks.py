@@ -49,5 +49,5 @@ def test_shares_outside_zero_to_one_are_refused(spark):
 
 def test_ties_share_a_rank(spark, groups):
     numbers = [x for group in groups.values() for x in group]
-    ranked = ranks.rank_descending(spark.createDataFrame([(x,) for x in numbers], ["x"]), "x", "place")
-    assert_same(ranked, [(x, 1 + sum(other > x for other in numbers)) for x in numbers])
+    ranked = ranks.rank_descending(spark.createDataFrame(list(enumerate(numbers)), ["id", "x"]), "x", "place", "id")
+    assert_same(ranked, [(x, key, 1 + sum(other > x for other in numbers)) for key, x in enumerate(numbers)])

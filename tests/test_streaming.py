@@ -63,8 +63,13 @@ def test_batches_order_and_stops_do_not_change_the_result(spark, hostile_folder,
     assert_same(query(spark, str(tmp_path)).select(expected.column_names), expected.to_pylist())
 
 
-@pytest.mark.parametrize("query", [live.stream_analytics, live.stream_activity_sessions], ids=lambda it: it.__name__)
-def test_a_job_that_reads_its_own_target_survives_compactions(spark, hostile_folder, tmp_path, monkeypatch, query):
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "query",
+    [live.stream_analytics, live.stream_activity_sessions, live.stream_down_after_weak],
+    ids=lambda query: query.__name__,
+)
+def test_a_job_that_reads_its_own_tables_survives_compactions(spark, hostile_folder, tmp_path, monkeypatch, query):
     rows = hostile_tables(seed=1)["datapoints"]
     for part in range(4):
         write_rows(tmp_path / "store" / f"{part}.parquet", rows[part::4])
