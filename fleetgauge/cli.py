@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.commands import JOBS, REPORTS
 from fleetgauge.periods import Period
+from fleetgauge.plans.sketches import read_device_sketches
 from fleetgauge.plans.snapshot import Liveness
 from fleetgauge.queries.catalog import run_query
 from fleetgauge.session import build_session
@@ -27,6 +28,7 @@ READERS = {
     "analytics": read_analytics,
     "long_histograms": read_long_histograms,
     "checks": read_device_checks,
+    "sketches": read_device_sketches,
     "lines": read_lines,
     "export_lines": read_lines,
     "cells": lambda spark, path: spark.read.parquet(path),

@@ -109,6 +109,8 @@ REPORTS = {
     "position-jumps": geography.position_jumps,
     "map": geography.coverage_map,
     "weak-zones": geography.weak_zones,
+    "active-devices": estimates.active_devices,
+    "active-devices-in": estimates.active_devices_in,
     "approx-quantiles": estimates.coverage_quantiles,
     "frequent-values": estimates.frequent_values,
     "forecast": forecast.backtest,

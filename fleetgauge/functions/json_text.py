@@ -99,6 +99,8 @@ def _integer(value: object) -> int | None:
         value, pattern = value.get("$numberLong"), _INTEGER
     if not isinstance(value, str) or not pattern.fullmatch(value):
         return None
+    if len(value) < 19 and value.isdigit():
+        return int(value)
     # The float only sorts out vast exponents. It would lose the last digits of keys above 2^53.
     size = abs(float(value))
     if size > 1e19:

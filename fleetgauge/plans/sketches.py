@@ -1,24 +1,29 @@
 """Small daily summaries from which the active devices of any range of days can be estimated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
 
 from fleetgauge.operators.rows import summarize
 from fleetgauge.reports.estimates import daily_device_sketches
+from fleetgauge.schema import BIGINT, STRING, struct_of
 from fleetgauge.sinks.folders import require_apart
 from fleetgauge.sinks.tables import Table
-from fleetgauge.sources.store import Source, read_store
+from fleetgauge.sources.store import Source, read_store, read_table
+
+DEVICE_SKETCH = struct_of(organization_id=STRING, day_start=BIGINT, points=BIGINT, sketch=BinaryType())
 
 
 def add_device_sketches(spark: SparkSession, source: Source, target: str, run_name: str | None = None) -> DataFrame:
-    """Add the datapoints of ``source``, which no earlier run has seen, to the stored summaries.
+    """Add the datapoints of ``source``, which no earlier run has seen, to the stored summaries. Returns those.
 
-    Returns one summary per organization and day. Sketches merge, so late datapoints of a day that
-    is stored already need no recount.
+    Sketches merge, so late datapoints of a day that is stored already need no recount.
     """
     require_apart(spark, source=source, target=target)
-    sketches = daily_device_sketches(read_store(spark, source))
-    table = Table(spark, target, sketches.schema)
-    table.append(sketches, run_name)
-    return summarize(
-        table.read(), ["organization_id", "day_start"], points="sum(points)", sketch="hll_union_agg(sketch)"
-    )
+    Table(spark, target, DEVICE_SKETCH).append(daily_device_sketches(read_store(spark, source)), run_name)
+    return read_device_sketches(spark, target)
+
+
+def read_device_sketches(spark: SparkSession, source: Source) -> DataFrame:
+    """One summary per organization and day, merged from those of all runs."""
+    stored = read_table(spark, source, DEVICE_SKETCH)
+    return summarize(stored, ["organization_id", "day_start"], points="sum(points)", sketch="hll_union_agg(sketch)")
