@@ -142,6 +142,6 @@ CHANNEL_MOVES_SQL = f"""
 SELECT device_id, lag(date_epoch) OVER along AS left_epoch, date_epoch AS arrived_epoch,
     lag(organization_id) OVER along AS from_organization_id, lag(channel_id) OVER along AS from_channel_id,
     organization_id AS to_organization_id, channel_id AS to_channel_id
-FROM {sql.last_per_instant(sql.POINTS, f"{sql.IN_PERIOD} AND organization_id IS NOT NULL AND channel_id IS NOT NULL")}
+FROM {sql.last_per_instant(sql.POINTS, f"{sql.IN_PERIOD} AND '' NOT IN ({sql.DEVICE_KEYS})")}
 WINDOW along AS (PARTITION BY device_id ORDER BY date_epoch)
 QUALIFY from_organization_id <> to_organization_id OR from_channel_id <> to_channel_id"""

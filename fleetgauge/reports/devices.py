@@ -13,7 +13,7 @@ from fleetgauge.operators.datapoints import BY_DEVICE, WEAK_DBM, flat, placed, r
 from fleetgauge.operators.joins import look_up, narrow_to
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, Period, checked_epoch
-from fleetgauge.schema import CHANNEL, COVERAGE, IDENTIFIER_STREAMS, INVENTORY_STREAMS, LOCATION, PRESENCE
+from fleetgauge.schema import CHANNEL, COVERAGE, DEVICE, IDENTIFIER_STREAMS, INVENTORY_STREAMS, LOCATION, PRESENCE
 from fleetgauge.session import checkpointed
 
 REGISTER_STREAMS = (COVERAGE, PRESENCE, LOCATION, *INVENTORY_STREAMS)
@@ -48,8 +48,11 @@ def inventory_history(datapoints: DataFrame, streams: Sequence[str] = INVENTORY_
 
 
 def channel_moves(datapoints: DataFrame, period: Period) -> DataFrame:
-    """Each time that a device turned up in another channel or organization, and when it last used the old one."""
-    taken = flat(placed(period.select(datapoints)).dropna(subset=list(CHANNEL)))
+    """Each time that a device turned up in another channel or organization, and when it last used the old one.
+
+    A null or empty key is a defect of the row, not a move.
+    """
+    taken = flat(period.select(datapoints).where(" AND ".join(f"{key} != ''" for key in DEVICE)))
     # Few devices ever move, and only their timelines need to be put in order.
     homes = summarize(taken.select(*BY_DEVICE, *CHANNEL).distinct(), BY_DEVICE, homes="count(*)")
     moving = narrow_to(taken, checkpointed(homes.where("homes > 1")), BY_DEVICE)
