@@ -1,11 +1,12 @@
 """How the operators take documents in, and how they keep intermediate results."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import offsets_of, run_offsets
@@ -38,3 +39,12 @@ def stored(rows: DataFrame) -> DataFrame:
     with unless_set(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         # A DataFrame reads that setting when it is made.
         return checkpointed(rows.select("*"))
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop the plans and checkpoints that nothing refers to any more.
+
+    It notices them only when garbage is collected, which it otherwise asks for every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import stored
+from fleetgauge.llm.frames import release_unused, stored
 from fleetgauge.operators.joins import join_back, shares_of
 from fleetgauge.operators.rows import derive, summarize
 
@@ -29,15 +29,11 @@ def link_buckets(
     on two members ``a`` and ``b``. ``confirm`` takes distinct pairs with the columns ``a`` and ``b``,
     both nodes, and returns the rows of those that are linked. A node that is in many pairs is their ``b``.
     """
-    sizes = summarize(members, ["bucket"], size="count(*)", shares=shares_of("node")).where("size > 1")
-    packed = F.struct(*(name for name in members.columns if name != "bucket")).alias("a")
-    crowded = join_back(members, sizes.drop("size"), ["bucket"], spread_by="node")
-    crowded = stored(crowded.select("bucket", "node", F.expr(leader_order).alias("rank"), packed))
-
-    leaders = summarize(
-        crowded, ["bucket"], b="min(struct(rank, node, a)).a", size="count(*)", shares=shares_of("node")
-    )
-    led = stored(join_back(crowded, leaders, ["bucket"], spread_by="node").select("bucket", "size", "a", "b"))
+    packed = F.struct(*members.drop("bucket").columns).alias("a")
+    ranked = members.select("bucket", "node", F.expr(leader_order).alias("rank"), packed)
+    leaders = summarize(ranked, ["bucket"], b="min(struct(rank, node, a)).a", size="count(*)", shares=shares_of("node"))
+    led = join_back(ranked, leaders.where("size > 1"), ["bucket"], spread_by="node")
+    led = stored(led.select("bucket", "size", "a", "b"))
     to_leader = led.where(f"a.node != b.node AND ({may_link})").selectExpr("a.node AS a", "b.node AS b")
     groups = components(confirm(to_leader.distinct()).select("a", "b"))
 
@@ -70,61 +66,39 @@ def least_in_component(labels: DataFrame, table: DataFrame, column: str) -> Data
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge between different nodes.
 
-    Small-star and large-star steps (Kiveris et al., 2014) alternate until every component is a star
-    around its least node, which takes a number of passes that is logarithmic in its size.
+    In each pass a node takes its least neighbour as parent, hangs itself on its grandparent, and hands
+    its other edges to its parent (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components", 2019). Every component ends as a star, after passes that grow with the logarithm of its size.
     """
-    ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    stars = stored(ordered)
-    while not _are_stars(stars):
-        stars = stored(_large_star(stored(_small_star(stars))))
-    return stars.union(stars.select("parent").distinct().select("parent", "parent")).toDF("node", "component")
+    edges = edges.toDF("a", "b")
+    while True:
+        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        edges = stored(ordered.distinct())
+        ends = edges.selectExpr("high", "low", "explode(array(high, low)) AS node")
+        # In a star, a node with a lesser neighbour has no other.
+        measures = {"parent": "min(low)", "settled": "count(*) = 1 OR min(low) = node", "shares": shares_of("high, low")}
+        nodes = stored(summarize(ends, ["node"], **measures))
+        release_unused(edges.sparkSession)
+        if nodes.where("NOT settled").isEmpty():
+            return nodes.selectExpr("node", "parent AS component")
+        for end in ("high", "low"):
+            parents = nodes.selectExpr(f"node AS {end}", f"parent AS above_{end}", "shares")
+            edges = join_back(edges, parents, [end], spread_by="high, low")
+        edges = edges.selectExpr("IF(above_high = low, high, above_high) AS a", "above_low AS b")
 
 
 def _open_pairs(led: DataFrame, groups: DataFrame, may_link: str) -> DataFrame:
     """The candidates that would join two groups. One of each pair is outside its leader's group: a stray."""
-    labelled = derive(led, node="a.node").join(groups.hint("merge"), "node", "left")
-    labelled = stored(
-        labelled.selectExpr(
-            "bucket",
-            "node",
-            "a",
-            "node = b.node AS leads",
-            "coalesce(component, node) AS group",
-            f"ceil(size / {_TILE_MEMBERS}) AS tiles",
-        ).where("size > 2")
+    members = led.where("size > 2 AND a.node != b.node").selectExpr(
+        "bucket", "a", "a.node AS group", "b.node AS main", f"ceil(size / {_TILE_MEMBERS}) AS tiles"
     )
-    mixed = summarize(
-        labelled,
-        ["bucket"],
-        main="min(IF(leads, group, NULL))",
-        divided="min(group) != max(group)",
-        shares=shares_of("node"),
-    ).where("divided")
-    members = join_back(labelled.where("NOT leads"), mixed, ["bucket"], spread_by="node")
+    for name in ("group", "main"):
+        members = members.join(groups.toDF(name, "component").hint("merge"), name, "left")
+        members = derive(members, **{name: f"coalesce(component, {name})"}).drop("component")
+    members = stored(members)
     strays = members.where("group != main").selectExpr(
         "bucket", "explode(sequence(0, tiles - 1)) AS tile", "a", "group AS group_a"
     )
-    others = members.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "a AS b", "group AS group_b", "main")
+    others = members.selectExpr("bucket", "pmod(hash(a.node), tiles) AS tile", "a AS b", "group AS group_b", "main")
     pairs = strays.join(others.hint("merge"), ["bucket", "tile"]).where("group_b = main OR group_b < group_a")
     return pairs.where(may_link).selectExpr("a.node AS a", "b.node AS b", "group_a", "group_b").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has either one parent and no child, or no parent."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (end, is_child)")
-    degrees = summarize(ends, ["end"], parents="count_if(is_child)", edges="count(*)")
-    return degrees.where("parents > 0 AND edges > 1").count() == 0
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node, and all of its parents, on the least of those parents."""
-    least = summarize(edges, ["node"], least="min(parent)", shares=shares_of("parent"))
-    moved = join_back(edges, least, ["node"], spread_by="parent")
-    return moved.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent").distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every node's children on the least of itself and its own parents."""
-    ends = edges.selectExpr("stack(2, node, parent, NULL, parent, parent, node) AS (parent, least, child)")
-    least = summarize(ends, ["parent"], least="min(least)", shares=shares_of("child"))
-    return join_back(edges, least, ["parent"], spread_by="node").selectExpr("node", "least AS parent").distinct()
