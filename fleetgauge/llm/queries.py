@@ -72,9 +72,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat earlier ones, and how many characters that took off."""
-    documents = read_table(spark, data_dir).selectExpr("doc_id", "text", "length(text) AS length")
-    removed = "bigint(coalesce(length - length(text), 0)) AS removed_chars"
+    """Each document's text without the lines that repeat earlier ones, and how many bytes that took off."""
+    documents = read_table(spark, data_dir).selectExpr("doc_id", "text", "octet_length(text) AS bytes")
+    removed = "bigint(coalesce(bytes - octet_length(text), 0)) AS removed_bytes"
     return remove_repeated_lines(documents).selectExpr("doc_id", "text", removed)
 
 
