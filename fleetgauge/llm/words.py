@@ -70,15 +70,14 @@ class Words:
         """For each word, a 64-bit hash of the ``width`` words from it on, or of as many as its text has left."""
         hashes = self.hashes.copy()
         for step in range(1, width):
-            hashes *= GOLDEN
-            hashes[:-step] += self.hashes[step:] * (self.room[:-step] > step)
+            hashes[:-step] += self.hashes[step:] * (self.room[:-step] > step) * _weight(step)
         return scramble(hashes)
 
     def shingles_at(self, firsts: np.ndarray, width: int) -> np.ndarray:
         """``shingles(width)[firsts]`` for a few words, which all have that much room."""
         hashes = self.hashes[firsts]
         for step in range(1, width):
-            hashes = hashes * GOLDEN + self.hashes[firsts + step]
+            hashes += self.hashes[firsts + step] * _weight(step)
         return scramble(hashes)
 
     def joined(self, words: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -93,3 +92,8 @@ class Words:
         lanes = np.ndarray(max(len(self.bytes) - _LANE + 1, 0), "<u8", self.bytes, strides=(1,))
         beyond = np.maximum(starts + _LANE - ends, 0).view(np.uint64)
         return scramble(lanes[starts] << (beyond * 8))
+
+
+def _weight(step: int) -> np.uint64:
+    """The factor of a shingle's word at that distance from its start, whatever the shingle's width."""
+    return np.uint64(pow(int(GOLDEN), step, 2**64))
