@@ -3,7 +3,7 @@
 A text becomes counts of hashed terms: its words, their shapes, how they repeat, and its length.
 Latent semantic analysis of the labelled examples reduces those to a short unit vector. The examples'
 vectors are broadcast; each task multiplies them with a block of its documents at a time, which gives
-every cosine exactly, and the nearest examples vote with their similarity as weight.
+every cosine exactly, and the nearest examples vote, weighted by their similarity.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,9 @@ from fleetgauge.llm.frames import slices_of, texts_of
 from fleetgauge.llm.words import Words
 from fleetgauge.operators.rows import summarize
 
+# A vote weighs this power of its cosine, so that a few close examples of a rare kind of junk outvote distant ones.
+SHARPNESS = 8
+
 # The hashed terms of a text: words, word shapes, and the bit length of its number of words.
 _WORD_TERMS, _SHAPE_TERMS, _LENGTH_TERMS = 256, 736, 32
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _LENGTH_TERMS
@@ -26,6 +29,8 @@ _TERMS = _WORD_TERMS + _SHAPE_TERMS + _LENGTH_TERMS
 _SIGNS = np.arange(256, dtype=np.uint64)
 for _first, _last in ("az", "AZ", "09", "\x80\xff"):
     _SIGNS[ord(_first) : ord(_last) + 1] = ord(_first)
+# The one shape of every word that repeats the word before it.
+_REPEATED = 2**24
 # Documents whose term counts, and whose cosines with all examples, are held at once.
 _BLOCK_ROWS = 128
 
@@ -86,10 +91,9 @@ def score(documents: DataFrame, model: QualityModel, neighbours: int = 15, colum
 def term_counts(texts: pa.Array) -> np.ndarray:
     """A row of hashed term counts for each text."""
     words = Words(texts)
-    repeats = np.zeros(len(words), np.uint64)
-    repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (words.room[:-1] > 1)
     lengths = np.minimum((words.ends - words.starts) // 3, 4).view(np.uint64)
-    shapes = _SIGNS[words.bytes[words.starts]] << 16 | _SIGNS[words.bytes[words.ends - 1]] << 8 | lengths << 1 | repeats
+    shapes = _SIGNS[words.bytes[words.starts]] << 16 | _SIGNS[words.bytes[words.ends - 1]] << 8 | lengths
+    shapes[1:][(words.hashes[1:] == words.hashes[:-1]) & (words.room[:-1] > 1)] = _REPEATED
 
     rows, cells = words.owners * _TERMS, len(texts) * _TERMS
     counts = np.bincount(rows + (words.hashes % _WORD_TERMS).view(np.int64), minlength=cells)
@@ -108,7 +112,7 @@ def vote(model: QualityModel, counts: np.ndarray, neighbours: int) -> np.ndarray
         least = np.partition(cosines, last_place, axis=1)[:, last_place, None]
         nearest = np.flatnonzero(cosines >= np.maximum(least, np.finfo(np.float32).tiny))
         row, example = np.divmod(nearest, len(model.labels))
-        weights = cosines[row, example].astype(np.float64)
+        weights = cosines[row, example].astype(np.float64) ** SHARPNESS
         total = np.bincount(row, weights, len(counts))
         np.divide(np.bincount(row, weights * model.labels[example], len(counts)), total, scores, where=total > 0)
     return np.where(counts.any(axis=1), scores.clip(0, 1), 0.0)
