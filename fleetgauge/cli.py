@@ -18,7 +18,7 @@ from fleetgauge.session import build_session
 from fleetgauge.sinks.folders import Folder, publish_once
 from fleetgauge.sinks.tables import batch_name
 from fleetgauge.sources.feeds import follow_lines, follow_table
-from fleetgauge.sources.store import read_analytics, read_device_checks, read_long_histograms, read_store
+from fleetgauge.sources.store import read_analytics, read_device_checks, read_store
 from fleetgauge.sources.text import read_lines
 from fleetgauge.streaming.runner import LiveJob, Progress
 
@@ -26,7 +26,6 @@ from fleetgauge.streaming.runner import LiveJob, Progress
 READERS = {
     "datapoints": read_store,
     "analytics": read_analytics,
-    "long_histograms": read_long_histograms,
     "checks": read_device_checks,
     "sketches": read_device_sketches,
     "lines": read_lines,
@@ -109,6 +108,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     given = getattr(options, parameter.name)
     if given is parameter.default:
         return given
+    if parameter.name == "feed":
+        return follow_table(spark, given, checkpoint=options.checkpoint)
     if kind is DataFrame:
         return READERS[parameter.name](spark, given)
     if kind is Period:

@@ -48,9 +48,9 @@ def after(datapoints: DataFrame, bound: int | None) -> DataFrame:
     return datapoints.where(f"date.epoch > {checked_epoch(bound, 'the time bound')}L")
 
 
-def last_hours(datapoints: DataFrame, as_of: int | None, hours: float | None) -> DataFrame:
-    """Datapoints of the ``hours`` before ``as_of`` and any later ones; all if ``hours`` is None."""
-    return after(datapoints, None if hours is None else trailing_bound(as_of, hours))
+def window_bound(as_of: int | None, hours: float | None) -> int | None:
+    """The ``trailing_bound``, or None, which bounds nothing, if there are no ``hours``."""
+    return None if hours is None else trailing_bound(as_of, hours)
 
 
 @dataclass(frozen=True)

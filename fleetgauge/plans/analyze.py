@@ -1,9 +1,9 @@
 """The main job: statistics for every continuous series and a histogram for every discrete one.
 
 Runs append to one target, so it becomes the history that ``reports.history`` works on. A run is
-named after its source's path and its arguments: repeating the call finishes or skips that run and
-doubles nothing. Give a ``run_name`` to analyze the same window afresh, or to make a run over a
-DataFrame, which has no path, safe to repeat.
+named after its arguments and what its source holds. Repeating the call finishes or skips that run
+and doubles nothing, while the same call over new input is a new run. Give a ``run_name`` to decide
+that yourself, or to make a run over a DataFrame, whose content cannot be told, safe to repeat.
 """
 
 import logging
@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.analytics import documents, tally
-from fleetgauge.operators.joins import look_up
 from fleetgauge.operators.json_lines import decode_lines
-from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import after, checked_epoch, trailing_bound
+from fleetgauge.operators.rows import derive
+from fleetgauge.periods import checked_epoch, window_bound
 from fleetgauge.schema import ANALYTIC, BIGINT, CONTINUOUS_STREAMS, SERIES
 from fleetgauge.session import checkpointed, side_by_side
 from fleetgauge.sinks.folders import label_of, require_apart
 from fleetgauge.sinks.quarantine import export_quarantine
 from fleetgauge.sinks.tables import Table, batch_name
-from fleetgauge.sources.store import Source, long_histograms_table, read_store, source_name
+from fleetgauge.sources.store import Source, read_store, source_state
 from fleetgauge.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -46,25 +45,23 @@ def analyze_datapoints(
     hours: float | None = None,
     continuous: Sequence[str] = CONTINUOUS_STREAMS,
     text_extremes: bool = False,
-    max_values: int | None = None,
     run_name: str | None = None,
+    source_format: str | None = None,
+    target_format: str | None = None,
 ) -> DataFrame:
     """Append one document per series of the ``hours`` before ``as_of``. Returns the run's documents.
 
     Without ``hours`` the whole store is analyzed. ``text_extremes`` reproduces older documents,
-    whose extremes were found by comparing values as text.
-
-    A histogram is one row, built by one task. With ``max_values``, a series that has more distinct
-    values gets a document without accumulators, and its whole histogram is stored beside the
-    documents as flat rows; see ``read_long_histograms``.
+    whose extremes were found by comparing values as text. A format is ``parquet``, ``orc`` or
+    ``json``; a table that the library wrote knows its own.
     """
     checked_epoch(as_of, "as_of")
-    bound = None if hours is None else trailing_bound(as_of, hours)
-    _check_max_values(max_values)
+    bound = window_bound(as_of, hours)
     require_apart(spark, source=source, target=target)
-    name = batch_name(run_name or label_of(source_name(source), as_of, bound, tuple(continuous), text_extremes))
-    tallies = tally(after(read_store(spark, source), bound), SERIES, continuous, text_extremes)
-    return _append(tallies, target, as_of, name, max_values)
+    table = Table(spark, target, ANALYTIC, file_format=target_format)
+    name = batch_name(run_name or label_of(source_state(spark, source), as_of, bound, tuple(continuous), text_extremes))
+    tallies = tally(read_store(spark, source, bound, file_format=source_format), SERIES, continuous, text_extremes)
+    return _append(tallies, table, as_of, name)
 
 
 def analyze_json_lines(
@@ -76,8 +73,8 @@ def analyze_json_lines(
     hours: float | None = None,
     continuous: Sequence[str] = CONTINUOUS_STREAMS,
     text_extremes: bool = False,
-    max_values: int | None = None,
     run_name: str | None = None,
+    target_format: str | None = None,
 ) -> ExportAnalysis:
     """Append one document per series of an export, and quarantine its corrupt lines.
 
@@ -85,12 +82,11 @@ def analyze_json_lines(
     ``hours`` every line counts, whatever its date. Documents are dated ``as_of``, by default now.
     The other arguments are those of ``analyze_datapoints``.
     """
-    bound = None if hours is None else trailing_bound(as_of, hours)
+    bound = window_bound(as_of, hours)
     period_end = time.time_ns() // 1_000_000 if as_of is None else checked_epoch(as_of, "as_of")
-    _check_max_values(max_values)
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    name = batch_name(run_name or label_of(source_name(source), as_of, bound, tuple(continuous), text_extremes))
-    rejects = export_quarantine(spark, quarantine)
+    table, rejects = Table(spark, target, ANALYTIC, file_format=target_format), export_quarantine(spark, quarantine)
+    name = batch_name(run_name or label_of(source_state(spark, source), as_of, bound, tuple(continuous), text_extremes))
 
     lines = decode_lines(read_lines(spark, source))
     if bound is not None:
@@ -100,33 +96,14 @@ def analyze_json_lines(
     tallies = checkpointed(tally(marked, [*SERIES, "file_name", "line"], continuous, text_extremes))
     corrupt = derive(tallies.where("line IS NOT NULL"), reason="'corrupt'", copies="points")
     written, _ = side_by_side(
-        spark, lambda: _append(tallies, target, period_end, name, max_values), lambda: rejects.append(corrupt, name)
+        spark, lambda: _append(tallies, table, period_end, name), lambda: rejects.append(corrupt, name)
     )
     corrupt_lines = rejects.read_batch(name).selectExpr("coalesce(sum(copies), 0)").first()[0]
     log.info("%d corrupt lines were set aside in %s", corrupt_lines, quarantine)
     return ExportAnalysis(written, corrupt_lines)
 
 
-def _check_max_values(max_values: int | None) -> None:
-    if max_values is not None and max_values < 1:
-        raise ValueError(f"max_values must be at least 1, got {max_values}")
-
-
-def _append(tallies: DataFrame, target: str, period_end: int, name: str, max_values: int | None) -> DataFrame:
-    spark = tallies.sparkSession
-    table, overflow = Table(spark, target, ANALYTIC), long_histograms_table(spark, target)
-
-    def write(rows: DataFrame) -> DataFrame:
-        table.append_with_keys(derive(rows, period_end_ms=F.lit(period_end).cast(BIGINT)), "analytic_id", name)
-        return table.read_batch(name)
-
-    if max_values is None:
-        return write(documents(tallies))
-    if not overflow.has(name):
-        tallies = checkpointed(tallies.where("datastream_id IS NOT NULL"))
-        long = checkpointed(summarize(tallies, SERIES, entries="count(*)").where(F.col("entries") > max_values))
-        short = look_up(tallies, long, SERIES, spread_by="name", how="left_anti")
-        written = write(documents(short).unionByName(long, allowMissingColumns=True))
-        owners = written.where("stats IS NULL AND accumulators IS NULL").select("analytic_id", *SERIES)
-        overflow.append(derive(look_up(tallies, owners, SERIES, spread_by="name"), count="points"), name)
+def _append(tallies: DataFrame, table: Table, period_end: int, name: str) -> DataFrame:
+    dated = derive(documents(tallies), period_end_ms=F.lit(period_end).cast(BIGINT))
+    table.append_with_keys(dated, "analytic_id", name)
     return table.read_batch(name)

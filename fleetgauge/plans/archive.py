@@ -1,17 +1,21 @@
 """Retention and housekeeping: move old datapoints to an archive with one folder per day, and compact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import floor_to
-from fleetgauge.operators.joins import restrict
+from fleetgauge.operators.joins import narrow_to
+from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, no_rows
 from fleetgauge.periods import DAY, trailing_bound
-from fleetgauge.schema import BIGINT, DATAPOINT, struct_of
+from fleetgauge.schema import BIGINT, DATAPOINT, LOADED_DATAPOINT, STRING, struct_of
+from fleetgauge.session import checkpointed
 from fleetgauge.sinks.folders import Folder, require_apart
 from fleetgauge.sinks.tables import batch_name
 from fleetgauge.sources.store import read_store, store_table
 
 ARCHIVED_DATAPOINT = struct_of(DATAPOINT, day_start=BIGINT)
+_FOLDER_OF_ROW = "'day_start=' || coalesce(string(day_start), '__HIVE_DEFAULT_PARTITION__') || '/run=' || run"
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -25,26 +29,26 @@ def apply_retention(spark: SparkSession, store: str, archive: str, as_of: int, h
     """Archive the datapoints older than the ``hours`` before ``as_of``. Returns the live store.
 
     Each day is the folder ``<archive>/day_start=<epoch>``, which can be read or dropped alone.
-    Undated rows stay live. Rows leave the store only after the archive has them, and it never
-    takes a key twice, so the job can be repeated after a stop at any point.
+    Undated rows stay live. Rows leave the store only after the archive has them, and it holds each
+    key once, with its newest content, so the job can be repeated after a stop at any point.
     """
-    is_old = f"date.epoch <= {trailing_bound(as_of, hours)}L"
+    bound = trailing_bound(as_of, hours)
     require_apart(spark, store=store, archive=archive)
     live = store_table(spark, store)
     live.folder.required()
-    version, datapoints = live.version(), live.read()
-    old = derive(datapoints.where(is_old), day_start=floor_to("date.epoch", DAY))
+    version = live.version()
+    old = live.read(f"(day_start > {bound}L) IS NOT TRUE").where(f"date.epoch <= {bound}L")
     if not old.isEmpty():
-        _add_to_archive(old, Folder(spark, archive))
+        _add_to_archive(derive(old, day_start=floor_to("date.epoch", DAY)), Folder(spark, archive))
         live.note_unused_keys("point_id")
-        live.replace(datapoints.where(f"date.epoch IS NULL OR NOT {is_old}"), based_on=version)
+        live.drop_through(bound, based_on=version)
     return read_store(spark, store)
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Rewrite a store that many small loads have built as well-sized files. Returns it.
 
-    Rows are ordered by stream and time, so that a report reads only the files that concern it.
+    Within each day rows are ordered by stream and time, so that a report reads only the files that concern it.
     """
     table = store_table(spark, store)
     table.folder.required()
@@ -58,12 +62,37 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
 
 
 def _add_to_archive(old: DataFrame, archive: Folder) -> None:
+    outdated = []
     if archive.exists():
-        same_days = restrict(read_archive(archive.spark, archive.path), old, "day_start")
-        old = old.join(same_days, "point_id", "left_anti")
+        old, outdated = _reconciled(old, archive)
     run = f"run={batch_name()}"
     with archive.child(run).staging() as staged:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         old.hint("rebalance", "day_start").write.partitionBy("day_start").parquet(staged.path)
         for day in staged.names("day_start=*"):
             staged.child(day).move_to(archive.child(f"{day}/{run}"))
+    for folder in outdated:
+        folder.move_to(folder.sibling(f"_replaced-{batch_name()}"))
+
+
+def _reconciled(old: DataFrame, archive: Folder) -> tuple[DataFrame, list[Folder]]:
+    """The rows to write, and the archive's folders that they replace.
+
+    A restored row can come back with other content, even on another day. The folder that holds its
+    earlier version is then outdated, and its other rows are written again.
+    """
+    reader = archive.spark.read.schema(struct_of(LOADED_DATAPOINT, day_start=BIGINT, run=STRING))
+    held = derive(reader.parquet(archive.path), folder=_FOLDER_OF_ROW)
+    keys = checkpointed(old.select("point_id"))
+    # Keys grow with time, so their range lets Parquet skip most of the archive.
+    near = held.where(F.col("point_id").between(*keys.agg(F.min("point_id"), F.max("point_id")).first()))
+    known = narrow_to(near, keys, ["point_id"], or_else=[key_block("point_id")]).join(keys, "point_id", "left_semi")
+    if known.isEmpty():
+        return old, []
+    content = F.struct(*LOADED_DATAPOINT.names)
+    differing = known.select("folder", content.alias("row")).join(old.select(content.alias("row")), "row", "left_anti")
+    outdated = [row.folder for row in differing.select("folder").distinct().collect()]
+    rewritten = held.where(F.col("folder").isin(outdated)).join(keys, "point_id", "left_anti")
+    wanted = old.unionByName(rewritten.select(*old.columns).dropDuplicates(["point_id"]))
+    missing = wanted.join(held.where(~F.col("folder").isin(outdated)), "point_id", "left_anti")
+    return missing, [archive.child(name) for name in outdated]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.log_lines import DEFAULT_ORGANIZATION
+from fleetgauge.operators.rows import no_rows
 from fleetgauge.periods import trailing_bound
 from fleetgauge.plans.analyze import analyze_datapoints
 from fleetgauge.plans.export import export_store
@@ -23,17 +24,18 @@ def run_chain(
 ) -> DataFrame:
     """Load new logs, export the store's trailing hours and analyze that export. Returns the documents.
 
-    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``ledger``, ``exports/<run name>``
-    and ``analytics``. The run is named after its window unless ``run_name`` is given; called again,
-    it skips the stages that have finished. No run loads a file that an earlier one has loaded.
+    ``workspace`` receives ``datapoints``, ``rejected_lines``, ``ledger``, ``exports/<run>`` and
+    ``analytics``. A run is named after ``run_name``, or else its window, and the store's version. So a
+    second call skips the stages that have finished, unless it finds new logs. No file is loaded twice.
     """
     bound = trailing_bound(as_of, hours)
     name = batch_name(run_name or f"window_{bound}_{as_of}")
     require_apart(spark, source=source, workspace=workspace)
-    store, export = f"{workspace}/datapoints", f"{workspace}/exports/{name}"
+    store = f"{workspace}/datapoints"
     load_new_logs(spark, source, store, f"{workspace}/rejected_lines", f"{workspace}/ledger", organization=organization)
-    if not (table := store_table(spark, store)).exists():
+    if not (table := store_table(spark, store)).version():
         # No log has landed yet, so the later stages work on an empty store.
-        table.append(table.read())
-    exported = export_store(spark, store, export, as_of, hours)
+        table.append(no_rows(spark, table.schema))
+    name = f"{name}_v{table.version()}"
+    exported = export_store(spark, store, f"{workspace}/exports/{name}", as_of, hours)
     return analyze_datapoints(spark, exported, f"{workspace}/analytics", as_of, run_name=name)

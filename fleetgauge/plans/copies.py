@@ -5,43 +5,95 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import blank_date, calendar_date, clock_fault
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.rows import derive, keep_greatest, keep_least
-from fleetgauge.periods import last_hours
-from fleetgauge.schema import ANALYTIC, DATAPOINT, IDENTITY, SERIES
+from fleetgauge.operators.joins import narrow_to
+from fleetgauge.operators.keys import key_block
+from fleetgauge.operators.rows import derive, keep_greatest, keep_least, spread
+from fleetgauge.periods import window_bound
+from fleetgauge.schema import ANALYTIC, IDENTITY, SERIES
+from fleetgauge.session import checkpointed
 from fleetgauge.sinks.folders import Folder, label_of, publish_once, require_apart
-from fleetgauge.sources.store import Source, read_analytics, read_store, source_name, store_table
+from fleetgauge.sinks.tables import Table
+from fleetgauge.sources.store import (
+    Source,
+    read_analytics,
+    read_store,
+    read_table,
+    source_state,
+    store_schema,
+    store_table,
+)
 
 
 def clone_store(
-    spark: SparkSession, source: Source, target: str, as_of: int | None = None, hours: float | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    as_of: int | None = None,
+    hours: float | None = None,
+    source_format: str | None = None,
+    target_format: str | None = None,
 ) -> DataFrame:
     """Add the ``hours`` before ``as_of``, or the whole store, to another store. Returns that store.
 
-    Keys that the target holds are left out, so a rerun stores nothing twice. Into an empty target
-    the copy needs no shuffle.
+    Keys that the target holds are left out, so a rerun stores nothing twice, and compares only keys
+    to find that out. Into an empty target the copy needs no shuffle.
     """
+    bound = window_bound(as_of, hours)
     require_apart(spark, source=source, target=target)
-    window, table = last_hours(read_store(spark, source), as_of, hours), store_table(spark, target, DATAPOINT)
+    schema = store_schema(spark, source, source_format)
+    table = store_table(spark, target, schema, target_format)
+    window = read_store(spark, source, bound, file_format=source_format, schema=schema)
     if table.exists():
         # Keys grow with time, so their range lets Parquet skip most of a large target.
         low, high = window.agg(F.min("point_id"), F.max("point_id")).first()
-        window = window.join(table.read().where(F.col("point_id").between(low, high)), "point_id", "left_anti")
+        held = table.read().where(F.col("point_id").between(low, high))
+        missing = checkpointed(window.select("point_id").join(held, "point_id", "left_anti"))
+        if missing.isEmpty():
+            return table.read()
+        near = narrow_to(window, missing, ["point_id"], or_else=[key_block("point_id")])
+        window = near.join(missing, "point_id", "left_semi")
     table.append(window)
     return table.read()
 
 
+def migrate_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    target_format: str,
+    source_format: str | None = None,
+    analytics: bool = False,
+) -> DataFrame:
+    """Copy the whole store, or the ``analytics`` documents, into a new table of another format. Returns that table.
+
+    A format is ``parquet``, ``orc`` or ``json``, and every value stays exactly as it is. A second call
+    keeps the finished copy; a target that holds anything else is refused.
+    """
+    require_apart(spark, source=source, target=target)
+    if analytics:
+        table = Table(spark, target, ANALYTIC, file_format=target_format)
+    else:
+        table = store_table(spark, target, store_schema(spark, source, source_format), target_format)
+    name = source_state(spark, source)
+    if not table.has(name) and (table.batches() or table.plain_paths()):
+        raise FileExistsError(f"{table.folder.path} holds other data")
+    table.append(spread(read_table(spark, source, table.schema, source_format)), name)
+    return table.read()
+
+
 def write_deduplicated(spark: SparkSession, source: Source, target: str, overwrite: bool = False) -> DataFrame:
     """Write the store without its copies. Returns the new table.
 
     Of each set of copies the first stored is kept whole, with the size of the set as ``copies``.
     """
-    kept = keep_least(flat(read_store(spark, source)), IDENTITY, ["stored_ms", "point_id"], copies="count(*)")
-    return _write_new(kept.select(*DATAPOINT.names, "copies"), "deduplicated", source, target, overwrite)
+    datapoints = _whole_rows(spark, source)
+    kept = keep_least(flat(datapoints), IDENTITY, ["stored_ms", "point_id"], copies="count(*)")
+    return _write_new(kept.select(*datapoints.columns, "copies"), "deduplicated", source, target, overwrite)
 
 
 def write_with_calendar(spark: SparkSession, source: Source, target: str, overwrite: bool = False) -> DataFrame:
     """Write the store with the calendar fields of every ``date`` filled in. Returns the new table."""
-    filled = derive(read_store(spark, source), date=F.when(F.isnotnull("date"), calendar_date("date.epoch")))
+    filled = derive(_whole_rows(spark, source), date=F.when(F.isnotnull("date"), calendar_date("date.epoch")))
     return _write_new(filled, "calendar", source, target, overwrite)
 
 
@@ -51,7 +103,7 @@ def write_with_repaired_clocks(spark: SparkSession, source: Source, target: str,
     An epoch in seconds is scaled, and any other wrong one gives way to the time of storage.
     ``clock_fault`` says what was wrong, and ``device_epoch`` keeps what the device had sent.
     """
-    judged = derive(read_store(spark, source), clock_fault=clock_fault("date.epoch", "stored_ms"))
+    judged = derive(_whole_rows(spark, source), clock_fault=clock_fault("date.epoch", "stored_ms"))
     repaired = blank_date("IF(clock_fault = 'seconds', coalesce(try_multiply(date.epoch, 1000), stored_ms), stored_ms)")
     date = F.when(F.isnull("clock_fault"), F.col("date")).otherwise(repaired)
     return _write_new(derive(judged, date=date, device_epoch="date.epoch"), "repaired", source, target, overwrite)
@@ -67,8 +119,13 @@ def write_current_analytics(spark: SparkSession, source: Source, target: str, ov
     return _write_new(kept.select(*ANALYTIC.names, "versions"), "current", source, target, overwrite)
 
 
+def _whole_rows(spark: SparkSession, source: Source) -> DataFrame:
+    schema = store_schema(spark, source)
+    return read_store(spark, source, schema=schema).select(*schema.names)
+
+
 def _write_new(rows: DataFrame, job: str, source: Source, target: str, overwrite: bool) -> DataFrame:
     spark = rows.sparkSession
     require_apart(spark, source=source, target=target)
-    publish_once(Folder(spark, target), rows.write.parquet, label_of(job, source_name(source)), overwrite)
+    publish_once(Folder(spark, target), rows.write.parquet, label_of(job, source_state(spark, source)), overwrite)
     return spark.read.schema(rows.schema).parquet(target)

@@ -1,4 +1,9 @@
-"""Per-day analytics that are kept up to date run by run."""
+"""Per-day analytics that are kept up to date run by run.
+
+No column tells reliably which rows are new: a row may be dated in the future, or be cloned or
+restored with its old time of storage. So each run records the keys that it has counted, as bitmaps,
+and how far it has read the store, so that the next one need look only at later writes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,65 +13,86 @@ from fleetgauge.operators.analytics import figures, tally
 from fleetgauge.operators.joins import narrow_to, restrict
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, checked_epoch
-from fleetgauge.schema import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, SERIES_KEY, STRING, struct_of
+from fleetgauge.schema import BIGINT, BOOLEAN, DATAPOINT, DOUBLE, INT, SERIES, SERIES_KEY, STRING, struct_of
 from fleetgauge.sinks.folders import require_apart
-from fleetgauge.sinks.tables import Table
-from fleetgauge.sources.store import Source, read_store
+from fleetgauge.sinks.tables import APPEND, Table
+from fleetgauge.sources.store import Source, plain_state, store_table
 
 SERIES_DAY = (*SERIES, "day_start")
 _FIGURES = struct_of(SERIES_KEY, day_start=BIGINT, points=BIGINT, avg=DOUBLE, max=DOUBLE, min=DOUBLE)
 DAILY_FIGURES = struct_of(_FIGURES, distinct_values=BIGINT, last_run=INT)
-DAILY_TALLY = struct_of(_FIGURES, continuous=BOOLEAN, name=STRING, numbers=BIGINT, run=INT)
+# A row is either a tally, or one bit for each counted key of 64 neighbouring ones. One write holds both kinds.
+DAILY_TALLY = struct_of(
+    _FIGURES, continuous=BOOLEAN, name=STRING, numbers=BIGINT, run=INT, key_group=BIGINT, counted=BIGINT
+)
 
-_STORED_BEFORE = "stored_before_"
+# A run's name holds its number and its mark: the version of the store and the state of its plain files.
+_NOTHING_READ = "0_none"
 
 
 def refresh_daily(spark: SparkSession, source: Source, target: str, stored_before: int | None = None) -> DataFrame:
-    """Fold the datapoints stored since the last run into the figures per series and day.
-
-    A run reads only new rows, so the store may have archived the old ones. It appends their
-    tallies to ``<target>/tallies``, under a name that records how far the store has been read,
-    and then upserts the series-days they touch into ``<target>/days``, which is returned. A run
-    that stopped between the two steps is finished by the next.
+    """Fold the datapoints that no earlier run has counted into the figures per series and day.
 
-    ``stored_before`` must be a time up to which the store is complete. By default it lies just
-    after the newest row, which is right as long as no load is under way.
+    The store may have archived the old rows. A run appends the tallies of the new ones to
+    ``<target>/tallies``, and then upserts the series-days they touch into ``<target>/days``, which is
+    returned. A run that stopped between the two steps is finished by the next. Each ``point_id``
+    counts once, as it was first seen. Rows that weren't ``stored_before`` that time wait for a later run.
     """
     require_apart(spark, source=source, target=target)
-    datapoints = read_store(spark, source)
-    tallies = Table(spark, f"{target}/tallies", DAILY_TALLY)
+    tallies = Table(spark, f"{target}/tallies", DAILY_TALLY, order=["day_start", "key_group"])
     days = Table(spark, f"{target}/days", DAILY_FIGURES, key=SERIES_DAY)
     runs = tallies.batches()
+    earlier_mark = runs[-1].name.partition("_")[2] if runs else _NOTHING_READ
+    offered, mark = _written_since(spark, source, earlier_mark)
+    if stored_before is not None:
+        offered, mark = offered.where(F.col("stored_ms") < checked_epoch(stored_before, "stored_before")), earlier_mark
+    new = derive(
+        offered.where("datastream_id IS NOT NULL AND date.epoch IS NOT NULL"),
+        day_start=floor_to("date.epoch", DAY),
+        key_group="shiftright(point_id, 6)",
+        key_bit="shiftleft(1L, int(point_id & 63))",
+    )
     if runs:
         _update_days(tallies, days, runs[-1].name)
-        read_so_far = int(runs[-1].name.removeprefix(_STORED_BEFORE))
-        if stored_before is not None and stored_before <= read_so_far:
-            return days.read()
-        datapoints = datapoints.where(F.col("stored_ms") >= read_so_far)
-    if stored_before is None:
-        newest = datapoints.agg(F.max("stored_ms")).first()[0]
-        if newest is None:
-            return days.read()
-        stored_before = newest + 1
-    new = datapoints.where(F.col("stored_ms") <= checked_epoch(stored_before - 1, "stored_before"))
-    dated = new.where("datastream_id IS NOT NULL AND date.epoch IS NOT NULL")
-    counted = tally(derive(dated, day_start=floor_to("date.epoch", DAY)), SERIES_DAY)
-    name = f"{_STORED_BEFORE}{stored_before}"
-    # Sorted files let later runs skip the days that they don't touch.
-    tallies.append(derive(counted, run=F.lit(len(runs) + 1)).sortWithinPartitions("day_start"), name)
+        new = _uncounted(new, tallies.read())
+    keys = summarize(new, ["key_group"], counted="bit_or(key_bit)")
+    run, counted = len(runs) + 1, tally(new, SERIES_DAY).unionByName(keys, allowMissingColumns=True)
+    tallies.append(derive(counted, run=F.lit(run)), name := f"{run}_{mark}")
     _update_days(tallies, days, name)
     return days.read()
 
 
+def _written_since(spark: SparkSession, source: Source, mark: str) -> tuple[DataFrame, str]:
+    """At least the datapoints that came after a mark, and the mark for all of them."""
+    if isinstance(source, DataFrame):
+        return source, mark
+    store = store_table(spark, source, DATAPOINT)
+    store.folder.required()
+    version, _, plain = mark.partition("_")
+    batches, plain_now = store.batches(), plain_state(store)
+    later, version_now = [it for it in batches if it.number > int(version)], batches[-1].number if batches else 0
+    # If housekeeping has dropped a later batch, its rows are somewhere in a rewrite.
+    only_later = plain == plain_now and len(later) == version_now - int(version)
+    rows = store.scan([it for it in later if it.kind == APPEND]) if only_later else store.read()
+    return rows, f"{version_now}_{plain_now}"
+
+
+def _uncounted(offered: DataFrame, tallies: DataFrame) -> DataFrame:
+    # Keys grow with time, so their range lets Parquet skip most of the bitmaps.
+    low, high = offered.agg(F.min("key_group"), F.max("key_group")).first()
+    counted = summarize(tallies.where(F.col("key_group").between(low, high)), ["key_group"], counted="bit_or(counted)")
+    return offered.join(counted, "key_group", "left").where("coalesce(counted, 0) & key_bit = 0")
+
+
 def _update_days(tallies: Table, days: Table, name: str) -> None:
     """Recompute the series-days that the newest batch of tallies touches."""
     if days.has(name):
         return
-    relevant = new = tallies.read_batch(name)
+    relevant = new = tallies.read_batch(name).where("points > 0")
     run = len(tallies.batches())
     if run > 1:
         relevant = summarize(
-            narrow_to(restrict(tallies.read(), new, "day_start"), new, SERIES_DAY),
+            narrow_to(restrict(tallies.read().where("points > 0"), new, "day_start"), new, SERIES_DAY),
             [*SERIES_DAY, "continuous", "name"],
             points="sum(points)",
             avg="try_divide(sum(avg * numbers), sum(numbers))",

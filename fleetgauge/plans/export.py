@@ -1,13 +1,16 @@
 """Export the store, or the analytic documents, to a folder of text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import finite
 from fleetgauge.operators.json_lines import KEEP_NULLS, to_documents, to_pairs, with_field_names
-from fleetgauge.operators.rows import spread
-from fleetgauge.periods import after, trailing_bound
-from fleetgauge.schema import KEYED_ANALYTIC
+from fleetgauge.operators.rows import derive, spread
+from fleetgauge.periods import trailing_bound
+from fleetgauge.schema import ANALYTIC, DOUBLE, KEYED_ANALYTIC, SERIES, SERIES_ANALYTIC, STATS
 from fleetgauge.sinks.folders import Folder, label_of, publish_once, require_apart
-from fleetgauge.sources.store import Source, read_analytics, read_store, read_table, source_name
+from fleetgauge.sinks.tables import Table
+from fleetgauge.sources.store import Source, read_store, read_table, source_state
 from fleetgauge.sources.text import read_json_export, read_pair_export
 
 JSON, PAIRS = "json", "pairs"
@@ -29,13 +32,14 @@ def export_store(
     all without ``hours``. Mode ``pairs`` always dumps the whole store, as ``(key,document)``.
 
     The folder appears only when it is complete. Asking for the same export again keeps it; a
-    different one is refused unless ``overwrite`` is set.
+    different one, or one of a store that has changed, is refused unless ``overwrite`` is set.
     """
     if mode not in (JSON, PAIRS):
         raise ValueError(f"mode must be {JSON!r} or {PAIRS!r}, got {mode!r}")
     bound = trailing_bound(as_of, hours) if mode == JSON and hours is not None else None
     require_apart(spark, source=source, target=target)
-    datapoints = spread(after(read_store(spark, source), bound))
+    label = label_of(source_state(spark, source), mode, bound)
+    datapoints = spread(read_store(spark, source, bound))
 
     def write(path: str) -> None:
         if mode == JSON:
@@ -43,7 +47,7 @@ def export_store(
         else:
             to_pairs(datapoints).write.text(path, compression=compression)
 
-    publish_once(Folder(spark, target), write, label_of(source_name(source), mode, bound), overwrite)
+    publish_once(Folder(spark, target), write, label, overwrite)
     return read_json_export(spark, target) if mode == JSON else read_pair_export(spark, target)
 
 
@@ -52,12 +56,25 @@ def export_analytics(
 ) -> DataFrame:
     """Write analytic documents as JSON lines that a document database can import. Returns them as read back.
 
-    ``keyed`` says that the source is a target of the keyed analytics. A finished export is kept or
-    replaced as in ``export_store``.
+    ``keyed`` says that the source is a target of the keyed analytics. JSON has no NaN or infinity, so
+    such figures are written as null. A finished export is kept or replaced as in ``export_store``.
     """
     require_apart(spark, source=source, target=target)
-    stored = read_table(spark, source, KEYED_ANALYTIC, key=("_id",)) if keyed else read_analytics(spark, source)
-    documents = with_field_names(stored)
-    writer = documents.write.options(**KEEP_NULLS)
-    publish_once(Folder(spark, target), writer.json, label_of(source_name(source), "analytics", keyed), overwrite)
+    label = label_of(source_state(spark, source), "analytics", keyed)
+    schema = KEYED_ANALYTIC if keyed else ANALYTIC
+    if not isinstance(source, DataFrame) and Table(spark, source, schema).key == SERIES:
+        # Live documents have neither a key of their own nor a period.
+        schema = SERIES_ANALYTIC
+    documents = with_field_names(_with_finite_figures(read_table(spark, source, schema)))
+    publish_once(Folder(spark, target), documents.write.options(**KEEP_NULLS).json, label, overwrite)
     return spark.read.schema(documents.schema).json(target, mode="FAILFAST")
+
+
+def _with_finite_figures(documents: DataFrame) -> DataFrame:
+    figures = [field.name for field in STATS if field.dataType == DOUBLE]
+    if "stats" not in documents.columns:
+        return derive(documents, **{name: finite(name) for name in figures if name in documents.columns})
+    stats = F.col("stats")
+    for name in figures:
+        stats = stats.withField(name, finite(f"stats.{name}"))
+    return derive(documents, stats=stats)

@@ -42,14 +42,16 @@ def load_logs(
     quarantine: str,
     organization: str = DEFAULT_ORGANIZATION,
     run_name: str | None = None,
+    target_format: str | None = None,
 ) -> Loaded:
     """Append every accepted line of the logs to the store, and the other lines to the quarantine.
 
     Each call loads all of the source. Repeating a call with the same ``run_name`` only finishes
-    what that run left undone.
+    what that run left undone. A new store is ``parquet`` unless ``target_format`` says ``orc`` or ``json``.
     """
     require_apart(spark, source=source, target=target, quarantine=quarantine)
-    store, rejects, name = store_table(spark, target), log_quarantine(spark, quarantine), batch_name(run_name)
+    store, rejects = store_table(spark, target, file_format=target_format), log_quarantine(spark, quarantine)
+    name = batch_name(run_name)
     write_lines(read_lines(spark, source), store, rejects, organization, name)
     return Loaded(store.read_batch(name), rejects.read_batch(name))
 
@@ -81,6 +83,7 @@ def load_new_logs(
     landed_before: int | None = None,
     organization: str = DEFAULT_ORGANIZATION,
     run: int | None = None,
+    target_format: str | None = None,
 ) -> DataFrame:
     """Load the log files that the ledger doesn't list yet. Returns the ledger.
 
@@ -94,7 +97,7 @@ def load_new_logs(
     files = list_files(spark, source).where(is_device_log("file_name"))
     if landed_before is not None:
         files = files.where(F.col("landed_ms") < checked_epoch(landed_before, "landed_before"))
-    store, rejects = store_table(spark, target), log_quarantine(spark, quarantine)
+    store, rejects = store_table(spark, target, file_format=target_format), log_quarantine(spark, quarantine)
     done, claims = Table(spark, f"{ledger}/loaded", LEDGER), Table(spark, f"{ledger}/claimed", LEDGER)
 
     def finish(name: str) -> None:

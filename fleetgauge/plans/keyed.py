@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.analytics import keyed_documents, tally
 from fleetgauge.operators.datapoints import of_streams
 from fleetgauge.operators.rows import derive
-from fleetgauge.periods import after
 from fleetgauge.schema import BOOLEAN, INT, KEYED_ANALYTIC, KNOWN_STREAMS, STRING, struct_of
 from fleetgauge.session import side_by_side
 from fleetgauge.sinks.folders import require_apart
@@ -56,13 +55,13 @@ def insert_keyed(
     """
     require_apart(spark, source=source, target=target)
     table, datapoints = keyed_table(spark, target), read_store(spark, source)
-    report = Table(spark, f"{target}/_streams", STREAM_REPORT)
+    report = _stream_report(spark, target)
     run = _next_run(table)
     name = f"{_RUN}{run}"
 
     counts = Observation()
     offered = (
-        _documents(datapoints, after_ms, streams, run)
+        _documents(read_store(spark, source, after_ms), streams, run)
         .join(table.read().selectExpr("_id", "true AS held"), "_id", "left")
         .observe(counts, F.expr("count_if(held IS NULL) AS inserted"), F.expr("count(held) AS refused"))
     )
@@ -89,19 +88,25 @@ def upsert_keyed(
 ) -> DataFrame:
     """Replace or add the documents of the series with datapoints later than ``after_ms``.
 
-    Other documents stay. Repeating a ``run`` that has finished changes nothing. Returns the target.
+    Other documents stay. Repeating a ``run`` that has finished changes nothing, and the number of an
+    inserting run is refused. Returns the target.
     """
     if isinstance(run, bool) or not isinstance(run, int) or not 0 < run < 2**31:
         raise ValueError(f"run must be a positive whole number, got {run!r}")
     require_apart(spark, source=source, target=target)
-    table = keyed_table(spark, target)
-    table.upsert(_documents(read_store(spark, source), after_ms, streams, run), f"{_RUN}{run}")
+    table, name = keyed_table(spark, target), f"{_RUN}{run}"
+    if _stream_report(spark, target).has(name):
+        raise ValueError(f"run {run} of {target} was an insert; the next free number is {_next_run(table)}")
+    table.upsert(_documents(read_store(spark, source, after_ms), streams, run), name)
     return table.read()
 
 
-def _documents(datapoints: DataFrame, after_ms: int | None, streams: Sequence[str], run: int) -> DataFrame:
-    taken = of_streams(after(datapoints, after_ms), streams)
-    return derive(keyed_documents(tally(taken)), run=F.lit(run))
+def _stream_report(spark: SparkSession, target: str) -> Table:
+    return Table(spark, f"{target}/_streams", STREAM_REPORT)
+
+
+def _documents(datapoints: DataFrame, streams: Sequence[str], run: int) -> DataFrame:
+    return derive(keyed_documents(tally(of_streams(datapoints, streams))), run=F.lit(run))
 
 
 def _next_run(table: Table) -> int:

@@ -38,12 +38,16 @@ def restore_store(spark: SparkSession, source: Source, target: str, quarantine:
     reason = "IF(corrupt, 'corrupt', 'missing_key') AS reason"
     unusable = kept.where("point_id IS NULL").selectExpr("bad.*", reason, "copies")
     stored = narrow_to(store_table(spark, target).read(), winners, ["point_id"], or_else=[key_block("point_id")])
-    side_by_side(
-        spark,
-        lambda: table.upsert(_changes(winners, stored), name),
-        lambda: set_aside_once(unusable, export_quarantine(spark, quarantine), name),
-    )
-    return table.read_batch(name)
+
+    def apply_changes() -> None:
+        changes = checkpointed(_changes(winners, stored).select(*RESTORED_DATAPOINT.names))
+        # New rows are appended like those of any load, which is how live jobs and daily figures find them.
+        for action, write in {"inserted": table.append, "updated": table.upsert}.items():
+            if not (rows := changes.where(F.col("action") == action)).isEmpty():
+                write(rows, f"{name}-{action}")
+
+    side_by_side(spark, apply_changes, lambda: set_aside_once(unusable, export_quarantine(spark, quarantine), name))
+    return table.read_batch(f"{name}-inserted").union(table.read_batch(f"{name}-updated"))
 
 
 def _changes(exported: DataFrame, datapoints: DataFrame) -> DataFrame:

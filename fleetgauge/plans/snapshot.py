@@ -4,13 +4,14 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.periods import last_hours
+from fleetgauge.periods import window_bound
 from fleetgauge.sinks.folders import Folder
 from fleetgauge.sources.store import Source, read_store
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 DEFAULT_TABLE = "ed_datapoints"
 SNAPSHOT_COLUMNS = ("organization_id", "channel_id", "datastream_id", "device_id", "date_epoch", "value")
 _DESCRIPTION = "Flat snapshot of the datapoint store"
+_TABLE_NAME = r"\w+(?:\.\w+){0,2}"
 
 
 class Liveness(StrEnum):
@@ -40,26 +42,36 @@ def publish_table(
 ) -> DataFrame:
     """Save the ``hours`` before ``as_of`` under a table name. Returns the table.
 
-    An existing table is an error unless ``replace`` is set. Each snapshot is written to a new
-    subfolder of ``location``, by default of the warehouse, and only then does the name point to
-    it. So queries keep working during a replacement, and a failed one leaves the old table.
+    The table is managed, so dropping it frees its files. An existing table is an error unless
+    ``replace`` is set; it gives up its name only once the new snapshot is complete. If this application
+    published it, it is then dropped. Any other is kept as ``<table>_replaced_...`` for its owner to drop.
+
+    With a ``location`` the table is external instead. Each snapshot goes to a new subfolder there and
+    none is ever freed, so queries that are under way during a replacement keep working.
     """
     _check_name(table)
-    snapshot = flat(last_hours(read_store(spark, source), as_of, hours)).select(*SNAPSHOT_COLUMNS)
-    exists = spark.catalog.tableExists(table)
-    if exists and not replace:
+    snapshot = flat(read_store(spark, source, window_bound(as_of, hours))).select(*SNAPSHOT_COLUMNS)
+    old = spark.catalog.getTable(table) if spark.catalog.tableExists(table) else None
+    if old and not replace:
         raise FileExistsError(f"the table {table} exists; ask to replace it")
-    folder = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir")).child(f"{table}-{uuid.uuid4().hex}")
-    snapshot.write.parquet(folder.path)
-
-    if exists and spark.catalog.getTable(table).description == _DESCRIPTION:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=folder.path)
-        return spark.table(table)
-    if exists:
-        aside = f"{table}_replaced_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
-        log.info("%s was no snapshot; it is kept as %s", table, aside)
-    return spark.catalog.createTable(table, folder.path, "parquet", snapshot.schema, _DESCRIPTION)
+    tag, ours = uuid.uuid4().hex[:12], f"{_DESCRIPTION} by {spark.sparkContext.applicationId}"
+    staged = f"{table}_staged_{tag}" if old else table
+    if location is None:
+        spark.sql(f"CREATE TABLE {staged} USING parquet COMMENT {{ours}} AS TABLE {{rows}}", ours=ours, rows=snapshot)
+    else:
+        snapshot.write.parquet(path := Folder(spark, location).child(f"{table}-{tag}").path)
+        if old and old.tableType == "EXTERNAL" and (old.description or "").startswith(_DESCRIPTION):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=path)
+            return spark.table(table)
+        spark.catalog.createTable(staged, path, "parquet", snapshot.schema, ours)
+    if old:
+        if old.description == ours:
+            spark.sql(f"DROP TABLE {table}")
+        else:
+            _rename(spark, table, aside := f"{table}_replaced_{tag}")
+            log.warning("the earlier %s is kept as %s; drop that to free its files", table, aside)
+        _rename(spark, staged, table)
+    return spark.table(table)
 
 
 def check_liveness(spark: SparkSession, table: str = DEFAULT_TABLE) -> Liveness:
@@ -78,13 +90,24 @@ def run_sql(spark: SparkSession, sql: str, parameters: Mapping[str, str] | None
     """Answer SQL text that names published tables. Values for ``:name`` markers are bound, not pasted.
 
     Any session on the same catalog will do. ``spark.newSession()`` gives an analyst one with
-    temporary views and settings of their own.
+    temporary views and settings of their own. A session remembers the files of a table that it has
+    read, so every table that the text may name is refreshed first, and a replacement is seen.
     """
     if not sql.strip():
         raise ValueError("the SQL text is empty")
+    for name in set(re.findall(_TABLE_NAME, sql.replace("`", ""), re.ASCII)):
+        quoted = f"`{name.replace('.', '`.`')}`"
+        # A field of a column may look like a table of a catalog that doesn't exist.
+        with suppress(AnalysisException):
+            if spark.catalog.tableExists(quoted):
+                spark.catalog.refreshTable(quoted)
     return spark.sql(sql, args=dict(parameters or {}))
 
 
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(name.split('.')[-2:])}")
+
+
 def _check_name(table: str) -> None:
-    if not re.fullmatch(r"\w+(\.\w+){0,2}", table, re.ASCII):
+    if not re.fullmatch(_TABLE_NAME, table, re.ASCII):
         raise ValueError(f"{table!r} is no table name")

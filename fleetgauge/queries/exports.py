@@ -51,8 +51,13 @@ def export_analytics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_analytics(spark, source, target).toDF(*ANALYTIC.names)
 
 
+_FINITE_FIGURES = ", ".join(
+    f"{name} := if(isfinite(stats.{name}), stats.{name}, NULL)" for name in ("avg", "stddev", "max", "min")
+)
 EXPORT_ANALYTICS_JSON_SQL = f"""
-SELECT analytic_id, period_end_ms, {sql.SERIES_KEYS}, stats, accumulators FROM past_analytics"""
+SELECT analytic_id, period_end_ms, {sql.SERIES_KEYS},
+    CASE WHEN stats IS NOT NULL THEN struct_pack(count := stats.count, {_FINITE_FIGURES}) END AS stats, accumulators
+FROM past_analytics"""
 
 
 def decode_export(spark: SparkSession, data_dir: str) -> DataFrame:

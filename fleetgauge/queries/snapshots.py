@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans.snapshot import DEFAULT_TABLE, publish_table, run_sql
+from fleetgauge.periods import PRESET_HOURS
+from fleetgauge.plans.snapshot import DEFAULT_TABLE, Liveness, check_liveness, publish_table, run_sql
 from fleetgauge.queries import sql_parts as sql
 from fleetgauge.queries.dataset import AS_OF, WINDOW_HOURS, table_path
 from fleetgauge.sinks.folders import scratch_folder
@@ -64,8 +65,40 @@ def snapshot_adhoc_sql(spark: SparkSession, data_dir: str, question: str = DOWN_
 SNAPSHOT_DOWN_REPORTS_SQL = DOWN_REPORTS_QUESTION.format(snapshot=f"({PUBLISH_SNAPSHOT_SQL})")
 
 
+def snapshot_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, replace and drop a snapshot, and return what an analyst's session and the storage show each time."""
+    table, analyst = _publish(spark, data_dir), spark.newSession()
+    stages = [("published", *_observe(analyst, table))]
+    publish_table(spark, table_path(data_dir), AS_OF, PRESET_HOURS["day"], table, replace=True)
+    stages.append(("replaced", *_observe(analyst, table)))
+    run_sql(spark, f"DROP TABLE {table}")
+    stages.append(("dropped", *_observe(analyst, table)))
+    figures = "points long, devices long, first_epoch long, stale_files long"
+    return spark.createDataFrame(stages, f"stage string, alive boolean, managed boolean, {figures}")
+
+
+_SIZE = "count(*) AS points, count(DISTINCT device_id) AS devices, min(date_epoch) AS first_epoch"
+SNAPSHOT_LIFECYCLE_SQL = f"""
+SELECT 'published' AS stage, true AS alive, true AS managed, {_SIZE}, 0::BIGINT AS stale_files
+FROM {sql.POINTS} WHERE {sql.IN_WINDOW}
+UNION ALL SELECT 'replaced', true, true, {_SIZE}, 0 FROM {sql.POINTS} WHERE {sql.IN_LAST_DAY}
+UNION ALL SELECT 'dropped', false, NULL, NULL, NULL, NULL, 0"""
+
+
 def _publish(spark: SparkSession, data_dir: str) -> str:
-    """Publish under a name of its own, so that no table that others use is replaced."""
-    table = f"{DEFAULT_TABLE}_{uuid.uuid4().hex}"
-    publish_table(spark, table_path(data_dir), AS_OF, WINDOW_HOURS, table, location=scratch_folder(spark, "snapshot"))
+    """Publish in a database of its own, so that no table that others use is replaced."""
+    database = f"snapshots_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{path}}", path=scratch_folder(spark, "snapshots"))
+    publish_table(spark, table_path(data_dir), AS_OF, WINDOW_HOURS, table := f"{database}.{DEFAULT_TABLE}")
     return table
+
+
+def _observe(analyst: SparkSession, table: str) -> tuple:
+    """Whether the table is alive and managed, its size, and how many files in its database aren't its own."""
+    folder = analyst.catalog.getDatabase(table.partition(".")[0]).locationUri
+    files = len(analyst.read.load(folder, "binaryFile", recursiveFileLookup="true").inputFiles())
+    if check_liveness(analyst, table) is Liveness.DROPPED:
+        return False, None, None, None, None, files
+    size = run_sql(analyst, f"SELECT {_SIZE} FROM {table}").first()
+    managed = analyst.catalog.getTable(table).tableType == "MANAGED"
+    return True, managed, *size, files - len(analyst.table(table).inputFiles())

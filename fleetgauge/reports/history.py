@@ -1,8 +1,7 @@
 """Current datapoints set against the documents of earlier analytics runs, whose datapoints are gone.
 
 Past and present are stacked and grouped rather than joined, so null keys match and either side
-may be missing. If runs have stored long histograms outside their documents, pass those as
-``long_histograms``.
+may be missing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -71,12 +70,10 @@ def lifetime_coverage(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_value_counts(
-    analytics: DataFrame, datapoints: DataFrame, long_histograms: DataFrame | None = None
-) -> DataFrame:
+def lifetime_value_counts(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Per discrete series and value, its count in all stored histograms, in the datapoints and in both."""
-    stored = newest_per_period(discrete(analytics), "analytic_id", "accumulators")
-    return derive(_past_and_new_counts(stored, long_histograms, datapoints), count="past_count + new_count")
+    stored = newest_per_period(discrete(analytics), "accumulators")
+    return derive(_past_and_new_counts(stored, datapoints), count="past_count + new_count")
 
 
 def coverage_drift(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
@@ -94,10 +91,10 @@ def coverage_drift(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
     return derive(both, shift="avg - past_avg", z="(avg - past_avg) / past_stddev").drop("past_stddev")
 
 
-def histogram_drift(analytics: DataFrame, datapoints: DataFrame, long_histograms: DataFrame | None = None) -> DataFrame:
+def histogram_drift(analytics: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Per discrete series, the total variation distance from its last stored histogram: 0 to 1."""
-    stored = newest_per_series(discrete(analytics), "analytic_id", "accumulators")
-    counts = checkpointed(_past_and_new_counts(stored, long_histograms, datapoints))
+    stored = newest_per_series(discrete(analytics), "accumulators")
+    counts = checkpointed(_past_and_new_counts(stored, datapoints))
     totals = summarize(counts, SERIES, points="sum(new_count)", past_points="sum(past_count)")
     return summarize(
         look_up(counts, checkpointed(totals.where("points > 0 AND past_points > 0")), SERIES, spread_by="name"),
@@ -109,11 +106,8 @@ def histogram_drift(analytics: DataFrame, datapoints: DataFrame, long_histograms
     )
 
 
-def _past_and_new_counts(documents: DataFrame, long_histograms: DataFrame | None, datapoints: DataFrame) -> DataFrame:
+def _past_and_new_counts(documents: DataFrame, datapoints: DataFrame) -> DataFrame:
     entries = documents.select(*SERIES, F.inline("accumulators")).where("count > 0")
-    if long_histograms is not None:
-        owners = checkpointed(documents.where("accumulators IS NULL").select("analytic_id"))
-        entries = entries.unionByName(look_up(long_histograms, owners, ["analytic_id"], "name").drop("analytic_id"))
     past = entries.selectExpr(*SERIES, "name", "count AS past", "0 AS new")
     present = discrete(datapoints).selectExpr(*SERIES, "value AS name", "0L AS past", "1 AS new")
     return summarize(past.unionByName(present), [*SERIES, "name"], past_count="sum(past)", new_count="sum(new)")

@@ -94,7 +94,6 @@ STATS = struct_of(count=BIGINT, avg=DOUBLE, stddev=DOUBLE, max=DOUBLE, min=DOUBL
 ACCUMULATORS = ArrayType(struct_of(name=STRING, count=BIGINT))
 SERIES_ANALYTIC = struct_of(SERIES_KEY, stats=STATS, accumulators=ACCUMULATORS)
 ANALYTIC = struct_of(struct_of(analytic_id=BIGINT, period_end_ms=BIGINT), SERIES_ANALYTIC)
-HISTOGRAM_ENTRY = struct_of(struct_of(analytic_id=BIGINT), SERIES_KEY, ACCUMULATORS.elementType)
 KEYED_ANALYTIC = struct_of(
     _id=SERIES_KEY, count=BIGINT, avg=DOUBLE, max=DOUBLE, min=DOUBLE, accumulators=ACCUMULATORS, run=INT
 )

@@ -58,6 +58,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size_and_time(self) -> tuple[int, int]:
+        """The bytes of the file at this path, and when it was last changed."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder or one lies within the other."""
         outer, inner = sorted((f"{self.path}/", f"{other.path}/"), key=len)
@@ -65,7 +70,10 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        if not self._files.isDirectory(self._path):
+            return []
+        # Hadoop's own expansion of globs fails on names with a colon.
+        found = self._files.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
         if not found:
             return []
         # Fetched from the JVM one by one, many batches would take seconds. They come as "{path,path}".

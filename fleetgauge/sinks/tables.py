@@ -1,11 +1,11 @@
-"""Parquet tables that restartable jobs can append to and update.
+"""Tables that restartable jobs can append to and update.
 
 Spark's own append mode doubles rows when a job is repeated, and its overwrite mode loses them
 when a job stops half-way. Here each write is a named batch, in a subfolder that appears by one
 rename, and writing a name again does nothing::
 
     analytics/batch=000001.append.monday/part-....parquet
-    analytics/batch=000002.append.tuesday/part-....parquet
+    store/batch=000002.append.tuesday/day_start=1296432000000/part-....parquet
 
 A table takes one writer at a time: a write that another has overtaken is refused. No published
 file is ever changed or removed.
@@ -21,21 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import floor_to
 from fleetgauge.operators.joins import join_on
 from fleetgauge.operators.keys import free_keys, keys_left, new_key
-from fleetgauge.operators.rows import keep_greatest, no_rows
-from fleetgauge.schema import BOOLEAN, INT, struct_of
+from fleetgauge.operators.rows import derive, keep_greatest, no_rows
+from fleetgauge.periods import DAY
+from fleetgauge.schema import BIGINT, BOOLEAN, INT, STRING, struct_of
 from fleetgauge.sinks.folders import Folder
+from fleetgauge.sinks.formats import OPTIONS, PARQUET, checked_format
 
 log = logging.getLogger(__name__)
 
-APPEND, REPLACE, UPSERT = "append", "replace", "upsert"
-# Readers merge pending upserts, so the table is rewritten once there are this many.
+# A batch brings new rows, the whole content, changes by key, all changes so far, or all that is left of the first days.
+APPEND, REPLACE, UPSERT, FOLD, TRIM = "append", "replace", "upsert", "fold", "trim"
+# Readers merge pending upserts, so those are folded into one once there are this many.
 MAX_PENDING_UPSERTS = 32
 
 _PREFIX = "batch="
-# Found in the path of each file that restates rows instead of bringing new ones.
-REWRITE_PATTERN = rf"/{_PREFIX}[0-9]+\.({REPLACE}|{UPSERT})\."
+# Finds the number and the kind of its batch in the path of a file.
+BATCH_PATTERN = rf".*/{_PREFIX}([0-9]+)\.([a-z]+)\."
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -64,26 +68,41 @@ def batch_name(name: str | None = None) -> str:
 class Table:
     """The table in a folder. ``key`` names the columns by which upserts replace rows.
 
-    Compaction arranges the files by ``order``, so that filters on those columns skip most of them.
-    Plain Parquet data that was in the folder before the first batch is part of the table.
+    Files are sorted by ``order``, so that filters on those columns skip most of them. With ``by_day``
+    each batch has a folder per day of ``date.epoch``. The first write notes format, key and layout
+    in the folder, so readers needn't know them. Plain files that were there before are part of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        by_day: bool = False,
+        file_format: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.key = tuple(key)
         self.order = tuple(order)
+        if noted := self.folder.names("_table.*"):
+            _, self.file_format, layout, *noted_key = noted[0].split(".")
+            self.key, self.by_day = tuple(key or noted_key), layout == "days"
+        else:
+            self.file_format, self.key = checked_format(file_format or PARQUET), tuple(key)
+            self.by_day = by_day and not self.batches()
+        if file_format and checked_format(file_format) != self.file_format:
+            raise ValueError(f"{self.folder.path} is kept as {self.file_format}, not as {file_format}")
 
     def exists(self) -> bool:
         return self.folder.exists()
 
-    def batches(self) -> list[Batch]:
-        """Every finished write, oldest first."""
+    def batches(self, name: str = "*") -> list[Batch]:
+        """Every finished write, or that of one name, oldest first."""
         found = []
-        for entry in self.folder.names(f"{_PREFIX}*.*.*"):
+        for entry in self.folder.names(f"{_PREFIX}*.*.{name}"):
             number, kind, name = entry.removeprefix(_PREFIX).split(".")
             found.append(Batch(int(number), kind, name, f"{self.folder.path}/{entry}"))
         return sorted(found)
@@ -94,45 +113,73 @@ class Table:
 
     def has(self, name: str) -> bool:
         """Whether the write of that name has finished."""
-        return bool(self.folder.names(f"{_PREFIX}*.*.{batch_name(name)}"))
+        return bool(self.batches(batch_name(name)))
+
+    def plain_paths(self) -> list[str]:
+        """What the folder holds beside its batches."""
+        entries = self.folder.names("[!_.]*")
+        return [f"{self.folder.path}/{entry}" for entry in entries if not entry.startswith(_PREFIX)]
 
     def superseded(self) -> list[str]:
-        """Paths that a later rewrite made unnecessary, for housekeeping to drop in due course."""
-        batches = self.batches()
-        if not any(batch.kind == REPLACE for batch in batches):
-            return []
-        return self._plain_paths() + [batch.path for batch in batches[: -len(_current(batches))]]
-
-    def read(self) -> DataFrame:
-        """The rows that the table holds now. Later writes don't affect the DataFrame."""
-        batches = _current(self.batches())
-        if not batches:
-            return self._scan([self.folder.path]) if self.exists() else no_rows(self.spark, self.schema)
-        rows = self._scan([batch.path for batch in batches if batch.kind != UPSERT])
-        if batches[0].kind != REPLACE and (plain := self._plain_paths()):
-            rows = rows.unionByName(self._scan(plain, basePath=self.folder.path))
-        upserts = [batch.path for batch in batches if batch.kind == UPSERT]
-        if not upserts:
+        """Paths that later writes made unnecessary, for housekeeping to drop in due course."""
+        needed = current(batches := self.batches())
+        paths = self.plain_paths() if needed and needed[0].kind == REPLACE else []
+        paths += [batch.path for batch in sorted(set(batches) - set(needed))]
+        trims = _trims(needed)
+        for batch in needed:
+            if later := [last_day for number, last_day in trims if number > batch.number]:
+                days = (name.partition("=")[2] for name in Folder(self.spark, batch.path).names("day_start=[!_]*"))
+                paths += [f"{batch.path}/day_start={day}" for day in days if int(day) <= max(later)]
+        return paths
+
+    def read(self, days: str = "true") -> DataFrame:
+        """The rows that the table holds now. Later writes don't affect the DataFrame.
+
+        Rows may be left out if they don't meet ``days``, a condition on ``day_start``.
+        """
+        batches = current(self.batches())
+        rows = self.scan([it for it in batches if it.kind not in (UPSERT, FOLD)], f"({days}) AND {untrimmed(batches)}")
+        if not batches or batches[0].kind != REPLACE:
+            rows = rows.unionByName(self.read_plain())
+        if (changes := self.changes(batches)) is None:
             return rows
-        changes = self._scan(upserts, struct_of(self.schema, _batch=INT, _deleted=BOOLEAN))
-        if len(upserts) > 1:
-            changes = keep_greatest(changes, self.key, ["_batch"])
         untouched = join_on(rows, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").select(*self.schema.names))
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one finished write."""
-        return self._scan([batch.path for batch in self.batches() if batch.name == name])
+        return self.scan(self.batches(batch_name(name)))
+
+    def read_plain(self) -> DataFrame:
+        """The rows of the files outside all batches."""
+        if self.exists() and not self.batches():
+            return self._load([self.folder.path], self.schema)
+        return self._load(self.plain_paths(), self.schema, basePath=self.folder.path)
+
+    def scan(self, batches: Sequence[Batch], folders: str = "true") -> DataFrame:
+        """The rows of some batches. ``folders`` picks days by ``day_start`` and by the ``number`` of their batch."""
+        paths = [batch.path for batch in batches]
+        if not self.by_day or any(batch.kind in (UPSERT, FOLD) for batch in batches):
+            return self._load(paths, self.schema)
+        filed = self._load(paths, struct_of(self.schema, batch=STRING, day_start=BIGINT), basePath=self.folder.path)
+        return derive(filed, number="int(substring_index(batch, '.', 1))").where(folders).select(*self.schema.names)
+
+    def changes(self, batches: Sequence[Batch]) -> DataFrame | None:
+        """The last upsert of each key among the batches, with its ``_batch`` and ``_deleted``; None without any."""
+        if not (paths := [batch.path for batch in batches if batch.kind in (UPSERT, FOLD)]):
+            return None
+        changes = self._load(paths, struct_of(self.schema, _batch=INT, _deleted=BOOLEAN))
+        return keep_greatest(changes, self.key, ["_batch"]) if len(paths) > 1 else changes
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows, keeping what the table holds."""
-        self._publish(rows.select(*self.schema.names), APPEND, name)
+        self._publish(rows, APPEND, name)
 
     def append_with_keys(self, rows: DataFrame, column: str, name: str | None = None) -> None:
         """Add rows, giving each an unused key in ``column``."""
-        if not self.has(name := batch_name(name)):
+        if not self._is_done(name := batch_name(name)):
             version, keys = self.version(), self.note_unused_keys(column)
-            self._publish(rows.withColumn(column, new_key(keys)).select(*self.schema.names), APPEND, name, version)
+            self._publish(rows.withColumn(column, new_key(keys)), APPEND, name, version)
 
     def note_unused_keys(self, column: str) -> range:
         """Find a range of keys that no row has, and note it with the table's version.
@@ -143,65 +190,103 @@ class Table:
         notes, batches, keys = self.folder.child("_unused_keys"), self.batches(), None
         if batches and (earlier := notes.names("[0-9]*")):
             since, start, stop = max(tuple(map(int, note.split("."))) for note in earlier)
-            later = self._scan([batch.path for batch in batches if batch.number > since])
-            keys = keys_left(range(start, stop), later, column)
+            later = [batch.path for batch in batches if batch.number > since]
+            keys = keys_left(range(start, stop), self._load(later, self.schema, recursiveFileLookup="true"), column)
         keys = keys or free_keys(self.read(), column)
         notes.mark(f"{batches[-1].number if batches else 0}.{keys.start}.{keys.stop}")
         return keys
 
     def replace(self, rows: DataFrame, based_on: int) -> None:
         """Make ``rows``, which were derived from the version ``based_on``, the table's whole content."""
-        self._publish(rows.select(*self.schema.names), REPLACE, None, based_on)
+        self._publish(rows, REPLACE, None, based_on)
+
+    def drop_through(self, last_epoch: int, based_on: int) -> None:
+        """Take out the rows dated up to ``last_epoch``. If all rows are filed by day, only that one's is rewritten."""
+        kinds, last_day = {batch.kind for batch in current(self.batches())}, last_epoch - last_epoch % DAY
+        all_filed = self.by_day and not kinds & {UPSERT, FOLD} and (REPLACE in kinds or not self.plain_paths())
+        # The day of the very lowest epochs has no 64-bit start, so those are filed with the undated rows.
+        if all_filed and self.read("day_start IS NULL").where("date.epoch IS NOT NULL").isEmpty():
+            left = self.read(f"day_start = {last_day}L").where(f"date.epoch > {last_epoch}L")
+            self._publish(left, TRIM, f"{last_day}_{batch_name()}", based_on)
+        else:
+            self.replace(self.read().where(f"(date.epoch <= {last_epoch}L) IS NOT TRUE"), based_on)
 
     def upsert(self, rows: DataFrame, name: str | None = None, delete_where: str = "false") -> None:
         """Insert or replace by key, null keys matching; ``rows`` holds each key once.
 
         Rows that meet ``delete_where`` take their key out of the table. Only the changes are
-        written, so the cost doesn't depend on the size of the table.
+        written. The table is rewritten when they have grown to half its size, and not before.
         """
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        batches = _current(self.batches())
-        if not batches and not self._plain_paths():
+        batches = current(self.batches())
+        if not batches and not self.plain_paths():
             self.append(rows.where(f"NOT ({delete_where})"), name)
             return
         if sum(batch.kind == UPSERT for batch in batches) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        self._publish(rows.select(*self.schema.names, F.expr(delete_where).alias("_deleted")), UPSERT, name)
+            changes, settled = self.changes(batches), [it for it in batches if it.kind not in (UPSERT, FOLD)]
+            if 2 * changes.count() < self.scan(settled).count():
+                self._publish(changes, FOLD, None, batches[-1].number)
+            else:
+                self.compact()
+        self._publish(derive(rows, _deleted=delete_where), UPSERT, name)
 
     def compact(self) -> None:
         """Rewrite the table as one batch of well-sized files."""
-        version, rows, order = self.version(), self.read(), self.order
-        arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
-        self.replace(arranged, based_on=version)
-
-    def _plain_paths(self) -> list[str]:
-        entries = self.folder.names("[!_.]*")
-        return [f"{self.folder.path}/{entry}" for entry in entries if not entry.startswith(_PREFIX)]
+        version, rows = self.version(), self.read()
+        order = [floor_to("date.epoch", DAY), *self.order] if self.by_day else self.order
+        self.replace(rows.repartitionByRange(*order) if order else rows.hint("rebalance"), based_on=version)
 
-    def _scan(self, paths: list[str], schema: StructType | None = None, **options: str) -> DataFrame:
-        schema = schema or self.schema
+    def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.options(**OPTIONS[self.file_format], **options)
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
+
+    def _is_done(self, name: str) -> bool:
+        if done := self.has(name):
+            log.warning("%s already holds %s, which stays as it is", self.folder.path, name)
+        return done
 
     def _publish(self, rows: DataFrame, kind: str, name: str | None, based_on: int | None = None) -> None:
-        if self.has(name := batch_name(name)):
-            log.info("%s already holds %s", self.folder.path, name)
+        if self._is_done(name := batch_name(name)):
             return
         version = self.version() if based_on is None else based_on
-        if kind == UPSERT:
-            rows = rows.withColumn("_batch", F.lit(version + 1))
+        columns, days = self.schema.names, []
+        if kind in (UPSERT, FOLD):
+            columns = [*columns, F.lit(version + 1).alias("_batch"), "_deleted"]
+        elif self.by_day:
+            columns, days = [*columns, floor_to("date.epoch", DAY).alias("day_start")], ["day_start"]
+        rows = rows.select(*columns)
+        arranged = rows.sortWithinPartitions(*days, *self.order) if self.order else rows
         target = self.folder.child(f"{_PREFIX}{version + 1:06d}.{kind}.{name}")
         with target.staging() as staged:
-            rows.write.parquet(staged.path)
+            arranged.write.options(**OPTIONS[self.file_format]).save(staged.path, self.file_format, partitionBy=days)
             if self.version() != version:
                 raise ConcurrentWriteError(f"{self.folder.path} has changed since version {version}")
+            self.folder.mark(".".join(["_table", self.file_format, "days" if self.by_day else "flat", *self.key]))
             staged.move_to(target)
         log.info("wrote %s", target.path)
 
 
-def _current(batches: list[Batch]) -> list[Batch]:
-    """The batches from the last rewrite on."""
-    start = max((index for index, batch in enumerate(batches) if batch.kind == REPLACE), default=0)
-    return batches[start:]
+def current(batches: Sequence[Batch]) -> list[Batch]:
+    """The batches from the last rewrite on, without the changes that a later fold holds."""
+    start, fold = (max((it.number for it in batches if it.kind == kind), default=0) for kind in (REPLACE, FOLD))
+    return [it for it in batches if it.number >= (max(start, fold) if it.kind in (UPSERT, FOLD) else start)]
+
+
+def untrimmed(batches: Sequence[Batch]) -> str:
+    """SQL for whether the rows of a ``day_start`` in the batch of a ``number`` have outlasted the trims after it."""
+    gone = " OR ".join(f"number < {number} AND day_start <= {last_day}L" for number, last_day in _trims(batches))
+    return f"({gone or 'false'}) IS NOT TRUE"
+
+
+def _trims(batches: Sequence[Batch]) -> list[tuple[int, int]]:
+    """The number and last day of each trim that reaches further than all later ones."""
+    trims = []
+    for batch in reversed(batches):
+        if batch.kind == TRIM:
+            last_day = int(batch.name.partition("_")[0])
+            if not trims or last_day > trims[-1][1]:
+                trims.append((batch.number, last_day))
+    return trims

@@ -1,43 +1,60 @@
 """The store and the drop folder as streams."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import floor_to
+from fleetgauge.operators.rows import derive
+from fleetgauge.periods import DAY
 from fleetgauge.schema import DATAPOINT
 from fleetgauge.sinks.folders import Folder
-from fleetgauge.sinks.tables import REPLACE, REWRITE_PATTERN, Table
+from fleetgauge.sinks.formats import OPTIONS
+from fleetgauge.sinks.tables import APPEND, BATCH_PATTERN, REPLACE, Table, current, untrimmed
 from fleetgauge.sources.text import load_lines
 
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in steps of this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
 
 
 def follow_table(
-    spark: SparkSession, path: str, schema: StructType = DATAPOINT, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType = DATAPOINT,
+    files_per_batch: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """The rows of a Parquet file or folder, or those appended to a table, as a stream.
+    """The datapoints of a file, a folder or a store, as a stream that gives each once.
 
-    Rewrites and upserts of a table, as by compaction, retention or a restore, aren't passed on.
-    So once housekeeping has dropped superseded batches, a new stream starts after the last rewrite.
+    Given the ``checkpoint`` of the job that it feeds, a store's stream starts with what the store held
+    when that job first ran, and goes on with every row that is loaded, cloned or restored into it.
+    Without one it starts with the store's first write, and is refused if housekeeping has dropped that.
+    A later change to a row that was passed on is not passed on.
     """
-    table = Table(spark, path, schema)
+    table = Table(spark, path, schema, key=["point_id"])
     folder = table.folder.required()
     reader = _reader(spark, files_per_batch).schema(schema)
+    reader = reader.format(table.file_format).options(**OPTIONS[table.file_format])
     if folder.is_file():
         # The file source takes a folder or a glob, so the file is named by a glob.
-        return reader.parquet(folder.sibling(f"{{{folder.name}}}").path)
+        return reader.load(folder.sibling(f"{{{folder.name}}}").path)
     batches = table.batches()
-    if batches and batches[0].kind == REPLACE and not table.superseded():
-        log.warning("%s starts with a rewrite; the stream holds only what was appended since", folder.path)
     has_partition_columns = not batches and bool(folder.names("*=*"))
-    rows = reader.parquet(folder.path, recursiveFileLookup=not has_partition_columns)
-    return rows.where(~F.col("_metadata.file_path").rlike(REWRITE_PATTERN)).select(*schema.names)
+    files = derive(
+        reader.load(folder.path, recursiveFileLookup=not has_partition_columns),
+        number=f"coalesce(try_cast(regexp_extract(_metadata.file_path, r'{BATCH_PATTERN}', 1) AS INT), 0)",
+        kind=f"regexp_extract(_metadata.file_path, r'{BATCH_PATTERN}', 2)",
+    )
+    start = _starting_version(table, checkpoint)
+    held = current([batch for batch in batches if batch.number <= start])
+    numbers = [batch.number for batch in held] + ([] if held and held[0].kind == REPLACE else [0])
+    rows = files.where(F.col("number").isin(numbers) | (F.col("number") > start) & (F.col("kind") == APPEND))
+    rows = derive(rows, day_start=floor_to("date.epoch", DAY)).where(untrimmed(held))
+    if (changes := table.changes(held)) is not None:
+        restated = changes.select("point_id", "_batch")
+        rows = rows.join(restated, "point_id", "left").where("(number < _batch) IS NOT TRUE")
+    return rows.select(*schema.names)
 
 
 def follow_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,6 +62,19 @@ def follow_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return load_lines(_reader(spark, files_per_batch), Folder(spark, path))
 
 
+def _starting_version(table: Table, checkpoint: str | None) -> int:
+    """The version of the table whose content a stream starts with. It is noted beside the job's progress."""
+    batches = table.batches()
+    if checkpoint is None:
+        if batches and (len(batches) < batches[-1].number or batches[0].kind == REPLACE and not table.plain_paths()):
+            raise ValueError(f"{table.folder.path} has lost its first writes, so a feed needs the job's checkpoint")
+        return 0
+    notes = Folder(table.spark, checkpoint).child("feed_start")
+    if not notes.names("[0-9]*"):
+        notes.mark(str(table.version()))
+    return int(notes.names("[0-9]*")[0])
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch is None:
         return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)

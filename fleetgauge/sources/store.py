@@ -5,46 +5,72 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK, HISTOGRAM_ENTRY, LOADED_DATAPOINT
-from fleetgauge.sinks.folders import Folder
+from fleetgauge.periods import DAY, after, checked_epoch
+from fleetgauge.schema import ANALYTIC, DATAPOINT, DEVICE_CHECK, LOADED_DATAPOINT
+from fleetgauge.sinks.folders import label_of
 from fleetgauge.sinks.tables import Table
 
-# A job reads a Parquet file or folder, or a DataFrame from any other Spark connector.
+# A job reads a table, a plain file or folder, or a DataFrame from any other Spark connector.
 Source = str | DataFrame
 
 
-def store_table(spark: SparkSession, path: str, schema: StructType = LOADED_DATAPOINT) -> Table:
-    """The datapoint store in a folder, which need not exist yet. ``file_name`` is null unless a row came from a log."""
-    return Table(spark, path, schema, key=["point_id"], order=["datastream_id", "date.epoch", "point_id"])
+def store_table(
+    spark: SparkSession, path: str, schema: StructType = LOADED_DATAPOINT, file_format: str | None = None
+) -> Table:
+    """The datapoint store in a folder, which need not exist yet. ``file_name`` is null unless a row came from a log.
 
+    Every write is filed by day, and sorted by stream and time.
+    """
+    return Table(spark, path, schema, ["point_id"], ["datastream_id", "date.epoch", "point_id"], True, file_format)
 
-def long_histograms_table(spark: SparkSession, analytics: str) -> Table:
-    """The table, within an analytics target, of the histograms that were too long for their documents."""
-    return Table(spark, f"{analytics}/_long_histograms", HISTOGRAM_ENTRY)
 
-
-def read_table(spark: SparkSession, source: Source, schema: StructType, key: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of an input, which must exist."""
+def read_table(spark: SparkSession, source: Source, schema: StructType, file_format: str | None = None) -> DataFrame:
+    """The rows of an input, which must exist. ``file_format`` is needed only for plain files that aren't Parquet."""
     if isinstance(source, DataFrame):
         return source
-    table = Table(spark, source, schema, key)
+    table = Table(spark, source, schema, file_format=file_format)
     table.folder.required()
     return table.read()
 
 
-def read_store(spark: SparkSession, source: Source) -> DataFrame:
-    """All datapoints. Filters on ``date.epoch`` and on the stream reach the Parquet scan."""
-    return read_table(spark, source, DATAPOINT, key=("point_id",))
-
-
-def read_analytics(spark: SparkSession, source: Source) -> DataFrame:
-    """The documents that analytics runs have appended."""
-    return read_table(spark, source, ANALYTIC)
-
-
-def read_long_histograms(spark: SparkSession, analytics: str) -> DataFrame:
-    """The entries of an analytics target's long histograms, each with the ``analytic_id`` of its document."""
-    return long_histograms_table(spark, Folder(spark, analytics).required().path).read()
+def read_store(
+    spark: SparkSession,
+    source: Source,
+    after_ms: int | None = None,
+    before_ms: int | None = None,
+    file_format: str | None = None,
+    schema: StructType = DATAPOINT,
+) -> DataFrame:
+    """The datapoints dated strictly between the bounds; without either, all of them, undated ones too.
+
+    The folders of other days aren't opened, and filters on time and stream reach the scan.
+    """
+    datapoints = source
+    if not isinstance(source, DataFrame):
+        days = ["true"]
+        days += [] if after_ms is None else [f"day_start > {max(after_ms + 1 - DAY, -(2**63))}L"]
+        days += [] if before_ms is None else [f"day_start < {before_ms}L"]
+        table = store_table(spark, source, schema, file_format)
+        table.folder.required()
+        datapoints = table.read(" AND ".join(days))
+    if before_ms is not None:
+        datapoints = datapoints.where(f"date.epoch < {checked_epoch(before_ms, 'before_ms')}L")
+    return after(datapoints, after_ms)
+
+
+def store_schema(spark: SparkSession, source: Source, file_format: str | None = None) -> StructType:
+    """The columns that a copy of a store must carry: ``file_name`` too, unless the source has none."""
+    if not isinstance(source, DataFrame):
+        table = store_table(spark, source, file_format=file_format)
+        if table.batches() or not (table.folder.is_file() or table.plain_paths()):
+            return LOADED_DATAPOINT
+        source = spark.read.load(table.folder.path, table.file_format, mergeSchema="true")
+    return LOADED_DATAPOINT if "file_name" in source.columns else DATAPOINT
+
+
+def read_analytics(spark: SparkSession, source: Source, file_format: str | None = None) -> DataFrame:
+    """The documents that analytics runs have appended, or that the live analytics keep."""
+    return read_table(spark, source, ANALYTIC, file_format)
 
 
 def read_device_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,6 +78,23 @@ def read_device_checks(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, DEVICE_CHECK)
 
 
-def source_name(source: Source) -> str:
-    """What identifies a source from one run to the next: its path. A DataFrame counts as new each time."""
-    return uuid.uuid4().hex if isinstance(source, DataFrame) else str(source).rstrip("/")
+def source_state(spark: SparkSession, source: Source) -> str:
+    """A label for what a source holds now, by which a job tells a restart from a run over new input.
+
+    It covers the path, the last write to a table there, and all other files. A DataFrame is new each time.
+    """
+    if isinstance(source, DataFrame):
+        return uuid.uuid4().hex
+    table = Table(spark, source, StructType())
+    return label_of(table.folder.required().path, table.batches()[-1:], plain_state(table))
+
+
+def plain_state(table: Table) -> str:
+    """A label for the names, sizes and times of the files outside a table's batches. None of them is opened."""
+    if table.folder.is_file():
+        return label_of(table.folder.path, table.folder.size_and_time())
+    if not (paths := table.plain_paths()):
+        return label_of(table.folder.path)
+    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(paths if table.batches() else table.folder.path)
+    return label_of(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.log_names import LOG_MARK, SESSION_LOG_MARK
 from fleetgauge.operators.joins import restrict
 from fleetgauge.operators.json_lines import from_documents, from_pairs
 from fleetgauge.operators.rows import summarize
@@ -12,12 +13,20 @@ from fleetgauge.schema import DOCUMENT
 from fleetgauge.sinks.folders import Folder
 from fleetgauge.sources.store import Source
 
+# Hadoop's usual local file system fails on names with a colon when it looks for their checksums.
+_ANY_FILE = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every ``line`` in a folder with its ``file_name`` and the time it landed, in a single scan.
 
-    ``file_name`` is the path within the folder; filters on it skip whole files. As everywhere in
-    Spark, names that start with ``_`` or ``.`` are hidden. A DataFrame of lines is taken as it is.
+    ``file_name`` is the path within the folder; filters on it skip whole files. Spark cannot read a file
+    whose name starts with ``_`` or ``.``, so a folder with such a device log is refused. A DataFrame of
+    lines is taken as it is.
     """
     if isinstance(source, DataFrame):
         return source
@@ -26,7 +35,7 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of a folder, through a batch or a streaming reader."""
-    text = reader.option("recursiveFileLookup", "true").text(folder.required().path)
+    text = reader.options(**_ANY_FILE).text(_fully_readable(folder).path)
     return text.select(*_file_columns(folder), F.col("value").alias("line"))
 
 
@@ -34,8 +43,8 @@ def list_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each ``file_name`` with the time at which its last line landed. A folder's files aren't opened."""
     if isinstance(source, DataFrame):
         return summarize(source, ["file_name"], landed_ms="max(landed_ms)")
-    folder = Folder(spark, source).required()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
+    folder = _fully_readable(Folder(spark, source))
+    files = spark.read.format("binaryFile").options(**_ANY_FILE).load(folder.path)
     return files.select(*_file_columns(folder))
 
 
@@ -60,6 +69,14 @@ def read_pair_export(spark: SparkSession, path: str, schema: StructType = DOCUME
     return from_pairs(spark.read.text(path).toDF("line"), schema)
 
 
+def _fully_readable(folder: Folder) -> Folder:
+    """The folder, or a ValueError that names the device logs in it that Spark would pass over."""
+    hidden = [name for name in folder.required().names(f"[_.]*{LOG_MARK[1:]}*") if not name.endswith(".crc")]
+    if logs := [name for name in hidden if LOG_MARK in name and SESSION_LOG_MARK not in name.lower()]:
+        raise ValueError(f"rename these logs in {folder.path}, which start with '_' or '.': {', '.join(logs)}")
+    return folder
+
+
 def _file_columns(folder: Folder) -> list[Column]:
     # Spark gives a file's path as a URI, in which '+' stands for itself and not for a space.
     depth = len([part for part in folder.path.split("/") if part])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.joins import join_on, restrict
 from fleetgauge.operators.rows import derive, keep_greatest
 from fleetgauge.periods import checked_epoch
 from fleetgauge.schema import CONTINUOUS_STREAMS, SERIES, SERIES_ANALYTIC
@@ -22,16 +22,18 @@ def analyze_live(
     """Keep every series' statistics or histogram current.
 
     Spark's state holds one small entry per tally, never a whole histogram. The tallies that a
-    micro-batch changed are completed from the stored documents of just those series.
+    micro-batch changed are completed from the stored documents of just those series. The target's
+    files are sorted by device, so a small batch reads only the pages that hold its devices.
     """
-    table = Table(feed.sparkSession, target, SERIES_ANALYTIC, key=SERIES)
+    table = Table(feed.sparkSession, target, SERIES_ANALYTIC, key=SERIES, order=["device_id"])
 
     def write(batch: DataFrame, name: str) -> None:
         if not table.batches():
             table.upsert(documents(batch), name)
             return
         with cached(batch) as changed:
-            touched = join_on(table.read(), changed.select(*SERIES).distinct(), SERIES, "left_semi")
+            series = changed.where("NOT continuous").select(*SERIES).distinct()
+            touched = join_on(restrict(table.read(), series, "device_id"), series, SERIES, "left_semi")
             entries = touched.select(*SERIES, F.inline("accumulators").alias("name", "points"))
             unchanged = join_on(entries, changed.select(*SERIES, "name"), [*SERIES, "name"], "left_anti")
             complete = changed.unionByName(derive(unchanged, continuous="false"), allowMissingColumns=True)

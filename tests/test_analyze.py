@@ -4,12 +4,11 @@ import pytest
 
 from fleetgauge.periods import DAY, HOUR
 from fleetgauge.plans.analyze import analyze_datapoints, analyze_json_lines
+from fleetgauge.plans.copies import clone_store
 from fleetgauge.plans.daily import refresh_daily
 from fleetgauge.plans.export import export_store
 from fleetgauge.plans.keyed import insert_keyed, keyed_table, upsert_keyed
-from fleetgauge.queries.dataset import table_path
-from fleetgauge.reports import history
-from fleetgauge.sources.store import read_analytics, read_long_histograms, read_store
+from fleetgauge.sources.store import read_analytics, read_store
 from tests.comparing import assert_same
 from tests.making import frame, point, write_files, write_rows
 from tests.stopping import stopped_runs
@@ -57,27 +56,30 @@ def test_other_streams_can_be_continuous_and_extremes_can_compare_as_text(spark,
     assert_same(contents(documents), [*expected, DOCUMENTS[1]])
 
 
-def test_a_histogram_too_long_for_its_document_is_stored_whole_beside_it(spark, store, tmp_path):
-    def analyze(work):
-        return analyze_datapoints(spark, store, str(work), HOUR, 1, max_values=1)
-
-    for work in stopped_runs(tmp_path, analyze):
-        documents = analyze(work)
-        assert_same(contents(documents), [DOCUMENTS[0], ("presence", None, None), DOCUMENTS[2]])
-        key = documents.where("datastream_id = 'presence'").first().analytic_id
-        entries = read_long_histograms(spark, str(work)).select("analytic_id", "name", "count")
-        assert_same(entries, [(key, *entry) for entry in DOCUMENTS[1][2]])
-
-
-def test_history_is_the_same_wherever_long_histograms_are_stored(spark, hostile_folder, tmp_path):
-    source, inline, apart = table_path(hostile_folder), f"{tmp_path}/inline", f"{tmp_path}/apart"
-    for hours in (None, 1):
-        analyze_datapoints(spark, source, inline, DAY, hours)
-        analyze_datapoints(spark, source, apart, DAY, hours, max_values=3)
-    current, long = read_store(spark, source).where("point_id > 0"), read_long_histograms(spark, apart)
-    assert not long.isEmpty()
-    for report in (history.lifetime_value_counts, history.histogram_drift):
-        assert_same(report(read_analytics(spark, apart), current, long), report(read_analytics(spark, inline), current))
+def test_a_document_holds_its_whole_histogram_however_long(spark, tmp_path):
+    rows = frame(spark, [point(key, key, f"{key:05}", "location") for key in range(20_000)])
+    document = analyze_datapoints(spark, rows, f"{tmp_path}/out", 0).first()
+    assert document.accumulators == [(f"{key:05}", 1) for key in range(20_000)]
+
+
+@pytest.mark.parametrize("kind", ["table", "plain files", "export"])
+def test_the_same_call_over_new_input_is_a_new_run(spark, tmp_path, kind):
+    source, target = f"{tmp_path}/source", f"{tmp_path}/out"
+    for number, device in enumerate("ab", start=1):
+        rows = [point(number, 5, "-80", device=device)]
+        if kind == "table":
+            clone_store(spark, frame(spark, rows), source)
+        elif kind == "plain files":
+            write_rows(tmp_path / "source" / f"{device}.parquet", rows)
+        else:
+            write_files(tmp_path / "source" / "day", {device: [f'{{"datastreamId":"x","deviceId":"{device}"}}']})
+        for _ in ("run", "restart"):
+            if kind == "export":
+                documents = analyze_json_lines(spark, source, target, f"{tmp_path}/bad").documents
+            else:
+                documents = analyze_datapoints(spark, source, target, HOUR, 1)
+            assert documents.count() == number
+    assert read_analytics(spark, target).count() == 3
 
 
 def test_an_export_gives_the_documents_of_its_store_despite_corrupt_lines(spark, store, tmp_path):
@@ -114,6 +116,12 @@ def test_repeating_an_older_upsert_does_not_undo_a_newer_one(spark, store, tmp_p
     assert_same(documents.select("_id.datastream_id", "accumulators", "run"), expected)
 
 
+def test_an_upsert_cannot_take_the_number_of_an_insert(spark, store, tmp_path):
+    insert_keyed(spark, store, f"{tmp_path}/keyed", 6)
+    with pytest.raises(ValueError, match="next free number is 2"):
+        upsert_keyed(spark, store, f"{tmp_path}/keyed", run=1)
+
+
 def test_late_datapoints_correct_a_day_whose_rows_have_left_the_store(spark, tmp_path):
     early = [point(1, 5, "-80"), point(2, 6, "-90"), point(3, 7, "UP", "presence"), point(4, -1, "-70")]
     late = [point(5, 8, "-100", stored_ms=DAY), point(6, 9, "UP", "presence", stored_ms=DAY)]

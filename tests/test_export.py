@@ -9,7 +9,7 @@ from fleetgauge.plans.analyze import analyze_datapoints
 from fleetgauge.plans.export import JSON, PAIRS, export_analytics, export_store
 from fleetgauge.plans.keyed import insert_keyed
 from fleetgauge.plans.restore import restore_store
-from fleetgauge.schema import DOCUMENT_FIELDS
+from fleetgauge.schema import ANALYTIC, DOCUMENT_FIELDS
 from fleetgauge.sinks.quarantine import export_quarantine
 from fleetgauge.sources.store import read_store
 from tests.comparing import assert_same
@@ -91,6 +91,21 @@ def test_analytic_documents_are_exported_under_their_field_names(spark, tmp_path
     assert main["accumulators"] == keyed["accumulators"] == [{"name": None, "count": 1}]
 
 
+def test_figures_that_json_cannot_hold_are_exported_as_null_and_not_as_text(spark, tmp_path):
+    stats = {"count": 1, "avg": -80.5, "stddev": float("nan"), "max": float("inf"), "min": None}
+    source = write_rows(tmp_path / "source.parquet", [{"analytic_id": 1, "stats": stats}, {"analytic_id": 2}], ANALYTIC)
+    export_analytics(spark, source, f"{tmp_path}/out")
+    exported = [json.loads(line)["stats"] for line in sorted(lines_in(tmp_path / "out"))]
+    assert exported == [{"count": 1, "avg": -80.5, "stddev": None, "max": None, "min": None}, None]
+
+
+def test_an_export_of_a_store_that_has_changed_does_not_pass_for_a_restart(spark, store, tmp_path):
+    export_store(spark, store, f"{tmp_path}/out")
+    write_rows(tmp_path / "source.parquet", POINTS[:1])
+    with pytest.raises(FileExistsError):
+        export_store(spark, store, f"{tmp_path}/out")
+
+
 def test_an_export_restores_a_lost_store(spark, store, tmp_path):
     export_store(spark, store, f"{tmp_path}/out")
     restore_store(spark, f"{tmp_path}/out", f"{tmp_path}/restored", f"{tmp_path}/bad")

@@ -12,8 +12,9 @@ from fleetgauge.plans.chain import run_chain
 from fleetgauge.queries import loading
 from fleetgauge.queries.dataset import FIRST_RUN_AT
 from fleetgauge.sinks.quarantine import log_quarantine
+from fleetgauge.sources.feeds import follow_lines
 from fleetgauge.sources.store import read_analytics, read_store
-from fleetgauge.sources.text import read_lines
+from fleetgauge.sources.text import list_files, read_lines
 from tests.comparing import assert_same
 from tests.making import point, write_files, write_rows, write_tables
 from tests.stopping import failing_at_first, stopped_runs
@@ -74,6 +75,21 @@ def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
         ingest.load_logs(spark, f"{tmp_path}/typo", f"{tmp_path}/store", f"{tmp_path}/bad")
 
 
+@pytest.mark.parametrize("reader", [read_lines, list_files, follow_lines])
+def test_logs_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path, reader):
+    harmless = ["status.csv", "_SUCCESS", ".other.csv.crc", "_gprs_session.csv"]
+    reader(spark, write_files(tmp_path, dict.fromkeys(harmless, [])))
+    with pytest.raises(ValueError, match=r": \.csv, \.status\.csv, _status\.csv$"):
+        reader(spark, write_files(tmp_path, dict.fromkeys(["_status.csv", ".status.csv", ".csv"], ["ch;a;x;x;-80|1"])))
+
+
+def test_a_colon_in_a_file_name_is_no_obstacle(spark, tmp_path):
+    drop = write_files(tmp_path / "drop", {"status_10:00.csv": ["ch;a;x;x;-80|1"]})
+    ledger = ingest.load_new_logs(spark, drop, f"{tmp_path}/store", f"{tmp_path}/bad", f"{tmp_path}/ledger")
+    assert_same(ledger.select("file_name"), [("status_10:00.csv",)])
+    assert_same(contents(read_store(spark, f"{tmp_path}/store")), [("ch", "a", "coverage", 1, "-80")])
+
+
 def test_the_census_names_files_by_their_path_within_the_folder(spark, drop):
     census = file_census(read_lines(spark, drop))
     assert_same(census.select("file_name", "lines"), [(name, len(lines)) for name, lines in LOGS.items()])
@@ -157,3 +173,9 @@ def test_the_chain_for_a_later_window_does_not_load_old_files_again(spark, tmp_p
         drop = write_files(tmp_path / "drop", {f"status_{number}.csv": ["ch;a;x;x;-80|10"]})
         documents = run_chain(spark, drop, f"{tmp_path}/work", as_of=number, hours=1)
         assert_same(documents.select("stats.count"), [(number,)])
+
+
+def test_the_chain_for_the_same_window_takes_in_a_file_that_landed_since(spark, tmp_path):
+    for number in (1, 2):
+        drop = write_files(tmp_path / "drop", {f"status_{number}.csv": [f"ch;device{number};x;x;-80|10"]})
+        assert run_chain(spark, drop, f"{tmp_path}/work", as_of=0, hours=1).count() == number

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from fleetgauge.periods import DAY, HOUR, Period, last_hours, trailing_bound
+from fleetgauge.periods import DAY, HOUR, Period, after, trailing_bound, window_bound
 from tests.making import frame, point
 
 
@@ -41,6 +41,6 @@ def test_a_window_is_open_below_and_unbounded_above_but_a_period_is_closed(spark
     def keys(taken):
         return sorted(row.point_id for row in taken.collect())
 
-    assert keys(last_hours(rows, HOUR, 1)) == [2, 3, 4]
-    assert keys(last_hours(rows, None, None)) == [0, 1, 2, 3, 4]
+    assert keys(after(rows, window_bound(HOUR, 1))) == [2, 3, 4]
+    assert keys(after(rows, window_bound(None, None))) == [0, 1, 2, 3, 4]
     assert keys(Period(0, HOUR).select(rows)) == [1, 2, 3]

@@ -112,11 +112,15 @@ def test_result_is_the_same_without_broadcasts(spark, hostile_folder, as_if_huge
     assert_equals_sql(spark, hostile_folder, query)
 
 
-@each(QUERIES)
+@each([query for query in QUERIES if query is not snapshots.snapshot_lifecycle])
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+def test_an_empty_snapshot_goes_through_all_its_stages(spark, empty_folder):
+    assert_equals_sql(spark, empty_folder, snapshots.snapshot_lifecycle)
+
+
 @each(QUERIES)
 def test_extreme_numbers_fail_no_query_and_no_plan_pairs_all_rows(spark, extreme_folder, capsys, query):
     result = query(spark, extreme_folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.periods import HOUR
 from fleetgauge.plans.snapshot import SNAPSHOT_COLUMNS, Liveness, check_liveness, publish_table, run_sql
+from fleetgauge.sinks.folders import Folder
 from tests.comparing import assert_same
 from tests.making import frame, point
 
@@ -28,14 +29,33 @@ def test_analysts_query_it_by_its_default_name_in_their_own_session(spark, store
     assert_same(answer, [(2,)])
 
 
-def test_it_is_replaced_only_on_request_and_running_queries_go_on(spark, store, table, tmp_path):
-    running = publish_table(spark, store, table=table)
+def test_an_external_one_is_replaced_only_on_request_and_running_queries_go_on(spark, store, table, tmp_path):
+    running = publish_table(spark, store, table=table, location=str(tmp_path))
     with pytest.raises(FileExistsError):
         publish_table(spark, store, HOUR + 1, 1, table)
     assert publish_table(spark, store, HOUR + 1, 1, table, True, f"{tmp_path}/it's here").count() == 1
     assert running.count() == 2
 
 
+@pytest.mark.parametrize("external", [False, True])
+def test_an_analyst_who_read_the_old_snapshot_sees_its_replacement(spark, store, table, tmp_path, external):
+    analyst, location = spark.newSession(), str(tmp_path) if external else None
+    for as_of, points in [(HOUR, 2), (HOUR + 1, 1)]:
+        publish_table(spark, store, as_of, 1, table, True, location)
+        assert_same(run_sql(analyst, f"SELECT count(it.value) FROM `default`.{table} it WHERE 1.5 > 0"), [(points,)])
+
+
+def test_a_managed_one_leaves_no_file_behind_when_it_is_replaced_or_dropped(spark, store, table):
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    publish_table(spark, store, table=table)
+    with pytest.raises(FileExistsError):
+        publish_table(spark, store, table=table)
+    publish_table(spark, store, table=table, replace=True)
+    assert warehouse.names(f"{table}*") == [table]
+    spark.sql(f"DROP TABLE {table}")
+    assert warehouse.names(f"{table}*") == []
+
+
 def test_a_failed_replacement_leaves_the_old_snapshot(spark, store, table):
     publish_table(spark, store, table=table)
     failing = store.withColumn("value", F.raise_error("a made-up failure").cast("string"))

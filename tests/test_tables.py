@@ -1,5 +1,6 @@
 """Output that appears whole or not at all, and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -61,6 +62,18 @@ def test_upserts_replace_and_delete_by_key_through_a_compaction(table, rows, mon
     assert_same(earlier, [(1, "a"), (2, "b"), (None, "c")])
 
 
+def test_small_upserts_are_folded_together_and_never_rewrite_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    table.upsert(spark.range(1_000).selectExpr("id AS key", "'old' AS text"))
+    for number in range(10):
+        table.upsert(rows((number % 4, f"v{number}"), (100 + number, None)), delete_where="text IS NULL")
+    assert [it.kind for it in table.batches() if it.kind != tables.UPSERT] == [tables.APPEND, *[tables.FOLD] * 3]
+    assert len(table.superseded()) == 11
+    without_key = Table(spark, table.folder.path, FIELDS).read()
+    assert_same(without_key.where("text != 'old'"), [(0, "v8"), (1, "v9"), (2, "v6"), (3, "v7")])
+    assert without_key.count() == 990
+
+
 def test_plain_files_in_the_folder_are_part_of_the_table(table, rows, tmp_path):
     write_rows(tmp_path / "a table" / "old.parquet", [{"key": 1, "text": "a"}, {"key": 2, "text": "b"}], FIELDS)
     table.upsert(rows((2, "c")))
@@ -110,7 +123,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "trial").startswith(f"file:{named}/")
     kept = checkpointed(spark.range(3))
-    assert Folder(spark, named).names("*/rdd-*")
+    assert list(Path(named).glob("*/rdd-*"))
     assert kept.count() == 3
 
 

@@ -89,3 +89,33 @@ def test_rewrites_keep_the_name_of_the_log_that_a_row_came_from(spark, tmp_path)
     archive.apply_retention(spark, store, old, HOUR, 1)
     assert_same(store_table(spark, store).read().select("value", "file_name"), [(None, "status.csv")])
     assert_same(spark.read.parquet(old).select("value", "file_name"), [("-80", "status.csv")])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [copies.clone_store, copies.write_deduplicated, copies.write_with_calendar, copies.write_with_repaired_clocks],
+    ids=lambda job: job.__name__,
+)
+def test_copies_carry_the_name_of_the_log_exactly_if_their_source_has_it(spark, tmp_path, job):
+    drop = write_files(tmp_path / "drop", {"status.csv": ["ch;a;x;x;-80|0"]})
+    load_logs(spark, drop, f"{tmp_path}/store", f"{tmp_path}/bad")
+    job(spark, f"{tmp_path}/store", f"{tmp_path}/copy")
+    assert_same(job(spark, f"{tmp_path}/copy", f"{tmp_path}/second").select("file_name"), [("status.csv",)])
+    assert "file_name" not in job(spark, write_rows(tmp_path / "plain.parquet", POINTS), f"{tmp_path}/other").columns
+
+
+def test_a_restored_row_replaces_its_archived_version_even_on_another_day(spark, tmp_path):
+    restored = [point(2, 0, "-70"), point(4, -5, "moved"), POINTS[1]]
+
+    def retain(work):
+        archive.apply_retention(spark, f"{work}/store", f"{work}/archive", DAY + HOUR, 1)
+
+    def prepare(work):
+        copies.clone_store(spark, frame(spark, POINTS), f"{work}/store")
+        retain(work)
+        copies.clone_store(spark, frame(spark, restored), f"{work}/store")
+
+    for work in stopped_runs(tmp_path, retain, prepare):
+        retain(work)
+        assert_same(archive.read_archive(spark, f"{work}/archive").drop("day_start"), [*restored, POINTS[3]])
+        assert_same(read_store(spark, f"{work}/store"), [POINTS[0], *POINTS[5:]])
