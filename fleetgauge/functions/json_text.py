@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
 _NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _INTEGER = re.compile(r"[+-]?[0-9]+")
+_SPACE = re.compile(r"[ \t\r\n]*")
+_CLOSING = {dict: "}", list: "]"}
 _SEPARATOR = re.compile(r"\s*[{:,]\s*")
 # Half of a surrogate pair can be written as an escape, but not stored as UTF-8.
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -58,14 +60,57 @@ def count_fields(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parser() -> json.JSONDecoder:
     # Handing NaN and Infinity to int() makes them the errors that the JSON grammar says they are.
-    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+    return _AnyDepthDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+
+
+class _AnyDepthDecoder(json.JSONDecoder):
+    """Python's parser recurses. Where a value is too deep for that, brackets are tracked in a list instead."""
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            return self._without_recursion(s, idx)
+
+    def _without_recursion(self, text: str, at: int) -> tuple[object, int]:
+        def skip(sign: str, required: bool = False) -> bool:
+            nonlocal at
+            at = _SPACE.match(text, at).end()
+            if found := text.startswith(sign, at):
+                at = _SPACE.match(text, at + 1).end()
+            elif required:
+                raise ValueError(f"expected {sign!r} at {at}")
+            return found
+
+        unclosed = [outermost := []]
+        while True:
+            container, name = unclosed[-1], None
+            if isinstance(container, dict):
+                if not text.startswith('"', at):
+                    raise ValueError(f"expected a name at {at}")
+                name, at = super().raw_decode(text, at)
+                skip(":", required=True)
+            value = {} if skip("{") else [] if skip("[") else None
+            if not (opened := value is not None):
+                value, at = super().raw_decode(text, at)
+            if name is None:
+                container.append(value)
+            else:
+                container[name] = value
+            if opened and not skip(_CLOSING[type(value)]):
+                unclosed.append(value)
+                continue
+            while len(unclosed) > 1 and not skip(","):
+                skip(_CLOSING[type(unclosed.pop())], required=True)
+            if len(unclosed) == 1:
+                return outermost[0], len(text[:at].rstrip())
 
 
 def _object_in(line: bytes | None, parser: json.JSONDecoder) -> dict | None:
     """The line's content if that is exactly one valid object. Of a repeated name the last value counts."""
     try:
         parsed = parser.decode(line.decode()) if line else None
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
 

@@ -35,6 +35,17 @@ def test_a_line_is_corrupt_unless_it_is_exactly_one_object(spark):
     assert decoded(spark, CORRUPT + valid, "corrupt") == dict.fromkeys(CORRUPT, True) | dict.fromkeys(valid, False)
 
 
+def test_no_depth_makes_a_valid_line_corrupt(spark):
+    def nested(innermost):
+        return '[ {"a" : 1, "b":' * 15_000 + innermost + "}, [] ]" * 15_000
+
+    valid = f'{{"value":{nested("{ }")} ,"other":7}}'
+    damaged = [f'{{"value":{nested(it)}}}' for it in ("", "[1,]", "[1 2]", "[}", '{"a"}', "{1:2}", "NaN", "1}")]
+    assert decoded(spark, [valid, *damaged], "value") == {valid: nested("{ }")} | dict.fromkeys(damaged)
+    profile = profile_fields(spark.createDataFrame([(line,) for line in [valid, *damaged]], "line string"))
+    assert_same(profile, [("value", "array", 1, 1.0), ("other", "number", 1, 1.0)])
+
+
 def test_nothing_is_taken_from_the_good_start_of_a_cut_line(spark):
     cut = spark.createDataFrame([('{"_id":1,"deviceId":"a","value":"x"',)], "line string")
     assert decode_lines(cut).drop("line").first() == (True, *[None] * 7)
