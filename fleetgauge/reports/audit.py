@@ -1,19 +1,19 @@
 """Checks on the data itself: defects, conflicts, delays and differences from an export."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import clock_fault
 from fleetgauge.functions.numbers import is_decimal
 from fleetgauge.operators import ranks, timeline
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import look_up, narrow_to
+from fleetgauge.operators.joins import join_back, narrow_to, shares_of
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.schema import CHANNEL, CONTINUOUS_STREAMS, DEVICE, IDENTITY, SERIES
-from fleetgauge.session import ROWS_PER_GROUP, checkpointed, limit_of, side_by_side
+from fleetgauge.session import checkpointed, side_by_side
 
 
 def quality_report(datapoints: DataFrame, period: Period) -> DataFrame:
@@ -50,12 +50,12 @@ def conflicts(datapoints: DataFrame) -> DataFrame:
     """The instants at which one series holds different values, and which of them was stored last."""
     taken = flat(datapoints.where("date.epoch IS NOT NULL AND value IS NOT NULL"))
     instant = [*SERIES, "date_epoch"]
-    # Few instants have several rows. Counting hashes finds them much faster than lists of values would.
-    hashed = derive(taken, instant=F.xxhash64(*instant))
-    crowded = checkpointed(summarize(hashed, ["instant"], points="count(*)").where("points > 1"))
-    values = summarize(
-        narrow_to(hashed, crowded, ["instant"]), IDENTITY, copies="count(*)", arrival="max(struct(stored_ms, point_id))"
-    )
+    # Few instants have a conflict. Comparing hashes finds them, so that lists are built for those alone.
+    hashed = derive(taken, instant=F.xxhash64(*instant), content=F.xxhash64("value"))
+    compared = summarize(hashed, ["instant"], differs="min(content) != max(content)", shares=shares_of("point_id"))
+    differing = checkpointed(compared.where("differs").drop("differs"))
+    involved = join_back(narrow_to(hashed, differing, ["instant"]), differing, ["instant"], spread_by="point_id")
+    values = summarize(involved, IDENTITY, copies="count(*)", arrival="max(struct(stored_ms, point_id))")
     return summarize(
         values,
         instant,
@@ -70,59 +70,43 @@ def arrival_lag(datapoints: DataFrame, period: Period, late_after: int = HOUR) -
 
     A lag that doesn't fit 64 bits counts as the nearest one that does.
     """
+    # The store is read once. All figures come from this narrow table, in which copies are one row.
+    timings = summarize(flat(period.select(datapoints)), [*SERIES, "stored_ms", "date_epoch"], points="count(*)")
     taken = derive(
-        flat(period.select(datapoints)).select("point_id", *SERIES, "date_epoch", "stored_ms"),
+        checkpointed(timings),
         lag=f"coalesce(try_subtract(stored_ms, date_epoch), IF(stored_ms < date_epoch, {-(2**63)}L, {2**63 - 1}L))",
     )
-    spark, wanted = datapoints.sparkSession, {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100"}
-
-    def counts() -> DataFrame:
-        late = F.count_if(F.col("lag") > late_after)
-        series = checkpointed(summarize(taken, SERIES, points="count(*)", max_ms="max(lag)", late=late))
-        busy = series.where(F.col("points") > limit_of(spark, ROWS_PER_GROUP)).select(*SERIES)
-        return series.unionByName(_overtaken(taken, busy), allowMissingColumns=True)
-
-    lags, counted = side_by_side(
-        spark, lambda: ranks.values_at_ranks(taken.select("point_id", *CHANNEL, "lag"), CHANNEL, "lag", wanted), counts
+    wanted = {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100"}
+    lags, overtaken = side_by_side(
+        datapoints.sparkSession,
+        lambda: ranks.values_at_ranks(taken, CHANNEL, "lag", wanted, weight="points"),
+        lambda: _overtaken(taken),
     )
     return summarize(
-        lags.unionByName(counted, allowMissingColumns=True),
+        taken.unionByName(lags, allowMissingColumns=True).unionByName(overtaken, allowMissingColumns=True),
         CHANNEL,
         points="sum(points)",
-        **{name: f"max({name})" for name in (*wanted, "max_ms")},
-        late="sum(late)",
+        **{name: f"max({name})" for name in wanted},
+        max_ms="max(lag)",
+        late=F.sum(F.when(F.col("lag") > late_after, F.col("points")).otherwise(0)),
         out_of_order="coalesce(sum(overtaken), 0)",
     )
 
 
-def _overtaken(rows: DataFrame, busy: DataFrame) -> DataFrame:
-    """Counts, by channel, of the rows that were stored after a row of the same series with a later epoch.
-
-    A quiet series is simply sorted in one task. The ``busy`` ones are split up.
-    """
-    busy = checkpointed(derive(busy, series=F.monotonically_increasing_id()))
-    along = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("stored_ms", "date_epoch")
-    quiet = derive(
-        look_up(rows, busy, SERIES, "point_id", "left_anti"),
-        reached=F.max("date_epoch").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    counts = quiet.where("date_epoch < reached").selectExpr(*CHANNEL, "1L AS overtaken")
-    if busy.isEmpty():
-        return counts
-    in_busy = _overtaken_in_slices(look_up(rows, busy, SERIES, "point_id").drop(*SERIES))
-    return counts.union(in_busy.join(busy, "series").select(*CHANNEL, "overtaken"))
-
-
-def _overtaken_in_slices(rows: DataFrame) -> DataFrame:
-    arrival = ["series", "stored_ms"]
-    arrivals = summarize(rows, arrival, points="count(*)", oldest="min(date_epoch)", newest="max(date_epoch)")
-    reached = {"reached": timeline.greatest("newest")}
-    swept = timeline.running(arrivals, ["series"], reached, "stored_ms", inclusive=False)
-    behind = checkpointed(swept.where("oldest < reached"))
+def _overtaken(timings: DataFrame) -> DataFrame:
+    """Counts, by channel, of the rows that were stored after a row of the same series with a later epoch."""
+    arrival = [*SERIES, "stored_ms"]
+    extent = {"oldest": "min(date_epoch)", "newest": "max(date_epoch)", "shares": shares_of("date_epoch")}
+    arrivals = summarize(timings, arrival, arrived="sum(points)", **extent)
+    swept = timeline.running(arrivals, SERIES, {"reached": timeline.greatest("newest")}, "stored_ms", inclusive=False)
+    # As a struct, a key matches even where parts of it are null.
+    behind = checkpointed(derive(swept.where("oldest < reached"), arrival=F.struct(*arrival)))
     # Rows that were stored together need a second look only if some were overtaken and some not.
-    partly = look_up(rows, behind.where("newest >= reached"), arrival, "point_id").where("date_epoch < reached")
-    wholly = behind.where("newest < reached").select("series", "points")
-    return summarize(wholly.union(partly.selectExpr("series", "1L")), ["series"], overtaken="sum(points)")
+    mixed = behind.where("newest >= reached").select("arrival", "reached", "shares")
+    rows = narrow_to(derive(timings, arrival=F.struct(*arrival)), mixed, ["arrival"])
+    partly = join_back(rows, mixed, ["arrival"], spread_by="date_epoch").where("date_epoch < reached")
+    wholly = behind.where("newest < reached").selectExpr(*CHANNEL, "arrived AS overtaken")
+    return wholly.union(partly.select(*CHANNEL, "points"))
 
 
 def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: Period) -> DataFrame:
