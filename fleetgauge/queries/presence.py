@@ -86,7 +86,7 @@ WITH steps AS (
     FROM {_CHANNEL_REPORTS}
 ), levels AS (
     SELECT DISTINCT {sql.CHANNEL_KEYS}, date_epoch, sum(step) OVER so_far AS down,
-        sum(step) OVER so_far >= greatest(3, sum(joins) OVER so_far / 5) AS large
+        sum(step) OVER so_far >= greatest(3, sum(joins) OVER (PARTITION BY {sql.CHANNEL_KEYS}) / 5) AS large
     FROM steps WINDOW so_far AS (PARTITION BY {sql.CHANNEL_KEYS} ORDER BY date_epoch)
 )
 SELECT {sql.CHANNEL_KEYS}, min(date_epoch) AS start_epoch, last(next_epoch ORDER BY date_epoch) AS end_epoch,

@@ -97,10 +97,13 @@ def peak_concurrent_outages(datapoints: DataFrame, period: Period) -> DataFrame:
 def incidents(datapoints: DataFrame, period: Period, min_percent: int = 20, min_devices: int = 3) -> DataFrame:
     """The stretches in which so much of a channel was down together that the network is the likely cause.
 
-    The percentage is of the devices that had reported by then. An open incident has no end.
+    The percentage is of all devices that reported their presence in the channel during the period.
+    An open incident has no end.
     """
-    is_large = (F.col("level") >= min_devices) & (F.col("level") * 100 >= F.col("devices") * min_percent)
-    marked = derive(_levels(datapoints, period), large=is_large, depth="-level")
+    levels = checkpointed(_levels(datapoints, period))
+    sized = look_up(levels, checkpointed(summarize(levels, CHANNEL, fleet="max(devices)")), CHANNEL, "date_epoch")
+    is_large = (F.col("level") >= min_devices) & (F.col("level") * 100 >= F.col("fleet") * min_percent)
+    marked = derive(sized, large=is_large, depth="-level")
     stretches = timeline.runs(marked, CHANNEL, "large", least=["depth"])
     return stretches.where("large").selectExpr(
         *CHANNEL, "first_epoch AS start_epoch", "next_epoch AS end_epoch", "-depth AS peak_down"
