@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.learning.features import BEHAVIOUR_FEATURES, device_features
+from fleetgauge.learning.features import behaviour_features
 from fleetgauge.learning.models import Scaling, weighted_sum
 from fleetgauge.operators.ranks import rank_descending
 from fleetgauge.operators.rows import derive, summarize
@@ -33,7 +33,7 @@ class NormalBehaviour:
 
     @classmethod
     def fit(cls, features: DataFrame) -> "NormalBehaviour":
-        scaling = Scaling.fit(features, list(BEHAVIOUR_FEATURES))
+        scaling = Scaling.fit(features, features.drop("device_id").columns)
         size = len(scaling.features)
         points = features.selectExpr(f"array({', '.join(scaling.terms(_LIMIT))}) AS point")
         # One result row per feature: its mean, and the means of its products with all features.
@@ -64,7 +64,7 @@ class NormalBehaviour:
 
 def rank_unusual(datapoints: DataFrame, period: Period) -> tuple[DataFrame, NormalBehaviour]:
     """Every device with its score and ``place``, 1 being the most unusual, and the learned model."""
-    features = checkpointed(device_features(datapoints, period, BEHAVIOUR_FEATURES))
+    features = checkpointed(behaviour_features(datapoints, period))
     model = NormalBehaviour.fit(features)
     ranked = rank_descending(checkpointed(model.score(features)), "score", "place", spread_by="device_id")
     return ranked.select("device_id", "place", "score", "reason", "deviation"), model

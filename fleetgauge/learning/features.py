@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import geo
 from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators.datapoints import BY_DEVICE, DOWN, UP, WEAK_DBM
+from fleetgauge.operators.joins import look_up
 from fleetgauge.operators.rows import derive, summarize
 from fleetgauge.periods import DAY, HOUR, Period
 from fleetgauge.schema import COVERAGE, IDENTIFIER_STREAMS, LOCATION, PRESENCE
+from fleetgauge.session import checkpointed
 
 # What a modem can measure, in dBm. Other numbers, such as 99, are status codes.
 PLAUSIBLE_DBM = (-150, -20)
@@ -35,6 +37,8 @@ BEHAVIOUR_FEATURES = {
     "diagnostic_share": "avg(int(datastream_id <=> 'diagnostic'))",
     "changed_identifiers": " + ".join(f"int(NOT min({name}) <=> max({name}))" for name in IDENTIFIER_STREAMS),
 }
+# Streams whose latest value is judged by how few devices share it.
+EQUIPMENT_STREAMS = ("manufacturer", "firmware")
 
 
 def plausible(reading: str) -> str:
@@ -66,3 +70,18 @@ def device_features(datapoints: DataFrame, period: Period, features: dict[str, s
         **{it: f"IF(datastream_id = '{it}' AND value != '', xxhash64(value), NULL)" for it in IDENTIFIER_STREAMS},
     )
     return summarize(typed, BY_DEVICE, **features)
+
+
+def behaviour_features(datapoints: DataFrame, period: Period) -> DataFrame:
+    """The ``BEHAVIOUR_FEATURES`` of each device, and how rare its maker and its maker's firmware are in the fleet."""
+    latest = {
+        name: f"max_by(xxhash64(value), IF(datastream_id = '{name}' AND value != '', point_id, NULL))"
+        for name in EQUIPMENT_STREAMS
+    }
+    devices = features = checkpointed(device_features(datapoints, period, BEHAVIOUR_FEATURES | latest))
+    fleet = devices.count()
+    for depth, name in enumerate(EQUIPMENT_STREAMS, 1):
+        kind = EQUIPMENT_STREAMS[:depth]
+        rarity = summarize(devices.where(f"{name} IS NOT NULL"), kind, **{f"{name}_rarity": f"ln({fleet} / count(*))"})
+        features = look_up(features, rarity, kind, spread_by="device_id", how="left")
+    return features.drop(*EQUIPMENT_STREAMS)

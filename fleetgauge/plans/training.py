@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.learning.anomalies import NormalBehaviour, rank_unusual
 from fleetgauge.learning.faults import FaultModel, score_fleet
-from fleetgauge.learning.features import BEHAVIOUR_FEATURES, device_features
+from fleetgauge.learning.features import behaviour_features
 from fleetgauge.learning.models import load_model, save_model
 from fleetgauge.learning.outages import OutageModel, outage_examples
 from fleetgauge.learning.segments import SegmentModel, segment_features
@@ -68,4 +68,4 @@ def train_behaviour(datapoints: DataFrame, period: Period, model: str, overwrite
 def score_behaviour(datapoints: DataFrame, period: Period, model: str) -> DataFrame:
     """Each device's distance from a saved normal behaviour, with its most unusual feature."""
     normal = load_model(datapoints.sparkSession, NormalBehaviour, model)
-    return normal.score(device_features(datapoints, period, BEHAVIOUR_FEATURES))
+    return normal.score(behaviour_features(datapoints, period))
