@@ -174,11 +174,10 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], lookups: Mapping[str,
         _is_edge=f"lag(_at) {along} IS NULL OR lead(_at) {along} IS NULL",
         **{name: f"{lookup} {along}" for name, lookup in lookups.items()},
     )
-    across = derive(
-        derive(inside, _slice="IF(_is_edge, NULL, _slice)"),
-        **{name: f"coalesce({name}, {lookup} {along})" for name, lookup in lookups.items()},
-    )
-    return across.drop("_at", "_slice", "_is_edge")
+    # Both parts read one shuffle, and only the edges are shuffled again.
+    across = {name: f"coalesce({name}, {lookup} {_over(keys, '_at')})" for name, lookup in lookups.items()}
+    edges = derive(inside.where("_is_edge"), **across)
+    return inside.where("NOT _is_edge").unionByName(edges).drop("_at", "_slice", "_is_edge")
 
 
 def _seeds(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:

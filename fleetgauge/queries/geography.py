@@ -36,6 +36,56 @@ SELECT device_id, from_epoch, date_epoch AS to_epoch, leg AS km, leg / ((date_ep
 FROM {_LEGS} WHERE km > 1 AND kmh > 300"""
 
 
+def _kilometres(one: str, other: str) -> str:
+    return f"""2 * 6371 * asin(least(1, sqrt(sin(radians({one}.lat - {other}.lat) / 2) ** 2
+        + cos(radians({one}.lat)) * cos(radians({other}.lat)) * sin(radians({one}.lon - {other}.lon) / 2) ** 2)))"""
+
+
+def device_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where each device stayed within 200 m for half an hour, and the trips between them."""
+    return geography.stops(PERIOD.select(datapoints(spark, data_dir)))
+
+
+DEVICE_STOPS_SQL = f"""
+WITH RECURSIVE track AS MATERIALIZED (
+    SELECT device_id, date_epoch, lat, lon, row_number() OVER along AS step, sum(leg) OVER along AS odometer
+    FROM {_LEGS} WINDOW along AS (PARTITION BY device_id ORDER BY date_epoch)
+), walk AS (
+    SELECT *, struct_pack(date_epoch, lat, lon) AS anchor FROM track WHERE step = 1
+    UNION ALL
+    SELECT t.*, if({_kilometres("t", "w.anchor")} <= 0.2, w.anchor, struct_pack(t.date_epoch, t.lat, t.lon))
+    FROM walk w JOIN track t ON t.device_id = w.device_id AND t.step = w.step + 1
+)
+SELECT device_id, min(date_epoch) AS start_epoch, max(date_epoch) AS end_epoch,
+    min(anchor.lat) AS latitude, min(anchor.lon) AS longitude, count(*) AS positions,
+    min(date_epoch) - lag(max(date_epoch)) OVER logbook AS trip_ms,
+    min(odometer) - lag(max(odometer)) OVER logbook AS trip_km
+FROM walk GROUP BY device_id, anchor HAVING max(date_epoch) - min(date_epoch) >= {HOUR // 2}
+WINDOW logbook AS (PARTITION BY device_id ORDER BY min(date_epoch))"""
+
+
+def coverage_vs_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's coverage in the period against that of the five devices nearest to it."""
+    return geography.neighbour_comparison(PERIOD.select(datapoints(spark, data_dir)))
+
+
+COVERAGE_VS_NEIGHBOURS_SQL = f"""
+WITH sites AS (
+    FROM (SELECT device_id, median(lat) AS lat, median(lon) AS lon
+        FROM {sql.POSITIONS} WHERE {sql.IN_PERIOD} GROUP BY 1)
+    JOIN (SELECT device_id, avg(reading) AS avg FROM {sql.READINGS} WHERE {sql.IN_PERIOD} GROUP BY 1) USING (device_id)
+), closest AS (
+    SELECT a.device_id, b.device_id AS other, b.avg AS other_avg,
+        round(1000 * {_kilometres("a", "b")})::BIGINT AS metres
+    FROM sites a JOIN sites b ON a.device_id <> b.device_id
+    QUALIFY row_number() OVER (PARTITION BY a.device_id ORDER BY metres, other) <= 5
+)
+SELECT device_id, lat AS latitude, lon AS longitude, avg,
+    coalesce(list(other ORDER BY metres, other) FILTER (other IS NOT NULL), []) AS neighbours,
+    max(metres) AS reach_m, avg(other_avg) AS neighbour_avg, avg - neighbour_avg AS shift
+FROM sites LEFT JOIN closest USING (device_id) GROUP BY device_id, lat, lon, avg"""
+
+
 def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage on a grid of 64 cells per degree."""
     return geography.coverage_map(datapoints(spark, data_dir))

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import geo
 from fleetgauge.functions.clock import floor_to
-from fleetgauge.functions.geo import distance_km
+from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.components import connected_components
-from fleetgauge.operators.datapoints import BY_DEVICE, placed, positions, reading_totals, readings
-from fleetgauge.operators.rows import derive, summarize
-from fleetgauge.periods import DAY, HOUR
+from fleetgauge.operators.datapoints import BY_DEVICE, placed, positions, reading_totals, readings, reports
+from fleetgauge.operators.nearest import nearest
+from fleetgauge.operators.ranks import percentiles
+from fleetgauge.operators.rows import derive, derive_once, summarize
+from fleetgauge.operators.visits import with_anchors
+from fleetgauge.periods import DAY, HOUR, MINUTE
+from fleetgauge.schema import COVERAGE, LOCATION
 from fleetgauge.session import checkpointed
 
 CELLS_PER_DEGREE = 64
@@ -40,18 +45,72 @@ def position_jumps(datapoints: DataFrame, above_kmh: float = 300.0, above_km: fl
     return legs.where((F.col("km") > above_km) & (F.col("kmh") > above_kmh))
 
 
+def stops(datapoints: DataFrame, within_km: float = 0.2, at_least: int = 30 * MINUTE) -> DataFrame:
+    """Each device's logbook: where it stayed ``within_km`` of one spot for ``at_least`` ms, and its trips there.
+
+    A trip runs along all positions from the end of the stop before. A device's first stop has none.
+    """
+    track = checkpointed(_legs(datapoints).selectExpr(*BY_DEVICE, "date_epoch", "lat", "lon", "coalesce(km, 0D) AS km"))
+    travelled = timeline.running(track.drop("lat", "lon"), BY_DEVICE, {"odometer": timeline.total("km")})
+    visits = summarize(
+        with_anchors(track, "device_id", within_km).join(travelled, [*BY_DEVICE, "date_epoch"]),
+        [*BY_DEVICE, "anchor.date_epoch", "anchor.lat", "anchor.lon"],
+        end_epoch="max(date_epoch)",
+        positions="count(*)",
+        arrived_km="min(odometer)",
+        left_km="max(odometer)",
+    )
+    stayed = checkpointed(visits.where(F.try_subtract("end_epoch", "date_epoch") >= at_least))
+    return timeline.with_previous(stayed, BY_DEVICE, ["end_epoch", "left_km"]).selectExpr(
+        *BY_DEVICE,
+        "date_epoch AS start_epoch",
+        "end_epoch",
+        "lat AS latitude",
+        "lon AS longitude",
+        "positions",
+        "try_subtract(date_epoch, previous_end_epoch) AS trip_ms",
+        "arrived_km - previous_left_km AS trip_km",
+    )
+
+
+def neighbour_comparison(datapoints: DataFrame, neighbours: int = 5) -> DataFrame:
+    """Each device's mean coverage against that of the devices nearest to it, which tells a bad device from a bad place.
+
+    A device's site is the median of its latitudes and that of its longitudes.
+    """
+    taken = placed(datapoints)
+    coordinates = positions(taken).selectExpr("point_id", *BY_DEVICE, "posexplode(array(lat, lon)) AS (axis, degrees)")
+    medians = percentiles(checkpointed(coordinates), [*BY_DEVICE, "axis"], "degrees", {"median": 0.5})
+    places = summarize(medians, BY_DEVICE, lat="min_by(median, axis)", lon="max_by(median, axis)")
+    sites = checkpointed(places.join(summarize(readings(taken), BY_DEVICE, avg="avg(reading)"), "device_id"))
+    around = summarize(
+        nearest(sites, "device_id", neighbours),
+        BY_DEVICE,
+        neighbours="sort_array(collect_list(struct(metres, neighbour.device_id))).device_id",
+        reach_m="max(metres)",
+        neighbour_avg="avg(neighbour.avg)",
+    )
+    compared = derive(
+        sites.join(around, "device_id", "left"), neighbours="coalesce(neighbours, array())", shift="avg - neighbour_avg"
+    )
+    return compared.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+
+
 def coverage_map(datapoints: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Coverage per grid cell, with each reading placed at its device's last known position."""
-    taken = placed(datapoints)
-    cells = derive(
-        positions(taken),
-        cell_lat=f"int(floor(lat * {cells_per_degree}))",
-        cell_lon=f"int(floor(lon * {cells_per_degree}))",
+    is_fix = (F.col("datastream_id") == LOCATION) & geo.is_position("value")
+    fix = F.struct("point_id", geo.latitude("value").alias("lat"), geo.longitude("value").alias("lon"))
+    parsed = derive_once(
+        reports(placed(datapoints), COVERAGE, LOCATION),
+        reading=F.when(F.col("datastream_id") == COVERAGE, to_decimal("value")),
+        fix=F.when(is_fix, fix),
     )
-    track = timeline.one_per_instant(cells, BY_DEVICE, _CELL)
-    located = timeline.as_of(reading_totals(readings(taken)), track, BY_DEVICE, _CELL)
+    cells = {f"cell_{it}": f"max_by(int(floor(fix.{it} * {cells_per_degree})), fix.point_id)" for it in ("lat", "lon")}
+    # One scan reads both streams. The sweep then reads this much smaller table twice.
+    instants = checkpointed(reading_totals(parsed, **cells))
+    located = timeline.running(instants, BY_DEVICE, {name: timeline.latest(name) for name in _CELL})
     return summarize(
-        located.where("cell_lat IS NOT NULL"),
+        located.where("cell_lat IS NOT NULL AND count > 0"),
         _CELL,
         readings="sum(count)",
         devices="count(DISTINCT device_id)",
@@ -81,7 +140,7 @@ def _legs(datapoints: DataFrame) -> DataFrame:
     """Each position with the ``km`` from the device's previous one, null for its first."""
     track = timeline.one_per_instant(positions(placed(datapoints)), BY_DEVICE, ["lat", "lon"])
     paired = timeline.with_previous(track, BY_DEVICE, ["date_epoch", "lat", "lon"])
-    return derive(paired, km=distance_km("previous_lat", "previous_lon", "lat", "lon"))
+    return derive(paired, km=geo.distance_km("previous_lat", "previous_lon", "lat", "lon"))
 
 
 def _coordinates(number: str, prefix: str) -> list[str]:

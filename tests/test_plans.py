@@ -8,6 +8,8 @@ from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.log_lines import accepted, parse_lines
 from fleetgauge.queries import coverage, dataset, geography, presence
+from fleetgauge.reports import audit
+from fleetgauge.reports.geography import coverage_map
 
 
 @pytest.fixture
@@ -46,7 +48,29 @@ def test_a_filter_on_decoded_columns_does_not_decode_twice(spark, hostile_folder
     ids=lambda query: query.__name__,
 )
 def test_no_window_takes_a_whole_device(spark, hostile_folder, plan_of, query):
-    plan = plan_of(query(spark, hostile_folder))
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
-    assert windows and all("_slice" in window for window in windows)
+    rows = query(spark, hostile_folder)
+    rows.collect()
+    plan = plan_of(rows).partition("Initial Plan")[0]
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe.*\n((?:.*\n)*?.*Exchange.*\n.*\n.*)", plan)
+    # A window is either within a slice, or is sent only the rows that lack a neighbour within theirs.
+    assert windows and all("_slice" in keys or "Filter (isnull(" in below for keys, below in windows)
     assert plan.count("FileScan") == 1 and "EqualTo(datastream_id," in plan and "LessThanOrEqual(date.epoch," in plan
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [
+        pytest.param(lambda rows: audit.arrival_lag(rows, dataset.PERIOD), 1, id="arrival_lag"),
+        pytest.param(audit.conflicts, 2, id="conflicts"),
+        pytest.param(coverage_map, 1, id="coverage_map"),
+    ],
+)
+def test_how_often_a_report_reads_a_huge_store(spark, hostile_folder, as_if_huge, report, scans):
+    store, passes = dataset.datapoints(spark, hostile_folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    report(store.mapInArrow(counted, store.schema)).collect()
+    assert passes.value == scans
