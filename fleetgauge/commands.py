@@ -11,12 +11,24 @@ from fleetgauge.plans import (
     export,
     ingest,
     keyed,
+    offboard,
     restore,
     sketches,
     snapshot,
     training,
 )
-from fleetgauge.reports import audit, coverage, devices, estimates, geography, history, presence, signal, streams
+from fleetgauge.reports import (
+    audit,
+    coverage,
+    devices,
+    estimates,
+    geography,
+    history,
+    maintenance,
+    presence,
+    signal,
+    streams,
+)
 from fleetgauge.streaming import correlation, movement, series, sessions
 from fleetgauge.streaming import coverage as live_coverage
 
@@ -37,6 +49,8 @@ JOBS = {
     "snapshot": snapshot.publish_table,
     "liveness": snapshot.check_liveness,
     "clone": copies.clone_store,
+    "migrate": copies.migrate_table,
+    "offboard": offboard.offboard,
     "dedupe": copies.write_deduplicated,
     "fill-calendar": copies.write_with_calendar,
     "repair-clocks": copies.write_with_repaired_clocks,
@@ -105,6 +119,10 @@ REPORTS = {
     "equipment": devices.coverage_by_equipment,
     "shared-identifiers": devices.shared_identifiers,
     "identity-clusters": devices.identity_clusters,
+    "batteries": maintenance.battery_outlook,
+    "firmware-effects": maintenance.firmware_effects,
+    "stops": geography.stops,
+    "neighbours": geography.neighbour_comparison,
     "distance": geography.daily_distance,
     "position-jumps": geography.position_jumps,
     "map": geography.coverage_map,

@@ -16,8 +16,10 @@ from fleetgauge.queries import (
     learning,
     live,
     loading,
+    maintenance,
     presence,
     snapshots,
+    storage,
     upkeep,
 )
 
@@ -27,10 +29,12 @@ _FAMILIES = (
     analytics,
     snapshots,
     upkeep,
+    storage,
     history,
     coverage,
     presence,
     devices,
+    maintenance,
     geography,
     live,
     estimates,
