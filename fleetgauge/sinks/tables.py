@@ -137,10 +137,11 @@ class Table:
 
         Rows may be left out if they don't meet ``days``, a condition on ``day_start``.
         """
-        batches = current(self.batches())
+        if not (batches := current(self.batches())):
+            return self._load([self.folder.path] if self.exists() else [], self.schema)
         rows = self.scan([it for it in batches if it.kind not in (UPSERT, FOLD)], f"({days}) AND {untrimmed(batches)}")
-        if not batches or batches[0].kind != REPLACE:
-            rows = rows.unionByName(self.read_plain())
+        if batches[0].kind != REPLACE and (plain := self.plain_paths()):
+            rows = rows.unionByName(self._load(plain, self.schema, basePath=self.folder.path))
         if (changes := self.changes(batches)) is None:
             return rows
         untouched = join_on(rows, changes.select(*self.key), self.key, "left_anti")
@@ -150,12 +151,6 @@ class Table:
         """The rows of one finished write."""
         return self.scan(self.batches(batch_name(name)))
 
-    def read_plain(self) -> DataFrame:
-        """The rows of the files outside all batches."""
-        if self.exists() and not self.batches():
-            return self._load([self.folder.path], self.schema)
-        return self._load(self.plain_paths(), self.schema, basePath=self.folder.path)
-
     def scan(self, batches: Sequence[Batch], folders: str = "true") -> DataFrame:
         """The rows of some batches. ``folders`` picks days by ``day_start`` and by the ``number`` of their batch."""
         paths = [batch.path for batch in batches]

@@ -25,7 +25,7 @@ def follow_table(
     files_per_batch: int | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """The datapoints of a file, a folder or a store, as a stream that gives each once.
+    """The rows of a file, a folder or a store, as a stream that gives each once.
 
     Given the ``checkpoint`` of the job that it feeds, a store's stream starts with what the store held
     when that job first ran, and goes on with every row that is loaded, cloned or restored into it.
@@ -50,7 +50,8 @@ def follow_table(
     held = current([batch for batch in batches if batch.number <= start])
     numbers = [batch.number for batch in held] + ([] if held and held[0].kind == REPLACE else [0])
     rows = files.where(F.col("number").isin(numbers) | (F.col("number") > start) & (F.col("kind") == APPEND))
-    rows = derive(rows, day_start=floor_to("date.epoch", DAY)).where(untrimmed(held))
+    if table.by_day:
+        rows = derive(rows, day_start=floor_to("date.epoch", DAY)).where(untrimmed(held))
     if (changes := table.changes(held)) is not None:
         restated = changes.select("point_id", "_batch")
         rows = rows.join(restated, "point_id", "left").where("(number < _batch) IS NOT TRUE")
