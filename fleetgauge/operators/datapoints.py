@@ -51,9 +51,8 @@ def readings(datapoints: DataFrame, stream: str = COVERAGE) -> DataFrame:
 
 def reading_totals(taken: DataFrame, **measures: str | Column) -> DataFrame:
     """Per device and instant, the ``count``, ``total`` and ``least`` of readings, and any ``measures``."""
-    return summarize(
-        taken, [*BY_DEVICE, "date_epoch"], count="count(*)", total="sum(reading)", least="min(reading)", **measures
-    )
+    totals = {"count": "count(reading)", "total": "sum(reading)", "least": "min(reading)"}
+    return summarize(taken, [*BY_DEVICE, "date_epoch"], **totals, **measures)
 
 
 def positions(datapoints: DataFrame) -> DataFrame:
