@@ -71,7 +71,8 @@ class ChatTemplate:
     @cached_property
     def _frames(self) -> dict[str | None, re.Pattern]:
         frames = {
-            name: f"{re.escape(role.opening)}(?P<text>.*?){re.escape(role.closing)}" for name, role in self.roles.items()
+            name: f"{re.escape(role.opening)}(?P<text>.*?){re.escape(role.closing)}"
+            for name, role in self.roles.items()
         }
         frames[None] = "{}(?P<role>.*?){}(?P<text>.*?){}".format(*map(re.escape, self.other_role))
         return {name: re.compile(frame, re.DOTALL) for name, frame in frames.items()}

@@ -82,7 +82,8 @@ class _ShingleFilter:
             cells = dense.take((shingles >> (64 - _CELL_BITS)).view(np.int64))
             present = (cells >> (shingles & 63)) & (cells >> (shingles >> 6 & 63)) & 1
             word = np.flatnonzero(present.astype(bool) & (words.room >= width))
-            return pa.table({"word": word, "shingle": shingles[word].view(np.int64), "width": np.full(len(word), width)})
+            widths = np.full(len(word), width)
+            return pa.table({"word": word, "shingle": shingles[word].view(np.int64), "width": widths})
 
         for batch in small_batches(batches):
             words = _words(batch)
@@ -111,13 +112,14 @@ def _windows(benchmark: DataFrame, window_words: int, width: int) -> DataFrame:
             words = _words(batch)
             first = np.flatnonzero(words.room >= np.minimum(words.counts[words.owners], window_words))
             lengths = np.minimum(words.room[first], window_words).astype(np.int64)
-            shingles = np.maximum(lengths - width + 1, 1)
+            sizes = np.maximum(lengths - width + 1, 1)
+            shingles = words.shingles(width)[ranges(first, sizes)].view(np.int64)
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"].take(words.owners[first]),
                     "length": lengths.astype(np.int32),
                     "words": words.joined(ranges(first, lengths), offsets_of(lengths)),
-                    "shingles": as_lists(offsets_of(shingles), words.shingles(width)[ranges(first, shingles)].view("i8")),
+                    "shingles": as_lists(offsets_of(sizes), shingles),
                 }
             )
 

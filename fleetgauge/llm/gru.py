@@ -88,7 +88,8 @@ class Network:
         mean, square = np.zeros((2, len(self.weights)), np.float32)
         state = np.zeros((lanes, self.hidden), np.float32)
         for update, start in enumerate(range(0, steps, window), 1):
-            _, gradient, state = network.gradient(inputs[start : start + window], targets[start : start + window], state)
+            within = slice(start, start + window)
+            _, gradient, state = network.gradient(inputs[within], targets[within], state)
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
             unbiased = math.sqrt(1 - _SQUARE_DECAY**update) / (1 - _MEAN_DECAY**update)
@@ -96,7 +97,9 @@ class Network:
             network.weights[:] -= annealed * unbiased * mean / (np.sqrt(square) + _EPSILON)
         return network
 
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
         """The mean loss of a window of (steps, lanes) tokens, its gradient, and the state after it."""
         parts, gradient = self.parts(), np.zeros_like(self.weights)
         slopes, flat = self.parts(gradient), (-1, self.hidden)

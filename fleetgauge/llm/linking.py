@@ -76,8 +76,8 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(ordered.distinct())
         ends = edges.selectExpr("high", "low", "explode(array(high, low)) AS node")
         # In a star, a node with a lesser neighbour has no other.
-        measures = {"parent": "min(low)", "settled": "count(*) = 1 OR min(low) = node", "shares": shares_of("high, low")}
-        nodes = stored(summarize(ends, ["node"], **measures))
+        settled = "count(*) = 1 OR min(low) = node"
+        nodes = stored(summarize(ends, ["node"], parent="min(low)", settled=settled, shares=shares_of("high, low")))
         release_unused(edges.sparkSession)
         if nodes.where("NOT settled").isEmpty():
             return nodes.selectExpr("node", "parent AS component")

@@ -100,7 +100,7 @@ class PieceEncoder:
     @cached_property
     def _keeps_text(self) -> bool:
         """Whether the model leaves text as it is. If it doesn't, nothing is proven and texts are encoded whole."""
-        probe = "A  \tﬁé "
+        probe = "A  \tﬁe\u0301 "
         return self._model.normalize(probe).endswith(probe.replace(" ", _SPACE_MARK))
 
 

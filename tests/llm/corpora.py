@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "ONE",
     "Two words",
     "two\twords\n",
-    "É é İ ß no\xa0break wide space",
+    "É é İ ß no\xa0break wide\u2003space",
     "nul\x00byte nul\x00 nul",
     "📶 emoji 𠀀 and 漢字",
     "abcdefgh abcdefghi abcdefghj " + "x" * 5_000,

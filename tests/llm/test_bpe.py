@@ -13,7 +13,8 @@ from tests.comparing import assert_same
 from tests.llm.corpora import ODD_TEXTS, table
 
 PARTS = ["'", "'s", "'re", "'ll", "'S", "l", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "a" * 7, "." * 9, "0" * 5]
-PARTS += ["the", "é", "½", "📶", "՘", "<|endoftext|>", "<|endoftext|", "!"]
+PARTS += ["the", "é", "½", "📶", "\u0558", "<|endoftext|>", "<|endoftext|", "!"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def codec():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_the_librarys_and_decode_to_the_text(library, codec, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -44,7 +45,8 @@ def test_every_row_is_encoded_whole(spark, library):
 def test_damaged_lists_of_ids_decode_as_in_the_library(spark, library):
     # Made up: an emoji cut in half, an id beyond the vocabulary, and the special token.
     damaged = [library.encode("📶").ids[0], 64, 999_999, 50_256]
-    lists = spark.createDataFrame([(1, damaged), (2, None), (None, [None, -7, 64])], "doc_id long, token_ids array<long>")
+    rows = [(1, damaged), (2, None), (None, [None, -7, 64])]
+    lists = spark.createDataFrame(rows, "doc_id long, token_ids array<long>")
     expected = [(1, library.decode(damaged, skip_special_tokens=False)), (2, ""), (None, "a")]
     assert_same(bpe.decode(lists, tokenizer_path(BYTE_BPE)), expected)
 

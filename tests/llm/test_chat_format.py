@@ -55,7 +55,7 @@ def test_hostile_texts_and_odd_rows_come_back_exactly(spark):
 
     expected = []
     for conv_id, text in texts.items():
-        own = sorted((turn is None, turn or 0, role or "", said or "") for it, turn, role, said in rows if it == conv_id)
+        own = sorted((at is None, at or 0, role or "", said or "") for it, at, role, said in rows if it == conv_id)
         assert list(INSTRUCT.parse(text)) == [turn[2:] for turn in own]
         learnt = "".join(said for *_, role, said in own if role == "assistant")
         spoken = "".join(f"{role}\n{said}\n" for *_, role, said in own)

@@ -26,7 +26,9 @@ def test_links_that_pass_the_leader_by_are_found_across_tiles(spark, monkeypatch
         "abs(a.place - b.place) <= 3",
         lambda pairs: pairs.where("(a + b) % 5 != 0"),
     )
-    least = least_reachable(places, lambda a, b: buckets[a] & buckets[b] and abs(places[a] - places[b]) <= 3 and (a + b) % 5)
+    least = least_reachable(
+        places, lambda a, b: buckets[a] & buckets[b] and abs(places[a] - places[b]) <= 3 and (a + b) % 5
+    )
     assert_same(labels, [(node, root) for node, root in least.items() if list(least.values()).count(root) > 1])
 
 

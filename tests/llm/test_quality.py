@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fleetgauge.llm import quality, queries
+from fleetgauge.operators.rows import summarize
 from tests.comparing import assert_same
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, prose, table
 
@@ -66,5 +67,5 @@ def test_without_labels_or_documents(spark):
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    recalls = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit")
+    recalls = summarize(judged.where("held_out"), ["quality"], recall="avg(int(predicted = quality))")
     assert [recall > 0.9 for _, recall in recalls.collect()] == [True, True]

@@ -13,7 +13,8 @@ from fleetgauge.llm.words import Words
 from tests.comparing import assert_same
 from tests.llm.corpora import lowered, spaced_words, table
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "é", "\x00", "abcdefg", " ", " ", "\n"])).map("".join), min_size=1)
+PARTS = ["a", "A", "é", "\x00", "abcdefg", " ", " ", "\n"]
+TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1)
 
 
 @settings(deadline=None)
