@@ -6,6 +6,7 @@ vectors are broadcast; each task multiplies them with a block of its documents a
 every cosine exactly, and the nearest examples vote, weighted by their similarity.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, scramble
+from fleetgauge.llm.arrays import scramble
 from fleetgauge.llm.frames import slices_of, texts_of
 from fleetgauge.llm.words import Words
 from fleetgauge.operators.rows import summarize
@@ -48,7 +49,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 16_384, dim
     """Learn from the documents that have a row of ``doc_id`` and ``quality`` (0 or 1) in ``labels``.
 
     Of those, at most ``max_examples`` are taken, picked by a hash of their id. That bounds what is
-    collected (4 KiB an example) and broadcast (4 bytes an example and dimension). Null ids, null
+    collected (up to 4 KiB an example) and broadcast (4 bytes an example and dimension). Null ids, null
     labels and texts without words teach nothing. Several labels for one id count as their mean, and
     several texts for one id as one of them.
     """
@@ -57,17 +58,14 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 16_384, dim
     present = summarize(marks, ["doc_id"], label="avg(quality)").join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        counts = np.concatenate([term_counts(block) for block in _blocks(texts)])
-        return as_lists(np.arange(len(texts) + 1) * _TERMS, counts.ravel())
+        rows = (row for block in _blocks(texts) for row in term_counts(block))
+        return pa.array([zlib.compress(row, level=1) if row.any() else None for row in rows], pa.binary())
 
     counted = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", terms("text").alias("terms"))
-    sample = summarize(counted, ["doc_id", "label"], terms="max(terms)").toArrow()
-    order = np.argsort(sample["doc_id"].to_numpy())
-    counts = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    order = order[counts.any(axis=1)[order]]
-    return _analyse(counts[order], sample["label"].to_numpy()[order], dimensions)
+    sample = sorted(summarize(counted, ["doc_id", "label"], terms="max(terms)").dropna().collect())
+    return _analyse([row.terms for row in sample], np.array([row.label for row in sample]), dimensions)
 
 
 def score(documents: DataFrame, model: QualityModel, neighbours: int = 15, column: str = "score") -> DataFrame:
@@ -118,14 +116,20 @@ def vote(model: QualityModel, counts: np.ndarray, neighbours: int) -> np.ndarray
     return np.where(counts.any(axis=1), scores.clip(0, 1), 0.0)
 
 
-def _analyse(counts: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
-    """A truncated singular value decomposition of the examples' damped tf-idf rows."""
-    rarity = (1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
-    rows = np.sqrt(counts, out=counts)
-    rows *= rarity
-    rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
-    axes = np.linalg.eigh(rows.T @ rows).eigenvectors[:, -dimensions:]
-    return QualityModel(rarity[:, None] * axes, _unit(rows @ axes), labels)
+def _analyse(packed: list[bytes], labels: np.ndarray, dimensions: int) -> QualityModel:
+    """A truncated singular value decomposition of the examples' damped tf-idf rows, unpacked a block at a time."""
+
+    def damped() -> Iterator[np.ndarray]:
+        for first in range(0, len(packed) or 1, _BLOCK_ROWS):
+            content = b"".join(map(zlib.decompress, packed[first : first + _BLOCK_ROWS]))
+            yield np.sqrt(np.frombuffer(content, np.float32)).reshape(-1, _TERMS)
+
+    holders = sum(np.count_nonzero(rows, axis=0) for rows in damped())
+    rarity = (1 + np.log((1 + len(packed)) / (1 + holders))).astype(np.float32)
+    weighted = (_unit(rows * rarity) for rows in damped())
+    axes = np.linalg.eigh(sum(rows.T @ rows for rows in weighted)).eigenvectors[:, -dimensions:]
+    projection = rarity[:, None] * axes
+    return QualityModel(projection, np.concatenate([_unit(rows @ projection) for rows in damped()]), labels)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
