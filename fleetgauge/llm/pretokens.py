@@ -23,14 +23,16 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 @cache
 def character_kinds() -> np.ndarray:
     """The kind of every code point. Unicode keeps gaining letters, so this asks the tokenizers library's own tables."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, members in {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}.items():
-        kinds[_code_points(normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters))] = kind
+    # The library takes a hundred bytes a character, so it is asked in parts. Surrogates are no characters.
+    for points in np.array_split(np.r_[:0xD800, 0xE000 : len(kinds)].astype("<u4"), 32):
+        characters = points.tobytes().decode("utf-32-le")
+        for kind, members in {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}.items():
+            kinds[_code_points(normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters))] = kind
     return kinds
 
 
-def split_pieces(texts: Sequence[str], kinds: np.ndarray, atoms: re.Pattern | None) -> tuple[pa.BinaryArray, np.ndarray]:
+def split_pieces(texts: Sequence[str], kinds: np.ndarray, atoms: re.Pattern | None) -> tuple[pa.Array, np.ndarray]:
     """The UTF-8 pieces of all texts, and how many each text has. What ``atoms`` matches is a piece of its own."""
     joined = "".join(texts)
     points = _code_points(joined)
