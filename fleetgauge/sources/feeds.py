@@ -70,9 +70,11 @@ def _starting_version(table: Table, checkpoint: str | None) -> int:
         if batches and (len(batches) < batches[-1].number or batches[0].kind == REPLACE and not table.plain_paths()):
             raise ValueError(f"{table.folder.path} has lost its first writes, so a feed needs the job's checkpoint")
         return 0
-    notes = Folder(table.spark, checkpoint).child("feed_start")
+    progress = Folder(table.spark, checkpoint)
+    notes = progress.child("_feed_start")
     if not notes.names("[0-9]*"):
-        notes.mark(str(table.version()))
+        # A job that has run before without a note began with the first write.
+        notes.mark(str(0 if progress.names("[!_.]*") else table.version()))
     return int(notes.names("[0-9]*")[0])
 
 
