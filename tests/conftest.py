@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             # Four cores, and two attempts per task.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny plans, so compiling them is most of their cost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
