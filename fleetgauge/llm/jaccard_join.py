@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import as_lists, offsets_of, ranges, run_offsets, scramble
 from fleetgauge.llm.blocks import BLOCK_BYTES, KEY_VALUE, Blocks, add_values, records_of, short_key_mask, size_of
 from fleetgauge.llm.frames import stored, texts_of
-from fleetgauge.llm.linking import least_in_component, link_buckets, with_both
+from fleetgauge.llm.linking import every_candidate, least_in_component, link_buckets, with_both
 from fleetgauge.llm.words import Words
 from fleetgauge.operators.joins import join_back, shares_of
 from fleetgauge.operators.rows import summarize
 
+_WITHIN_BOUNDS = "a.n <= b.largest_partner AND b.n <= a.largest_partner"
+_OVERLAP = "bigint(size(array_intersect(of_a.tokens, of_b.tokens)))"
+
 
 def near_duplicates(
     documents: DataFrame,
@@ -43,48 +46,72 @@ def near_duplicates(
     is null. Rows that share an id are each linked by their own text. Neither ``orders`` nor
     ``block_bytes`` changes the result.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, orders) < 1:
-        raise ValueError("threshold must be over 0 and at most 1; shingle_words and orders must be positive")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = stored(_profiles(texts_of(documents), shingle_words, least, orders, block_bytes))
-
-    # Documents with equal sets are one node.
-    linkable = profiles.where("size(tokens) > 0")
-    sets = summarize(
-        linkable,
-        ["fingerprint"],
-        first_id="min(doc_id)",
-        shares=shares_of("doc_id"),
-        set="first(struct(n_shingles AS n, tokens, prefixes))",
+    join = _Join(documents, shingle_words, threshold, orders, block_bytes)
+    labels = link_buckets(join.members, "n / greatest(largest_partner, 1)", _WITHIN_BOUNDS, join.confirm)
+    named = join.sets.join(least_in_component(labels, join.sets, "first_id").hint("merge"), "node", "left")
+    return join.per_document(named, "coalesce(least, first_id)", "component_id")
+
+
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the set of every row, by the rules of ``near_duplicates``.
+
+    Documents with equal sets are represented by their least id. The first table has ``doc_id``, a
+    greater ``other_id`` and their ``similarity``; the second ``doc_id``, ``n_shingles`` and ``set_id``.
+    A group of n different near copies can have n squared links, so to find groups use ``near_duplicates``.
+    """
+    join = _Join(documents, shingle_words, threshold, orders, block_bytes)
+    links = join.confirm(every_candidate(join.members, _WITHIN_BOUNDS)).selectExpr(
+        "least(of_a.first_id, of_b.first_id) AS doc_id",
+        "greatest(of_a.first_id, of_b.first_id) AS other_id",
+        f"{_OVERLAP} / (of_a.n + of_b.n - {_OVERLAP}) AS similarity",
     )
-    sets = stored(sets.select(F.monotonically_increasing_id().alias("node"), "*", "set.*").drop("set"))
-
-    named = sets.join(least_in_component(_link(sets, least), sets, "first_id").hint("merge"), "node", "left")
-    named = named.selectExpr("fingerprint", "shares", "coalesce(least, first_id) AS component_id")
-    linked = join_back(linkable.select("doc_id", "n_shingles", "fingerprint"), named, ["fingerprint"], "doc_id")
-    alone = profiles.where("size(tokens) = 0").select("doc_id", "n_shingles", "doc_id")
-    return linked.select("doc_id", "n_shingles", "component_id").union(alone)
-
-
-def _link(sets: DataFrame, least: Fraction) -> DataFrame:
-    part, whole = least.as_integer_ratio()
-    # From its first common token on, a set has ``rest`` tokens left. That bounds the overlap, and so
-    # the size of a partner.
-    members = sets.selectExpr("node", "n", "size(tokens) AS shared", "posexplode(prefixes[0]) AS (place, bucket)")
-    rest = "bigint(shared - place)"
-    members = members.selectExpr("bucket", "node", "n", f"{rest} * {part + whole} DIV {part} - n AS largest_partner")
-
-    further = sets.selectExpr("node", "slice(prefixes, 2, size(prefixes)) AS prefixes")
-    under_every_order = "forall(zip_with(of_a.prefixes, of_b.prefixes, (x, y) -> arrays_overlap(x, y)), met -> met)"
-    overlap = "bigint(size(array_intersect(of_a.tokens, of_b.tokens)))"
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        candidates = with_both(pairs, further).where(under_every_order).select(*pairs.columns)
-        compared = with_both(candidates, sets.select("node", "n", "tokens"))
-        return compared.where(f"{overlap} * {part + whole} >= (of_a.n + of_b.n) * {part}")
-
-    within_bounds = "a.n <= b.largest_partner AND b.n <= a.largest_partner"
-    return link_buckets(members, "n / greatest(largest_partner, 1)", within_bounds, confirm)
+    return links, join.per_document(join.sets, "first_id", "set_id")
+
+
+class _Join:
+    """The distinct ``sets`` that can link, each a node, and their prefixes as ``members`` of buckets."""
+
+    def __init__(self, documents: DataFrame, width: int, threshold: float, orders: int, block_bytes: int) -> None:
+        if not 0 < threshold <= 1 or min(width, orders) < 1:
+            raise ValueError("threshold must be over 0 and at most 1; shingle_words and orders must be positive")
+        least = Fraction(threshold).limit_denominator(1_000_000)
+        # Two sets link if their overlap is at least this part of their two sizes together.
+        self._part, self._whole = (least / (1 + least)).as_integer_ratio()
+        self._profiles = stored(_profiles(texts_of(documents), width, least, orders, block_bytes))
+        sets = summarize(
+            self._profiles.where("size(tokens) > 0"),
+            ["fingerprint"],
+            first_id="min(doc_id)",
+            shares=shares_of("doc_id"),
+            set="first(struct(n_shingles AS n, tokens, prefixes))",
+        )
+        self.sets = stored(sets.select(F.monotonically_increasing_id().alias("node"), "*", "set.*").drop("set"))
+
+        placed = self.sets.selectExpr("node", "n", "size(tokens) AS shared", "posexplode(prefixes[0]) AS (at, bucket)")
+        # The tokens that are left from the first common one on bound the overlap, and so the size of a partner.
+        largest_partner = f"bigint(shared - at) * {self._whole} DIV {self._part} - n AS largest_partner"
+        self.members = placed.selectExpr("bucket", "node", "n", largest_partner)
+
+    def confirm(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that share a prefix token under every further order, and then prove to be similar."""
+        further = self.sets.selectExpr("node", "slice(prefixes, 2, size(prefixes)) AS prefixes")
+        meetings = "zip_with(of_a.prefixes, of_b.prefixes, (x, y) -> arrays_overlap(x, y))"
+        candidates = with_both(pairs, further).where(f"forall({meetings}, met -> met)").select(*pairs.columns)
+        compared = with_both(candidates, self.sets.select("node", "first_id", "n", "tokens"))
+        return compared.where(f"{_OVERLAP} * {self._whole} >= (of_a.n + of_b.n) * {self._part}")
+
+    def per_document(self, sets: DataFrame, value: str, name: str) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles``, and a ``value`` of its set, or its own id if it cannot link."""
+        linkable = self._profiles.where("size(tokens) > 0").select("doc_id", "n_shingles", "fingerprint")
+        values = sets.selectExpr("fingerprint", "shares", f"{value} AS {name}")
+        found = join_back(linkable, values, ["fingerprint"], spread_by="doc_id").select("doc_id", "n_shingles", name)
+        return found.union(self._profiles.where("size(tokens) = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
 def _profiles(texts: DataFrame, width: int, least: Fraction, orders: int, block_bytes: int) -> DataFrame:

@@ -45,6 +45,17 @@ def link_buckets(
     return stored(regrouped.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct())
 
 
+def every_candidate(members: DataFrame, may_link: str) -> DataFrame:
+    """The distinct pairs of nodes ``a`` and ``b`` that share a bucket and may link, for when every link is wanted."""
+    sizes = summarize(members, ["bucket"], tiles=f"ceil(count(*) / {_TILE_MEMBERS})", shares=shares_of("node"))
+    packed = members.select("bucket", "node", F.struct(*members.drop("bucket").columns).alias("a"))
+    tiled = stored(join_back(packed, sizes, ["bucket"], spread_by="node"))
+    visitors = tiled.selectExpr("bucket", "explode(sequence(0, tiles - 1)) AS tile", "a")
+    residents = tiled.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "a AS b")
+    pairs = visitors.join(residents.hint("merge"), ["bucket", "tile"]).where(f"a.node > b.node AND ({may_link})")
+    return pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
+
+
 def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """``pairs`` with the ``table`` rows of their two nodes, as the structs ``of_a`` and ``of_b``.
 

@@ -2,19 +2,22 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
-from fleetgauge.llm.jaccard_join import near_duplicates
+from fleetgauge.llm.jaccard_join import near_duplicates, similar_pairs
 from tests.comparing import assert_same
 from tests.llm.corpora import ODD_TEXTS, edited, least_reachable, lowered, prose, spaced_words, table, unreliable_table
 
 
+def shingles_of(text, width):
+    words = spaced_words(lowered(text))
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
 def brute_force(rows, width, threshold):
-    sets = {}
-    for number, (doc_id, text) in enumerate(rows):
-        words = spaced_words(lowered(text))
-        sets[doc_id, number] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = {(doc_id, number): shingles_of(text, width) for number, (doc_id, text) in enumerate(rows)}
 
     def linked(a, b):
         common = len(sets[a] & sets[b])
@@ -43,6 +46,18 @@ def test_groups_equal_those_of_all_pairs(spark, width, threshold, orders):
     assert_same(found, brute_force(rows, width, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr("fleetgauge.llm.linking._TILE_MEMBERS", 4)
+    rows = list(enumerate(text for _, text in corpus(random.Random(1))))
+    sets = [shingles_of(text, 5) for _, text in rows]
+    set_ids = [sets.index(it) if it else doc_id for doc_id, it in enumerate(sets)]
+    pairs = combinations(sorted({set_id for set_id in set_ids if sets[set_id]}), 2)
+    compared = [(a, b, common / len(sets[a] | sets[b])) for a, b in pairs if (common := len(sets[a] & sets[b]))]
+    links, members = similar_pairs(table(spark, rows))
+    assert_same(links, [pair for pair in compared if pair[2] >= 0.8])
+    assert_same(members, [(doc_id, len(sets[doc_id]), set_id) for doc_id, set_id in enumerate(set_ids)])
+
+
 def test_a_pair_on_the_threshold_links_and_one_just_below_does_not(spark):
     def text(name, words):
         return " ".join(f"{name}{number}" for number in range(words))
