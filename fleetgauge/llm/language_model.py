@@ -5,7 +5,7 @@ Within that class a word's probability follows from its exact count in the corpu
 proper distribution over the whole vocabulary, however large. Those counts are never gathered in one
 place: each block of documents is told the counts of its own words.
 
-Training is one pass over all training documents, in a few rounds of growing size. In a round every
+Training is one pass over all training documents, in a few phases of growing size. In a phase every
 block trains its own copy of the network by truncated backpropagation, and Spark averages the copies.
 """
 
@@ -39,7 +39,7 @@ class Training:
     hidden: int = 16
     window: int = 16
     rate: float = 0.02
-    rounds: int = 3
+    phases: int = 3
     block_bytes: int = BLOCK_BYTES
 
 
@@ -144,10 +144,10 @@ def _vocabulary(counts: Pool, texts: int, size: int) -> _Vocabulary:
 
 def _train(texts: DataFrame, total_bytes: int, vocabulary: _Vocabulary, training: Training) -> Network:
     network = Network.untrained(vocabulary.masses, vocabulary.class_bounds(), training.hidden)
-    # Each round takes three times as many documents as all earlier ones together.
-    lots = 4 ** (training.rounds - 1)
+    # Each phase takes three times as many documents as all earlier ones together.
+    lots = 4 ** (training.phases - 1)
     lot = F.pmod(F.hash("doc_id", "text"), F.lit(lots))
-    for first, end in pairwise([0, *(4**number for number in range(training.rounds))]):
+    for first, end in pairwise([0, *(4**number for number in range(training.phases))]):
         count = max(math.ceil(total_bytes * (end - first) / lots / training.block_bytes), 1)
         network = _averaged(Blocks(texts.where(lot.between(first, end - 1)), count), network, vocabulary, training)
     return network
