@@ -109,9 +109,8 @@ class Blocks:
 
     @classmethod
     def sized(cls, texts: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Blocks of about ``block_bytes``, or smaller ones if that would leave shuffle partitions idle."""
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(texts, max(math.ceil(total_bytes / block_bytes), partitions))
+        """Blocks of about ``block_bytes``, or smaller ones if that would leave cores idle."""
+        return cls(texts, max(math.ceil(total_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism))
 
     def map(self, work: Callable[..., pa.Table], schema: str, *pools: Pool) -> DataFrame:
         """The rows that ``work`` makes of each block."""
