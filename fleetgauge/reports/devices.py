@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import floor_to, step_number
-from fleetgauge.functions.numbers import matches
+from fleetgauge.functions.numbers import matches, to_decimal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.components import connected_components
-from fleetgauge.operators.datapoints import BY_DEVICE, WEAK_DBM, flat, placed, reading_totals, readings, reports
+from fleetgauge.operators.datapoints import BY_DEVICE, WEAK_DBM, flat, placed, reading_totals, reports
 from fleetgauge.operators.joins import look_up, narrow_to
-from fleetgauge.operators.rows import derive, summarize
+from fleetgauge.operators.rows import derive, derive_once, summarize
 from fleetgauge.periods import DAY, HOUR, Period, checked_epoch
 from fleetgauge.schema import CHANNEL, COVERAGE, DEVICE, IDENTIFIER_STREAMS, INVENTORY_STREAMS, LOCATION, PRESENCE
 from fleetgauge.session import checkpointed
@@ -101,15 +101,14 @@ def firmware_adoption(datapoints: DataFrame, period: Period) -> DataFrame:
 def coverage_by_equipment(datapoints: DataFrame, weak_below: float = WEAK_DBM) -> DataFrame:
     """Coverage per maker and firmware, by what each device ran when it took the reading."""
     equipment = ("manufacturer", "firmware")
-    taken = placed(datapoints)
-    changes = summarize(
-        reports(taken, *equipment),
-        [*BY_DEVICE, "date_epoch"],
-        **{name: f"max_by(value, IF(datastream_id = '{name}', point_id, NULL))" for name in equipment},
+    taken = derive_once(
+        reports(placed(datapoints), COVERAGE, *equipment),
+        reading=F.when(F.col("datastream_id") == COVERAGE, to_decimal("value")),
     )
-    instants = reading_totals(readings(taken), weak=F.count_if(F.col("reading") < weak_below))
+    changes = {name: f"max_by(value, IF(datastream_id = '{name}', point_id, NULL))" for name in equipment}
+    instants = checkpointed(reading_totals(taken, weak=F.count_if(F.col("reading") < weak_below), **changes))
     return summarize(
-        timeline.as_of(instants, changes, BY_DEVICE, equipment),
+        timeline.running(instants, BY_DEVICE, {name: timeline.latest(name) for name in equipment}).where("count > 0"),
         equipment,
         readings="sum(count)",
         devices="count(DISTINCT device_id)",
