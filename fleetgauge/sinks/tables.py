@@ -163,6 +163,8 @@ class Table:
         """The last upsert of each key among the batches, with its ``_batch`` and ``_deleted``; None without any."""
         if not (paths := [batch.path for batch in batches if batch.kind in (UPSERT, FOLD)]):
             return None
+        if not self.key:
+            raise ValueError(f"{self.folder.path} has upserts, so it can be read only with its key")
         changes = self._load(paths, struct_of(self.schema, _batch=INT, _deleted=BOOLEAN))
         return keep_greatest(changes, self.key, ["_batch"]) if len(paths) > 1 else changes
 
