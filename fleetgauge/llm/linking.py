@@ -2,11 +2,15 @@
 
 Filters for similarity promise that any two similar things share a bucket. Comparing all pairs of a
 bucket would take the square of a large group of near copies, though a few links already connect it.
-So each member is first compared with its bucket's leader alone. After that, only pairs that are still
-in different components are compared. The components are exactly those of all similar pairs.
+So each member is first compared with its bucket's leader alone. Those that this leaves outside the
+bucket's largest component are strays. While there are many, they are compared with one of their own,
+which connects a group that its leader doesn't belong to. Last, the strays that are left meet all other
+components of their bucket. The components are exactly those of all similar pairs.
 """
 
+import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,8 @@ from fleetgauge.operators.rows import derive, summarize
 
 # A large bucket is compared in tiles of about this many members, each under a join key of its own.
 _TILE_MEMBERS = 500
+# Where a member has no more strays to meet than this on average, meeting them is cheaper than another pass.
+_FEW_STRAYS = 200
 
 
 def link_buckets(
@@ -37,12 +43,23 @@ def link_buckets(
     to_leader = led.where(f"a.node != b.node AND ({may_link})").selectExpr("a.node AS a", "b.node AS b")
     groups = components(confirm(to_leader.distinct()).select("a", "b"))
 
-    bridges = stored(confirm(_open_pairs(led, groups, may_link)).select("group_a", "group_b"))
-    if bridges.isEmpty():
-        return groups
-    merged = components(bridges)
-    regrouped = groups.join(merged.toDF("component", "merged").hint("merge"), "component", "left")
-    return stored(regrouped.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct())
+    def bridges(pairs: DataFrame) -> DataFrame:
+        candidates = pairs.where(may_link).selectExpr("a.node AS a", "b.node AS b", "group_a", "group_b")
+        return stored(confirm(candidates.distinct()).select("group_a", "group_b"))
+
+    followers, meetings_before = led.where("size > 2 AND a.node != b.node"), math.inf
+    for attempt in count():
+        divided = stored(_divided_buckets(followers, groups))
+        meetings, size = divided.selectExpr("sum(double(strays))", "count(*)").first()
+        if not size:
+            return groups
+        if not _FEW_STRAYS * size < meetings <= meetings_before / 2:
+            break
+        if (found := bridges(_pairs_with_one_stray(divided, attempt))).isEmpty():
+            break
+        groups, meetings_before = _merged(groups, found), meetings
+    found = bridges(_open_pairs(divided))
+    return groups if found.isEmpty() else _merged(groups, found)
 
 
 def every_candidate(members: DataFrame, may_link: str) -> DataFrame:
@@ -98,18 +115,40 @@ def components(edges: DataFrame) -> DataFrame:
         edges = edges.selectExpr("IF(above_high = low, high, above_high) AS a", "above_low AS b")
 
 
-def _open_pairs(led: DataFrame, groups: DataFrame, may_link: str) -> DataFrame:
-    """The candidates that would join two groups. One of each pair is outside its leader's group: a stray."""
-    members = led.where("size > 2 AND a.node != b.node").selectExpr(
-        "bucket", "a", "a.node AS group", "b.node AS main", f"ceil(size / {_TILE_MEMBERS}) AS tiles"
+def _merged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
+    """``groups`` after ``bridges`` have joined some of them. A node without links so far is a group of its own."""
+    merged = components(bridges)
+    regrouped = groups.join(merged.toDF("component", "merged").hint("merge"), "component", "left")
+    return stored(regrouped.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct())
+
+
+def _divided_buckets(followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members ``a`` of the buckets that hold several groups, with their ``group`` and the bucket's ``main`` one."""
+    labelled = followers.select("bucket", "a", "a.node").join(groups.hint("merge"), "node", "left")
+    members = labelled.selectExpr("bucket", "a", "coalesce(component, node) AS group")
+    buckets = summarize(
+        summarize(members, ["bucket", "group"], size="count(*)", shares=shares_of("a.node")),
+        ["bucket"],
+        main="max(struct(size, group)).group",
+        strays="sum(size) - max(size)",
+        tiles=f"ceil(sum(size) / {_TILE_MEMBERS})",
+        shares="bit_or(shares)",
     )
-    for name in ("group", "main"):
-        members = members.join(groups.toDF(name, "component").hint("merge"), name, "left")
-        members = derive(members, **{name: f"coalesce(component, {name})"}).drop("component")
-    members = stored(members)
-    strays = members.where("group != main").selectExpr(
+    return join_back(members, buckets.where("strays > 0"), ["bucket"], spread_by="a.node")
+
+
+def _pairs_with_one_stray(divided: DataFrame, seed: int) -> DataFrame:
+    """Each stray with one that is drawn from its bucket's strays, and so most likely from their largest group."""
+    strays = divided.where("group != main").selectExpr("bucket", "a", "group AS group_a")
+    lot = f"min(struct(xxhash64(a.node, {seed}) AS lot, a AS b, group_a AS group_b))"
+    drawn = summarize(strays, ["bucket"], drawn=lot, shares=shares_of("a.node")).select("bucket", "shares", "drawn.*")
+    return join_back(strays, drawn, ["bucket"], spread_by="a.node").where("group_a != group_b")
+
+
+def _open_pairs(divided: DataFrame) -> DataFrame:
+    """Every pair of a bucket that would join two groups. Its ``a`` is a stray."""
+    strays = divided.where("group != main").selectExpr(
         "bucket", "explode(sequence(0, tiles - 1)) AS tile", "a", "group AS group_a"
     )
-    others = members.selectExpr("bucket", "pmod(hash(a.node), tiles) AS tile", "a AS b", "group AS group_b", "main")
-    pairs = strays.join(others.hint("merge"), ["bucket", "tile"]).where("group_b = main OR group_b < group_a")
-    return pairs.where(may_link).selectExpr("a.node AS a", "b.node AS b", "group_a", "group_b").distinct()
+    others = divided.selectExpr("bucket", "pmod(hash(a.node), tiles) AS tile", "a AS b", "group AS group_b", "main")
+    return strays.join(others.hint("merge"), ["bucket", "tile"]).where("group_b = main OR group_b < group_a")

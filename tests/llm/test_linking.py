@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fleetgauge.llm import linking
 from tests.comparing import assert_same
 from tests.llm.corpora import least_reachable
@@ -14,8 +16,10 @@ def test_components_of_a_shuffled_chain_a_star_and_repeated_edges(spark):
     assert_same(linking.components(spark.createDataFrame(edges, "a long, b long")), expected)
 
 
-def test_links_that_pass_the_leader_by_are_found_across_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("few_strays", [0, 1_000])
+def test_links_that_pass_the_leader_by_are_found_across_tiles(spark, monkeypatch, few_strays):
     monkeypatch.setattr(linking, "_TILE_MEMBERS", 4)
+    monkeypatch.setattr(linking, "_FEW_STRAYS", few_strays)
     chance = random.Random(2)
     places = {node: chance.randrange(150) for node in range(80)}
     buckets = {node: set(chance.sample(range(5), 2)) for node in places}
@@ -42,3 +46,15 @@ def test_a_large_group_costs_one_comparison_a_member(spark):
     members = spark.range(5_000).selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "id AS node")
     assert_same(linking.link_buckets(members, "node", "true", confirm).groupBy("component").count(), [(0, 5_000)])
     assert sum(compared) == 4_999
+
+
+def test_a_large_group_under_an_outside_leader_costs_a_few_comparisons_a_member(spark):
+    compared = []
+
+    def confirm(pairs):
+        compared.append(pairs.count())
+        return pairs.where("a >= 0 AND b >= 0")
+
+    members = spark.range(-1, 5_000).selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "id AS node")
+    assert_same(linking.link_buckets(members, "node", "true", confirm).groupBy("component").count(), [(0, 5_000)])
+    assert sum(compared) < 3 * 5_000
