@@ -24,11 +24,12 @@ from fleetgauge.llm.blocks import BLOCK_BYTES, KEY_VALUE, Blocks, Pool, add_valu
 from fleetgauge.llm.frames import stored, texts_of
 from fleetgauge.llm.gru import END, Network
 from fleetgauge.llm.words import Words
+from fleetgauge.operators.rows import derive
 
 # What is added to every count, and to that of the one unknown word.
 SMOOTHING = 0.1
-# The copies of the network are averaged in this many slices, each by a task of its own.
-_WEIGHT_SLICES = 32
+# The copies of the network are averaged in this many slices, and in a tree whose nodes take this many copies each.
+_WEIGHT_SLICES, _COPIES_AT_ONCE = 32, 1_024
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,9 @@ def _averaged(blocks: Blocks, network: Network, vocabulary: _Vocabulary, trainin
         tokens = _Tokens(block)
         stream = tokens.stream(vocabulary.ids_of(tokens.counts["key"]))
         slices = np.array_split(network.trained(stream, training.window, training.rate).weights, _WEIGHT_SLICES)
-        return pa.table({"slice": range(len(slices)), "tokens": [len(stream)] * len(slices), "weights": slices})
+        whole = {"copy": block["block"][0], "tokens": len(stream)}
+        repeated = {name: pa.repeat(value, len(slices)) for name, value in whole.items()}
+        return pa.table({"slice": range(len(slices)), **repeated, "weights": slices})
 
     def mean(key: tuple[pa.Scalar, ...], copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed, tokens = 0.0, 0
@@ -168,10 +171,15 @@ def _averaged(blocks: Blocks, network: Network, vocabulary: _Vocabulary, trainin
             counts = batch["tokens"].to_numpy()
             summed = summed + counts @ batch["weights"].flatten().to_numpy().reshape(len(batch), -1)
             tokens += counts.sum()
-        yield pa.record_batch({"slice": [key[0].as_py()], "weights": [(summed / tokens).astype(np.float32)]})
-
-    copies = blocks.map(trained, "slice long, tokens long, weights array<float>")
-    slices = stored(copies.groupBy("slice").applyInArrow(mean, "slice long, weights array<float>")).toArrow()
+        place = {"slice": [key[0].as_py()], "copy": [key[1].as_py()]}
+        yield pa.record_batch({**place, "tokens": [tokens], "weights": [(summed / tokens).astype(np.float32)]})
+
+    schema = "slice long, copy long, tokens long, weights array<float>"
+    copies, taken_in = blocks.map(trained, schema), 1
+    while taken_in < blocks.count:
+        copies = derive(copies, copy=f"copy DIV {_COPIES_AT_ONCE}").groupBy("slice", "copy").applyInArrow(mean, schema)
+        taken_in *= _COPIES_AT_ONCE
+    slices = stored(copies).toArrow()
     if not len(slices):
         return network
     return replace(network, weights=slices.sort_by("slice")["weights"].combine_chunks().flatten().to_numpy())

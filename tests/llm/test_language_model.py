@@ -79,6 +79,16 @@ def test_counts_are_exact_and_the_network_learns_the_order_of_words(spark):
     assert by_id[-1].score > by_id[-1].base_score / 2 and by_id[-2].score < by_id[-2].base_score
 
 
+def test_averaging_the_copies_in_a_tree_gives_their_plain_mean(spark, monkeypatch):
+    chance = random.Random(4)
+    documents = table(spark, [(number, " ".join(prose(chance, chance.randrange(200), 30))) for number in range(60)])
+    training = Training(frequent_words=20, phases=1, block_bytes=4_000)
+    at_once = score_documents(documents, F.lit(False), training).orderBy("doc_id").collect()
+    monkeypatch.setattr("fleetgauge.llm.language_model._COPIES_AT_ONCE", 2)
+    in_a_tree = score_documents(documents, F.lit(False), training).orderBy("doc_id").collect()
+    assert [row.score for row in in_a_tree] == pytest.approx([row.score for row in at_once], rel=1e-5)
+
+
 def test_with_nothing_to_train_on(spark):
     (row,) = score_documents(table(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row[:-1] == (1, True, 3, 0, 0, 0.0) and -2 < row.score < 0
