@@ -114,7 +114,9 @@ REPORTS = {
     "register": devices.register,
     "inventory": devices.inventory_history,
     "channel-moves": devices.channel_moves,
+    "sim-swaps": devices.sim_swaps,
     "gaps": devices.reporting_gaps,
+    "completeness": devices.delivery_completeness,
     "firmware": devices.firmware_adoption,
     "equipment": devices.coverage_by_equipment,
     "shared-identifiers": devices.shared_identifiers,

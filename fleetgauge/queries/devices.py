@@ -145,3 +145,39 @@ SELECT device_id, lag(date_epoch) OVER along AS left_epoch, date_epoch AS arrive
 FROM {sql.last_per_instant(sql.POINTS, f"{sql.IN_PERIOD} AND '' NOT IN ({sql.DEVICE_KEYS})")}
 WINDOW along AS (PARTITION BY device_id ORDER BY date_epoch)
 QUALIFY from_organization_id <> to_organization_id OR from_channel_id <> to_channel_id"""
+
+
+def sim_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of SIM card during the period, and where each old card went."""
+    return devices.sim_swaps(datapoints(spark, data_dir), PERIOD)
+
+
+_CARDS = sql.last_per_instant(_IDENTIFIERS, f"datastream_id = 'icc' AND trim(value, '0') <> '' AND {sql.IN_PERIOD}")
+SIM_SWAPS_SQL = f"""
+WITH swaps AS (
+    SELECT device_id, value AS old_icc, lead(value) OVER along AS new_icc,
+        date_epoch AS last_epoch, lead(date_epoch) OVER along AS swapped_epoch
+    FROM {_CARDS} WINDOW along AS (PARTITION BY device_id ORDER BY date_epoch) QUALIFY new_icc <> old_icc
+)
+SELECT swaps.*, first(later.device_id ORDER BY later.date_epoch, later.device_id) AS next_device_id,
+    min(later.date_epoch) AS next_epoch
+FROM swaps LEFT JOIN {_CARDS} later ON later.value = old_icc AND later.date_epoch > last_epoch GROUP BY ALL"""
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its usual traffic each device failed to deliver on each whole day of the period."""
+    return devices.delivery_completeness(datapoints(spark, data_dir), PERIOD)
+
+
+DELIVERY_COMPLETENESS_SQL = f"""
+WITH days AS (
+    SELECT day * {DAY} AS day_start FROM range({PERIOD.first // DAY}, {PERIOD.last // DAY + 1}) numbers(day)
+    WHERE day_start >= {PERIOD.first} AND day_start + {DAY - 1} <= {PERIOD.last}
+), daily AS (
+    SELECT device_id, day_start, count(DISTINCT (datastream_id, date_epoch)) AS n
+    FROM {sql.POINTS} JOIN days ON date_epoch BETWEEN day_start AND day_start + {DAY - 1}
+    WHERE device_id IS NOT NULL GROUP BY ALL
+)
+SELECT device_id, day_start, coalesce(n, 0) AS reports, usual, greatest(1 - reports / usual, 0) AS missing_share
+FROM (SELECT device_id, min(day_start) AS since, median(n) AS usual FROM daily GROUP BY ALL)
+JOIN days ON day_start >= since LEFT JOIN daily USING (device_id, day_start)"""

@@ -83,6 +83,24 @@ def reporting_gaps(datapoints: DataFrame, period: Period, longer_than: int = 6 *
     ).where(F.col("gap_ms") > longer_than)
 
 
+def delivery_completeness(datapoints: DataFrame, period: Period) -> DataFrame:
+    """Per device and day, its ``reports`` and the share of its ``usual`` number that never reached the store.
+
+    A report is a stream and an instant, so copies hide no loss. Only whole days of the period count, from
+    a device's first on, and ``usual`` is the median of those on which it reported at all.
+    """
+    start, end = -(-period.first // DAY) * DAY, (period.last + 1) // DAY * DAY
+    taken = flat(placed(datapoints).where(f"date.epoch >= {start}L AND date.epoch < {end}L"))
+    sent = taken.select(*BY_DEVICE, "datastream_id", "date_epoch").distinct()
+    daily = summarize(sent, [*BY_DEVICE, floor_to("date_epoch", DAY).alias("day")], reports="count(*)")
+    by_day = "map_from_entries(collect_list(struct(day, reports)))"
+    habits = summarize(daily, BY_DEVICE, since="min(day)", usual="median(reports)", by_day=by_day)
+    days = derive(habits, day_start=f"explode(sequence(since, {end - DAY}L, {DAY}L))")
+    return derive(days, reports="coalesce(by_day[day_start], 0)").selectExpr(
+        *BY_DEVICE, "day_start", "reports", "usual", "greatest(1 - reports / usual, 0D) AS missing_share"
+    )
+
+
 def firmware_adoption(datapoints: DataFrame, period: Period) -> DataFrame:
     """How many devices ran each firmware at the end of each day of the period, and their share."""
     daily = summarize(
@@ -149,6 +167,30 @@ def shared_identifiers(datapoints: DataFrame, period: Period) -> DataFrame:
     ).where("devices > 1")
 
 
+def sim_swaps(datapoints: DataFrame, period: Period) -> DataFrame:
+    """Each time that a device reported another SIM card, and where and when the old card turned up next, if ever.
+
+    Empty numbers and those of zeros are placeholders. Of a device's reports for one instant the last
+    stored key counts, and of several devices that report the old card at once, the first by name.
+    """
+    cards = reports(period.select(datapoints), "icc").where("device_id != ''").where(~matches("value", "0*+"))
+    track = checkpointed(timeline.one_per_instant(cards, BY_DEVICE, ["value"]))
+    ended = timeline.runs(track, BY_DEVICE, "value").where("next_epoch IS NOT NULL")
+    swaps = checkpointed(ended.selectExpr(*BY_DEVICE, "value", "last_epoch AS date_epoch", "next_state", "next_epoch"))
+    sightings = summarize(track, ["value", "date_epoch"], holder="min(device_id)")
+    onward = timeline.with_next(sightings, ["value"], ["holder", "date_epoch"])
+    wanted = checkpointed(narrow_to(onward, swaps, ["value", "date_epoch"]))
+    return look_up(swaps, wanted, ["value", "date_epoch"], spread_by="device_id", how="left").selectExpr(
+        *BY_DEVICE,
+        "value AS old_icc",
+        "next_state AS new_icc",
+        "date_epoch AS last_epoch",
+        "next_epoch AS swapped_epoch",
+        "next_holder AS next_device_id",
+        "next_date_epoch AS next_epoch",
+    )
+
+
 def identity_clusters(datapoints: DataFrame) -> DataFrame:
     """Devices grouped by chains of shared identifiers. Identifiers of zeros are placeholders."""
     real = _identifiers(datapoints).where(~matches("value", "0++"))

@@ -33,6 +33,7 @@ SIZE_DEPENDENT = [
     coverage.coverage_percentiles,
     devices.channel_moves,
     devices.identity_clusters,
+    devices.sim_swaps,
     exports.reconcile_export,
     exports.restore_from_export,
     geography.weak_coverage_zones,

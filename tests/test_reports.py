@@ -51,6 +51,22 @@ def test_outages_transitions_and_reliability_of_one_timeline(store):
     )
 
 
+def test_sim_swaps_skip_placeholders_and_follow_the_old_card(store):
+    # The card numbers are made up. At 5 the later key wins, and the report after the period doesn't count.
+    cards = [(1, "11"), (2, "000"), (3, "11"), (4, ""), (5, "99"), (5, "22"), (DAY, "33"), (2 * DAY + 1, "22")]
+    others = [series("icc", (at, "11"), device=name) for name, at in [("clone", 3), ("c", DAY), ("b", DAY), ("", 4)]]
+    expected = [("a", "11", "22", 3, 5, "b", DAY), ("a", "22", "33", 5, DAY, None, None)]
+    assert_same(devices.sim_swaps(store(series("icc", *cards), *others), Period(0, 2 * DAY)), expected)
+
+
+def test_delivery_completeness_counts_whole_days_silent_ones_too_and_no_copies(store):
+    epochs = [5, DAY, DAY + 1, DAY + 2, 2 * DAY - 1, *[2 * DAY] * 3, *range(4 * DAY, 4 * DAY + 6), 5 * DAY]
+    rows = store(series("presence", *((at, "UP") for at in epochs)), series("imei", (4 * DAY, "1"), device="new"))
+    expected = [("a", day * DAY, n, 4.0, lost) for day, n, lost in [(1, 4, 0.0), (2, 1, 0.75), (3, 0, 1.0), (4, 6, 0.0)]]
+    assert_same(devices.delivery_completeness(rows, Period(1, 5 * DAY)), [*expected, ("new", 4 * DAY, 1, 1.0, 0.0)])
+    assert_same(devices.delivery_completeness(rows, Period(1, DAY)), [])
+
+
 def test_a_move_needs_a_named_new_home(store):
     homes = [(1, "org", "x"), (2, "org", "x"), (3, "org", ""), (4, None, "y"), (5, "org", "y"), (6, "org", "z")]
     homes.append((6, "new", "y"))
