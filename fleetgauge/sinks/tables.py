@@ -38,8 +38,6 @@ APPEND, REPLACE, UPSERT, FOLD, TRIM = "append", "replace", "upsert", "fold", "tr
 MAX_PENDING_UPSERTS = 32
 
 _PREFIX = "batch="
-# Finds the number and the kind of its batch in the path of a file.
-BATCH_PATTERN = rf".*/{_PREFIX}([0-9]+)\.([a-z]+)\."
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -272,6 +270,13 @@ def current(batches: Sequence[Batch]) -> list[Batch]:
     return [it for it in batches if it.number >= (max(start, fold) if it.kind in (UPSERT, FOLD) else start)]
 
 
+def batch_columns(path: str) -> dict[str, str]:
+    """SQL for the ``number`` and ``kind`` of the batch that holds the file at ``path``; 0 and '' for a plain file."""
+    # A stream works this out for every row, so the pattern is tried at one place only.
+    found = rf"substring_index({path}, '/{_PREFIX}', -1), r'\A([0-9]+)\.([a-z]+)\.'"
+    return {"number": f"try_cast('0' || regexp_extract({found}, 1) AS INT)", "kind": f"regexp_extract({found}, 2)"}
+
+
 def untrimmed(batches: Sequence[Batch]) -> str:
     """SQL for whether the rows of a ``day_start`` in the batch of a ``number`` have outlasted the trims after it."""
     gone = " OR ".join(f"number < {number} AND day_start <= {last_day}L" for number, last_day in _trims(batches))

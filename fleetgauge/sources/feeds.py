@@ -11,7 +11,7 @@ from fleetgauge.periods import DAY
 from fleetgauge.schema import DATAPOINT
 from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.formats import OPTIONS
-from fleetgauge.sinks.tables import APPEND, BATCH_PATTERN, REPLACE, Table, current, untrimmed
+from fleetgauge.sinks.tables import APPEND, REPLACE, Table, batch_columns, current, untrimmed
 from fleetgauge.sources.text import load_lines
 
 # A backlog is worked off in steps of this size, so a stop loses little work.
@@ -41,11 +41,8 @@ def follow_table(
         return reader.load(folder.sibling(f"{{{folder.name}}}").path)
     batches = table.batches()
     has_partition_columns = not batches and bool(folder.names("*=*"))
-    files = derive(
-        reader.load(folder.path, recursiveFileLookup=not has_partition_columns),
-        number=f"coalesce(try_cast(regexp_extract(_metadata.file_path, r'{BATCH_PATTERN}', 1) AS INT), 0)",
-        kind=f"regexp_extract(_metadata.file_path, r'{BATCH_PATTERN}', 2)",
-    )
+    files = reader.load(folder.path, recursiveFileLookup=not has_partition_columns)
+    files = derive(files, **batch_columns("_metadata.file_path"))
     start = _starting_version(table, checkpoint)
     held = current([batch for batch in batches if batch.number <= start])
     numbers = [batch.number for batch in held] + ([] if held and held[0].kind == REPLACE else [0])
