@@ -4,6 +4,8 @@ Nothing is broadcast on trust. A side is measured first, and beyond the limit ta
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ MAX_SALTS = 10_000
 MAX_HOT_KEYS = 1_000
 # Up to this many values are sent to a scan as a filter.
 MAX_FILTER_VALUES = 2_000
+# Parquet skips pages by each value of a list this short, but only by the two ends of a longer one. So a
+# filter is cut into such lists, unless it takes so many that hardly a page would be left to skip.
+_SHORT_LIST, _MAX_SHORT_LISTS = 10, 25
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,14 +106,16 @@ def narrow_to(
 def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` holds a value that it also holds in ``wanted``.
 
-    A few values become a filter, which lets the scan skip files; more are joined.
+    A few values become a filter, which lets the scan skip files and pages; more are joined.
     """
     distinct = wanted.select(column).distinct()
     values = [row[0] for row in distinct.take(MAX_FILTER_VALUES + 1)]
     if len(values) > MAX_FILTER_VALUES:
         return look_up(rows, distinct, [column], spread_by="*")
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return rows.where(listed | F.col(column).isNull() if None in values else listed)
+    named = [value for value in values if value is not None]
+    step = _SHORT_LIST if len(named) <= _SHORT_LIST * _MAX_SHORT_LISTS else len(named)
+    lists = [F.col(column).isin(named[at : at + step]) for at in range(0, len(named), step)]
+    return rows.where(reduce(or_, lists, F.col(column).isNull() if None in values else F.lit(False)))
 
 
 def _share(spread_by: str) -> str:

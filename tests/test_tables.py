@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from fleetgauge.operators.joins import restrict
+from fleetgauge.operators.rows import derive
 from fleetgauge.schema import BIGINT, STRING, struct_of
 from fleetgauge.session import checkpointed, shared_folder, unless_set
 from fleetgauge.sinks import tables
@@ -74,6 +76,29 @@ def test_small_upserts_are_folded_together_and_never_rewrite_a_large_table(spark
     assert without_key.count() == 990
 
 
+def test_a_files_batch_is_the_last_one_on_its_path_however_long_that_is(spark):
+    cases = [
+        ("file:/store/batch=000012.append.monday/day_start=0/part-0.parquet", 12, "append"),
+        ("file:/batch=000001.append.outer/store/batch=000002.upsert.inner/part-0.parquet", 2, "upsert"),
+        ("file:/batch=nightly/store/1.part.parquet", 0, ""),
+        (f"file:/{'folder/' * 50_000}part-0.parquet", 0, ""),
+    ]
+    paths = spark.createDataFrame([case[:1] for case in cases], "path string")
+    assert_same(derive(paths, **tables.batch_columns("path")), cases)
+
+
+def test_a_few_keys_are_found_without_reading_most_of_a_sorted_table(spark, tmp_path, rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = Table(spark, str(tmp_path), FIELDS, key=["key"], order=["key"])
+    table.upsert(spark.range(0, 10**6, numPartitions=2).selectExpr("id * 7919 % 1000000 AS key", "'old' AS text"))
+    table.upsert(rows((5, "new")))
+    wanted = [(5, "new"), *((key, "old") for key in range(710_000, 710_050))]
+    found = restrict(table.read(), rows(*wanted), "key")
+    assert_same(found.collect(), wanted)
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert 0 < sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size())) < 10**5
+
+
 def test_plain_files_in_the_folder_are_part_of_the_table(table, rows, tmp_path):
     write_rows(tmp_path / "a table" / "old.parquet", [{"key": 1, "text": "a"}, {"key": 2, "text": "b"}], FIELDS)
     table.upsert(rows((2, "c")))
