@@ -62,7 +62,8 @@ def test_sim_swaps_skip_placeholders_and_follow_the_old_card(store):
 def test_delivery_completeness_counts_whole_days_silent_ones_too_and_no_copies(store):
     epochs = [5, DAY, DAY + 1, DAY + 2, 2 * DAY - 1, *[2 * DAY] * 3, *range(4 * DAY, 4 * DAY + 6), 5 * DAY]
     rows = store(series("presence", *((at, "UP") for at in epochs)), series("imei", (4 * DAY, "1"), device="new"))
-    expected = [("a", day * DAY, n, 4.0, lost) for day, n, lost in [(1, 4, 0.0), (2, 1, 0.75), (3, 0, 1.0), (4, 6, 0.0)]]
+    days = [(1, 4, 0.0), (2, 1, 0.75), (3, 0, 1.0), (4, 6, 0.0)]
+    expected = [("a", day * DAY, reports, 4.0, lost) for day, reports, lost in days]
     assert_same(devices.delivery_completeness(rows, Period(1, 5 * DAY)), [*expected, ("new", 4 * DAY, 1, 1.0, 0.0)])
     assert_same(devices.delivery_completeness(rows, Period(1, DAY)), [])
 
