@@ -11,7 +11,7 @@ that is run again after the loss of an executor therefore gives the same output.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -27,6 +27,8 @@ from fleetgauge.llm.frames import MIB
 BLOCK_BYTES = 4 * MIB
 # What a row weighs beside its text, so that a flood of empty texts is spread too.
 _ROW_BYTES = 64
+# The block of offers that count in a merge but get no answer.
+_NO_BLOCK = -1
 
 # Takes records to one per key, sorted by key, and also says which of those each input record went into.
 Merge = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -67,6 +69,7 @@ class Pool:
     offers: DataFrame
     dtype: np.dtype
     merge: Merge
+    shards: int
 
     def totals(self) -> DataFrame:
         """The merged ``value`` of every ``key``."""
@@ -87,8 +90,8 @@ class Pool:
             offered = _unpack(offers["records"], dtype)
             lengths = pc.binary_length(offers["records"]).to_numpy() // dtype.itemsize
             merged, group = merge(offered)
-            changed = np.flatnonzero(merged.take(group) != offered)
             senders = np.repeat(offers["block"].to_numpy(), lengths)
+            changed = np.flatnonzero((merged.take(group) != offered) & (senders != _NO_BLOCK))
             return _pack(merged.take(group[changed]), "block", senders[changed])
 
         return self.offers.groupBy("shard").applyInArrow(answer, "block long, records binary")
@@ -135,14 +138,20 @@ class Blocks:
 
     def pool(self, offer: Callable[..., np.ndarray], merge: Merge, *pools: Pool, dtype: np.dtype = KEY_VALUE) -> Pool:
         """The pool of the records that ``offer`` makes of each block."""
-        shards = self.count
+        return self._pool(offer, merge, pools, dtype, self.count)
 
+    def pool_onto(self, other: Pool, offer: Callable[..., np.ndarray]) -> Pool:
+        """The same, merged with a pool that other blocks have filled. Only these blocks are answered."""
+        own = self._pool(offer, other.merge, (), other.dtype, other.shards)
+        return replace(own, offers=own.offers.unionByName(other.offers.withColumn("block", F.lit(_NO_BLOCK))))
+
+    def _pool(self, offer: Callable, merge: Merge, pools: tuple[Pool, ...], dtype: np.dtype, shards: int) -> Pool:
         def offered(documents: pa.Table, *lookups: Callable) -> pa.Table:
             records, _ = merge(offer(documents, *lookups))
             packed = _pack(records, "shard", (records["key"] >> 32) * shards >> 32)
             return packed.append_column("block", pa.repeat(documents["block"][0], len(packed)))
 
-        return Pool(self.map(offered, "shard long, records binary, block long", *pools), dtype, merge)
+        return Pool(self.map(offered, "shard long, records binary, block long", *pools), dtype, merge, shards)
 
 
 def size_of(texts: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """The likelihood of every whole document under a recurrent language model that is trained on the corpus.
 
-The network predicts the most frequent words, the end of a text, and one class for all other words.
-Within that class a word's probability follows from its exact count in the corpus, so the model is a
+The network predicts the most frequent words, the end of a text, and a frequency band for every other word.
+Within its band a word's probability follows from its exact count in the corpus, so the model is a
 proper distribution over the whole vocabulary, however large. Those counts are never gathered in one
 place: each block of documents is told the counts of its own words.
 
@@ -28,6 +28,8 @@ from fleetgauge.operators.rows import derive
 
 # What is added to every count, and to that of the one unknown word.
 SMOOTHING = 0.1
+# The least count of each frequency band: four bands to a doubling, so that they grow in number with the corpus.
+_BAND_STARTS = np.unique(np.ceil(2 ** (np.arange(4 * 63) / 4)).astype(np.int64))
 # The copies of the network are averaged in this many slices, and in a tree whose nodes take this many copies each.
 _WEIGHT_SLICES, _COPIES_AT_ONCE = 32, 1_024
 
@@ -62,12 +64,13 @@ def score_documents(documents: DataFrame, held_out: Column, training: Training =
     counts = replace(counts, offers=stored(counts.offers))
     learnt_from = texts.where("NOT held_out")
     vocabulary = _vocabulary(counts, learnt_from.count(), training.frequent_words)
-    network = _train(learnt_from, total, vocabulary, training)
+    network = _train(learnt_from, total, counts, vocabulary, training)
 
     def scored(block: pa.Table, count: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         tokens = _Tokens(block)
-        seen, ids = count(tokens.counts)["value"], vocabulary.ids_of(tokens.counts["key"])
-        within_class = np.where(ids == vocabulary.rare, np.log10((seen + SMOOTHING) / vocabulary.masses[-1]), 0)
+        counted = count(tokens.counts)
+        seen, ids = counted["value"], vocabulary.ids_of(counted)
+        within_band = np.where(ids >= vocabulary.rare, np.log10((seen + SMOOTHING) / vocabulary.masses[ids]), 0)
         by_network = network.log_likelihoods(tokens.stream(ids), tokens.lengths) / math.log(10)
         by_counts = tokens.sum_of(np.log10((seen + SMOOTHING) / vocabulary.smoothed_total))
         return pa.table(
@@ -78,7 +81,7 @@ def score_documents(documents: DataFrame, held_out: Column, training: Training =
                 "n_known": tokens.sum_of(seen > 0).astype(np.int64) + (vocabulary.total > 0),
                 "train_tokens": np.full(len(block), vocabulary.total),
                 "base_score": by_counts + math.log10(vocabulary.masses[END] / vocabulary.smoothed_total),
-                "score": by_network + tokens.sum_of(within_class),
+                "score": by_network + tokens.sum_of(within_band),
             }
         )
 
@@ -112,9 +115,10 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The ids of the network: END, the frequent ``words``, and the rare class, with their smoothed ``masses``."""
+    """The ids of the network: END, the frequent ``words``, and the others' ``bands``, with smoothed ``masses``."""
 
     words: np.ndarray
+    bands: np.ndarray
     masses: np.ndarray
     total: int
     smoothed_total: float
@@ -123,43 +127,58 @@ class _Vocabulary:
     def rare(self) -> int:
         return len(self.words) + 1
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        return index_in(hashes, self.words, missing=len(self.words)) + 1
+    def ids_of(self, counted: np.ndarray) -> np.ndarray:
+        """The id of each word, given its record with the count in the whole corpus."""
+        places = index_in(counted["key"], self.words)
+        return np.where(places >= 0, places + 1, self.rare + np.searchsorted(self.bands, _band_of(counted["value"])))
 
     def class_bounds(self) -> np.ndarray:
         """Classes of equal sums of root frequencies, so that frequent words are in small ones."""
         before = offsets_of(np.ceil(np.sqrt(self.masses[:-1])).astype(np.int64))
         cuts = np.searchsorted(before, np.linspace(0, before[-1], math.isqrt(self.rare // 2) + 1))
-        return np.unique([*cuts, self.rare, self.rare + 1])
+        return np.unique([*cuts, self.rare, len(self.masses)])
+
+
+def _band_of(counts: np.ndarray) -> np.ndarray:
+    """The frequency band of each count. Unknown words share the first with those that were seen once."""
+    return np.searchsorted(_BAND_STARTS[1:], counts, side="right")
 
 
 def _vocabulary(counts: Pool, texts: int, size: int) -> _Vocabulary:
     seen = stored(counts.totals().where("value > 0"))
-    words, distinct = seen.selectExpr("coalesce(sum(value), 0)", "count(*)").first()
+    # Different counts are few: n tokens make for under the root of 2n.
+    times, how_many = (column.to_numpy() for column in seen.groupBy("value").count().toArrow().columns)
+    words, distinct = int(times @ how_many), int(how_many.sum())
     frequent = seen.orderBy(F.desc("value"), "key").limit(size).toArrow()
     keys, values = frequent["key"].to_numpy().view(np.uint64), frequent["value"].to_numpy()
-    rare = words - values.sum() + SMOOTHING * (distinct - len(keys) + 1)
-    masses = np.concatenate([[texts + SMOOTHING], values + SMOOTHING, [rare]])
-    return _Vocabulary(keys, masses, words + texts, words + texts + SMOOTHING * (distinct + (texts > 0) + 1))
+    others = how_many - np.bincount(index_in(values, times), minlength=len(times))
+    # The first band also holds the one unknown word.
+    by_band = np.bincount(np.append(_band_of(times), 0), np.append(others * (times + SMOOTHING), SMOOTHING))
+    bands = np.flatnonzero(by_band)
+    masses = np.concatenate([[texts + SMOOTHING], values + SMOOTHING, by_band[bands]])
+    return _Vocabulary(keys, bands, masses, words + texts, words + texts + SMOOTHING * (distinct + (texts > 0) + 1))
 
 
-def _train(texts: DataFrame, total_bytes: int, vocabulary: _Vocabulary, training: Training) -> Network:
+def _train(texts: DataFrame, total_bytes: int, counts: Pool, vocabulary: _Vocabulary, training: Training) -> Network:
     network = Network.untrained(vocabulary.masses, vocabulary.class_bounds(), training.hidden)
     # Each phase takes three times as many documents as all earlier ones together.
     lots = 4 ** (training.phases - 1)
     lot = F.pmod(F.hash("doc_id", "text"), F.lit(lots))
     for first, end in pairwise([0, *(4**number for number in range(training.phases))]):
         count = max(math.ceil(total_bytes * (end - first) / lots / training.block_bytes), 1)
-        network = _averaged(Blocks(texts.where(lot.between(first, end - 1)), count), network, vocabulary, training)
+        blocks = Blocks(texts.where(lot.between(first, end - 1)), count)
+        # These words are counted already, so a block asks for their counts by adding nothing to them.
+        asked = blocks.pool_onto(counts, lambda block: records_of(KEY_VALUE, key=_Tokens(block).counts["key"], value=0))
+        network = _averaged(blocks, asked, network, vocabulary, training)
     return network
 
 
-def _averaged(blocks: Blocks, network: Network, vocabulary: _Vocabulary, training: Training) -> Network:
+def _averaged(blocks: Blocks, counts: Pool, network: Network, vocabulary: _Vocabulary, training: Training) -> Network:
     """The mean of the networks that the blocks train from this one, weighted by their tokens."""
 
-    def trained(block: pa.Table) -> pa.Table:
+    def trained(block: pa.Table, count: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         tokens = _Tokens(block)
-        stream = tokens.stream(vocabulary.ids_of(tokens.counts["key"]))
+        stream = tokens.stream(vocabulary.ids_of(count(tokens.counts)))
         slices = np.array_split(network.trained(stream, training.window, training.rate).weights, _WEIGHT_SLICES)
         whole = {"copy": block["block"][0], "tokens": len(stream)}
         repeated = {name: pa.repeat(value, len(slices)) for name, value in whole.items()}
@@ -175,7 +194,7 @@ def _averaged(blocks: Blocks, network: Network, vocabulary: _Vocabulary, trainin
         yield pa.record_batch({**place, "tokens": [tokens], "weights": [(summed / tokens).astype(np.float32)]})
 
     schema = "slice long, copy long, tokens long, weights array<float>"
-    copies, taken_in = blocks.map(trained, schema), 1
+    copies, taken_in = blocks.map(trained, schema, counts), 1
     while taken_in < blocks.count:
         copies = derive(copies, copy=f"copy DIV {_COPIES_AT_ONCE}").groupBy("slice", "copy").applyInArrow(mean, schema)
         taken_in *= _COPIES_AT_ONCE

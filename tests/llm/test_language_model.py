@@ -79,6 +79,20 @@ def test_counts_are_exact_and_the_network_learns_the_order_of_words(spark):
     assert by_id[-1].score > by_id[-1].base_score / 2 and by_id[-2].score < by_id[-2].base_score
 
 
+def test_the_order_of_words_beyond_the_frequent_ones_counts(spark):
+    chance = random.Random(5)
+
+    def phrases(pattern):
+        return " ".join(pattern.format(chance.randrange(10), chance.randrange(300)) for _ in range(40))
+
+    rows = [(number, phrases("a usual{} b scarce{}")) for number in range(200)]
+    rows += [(-1, "a usual1 b scarce1 " * 10), (-2, "a scarce1 b usual1 " * 10)]
+    scored = score_documents(table(spark, rows), F.col("doc_id") < 0, Training(frequent_words=2, block_bytes=50_000))
+    usual, swapped = scored.where("held_out").orderBy(F.desc("doc_id")).collect()
+    assert usual.base_score == pytest.approx(swapped.base_score)
+    assert usual.score > usual.base_score > swapped.score
+
+
 def test_averaging_the_copies_in_a_tree_gives_their_plain_mean(spark, monkeypatch):
     chance = random.Random(4)
     documents = table(spark, [(number, " ".join(prose(chance, chance.randrange(200), 30))) for number in range(60)])
