@@ -1,5 +1,7 @@
 """The store's layout by day, its formats, and splitting an organization off."""
 
+import gzip
+
 import pytest
 
 from fleetgauge.periods import DAY, HOUR
@@ -68,8 +70,19 @@ def test_loader_clone_and_analytics_work_in_the_chosen_formats(spark, tmp_path,
     clone_store(spark, f"{tmp_path}/store", f"{tmp_path}/clone", target_format=second)
     analyze_datapoints(spark, f"{tmp_path}/clone", f"{tmp_path}/analytics", HOUR, 1, target_format=first)
     assert_same(read_analytics(spark, f"{tmp_path}/analytics").select("stats"), [((2, -80.5, 0.0, -80.5, -80.5),)])
-    endings = [{it.suffix for it in (tmp_path / name).rglob("part-*")} for name in ("store", "clone", "analytics")]
-    assert endings == [{f".{first}"}, {f".{second}"}, {f".{first}"}]
+    files = [(tmp_path / name).rglob("part-*") for name in ("store", "clone", "analytics")]
+    endings = [{"".join(it.suffixes[-2:]) for it in table} for table in files]
+    ending = {"orc": ".zstd.orc", "json": ".json.gz"}
+    assert endings == [{ending[first]}, {ending[second]}, {ending[first]}]
+
+
+def test_a_table_of_json_lines_takes_a_fraction_of_its_text(spark, tmp_path):
+    rows = [point(key, key, "-80") for key in range(500)]
+    migrated = migrate_table(spark, write_rows(tmp_path / "source.parquet", rows), f"{tmp_path}/target", "json")
+    assert_same(migrated, rows)
+    files = [part.read_bytes() for part in (tmp_path / "target").rglob("part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert len(text.splitlines()) == len(rows) and 10 * sum(map(len, files)) < len(text)
 
 
 @pytest.mark.parametrize(("formats", "refusal"), [(["csv"], "must be one of"), (["orc", "json"], "kept as parquet")])
