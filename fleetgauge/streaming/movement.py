@@ -13,6 +13,7 @@ from fleetgauge.plans.ingest import write_lines
 from fleetgauge.schema import BIGINT, BOOLEAN, DOCUMENT, IDENTITY, struct_of
 from fleetgauge.session import STATE_ON_DISK, unless_set
 from fleetgauge.sinks.folders import require_apart
+from fleetgauge.sinks.formats import FAST_GZIP
 from fleetgauge.sinks.quarantine import log_quarantine
 from fleetgauge.sources.store import store_table
 from fleetgauge.sources.text import read_json_export
@@ -33,10 +34,13 @@ def load_logs_live(
     return LiveJob([for_each_batch(log_feed, write, progress)], store.read)
 
 
-def export_live(feed: DataFrame, target: str, progress: Progress, compression: str = "none") -> LiveJob:
-    """Write each datapoint as a JSON line into ``<target>/day_start=<the day it was stored>``."""
+def export_live(feed: DataFrame, target: str, progress: Progress, compression: str = "gzip") -> LiveJob:
+    """Write each datapoint as a JSON line into ``<target>/day_start=<the day it was stored>``.
+
+    Files are gzipped; a ``compression`` of ``none`` gives plain text, at over ten times the size.
+    """
     documents = to_documents(feed, floor_to("stored_ms", DAY).alias("day_start"))
-    writer = progress.writer(documents).format("json").partitionBy("day_start")
+    writer = progress.writer(documents).format("json").options(**FAST_GZIP).partitionBy("day_start")
     query = writer.start(target, compression=compression, **KEEP_NULLS)
     written = struct_of(DOCUMENT, day_start=BIGINT)
     return LiveJob([query], lambda: read_json_export(feed.sparkSession, target, written))

@@ -1,5 +1,7 @@
 """Live jobs give the result of one batch, however their input is cut up and wherever they stop."""
 
+import gzip
+import json
 import random
 from pathlib import Path
 
@@ -127,3 +129,13 @@ def test_a_stream_does_not_take_a_rewrite_of_the_store_for_new_rows(spark, tmp_p
         job = series.track_last_values(follow_table(spark, store), f"{tmp_path}/out", Progress(f"{tmp_path}/progress"))
         assert_same(job.result().select("point_id", "points"), [(key, key)])
         compact_store(spark, store)
+
+
+def test_a_live_export_takes_a_fraction_of_its_text(spark, tmp_path):
+    source = write_rows(tmp_path / "source.parquet", [point(key, key, "-80") for key in range(500)])
+    job = movement.export_live(follow_table(spark, source), f"{tmp_path}/out", Progress(f"{tmp_path}/progress"))
+    assert job.result().count() == 500
+    files = [part.read_bytes() for part in tmp_path.glob("out/day_start=0/part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert sorted(json.loads(line)["_id"] for line in text.splitlines()) == list(range(500))
+    assert 10 * sum(map(len, files)) < len(text)
