@@ -9,6 +9,7 @@ from fleetgauge.operators.rows import derive, spread
 from fleetgauge.periods import trailing_bound
 from fleetgauge.schema import ANALYTIC, DOUBLE, KEYED_ANALYTIC, SERIES, SERIES_ANALYTIC, STATS
 from fleetgauge.sinks.folders import Folder, label_of, publish_once, require_apart
+from fleetgauge.sinks.formats import FAST_GZIP
 from fleetgauge.sinks.tables import Table
 from fleetgauge.sources.store import Source, read_store, read_table, source_state
 from fleetgauge.sources.text import read_json_export, read_pair_export
@@ -24,12 +25,13 @@ def export_store(
     hours: float | None = None,
     mode: str = JSON,
     overwrite: bool = False,
-    compression: str = "none",
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write datapoints as text, one per line. Returns them as read back.
 
     Mode ``json`` writes a JSON object for each datapoint of the ``hours`` before ``as_of``, or for
     all without ``hours``. Mode ``pairs`` always dumps the whole store, as ``(key,document)``.
+    Files are gzipped; a ``compression`` of ``none`` gives plain text, at over ten times the size.
 
     The folder appears only when it is complete. Asking for the same export again keeps it; a
     different one, or one of a store that has changed, is refused unless ``overwrite`` is set.
@@ -45,7 +47,7 @@ def export_store(
         if mode == JSON:
             to_documents(datapoints).write.json(path, compression=compression, **KEEP_NULLS)
         else:
-            to_pairs(datapoints).write.text(path, compression=compression)
+            to_pairs(datapoints).write.options(**FAST_GZIP).text(path, compression=compression)
 
     publish_once(Folder(spark, target), write, label, overwrite)
     return read_json_export(spark, target) if mode == JSON else read_pair_export(spark, target)

@@ -1,5 +1,6 @@
 """Exports, and restoring from them. The awkward texts and damaged lines are made up."""
 
+import gzip
 import json
 
 import pytest
@@ -30,11 +31,15 @@ def lines_in(folder):
     return [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
 
 
+def gzipped_lines_in(folder):
+    return [line for part in folder.glob("part-*") for line in gzip.decompress(part.read_bytes()).splitlines()]
+
+
 @pytest.mark.parametrize("mode", [JSON, PAIRS])
 def test_any_json_parser_reads_back_exactly_what_was_stored(spark, store, tmp_path, mode):
     exported = export_store(spark, store, f"{tmp_path}/out", mode=mode)
     assert_same(exported.select(*DOCUMENT_FIELDS), read_store(spark, store).select(*DOCUMENT_FIELDS))
-    lines = lines_in(tmp_path / "out")
+    lines = gzipped_lines_in(tmp_path / "out")
     documents = [json.loads(line if mode == JSON else line[:-1].partition(b",")[2]) for line in lines]
     expected = [{field: row[column] for column, field in DOCUMENT_FIELDS.items()} for row in POINTS]
     assert sorted(documents, key=lambda it: it["_id"]) == sorted(expected, key=lambda it: it["_id"])
@@ -65,7 +70,7 @@ def test_a_finished_export_is_replaced_only_on_request_and_never_destroyed(spark
     with pytest.raises(FileExistsError):
         export_store(spark, read_store(spark, store).where("point_id = 1"), target)
     assert export_store(spark, store, target, HOUR + 8, 1, overwrite=True).count() == 2
-    assert [len(lines_in(folder)) for folder in tmp_path.glob("_replaced-*")] == [len(POINTS)]
+    assert [len(gzipped_lines_in(folder)) for folder in tmp_path.glob("_replaced-*")] == [len(POINTS)]
 
 
 def test_a_restart_gives_one_complete_export(spark, store, tmp_path):
@@ -76,7 +81,7 @@ def test_a_restart_gives_one_complete_export(spark, store, tmp_path):
         assert not work.exists()
         export(work)
         export(work)
-        assert len(lines_in(work)) == len(POINTS)
+        assert len(gzipped_lines_in(work)) == len(POINTS)
 
 
 def test_analytic_documents_are_exported_under_their_field_names(spark, tmp_path):
@@ -135,3 +140,13 @@ def test_a_restore_resets_by_key_and_keeps_the_other_columns(spark, tmp_path):
         )
         set_aside = export_quarantine(spark, f"{work}/bad").read()
         assert_same(set_aside, [("a", "{cut", "corrupt", 2), ("b", "{}", "missing_key", 1)])
+
+
+@pytest.mark.parametrize("mode", [PAIRS])
+def test_an_export_takes_a_fraction_of_its_text_unless_asked_to_be_plain(spark, tmp_path, mode):
+    source = write_rows(tmp_path / "source.parquet", [point(key, key, "-80") for key in range(1, 501)])
+    export_store(spark, source, f"{tmp_path}/packed", HOUR, 1, mode)
+    export_store(spark, source, f"{tmp_path}/plain", HOUR, 1, mode, compression="none")
+    lines = lines_in(tmp_path / "plain")
+    assert len(lines) == 500 and sorted(gzipped_lines_in(tmp_path / "packed")) == sorted(lines)
+    assert 10 * sum(part.stat().st_size for part in tmp_path.glob("packed/part-*")) < sum(map(len, lines))
