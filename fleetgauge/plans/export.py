@@ -45,7 +45,7 @@ def export_store(
 
     def write(path: str) -> None:
         if mode == JSON:
-            to_documents(datapoints).write.json(path, compression=compression, **KEEP_NULLS)
+            to_documents(datapoints).write.options(**FAST_GZIP).json(path, compression=compression, **KEEP_NULLS)
         else:
             to_pairs(datapoints).write.options(**FAST_GZIP).text(path, compression=compression)
 
