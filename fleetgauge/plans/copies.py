@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import blank_date, calendar_date, clock_fault
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import narrow_to
+from fleetgauge.operators.joins import narrow_to, split_repeats
 from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, keep_greatest, keep_least, spread
 from fleetgauge.periods import window_bound
@@ -87,8 +87,11 @@ def write_deduplicated(spark: SparkSession, source: Source, target: str, overwri
     Of each set of copies the first stored is kept whole, with the size of the set as ``copies``.
     """
     datapoints = _whole_rows(spark, source)
-    kept = keep_least(flat(datapoints), IDENTITY, ["stored_ms", "point_id"], copies="count(*)")
-    return _write_new(kept.select(*datapoints.columns, "copies"), "deduplicated", source, target, overwrite)
+    # Picking a row takes two sorts, so only the few that have copies go through it.
+    lone, repeated = split_repeats(datapoints, [*SERIES, "date.epoch", "value"], spread_by="point_id")
+    firsts = keep_least(flat(repeated), IDENTITY, ["stored_ms", "point_id"], copies="count(*)")
+    kept = firsts.select(*datapoints.columns, "copies").unionByName(derive(lone, copies="1L"))
+    return _write_new(kept, "deduplicated", source, target, overwrite)
 
 
 def write_with_calendar(spark: SparkSession, source: Source, target: str, overwrite: bool = False) -> DataFrame:

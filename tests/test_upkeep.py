@@ -119,3 +119,20 @@ def test_a_restored_row_replaces_its_archived_version_even_on_another_day(spark,
         retain(work)
         assert_same(archive.read_archive(spark, f"{work}/archive").drop("day_start"), [*restored, POINTS[3]])
         assert_same(read_store(spark, f"{work}/store"), [POINTS[0], *POINTS[5:]])
+
+
+def test_only_datapoints_with_copies_are_sorted_to_remove_those(spark, tmp_path, monkeypatch, as_if_huge):
+    keep_least, sorted_rows = copies.keep_least, []
+
+    def counted(rows, *arguments, **measures):
+        sorted_rows.append(rows.count())
+        return keep_least(rows, *arguments, **measures)
+
+    monkeypatch.setattr(copies, "keep_least", counted)
+    lone = [point(key, key, "-80") for key in range(50)]
+    resent = [point(key, None, None, stored_ms=-key) for key in range(100, 200)]
+    # A hash passes over nulls, so these two have the same one.
+    alike = [point(200, 0, "-80", stream="x", device=None), point(201, 0, "-80", stream=None, device="x")]
+    kept = copies.write_deduplicated(spark, frame(spark, lone + resent + alike), f"{tmp_path}/kept")
+    assert_same(kept.select("point_id", "copies"), [*((key, 1) for key in (*range(50), 200, 201)), (199, 100)])
+    assert sorted_rows == [len(resent + alike)]
