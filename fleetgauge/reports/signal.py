@@ -83,13 +83,14 @@ def weak_episodes(datapoints: DataFrame, weak_below: float = WEAK_DBM, min_readi
 
 def stuck_readings(datapoints: DataFrame, min_readings: int = 8) -> DataFrame:
     """The stretches in which a device kept sending one number, as a frozen modem does and a real signal doesn't."""
-    stretches = timeline.runs(_signal(datapoints), BY_DEVICE, "reading")
-    return stretches.where(F.col("length") >= min_readings).selectExpr(
+    stretches = timeline.runs(_signal(datapoints), BY_DEVICE, "reading", min_length=min_readings)
+    return stretches.selectExpr(
         *BY_DEVICE,
         "first_epoch AS start_epoch",
         "last_epoch AS end_epoch",
         "length AS readings",
-        "reading",
+        # Zero and minus zero are one reading.
+        "reading + 0 AS reading",
         "next_epoch IS NULL AS ongoing",
     )
 

@@ -76,6 +76,15 @@ def test_runs_are_joined_across_slices(rows, tracks):
     assert_same(found.select(*columns), expected)
 
 
+def test_short_runs_are_left_out_without_a_table_of_all_runs(rows, tracks, capsys):
+    runs = [(key, list(run)) for key, track in tracks.items() for _, run in groupby(track, key=lambda row: row[1])]
+    found = timeline.runs(rows, KEYS, "x", min_length=3).select("key", "first_epoch", "length")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Sort [") == 2
+    assert_same(found, [(key, run[0][0], len(run)) for key, run in runs if len(run) >= 3])
+
+
 def test_as_of_takes_the_last_change_at_or_before_each_fact(spark, rows, tracks):
     facts = [(key, epoch) for key in [*tracks, "unknown"] for epoch, _ in tracks["dense"]]
     expected = [
