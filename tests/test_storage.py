@@ -13,6 +13,7 @@ from fleetgauge.plans.ingest import load_logs
 from fleetgauge.plans.offboard import offboard
 from fleetgauge.plans.snapshot import publish_table
 from fleetgauge.schema import ANALYTIC
+from fleetgauge.sinks import tables
 from fleetgauge.sinks.tables import TRIM
 from fleetgauge.sources.store import read_analytics, read_store, store_table
 from tests.comparing import assert_same
@@ -117,3 +118,14 @@ def test_an_organization_takes_its_own_records_and_its_devices_nameless_ones(spa
         assert_same(tables["datapoints"], rows[own])
         assert_same(tables["analytics"].select("analytic_id"), [(key,)])
         assert_same(tables["export_lines"], [("part", line) for line in lines[own]])
+
+
+def test_a_task_sorts_a_bounded_split_however_large_the_sessions_are(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr(tables, "SORTED_SPLIT_BYTES", 2**20)
+    rows = [point(key, key, "-80") for key in range(3)]
+    for row in rows:
+        write_rows(tmp_path / "source" / f"{row['point_id']}.parquet", [row])
+    assert_same(clone_store(spark, f"{tmp_path}/source", f"{tmp_path}/clone"), rows)
+    assert len(list((tmp_path / "clone").rglob("part-*"))) == len(rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
