@@ -1,6 +1,7 @@
 """Connected groups from buckets of candidates."""
 
 import random
+import re
 
 import pytest
 
@@ -58,3 +59,10 @@ def test_a_large_group_under_an_outside_leader_costs_a_few_comparisons_a_member(
     members = spark.range(-1, 5_000).selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "id AS node")
     assert_same(linking.link_buckets(members, "node", "true", confirm).groupBy("component").count(), [(0, 5_000)])
     assert sum(compared) < 3 * 5_000
+
+
+def test_the_estimated_size_does_not_grow_with_the_passes(spark):
+    labels = linking.components(spark.range(16).selectExpr("id AS a", "id + 1 AS b"))
+    assert_same(labels, [(node, 0) for node in range(17)])
+    # Spark spells a size of over a hundred digits with an exponent of three.
+    assert not re.search(r"E\+\d{3}", labels._jdf.queryExecution().stringWithStats())
