@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.blocks import Pool
 from fleetgauge.llm.gru import END, Network
 from fleetgauge.llm.language_model import Training, score_documents
 from tests.comparing import assert_same
@@ -107,3 +108,18 @@ def test_with_nothing_to_train_on(spark):
     (row,) = score_documents(table(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row[:-1] == (1, True, 3, 0, 0, 0.0) and -2 < row.score < 0
     assert_same(score_documents(table(spark, []), F.lit(False)), [])
+
+
+def test_counts_are_merged_once_for_all_phases_and_the_scores(spark, monkeypatch):
+    corrections, merged = Pool.corrections, []
+
+    def counted(pool):
+        merged.append(pool.shards)
+        return corrections(pool)
+
+    monkeypatch.setattr(Pool, "corrections", counted)
+    chance = random.Random(6)
+    documents = table(spark, [(number, " ".join(prose(chance, 50, 30))) for number in range(60)])
+    scored = score_documents(documents, F.col("doc_id") < 10, Training(frequent_words=20, block_bytes=2_000))
+    assert_same(scored.groupBy("n_tokens", "n_known", "train_tokens").count(), [(51, 51, 50 * 51, 60)])
+    assert len(merged) == 1
