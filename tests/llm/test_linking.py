@@ -66,3 +66,23 @@ def test_the_estimated_size_does_not_grow_with_the_passes(spark):
     assert_same(labels, [(node, 0) for node in range(17)])
     # Spark spells a size of over a hundred digits with an exponent of three.
     assert not re.search(r"E\+\d{3}", labels._jdf.queryExecution().stringWithStats())
+
+
+def test_a_pair_is_screened_once_however_many_buckets_it_shares(spark):
+    member = ["explode(sequence(1L, 40L)) AS bucket", "struct(id AS node) AS a", "id AS group"]
+    divided = spark.range(6).selectExpr(*member, "0L AS main", "2L AS tiles")
+    screen = linking.Screen(spark.range(6).toDF("node"), "node % 2", "a.detail = b.detail")
+    pairs = linking._screened_pairs(divided, "true", screen).selectExpr("a.node AS a", "b.node AS b")
+    assert_same(pairs, [(a, b) for a in range(6) for b in range(a % 2, a, 2)])
+
+
+@pytest.mark.parametrize("next_buckets", [1, 32])
+def test_no_pair_is_lost_by_leaving_it_to_a_later_bucket(spark, monkeypatch, next_buckets):
+    monkeypatch.setattr(linking, "_NEXT_BUCKETS", next_buckets)
+    chance = random.Random(3)
+    buckets = {node: set(chance.sample(range(12), chance.randrange(1, 7))) for node in range(40)}
+    rows = [(bucket, (node,), node // 2, bucket, 1 + bucket % 3) for node in buckets for bucket in buckets[node]]
+    divided = spark.createDataFrame(rows, "bucket long, a struct<node: long>, group long, main long, tiles long")
+    pairs = linking._screened_pairs(divided, "true", linking.Screen(spark.range(40).toDF("node"), "node", "true"))
+    expected = [(a, b) for a in buckets for b in range(a) if buckets[a] & buckets[b] and a // 2 != b // 2]
+    assert_same(pairs.selectExpr("greatest(a.node, b.node)", "least(a.node, b.node)").distinct(), expected)
