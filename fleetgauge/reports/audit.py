@@ -7,7 +7,7 @@ from fleetgauge.functions.clock import clock_fault
 from fleetgauge.functions.numbers import is_decimal
 from fleetgauge.operators import ranks, timeline
 from fleetgauge.operators.datapoints import flat
-from fleetgauge.operators.joins import join_back, narrow_to, shares_of
+from fleetgauge.operators.joins import join_back, narrow_to, shares_of, split_hot
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.keys import key_block
 from fleetgauge.operators.rows import derive, summarize
@@ -70,10 +70,11 @@ def arrival_lag(datapoints: DataFrame, period: Period, late_after: int = HOUR) -
 
     A lag that doesn't fit 64 bits counts as the nearest one that does.
     """
-    # The store is read once. All figures come from this narrow table, in which copies are one row.
-    timings = summarize(flat(period.select(datapoints)), [*SERIES, "stored_ms", "date_epoch"], points="count(*)")
+    # The store is read once. All figures come from this narrow table.
+    timings = flat(period.select(datapoints)).select(*SERIES, "stored_ms", "date_epoch")
     taken = derive(
         checkpointed(timings),
+        points="1L",
         lag=f"coalesce(try_subtract(stored_ms, date_epoch), IF(stored_ms < date_epoch, {-(2**63)}L, {2**63 - 1}L))",
     )
     wanted = {"median_ms": "(n - 1) DIV 2", "p99_ms": "(99 * n - 1) DIV 100"}
@@ -95,6 +96,16 @@ def arrival_lag(datapoints: DataFrame, period: Period, late_after: int = HOUR) -
 
 def _overtaken(timings: DataFrame) -> DataFrame:
     """Counts, by channel, of the rows that were stored after a row of the same series with a later epoch."""
+    quiet, busy = split_hot(timings, SERIES)
+    # Rows that were stored together are swept oldest first, so none of them overtakes another.
+    reached = {"reached": timeline.greatest("date_epoch")}
+    swept = timeline.running(quiet, SERIES, reached, "stored_ms", inclusive=False, short=True, then_by=["date_epoch"])
+    behind = swept.where("date_epoch < reached").selectExpr(*CHANNEL, "points AS overtaken")
+    return behind.union(_overtaken_in_slices(busy))
+
+
+def _overtaken_in_slices(timings: DataFrame) -> DataFrame:
+    """The same for series that are too large for one task, even if all their rows were stored at once."""
     arrival = [*SERIES, "stored_ms"]
     extent = {"oldest": "min(date_epoch)", "newest": "max(date_epoch)", "shares": shares_of("date_epoch")}
     arrivals = summarize(timings, arrival, arrived="sum(points)", **extent)
@@ -103,10 +114,10 @@ def _overtaken(timings: DataFrame) -> DataFrame:
     behind = checkpointed(derive(swept.where("oldest < reached"), arrival=F.struct(*arrival)))
     # Rows that were stored together need a second look only if some were overtaken and some not.
     mixed = behind.where("newest >= reached").select("arrival", "reached", "shares")
-    rows = narrow_to(derive(timings, arrival=F.struct(*arrival)), mixed, ["arrival"])
+    rows = narrow_to(timings.select(F.struct(*arrival).alias("arrival"), "date_epoch"), mixed, ["arrival"])
     partly = join_back(rows, mixed, ["arrival"], spread_by="date_epoch").where("date_epoch < reached")
     wholly = behind.where("newest < reached").selectExpr(*CHANNEL, "arrived AS overtaken")
-    return wholly.union(partly.select(*CHANNEL, "points"))
+    return wholly.union(partly.select("arrival.*").selectExpr(*CHANNEL, "1L"))
 
 
 def reconcile(export_lines: DataFrame, datapoints: DataFrame, exported_period: Period) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import joins
 from fleetgauge.operators.rows import summarize
-from fleetgauge.session import BROADCAST_BYTES
+from fleetgauge.session import BROADCAST_BYTES, ROWS_PER_GROUP
 from tests.comparing import assert_same
 
 FACTS = list(enumerate(["hot"] * 300 + [None] * 20 + ["cold", "unlisted"]))
@@ -69,3 +69,12 @@ def test_narrowing_gets_coarser_as_room_runs_out(spark, configure, limit, kept):
 def test_restrict_is_exact_as_a_filter_and_as_a_join(facts, table, monkeypatch, max_values):
     monkeypatch.setattr(joins, "MAX_FILTER_VALUES", max_values)
     assert_same(joins.restrict(facts, table, "key"), FACTS[:-1])
+
+
+@pytest.mark.parametrize(("limit", "buckets", "apart"), [(300, 999, 0), (20, 999, 300), (19, 999, 320), (20, 1, 322)])
+def test_hot_keys_are_set_apart_with_all_that_share_their_bucket(facts, configure, monkeypatch, limit, buckets, apart):
+    configure({ROWS_PER_GROUP: str(limit)})
+    monkeypatch.setattr(joins, "HOT_BUCKETS", buckets)
+    others, hot = joins.split_hot(facts, ["key"])
+    assert_same(hot, FACTS[:apart])
+    assert_same(others, FACTS[apart:])

@@ -7,9 +7,12 @@ import pytest
 from fleetgauge.operators.analytics import documents, tally
 from fleetgauge.operators.json_lines import decode_lines
 from fleetgauge.operators.log_lines import accepted, parse_lines
+from fleetgauge.periods import HOUR, Period
 from fleetgauge.queries import coverage, dataset, geography, presence
 from fleetgauge.reports import audit
 from fleetgauge.reports.geography import coverage_map
+from tests.making import frame, point
+from tests.measuring import rows_shuffled
 
 
 @pytest.fixture
@@ -74,3 +77,14 @@ def test_how_often_a_report_reads_a_huge_store(spark, hostile_folder, as_if_huge
 
     report(store.mapInArrow(counted, store.schema)).collect()
     assert passes.value == scans
+
+
+def test_arrival_lag_shuffles_the_rows_of_ordinary_series_once(spark):
+    rows = [point(key, key * HOUR, "-80", device=f"d{key % 10}") for key in range(1000)]
+    shuffled = rows_shuffled(lambda: audit.arrival_lag(frame(spark, rows), Period(0, 1000 * HOUR)))
+    assert len(rows) <= shuffled < 1.2 * len(rows)
+
+
+def test_arrival_lag_counts_a_flood_of_copies_ahead_of_the_shuffle(spark, as_if_huge):
+    rows = [point(key, HOUR, "-80") for key in range(1000)]
+    assert rows_shuffled(lambda: audit.arrival_lag(frame(spark, rows), Period(0, HOUR))) < 0.1 * len(rows)

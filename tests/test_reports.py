@@ -10,7 +10,7 @@ from fleetgauge.operators.nearest import nearest
 from fleetgauge.periods import DAY, HOUR, MINUTE, Period
 from fleetgauge.plans.copies import write_with_repaired_clocks
 from fleetgauge.reports import audit, devices, geography, maintenance, presence, signal
-from fleetgauge.session import SLICE_MS
+from fleetgauge.session import ROWS_PER_GROUP, SLICE_MS
 from tests.comparing import assert_same
 from tests.making import frame, point
 
@@ -119,6 +119,25 @@ def test_a_row_is_overtaken_only_by_one_stored_strictly_earlier(store):
     assert_same(audit.arrival_lag(rows, Period(0, 99), late_after=60), [("org", "ch", 7, 60, 110, 110, 3, 3)])
 
 
+@pytest.mark.parametrize("rows_per_group", [100, 4, 1])
+def test_overtaking_is_the_same_in_quiet_and_busy_series_with_nulls_and_copies(spark, configure, rows_per_group):
+    configure({ROWS_PER_GROUP: str(rows_per_group), SLICE_MS: "10"})
+    # Device and stream -> epoch and time of storing. A row without that time counts as stored first.
+    arrivals = {
+        ("a", None): [(50, 100), (40, 100), (45, 110), (45, 110), (50, 110), (60, 110), (10, 120), (None, 130)],
+        (None, "a"): [(5, 130), (4, 140)],
+        ("", "a"): [(3, 150)],
+        (None, None): [(30, None), (20, None), (25, 100), (30, 100)],
+    }
+    rows = [
+        point(1, epoch, None, stream, device, channel_id=None, stored_ms=stored)
+        for (device, stream), times in arrivals.items()
+        for epoch, stored in times
+    ]
+    found = audit.arrival_lag(frame(spark, rows), Period(0, 99), late_after=100)
+    assert_same(found, [("org", None, 14, 70, 2**63 - 1, 2**63 - 1, 6, 5)])
+
+
 def test_a_battery_is_judged_from_its_last_recharge(store):
     def levels(device, *values):
         return series("battery", *((day * DAY, value) for day, value in enumerate(values)), device=device)
