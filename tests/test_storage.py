@@ -1,8 +1,10 @@
 """The store's layout by day, its formats, and splitting an organization off."""
 
 import gzip
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetgauge.periods import DAY, HOUR
 from fleetgauge.plans import archive
@@ -12,8 +14,9 @@ from fleetgauge.plans.export import export_store
 from fleetgauge.plans.ingest import load_logs
 from fleetgauge.plans.offboard import offboard
 from fleetgauge.plans.snapshot import publish_table
-from fleetgauge.schema import ANALYTIC
+from fleetgauge.schema import ANALYTIC, EXPORT_LINE
 from fleetgauge.sinks import tables
+from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.tables import TRIM
 from fleetgauge.sources.store import read_analytics, read_store, store_table
 from tests.comparing import assert_same
@@ -120,6 +123,24 @@ def test_an_organization_takes_its_own_records_and_its_devices_nameless_ones(spa
         assert_same(tables["export_lines"], [("part", line) for line in lines[own]])
 
 
+def test_offboarding_sorts_no_records_and_keeps_nulls_copies_and_empty_sides(spark, tmp_path):
+    leaving = [point(1, None, None, organization_id="gone"), point(1, 5, "", organization_id=None)] * 2
+    staying = [point(2, None, None, None, None, organization_id=None), point(3, 5, "x", organization_id="")] * 2
+    lines = [{"file_name": None, "line": line} for line in (None, "", "{}", "{}")]
+    inputs = frame(spark, leaving + staying), frame(spark, [], ANALYTIC), frame(spark, lines, EXPORT_LINE)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        sides = offboard(spark, "gone", *inputs, f"{tmp_path}/handover", f"{tmp_path}/successor")
+    for side, own_points, own_lines in [(sides.handed_over, leaving, []), (sides.kept, staying, lines)]:
+        assert_same(side["datapoints"], own_points)
+        assert_same(side["analytics"], [])
+        assert_same(side["export_lines"], own_lines)
+    assert writes.called
+    for writer, path in (call.args for call in writes.call_args_list):
+        # Spark sorts the rows of any write that has partition folders.
+        assert not Folder(spark, path).names("*=*")
+        assert "Sort" not in writer._df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_task_sorts_a_bounded_split_however_large_the_sessions_are(spark, tmp_path, configure, monkeypatch):
     configure({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
     monkeypatch.setattr(tables, "SORTED_SPLIT_BYTES", 2**20)
