device_stops: walk ordinary tracks in one piece

Symptom: device_stops wrote 469 MB and read 498 MB of shuffle for 66 MB of datapoints.
Evidence: Sparse tracks were cut into slices of about two positions, and all slices were shuffled again in each of nine passes of the walk, over 80 stages in all.
Fix: Count positions per device first, so that legs, odometer and walk of an ordinary track share one shuffle and one sort. Hot devices are still sliced; their broadcast list has at most 65,536 numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 513 s, shuffle 5.85 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5670 -> 1545 s, shuffle 40.56 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 369 -> 571 MB; with hot keys, at 1 GB of input CPU 1132 -> 585 s, shuffle 5.19 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 185 -> 176 MB.

@@ -77,8 +77,10 @@ def running(
     return _sweep(sliced, _seeds(sliced, keys, folds), keys, folds, "_at", inclusive)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], short: bool = False) -> DataFrame:
     """``rows`` with ``previous_<column>`` from the key's row before; the columns aren't null."""
+    if short:
+        return derive(rows, **{f"previous_{name}": f"lag({name}) {_over(keys, 'date_epoch')}" for name in columns})
     return _with_neighbour(rows, keys, {f"previous_{name}": f"lag({name})" for name in columns})
 
 

@@ -1,13 +1,18 @@
 """Tracks cut into visits: a position joins the current visit if it is near that one's anchor, else anchors the next.
 
-Each anchor depends on the one before, yet no track is walked by a single task. All its slices are
+Each anchor depends on the one before, yet no long track is walked by a single task. All its slices are
 walked at once, each from a guess of the anchor that it inherits. The anchors found give better
 guesses, and only slices whose guess has changed are walked again. A real move sets an anchor whatever
 was guessed, so a few passes settle all; at worst each pass settles one more slice.
+
+Tracks that are known to be short need no guesses, and are walked once from end to end.
 """
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,16 +22,24 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import step_number
 from fleetgauge.functions.geo import EARTH_RADIUS_KM
 from fleetgauge.operators.rows import derive, summarize
+from fleetgauge.schema import struct_of
 from fleetgauge.session import SLICE_MS, checkpointed, limit_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FIX = ["date_epoch", "lat", "lon"]
+
 
-def with_anchors(track: DataFrame, key: str, within_km: float) -> DataFrame:
+def with_anchors(track: DataFrame, key: str, within_km: float, short: bool = False) -> DataFrame:
     """Each ``date_epoch``, ``lat`` and ``lon`` of a ``key``'s track, with those of its visit's ``anchor``.
 
-    The track has one position per key and instant, and no nulls.
+    The track has one position per key and instant, and no nulls. If all tracks are ``short`` enough for
+    one task, their other columns are kept too.
     """
+    if short:
+        ordered = track.repartition(key).sortWithinPartitions(key, "date_epoch")
+        schema = struct_of(track.schema, anchor=track.select(_FIX).schema)
+        return ordered.mapInArrow(lambda batches: _walk_in_order(batches, key, within_km), schema)
 
     @F.arrow_udf("array<int>")
     def walk(paths: pa.Array) -> pa.Array:
@@ -51,6 +64,18 @@ def with_anchors(track: DataFrame, key: str, within_km: float) -> DataFrame:
     return walked(guesses).selectExpr(key, f"inline({anchored}) AS (fix, anchor)").select(key, "fix.*", "anchor")
 
 
+def _walk_in_order(batches: Iterable[pa.RecordBatch], key: str, within_km: float) -> Iterator[pa.RecordBatch]:
+    """Add the ``anchor`` to positions sorted by key and time. Each batch goes on from the last anchor so far."""
+    inherited = []
+    for batch in batches:
+        fixes, anchors = inherited + batch.select([key, *_FIX]).to_pylist(), []
+        for _, of_key in groupby(fixes, itemgetter(key)):
+            path = list(of_key)
+            anchors += [path[place] for place in _anchor_places(path, within_km)]
+        yield batch.append_column("anchor", pa.array(anchors[len(inherited) :], pa.struct(batch.select(_FIX).schema)))
+        inherited = anchors[-1:]
+
+
 def _anchor_places(path: list[dict], within_km: float) -> list[int]:
     """For each position, the place in the path of its anchor. The first is one."""
     points = [(math.radians(fix["lat"]), math.radians(fix["lon"])) for fix in path]

@@ -9,6 +9,7 @@ from fleetgauge.functions.numbers import to_decimal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.datapoints import BY_DEVICE, placed, positions, reading_totals, readings, reports
+from fleetgauge.operators.joins import split_hot
 from fleetgauge.operators.nearest import nearest
 from fleetgauge.operators.ranks import percentiles
 from fleetgauge.operators.rows import derive, derive_once, summarize
@@ -26,7 +27,7 @@ _ROW = 2**32
 
 def daily_distance(datapoints: DataFrame) -> DataFrame:
     """Per device and UTC day, the kilometres between consecutive positions. A leg counts where it ends."""
-    legs = derive(_legs(datapoints), km="coalesce(km, 0D)", day_start=floor_to("date_epoch", DAY))
+    legs = derive(_legs(_track(datapoints)), km="coalesce(km, 0D)", day_start=floor_to("date_epoch", DAY))
     return summarize(legs, [*BY_DEVICE, "day_start"], positions="count(*)", km="sum(km)", longest_km="max(km)")
 
 
@@ -35,7 +36,7 @@ def position_jumps(datapoints: DataFrame, above_kmh: float = 300.0, above_km: fl
 
     Legs up to ``above_km`` are the jitter of a receiver, however quickly they follow each other.
     """
-    legs = _legs(datapoints).selectExpr(
+    legs = _legs(_track(datapoints)).selectExpr(
         *BY_DEVICE,
         "previous_date_epoch AS from_epoch",
         "date_epoch AS to_epoch",
@@ -50,10 +51,9 @@ def stops(datapoints: DataFrame, within_km: float = 0.2, at_least: int = 30 * MI
 
     A trip runs along all positions from the end of the stop before. A device's first stop has none.
     """
-    track = checkpointed(_legs(datapoints).selectExpr(*BY_DEVICE, "date_epoch", "lat", "lon", "coalesce(km, 0D) AS km"))
-    travelled = timeline.running(track.drop("lat", "lon"), BY_DEVICE, {"odometer": timeline.total("km")})
+    quiet, busy = split_hot(checkpointed(_track(datapoints)), BY_DEVICE)
     visits = summarize(
-        with_anchors(track, "device_id", within_km).join(travelled, [*BY_DEVICE, "date_epoch"]),
+        _walked(quiet, within_km, short=True).unionByName(_walked(busy, within_km, short=False)),
         [*BY_DEVICE, "anchor.date_epoch", "anchor.lat", "anchor.lon"],
         end_epoch="max(date_epoch)",
         positions="count(*)",
@@ -136,13 +136,29 @@ def weak_zones(cells: DataFrame, poor_below: float = -90.0) -> DataFrame:
     )
 
 
-def _legs(datapoints: DataFrame) -> DataFrame:
+def _track(datapoints: DataFrame) -> DataFrame:
+    """One position per device and instant."""
+    return timeline.one_per_instant(positions(placed(datapoints)), BY_DEVICE, ["lat", "lon"])
+
+
+def _legs(track: DataFrame, short: bool = False) -> DataFrame:
     """Each position with the ``km`` from the device's previous one, null for its first."""
-    track = timeline.one_per_instant(positions(placed(datapoints)), BY_DEVICE, ["lat", "lon"])
-    paired = timeline.with_previous(track, BY_DEVICE, ["date_epoch", "lat", "lon"])
+    paired = timeline.with_previous(track, BY_DEVICE, ["date_epoch", "lat", "lon"], short)
     return derive(paired, km=geo.distance_km("previous_lat", "previous_lon", "lat", "lon"))
 
 
+def _walked(track: DataFrame, within_km: float, short: bool) -> DataFrame:
+    """Each position with its visit's ``anchor``, and an ``odometer`` of the device's kilometres so far."""
+    legs = _legs(track, short).selectExpr(*BY_DEVICE, "date_epoch", "lat", "lon", "coalesce(km, 0D) AS km")
+    odometer = {"odometer": timeline.total("km")}
+    if short:
+        # The legs, the odometer and the walk share one shuffle and one sort.
+        return with_anchors(timeline.running(legs, BY_DEVICE, odometer, short=True), "device_id", within_km, short=True)
+    legs = checkpointed(legs)
+    travelled = timeline.running(legs.drop("lat", "lon"), BY_DEVICE, odometer)
+    return with_anchors(legs, "device_id", within_km).join(travelled, [*BY_DEVICE, "date_epoch"])
+
+
 def _coordinates(number: str, prefix: str) -> list[str]:
     return [
         f"int(shiftright({number}, 32)) AS {prefix}_lat",

@@ -10,7 +10,7 @@ from fleetgauge.operators.log_lines import accepted, parse_lines
 from fleetgauge.periods import HOUR, Period
 from fleetgauge.queries import coverage, dataset, geography, presence
 from fleetgauge.reports import audit
-from fleetgauge.reports.geography import coverage_map
+from fleetgauge.reports.geography import coverage_map, stops
 from tests.making import frame, point
 from tests.measuring import rows_shuffled
 
@@ -88,3 +88,8 @@ def test_arrival_lag_shuffles_the_rows_of_ordinary_series_once(spark):
 def test_arrival_lag_counts_a_flood_of_copies_ahead_of_the_shuffle(spark, as_if_huge):
     rows = [point(key, HOUR, "-80") for key in range(1000)]
     assert rows_shuffled(lambda: audit.arrival_lag(frame(spark, rows), Period(0, HOUR))) < 0.1 * len(rows)
+
+
+def test_stops_shuffle_ordinary_positions_once_by_instant_and_once_by_device(spark):
+    rows = [point(key, key * HOUR, f"1,{key // 500}", "location", f"d{key % 10}") for key in range(1000)]
+    assert 2 * len(rows) <= rows_shuffled(lambda: stops(frame(spark, rows))) < 2.2 * len(rows)

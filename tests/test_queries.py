@@ -36,6 +36,7 @@ SIZE_DEPENDENT = [
     devices.sim_swaps,
     exports.reconcile_export,
     exports.restore_from_export,
+    geography.device_stops,
     geography.weak_coverage_zones,
     history.histogram_drift,
     live.stream_coverage_alerts,

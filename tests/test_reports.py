@@ -176,9 +176,9 @@ def test_presence_holds_across_firmware_changes_and_a_rollback_is_a_change(store
     )
 
 
-@pytest.mark.parametrize("slice_ms", [6 * HOUR, 20 * MINUTE])
-def test_a_visit_is_measured_from_its_anchor_even_when_a_device_creeps(store, configure, slice_ms):
-    configure({SLICE_MS: str(slice_ms)})
+@pytest.mark.parametrize(("slice_ms", "rows_per_group"), [(6 * HOUR, 1), (20 * MINUTE, 1), (20 * MINUTE, 100)])
+def test_a_visit_is_measured_from_its_anchor_even_when_a_device_creeps(store, configure, slice_ms, rows_per_group):
+    configure({SLICE_MS: str(slice_ms), ROWS_PER_GROUP: str(rows_per_group)})
     # A thousandth of a degree is 111 m. The second visit is a millisecond too short for a stop.
     epochs = [0, 30 * MINUTE, HOUR, 90 * MINUTE - 1, 2 * HOUR, 3 * HOUR, DAY]
     longitudes = ["1", "1.001", "1.002", "1.003", "1.004", "1.005", "1.003"]
@@ -187,6 +187,25 @@ def test_a_visit_is_measured_from_its_anchor_even_when_a_device_creeps(store, co
     assert_same(found, [("a", 0, 30 * MINUTE, 0.0, 1.0, 2, None, None), second])
 
 
+@pytest.mark.parametrize(("rows_per_group", "batch_rows"), [(100, 1), (100, 3), (4, 100)])
+def test_stops_are_the_same_for_quiet_and_busy_devices_with_odd_rows(spark, configure, rows_per_group, batch_rows):
+    configure({ROWS_PER_GROUP: str(rows_per_group), "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    tracks = {
+        "a": ["0,1", "0,1.001", "0,1.0015", "0,1.002", "0,1.003"],
+        "": ["0,1.002", None, "0,0", "", "0,1.002"],
+        "lone": ["0,1.002"],
+        None: ["0,1", "0,1"],
+    }
+    rows = [point(2, at * HOUR, fix, "location", it) for it, track in tracks.items() for at, fix in enumerate(track)]
+    ignored = [point(1, HOUR, "5,5", "location"), point(3, None, "5,5", "location")]
+    expected = [
+        ("a", 0, 2 * HOUR, 0.0, 1.0, 3, None, None),
+        ("a", 3 * HOUR, 4 * HOUR, 0.0, 1.002, 2, HOUR, 0.0005 * KM_PER_DEGREE),
+        ("", 0, 4 * HOUR, 0.0, 1.002, 2, None, None),
+    ]
+    assert_same(geography.stops(frame(spark, rows * 2 + ignored)), expected)
+
+
 def test_nearest_places_in_crowds_and_deserts_and_across_the_date_line(spark):
     chance = random.Random(5)
     centres = [(48.0, 11.0, 1e-5), (48.0, 11.0, 0), (0.0, 180.0, 0.01), (89.99, 0.0, 0.005), (0.0, 0.0, 80)]
